@@ -1,0 +1,81 @@
+"""Where the layers live."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, SparkSession
+
+from rateflow import schemas
+from rateflow.sources.raw_log import RawLog
+from rateflow.sources.tables import Table, period_of
+from rateflow.workspace import scratch_folder
+
+QUARANTINE = f"{schemas.BRONZE}, date_problem string, value_problem string"
+
+
+@dataclass(frozen=True)
+class Lakehouse:
+    """All locations of one installation, so that no two stages can disagree about a path.
+
+    Each lies at ``<root>/<name>`` unless ``paths`` names another place, as in ``{"landing": "s3a://drop"}``.
+    Large tables are partitioned by date. A merge rewrites whole partitions, so lower ``months_per_partition``
+    for more data, but choose it once: stored tables depend on it.
+    """
+
+    spark: SparkSession
+    root: str
+    paths: Mapping[str, str] = field(default_factory=dict)
+    months_per_partition: int = 12
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Lakehouse":
+        """An empty installation in scratch space."""
+        return cls(spark, scratch_folder(spark, "lakehouse"))
+
+    @property
+    def landing(self) -> str:
+        """The folder that downloads are placed in."""
+        return self.path("landing")
+
+    @property
+    def bronze(self) -> RawLog:
+        return RawLog(self.spark, self.path("bronze"))
+
+    @property
+    def silver(self) -> Table:
+        """Typed observations per market, file and date. Overlapping files are all kept."""
+        return self.table("silver", schemas.SILVER, "obs_date")
+
+    @property
+    def current(self) -> Table:
+        """Typed observations per market, series and date. The newest delivery replaces the others."""
+        return self.table("current", schemas.CURRENT, "obs_date")
+
+    @property
+    def gold(self) -> Table:
+        return self.table("gold", schemas.GOLD)
+
+    @property
+    def refused_markets(self) -> Table:
+        """The markets that the last silver run refused, with their number of null dates."""
+        return self.table("refused_markets", "market_id bigint, null_keys bigint")
+
+    @property
+    def quarantine(self) -> Table:
+        """Raw rows that were set aside."""
+        return self.table("quarantine", QUARANTINE)
+
+    def path(self, name: str) -> str:
+        return self.paths.get(name, f"{self.root}/{name}")
+
+    def progress(self, stream: str) -> str:
+        """The checkpoint of a stream. It lies outside the landing folder, so it is never listed as data."""
+        return f"{self.path('progress')}/{stream}"
+
+    def period(self, day: Column | str) -> Column:
+        """The partition that a date falls in."""
+        return period_of(day, self.months_per_partition)
+
+    def table(self, name: str, schema: str, dated_by: Column | str | None = None) -> Table:
+        """The table called ``name``, partitioned by the period of ``dated_by`` if that is given."""
+        return Table(self.spark, self.path(name), schema, None if dated_by is None else self.period(dated_by))

@@ -1,0 +1,88 @@
+"""Writing and listing individual files from the executors.
+
+Spark's writers choose their own file names and its readers skip zero-byte files, so these two steps use
+Arrow's file systems inside tasks. The folder must be on storage that every executor can reach.
+"""
+
+import posixpath
+from collections.abc import Iterator
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from rateflow.session import ship_with_tasks, shuffle_partitions
+from rateflow.sources import storage
+
+ship_with_tasks(__name__)
+
+_ARROW_SCHEMES = {"s3a": "s3"}
+_ENTRY = "name string, size_bytes bigint, modified_at timestamp, is_folder boolean"
+_ENTRY_TYPES = (pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.bool_())
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` as UTF-8 to ``<folder>/<name>``, replacing a file of that name.
+
+    A file is written under a hidden name and then renamed, so no reader sees half of it and a task can be
+    retried.
+    """
+    root = storage.qualified(files.sparkSession, folder)
+    storage.make_folder(files.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = _open(root)
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                target = f"{base}/{name}"
+                draft = f"{posixpath.dirname(target)}/.{uuid4().hex}"
+                file_system.create_dir(posixpath.dirname(target))
+                with file_system.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                file_system.move(draft, target)
+            yield batch.select(["name"])
+
+    files.select("name", "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name``, ``size_bytes`` and ``modified_at`` of every file below ``folder``, at any depth.
+
+    The folder's own entries are spread over the executors, which walk the subfolders in parallel.
+    """
+    root = storage.qualified(spark, folder)
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = _open(root)
+        yield _entries(file_system.get_file_info(fs.FileSelector(base, allow_not_found=True)), base)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = _open(root)
+        for batch in batches:
+            yield batch
+            for name in batch.filter(batch["is_folder"])["name"].to_pylist():
+                found = file_system.get_file_info(fs.FileSelector(f"{base}/{name}", recursive=True))
+                yield _entries(found, base).cast(batch.schema)
+
+    top = spark.range(1, numPartitions=1).mapInArrow(list_top, _ENTRY)
+    entries = top.repartition(shuffle_partitions(spark), "name").mapInArrow(descend, _ENTRY)
+    return entries.filter("NOT is_folder").drop("is_folder")
+
+
+def _open(root: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, location = root.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+
+
+def _entries(found: list[fs.FileInfo], base: str) -> pa.RecordBatch:
+    columns = {
+        "name": [entry.path[len(base) + 1 :] for entry in found],
+        "size_bytes": [entry.size for entry in found],
+        "modified_at": [entry.mtime for entry in found],
+        "is_folder": [entry.type == fs.FileType.Directory for entry in found],
+    }
+    return pa.record_batch(columns, schema=pa.schema(zip(columns, _ENTRY_TYPES)))

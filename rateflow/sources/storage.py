@@ -1,0 +1,67 @@
+"""Folder and marker-file operations, through the same Hadoop file systems that Spark reads and writes."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with the scheme of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in ``folder`` that match the regular expression; none if there is no such folder."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(name for name in names if re.fullmatch(pattern, name))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends. An existing one is never taken over."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    draft = location.suffix(".draft")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"Could not create {path}")
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,48 @@
+"""Scratch space on shared storage, for intermediate results that must survive a lost executor."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rateflow.sources import storage
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path below ``spark.checkpoint.dir``. What is written there lasts until the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to scratch space and read them back.
+
+    This cuts the lineage, lets several consumers share one computation and gives the planner the true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    folder = f"{storage.qualified(spark, _shared_root(spark))}/{_application_label()}"
+    if not storage.exists(spark, folder):
+        storage.make_temporary_folder(spark, folder)
+    return folder
+
+
+@cache
+def _application_label() -> str:
+    return f"rateflow-{uuid4().hex}"
