@@ -1,12 +1,12 @@
 """What money kept at the interest rate gains or loses against prices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import month_index, month_key
 from rateflow.functions.rates import factor_to_percent, positive_factor, round_rate
 from rateflow.operators.monthly import known_rates, monthly_accruals
-from rateflow.operators.windows import so_far, timeline
+from rateflow.operators.windows import calendar_frame, so_far, timeline
 
 
 def monthly_factors(silver: DataFrame) -> DataFrame:
@@ -35,6 +35,29 @@ def period_returns(silver: DataFrame) -> DataFrame:
     )
 
 
+def annual_real_rates(silver: DataFrame, business_days: int = 252) -> DataFrame:
+    """Rates in percent per year, the unit in which they are quoted and compared.
+
+    ``annualized_interest`` extends the month's daily rates to a year of ``business_days``. The other three
+    compound the last twelve calendar months, and are null unless both series cover all of them.
+    """
+    last_year = calendar_frame(-11, 0)
+
+    def over_last_year(factor: str) -> Column:
+        return F.when(F.count("*").over(last_year) == 12, F.product(factor).over(last_year))
+
+    factors = {
+        "annualized_interest": F.pow("interest_factor", business_days / F.col("accrual_days")),
+        "interest_12m": over_last_year("interest_factor"),
+        "inflation_12m": over_last_year("inflation_factor"),
+        "real_rate_12m": over_last_year("real_factor"),
+    }
+    months = monthly_factors(silver).withColumns(
+        {name: round_rate(factor_to_percent(factor)) for name, factor in factors.items()}
+    )
+    return months.select("market_id", month_key("month").alias("month"), *factors)
+
+
 def negative_real_rate_spells(silver: DataFrame) -> DataFrame:
     """Runs of consecutive calendar months with a negative real rate, and the worst month of each."""
     losses = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rateflow.analytics.ranges import requested_ranges
 from rateflow.analytics.revisions import current_observations
 from rateflow.operators.joins import lookup_join
-from rateflow.operators.observations import deliveries, with_ingest_time
+from rateflow.operators.observations import date_range, deliveries, with_ingest_time
 from rateflow.plans.gold import rebuild_gold
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.schemas import OBSERVATION_KEY, SERIES_KEY
@@ -38,5 +38,6 @@ def backfill(lake: Lakehouse, name: str, uploads: DataFrame, requests: DataFrame
 def within_requests(observations: DataFrame, requests: DataFrame) -> DataFrame:
     """The observations whose date some request for their market and series covers."""
     ranges = materialize(requested_ranges(requests).drop("request_count"))
-    is_covered = F.col("obs_date").between(F.col("range_start"), F.col("range_end"))
-    return lookup_join(observations, ranges, SERIES_KEY, "left_semi", is_covered)
+    # The ranges are disjoint, so no observation is repeated.
+    covered = date_range(lookup_join(observations, ranges, SERIES_KEY), F.col("range_start"), F.col("range_end"))
+    return covered.select(*observations.columns)

@@ -9,7 +9,7 @@ from rateflow.operators.monthly import known_rates, monthly_inflation, monthly_l
 from rateflow.operators.observations import deliveries, split_series
 from rateflow.operators.windows import before, timeline
 from rateflow.quality.gates import expected_series
-from rateflow.schemas import INFLATION, INTEREST, SERIES_KEY
+from rateflow.schemas import FILE_KEY, INFLATION, INTEREST, SERIES_KEY
 from rateflow.workspace import materialize
 
 
@@ -61,6 +61,36 @@ def missing_observation_gaps(silver: DataFrame, markets: DataFrame, holidays: Da
     )
 
 
+def off_calendar_observations(silver: DataFrame, markets: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Per file: interest dated on a weekend or holiday, and inflation dated on another day than the first.
+
+    Such interest would accrue on a day without trading, and usually points to a wrong calendar.
+    """
+    is_interest = F.col("series") == INTEREST
+    closed_days = holidays.groupBy("calendar_code").agg(F.collect_set("holiday_date").alias("closed_days"))
+    files = split_series(known_rates(silver)).groupBy(*FILE_KEY, "series").agg(F.collect_set("obs_date").alias("days"))
+    located = files.join(markets.select("market_id", "calendar_code"), "market_id", "left")
+    weekdays = F.filter("days", lambda day: is_weekday(day))
+    findings = {
+        "weekend": F.when(is_interest, F.array_except("days", weekdays)),
+        "holiday": F.when(is_interest, F.array_intersect(weekdays, "closed_days")),
+        "not_first_of_month": F.when(~is_interest, F.filter("days", lambda day: F.dayofmonth(day) > 1)),
+    }
+    by_problem = F.map_from_arrays(F.lit(list(findings)), F.array(*findings.values()))
+    return (
+        lookup_join(located, closed_days, ["calendar_code"], "left")
+        .select(*FILE_KEY, F.explode(by_problem).alias("problem", "days"))
+        .filter(F.array_size("days") > 0)
+        .select(
+            *FILE_KEY,
+            "problem",
+            F.size("days").alias("date_count"),
+            F.array_min("days").alias("first_date"),
+            F.array_max("days").alias("last_date"),
+        )
+    )
+
+
 def _month_gaps(silver: DataFrame) -> DataFrame:
     months = monthly_inflation(silver).withColumn("previous", F.lag("month").over(timeline()))
     return months.select(

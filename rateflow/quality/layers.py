@@ -5,14 +5,16 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.functions.dates import month_start
+from rateflow.functions.dates import month_key, month_start
 from rateflow.functions.parsing import parse_problem
 from rateflow.functions.paths import file_name, path_matches
+from rateflow.functions.rates import round_rate
 from rateflow.operators import merge
 from rateflow.operators.counts import parse_failure_counts, row_count
-from rateflow.operators.observations import null_key_rows, typed_observations
+from rateflow.operators.monthly import known_rates
+from rateflow.operators.observations import null_key_rows, split_series, typed_observations
 from rateflow.quality.gates import enforce
-from rateflow.schemas import FILE_KEY, LOAD_ORDER, MARKET_KEY, SERIES, SILVER_KEY
+from rateflow.schemas import FILE_KEY, INTEREST, LOAD_ORDER, MARKET_KEY, OBSERVATION_KEY, SERIES, SILVER_KEY
 
 LAYER_GATES = ("bronze_empty", "null_key", "silver_empty")
 
@@ -92,6 +94,34 @@ def merge_preview(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def overlap_distortion(silver: DataFrame) -> DataFrame:
+    """The months whose gold figures depend on how often, or in which version, a date was stored.
+
+    Silver keeps every file's copy of a date. Gold's ``nominal_rate`` thus weighs a day by its copies, where
+    ``even_nominal_rate`` counts each day once; and of several inflation figures it takes the highest.
+    """
+    is_interest = F.col("series") == INTEREST
+    days = split_series(known_rates(silver)).groupBy(*OBSERVATION_KEY).agg(
+        F.count("*").alias("copies"),
+        F.sum("rate").cast("double").alias("total"),
+        F.min("rate").alias("lowest"),
+        F.max("rate").alias("highest"),
+    )
+    copies, total = F.when(is_interest, F.col("copies")), F.when(is_interest, F.col("total"))
+    return (
+        days.groupBy("market_id", month_start("obs_date").alias("month"))
+        .agg(
+            F.count_if(copies > 1).cast("int").alias("repeated_days"),
+            round_rate(F.sum(total) / F.sum(copies)).alias("nominal_rate"),
+            round_rate(F.avg(total / copies)).alias("even_nominal_rate"),
+            F.max(F.when(~is_interest, F.col("highest"))).alias("inflation_rate"),
+            F.min(F.when(~is_interest, F.col("lowest"))).alias("lowest_inflation_rate"),
+        )
+        .filter("nominal_rate <> even_nominal_rate OR inflation_rate <> lowest_inflation_rate")
+        .withColumn("month", month_key("month"))
+    )
+
+
 def series_routing_audit(silver: DataFrame) -> DataFrame:
     """Stored files whose path names both series, none, or one only in a folder name."""
 

@@ -81,6 +81,17 @@ def missing_observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_observation_gaps(data.silver, data.markets, data.holidays)
 
 
+def off_calendar_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored files with rates on dates that should have none."""
+    data = Dataset(spark, data_dir)
+    return coverage.off_calendar_observations(data.silver, data.markets, data.holidays)
+
+
+def overlap_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold months that overlapping or revised files have bent, and by how much."""
+    return layers.overlap_distortion(Dataset(spark, data_dir).silver)
+
+
 def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rates far from their series' usual level, such as unit slips and no-data codes."""
     return profiles.rate_outliers(Dataset(spark, data_dir).silver)

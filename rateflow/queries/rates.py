@@ -78,6 +78,11 @@ def period_real_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.period_returns(Dataset(spark, data_dir).silver)
 
 
+def annual_real_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised interest, and interest, inflation and the real rate over the last twelve months."""
+    return returns.annual_real_rates(Dataset(spark, data_dir).silver)
+
+
 def negative_real_rate_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of months in which compounded interest did not keep up with inflation."""
     return returns.negative_real_rate_spells(Dataset(spark, data_dir).silver)

@@ -3,6 +3,8 @@
 Files outside a numbered folder belong to `DEFAULT_MARKET`, so a single pair of series needs no subfolder.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from rateflow.functions.paths import from_storage_name, is_data_path, percent_de
 from rateflow.functions.payloads import payload_records
 from rateflow.operators.merge import newest
 from rateflow.schemas import DATE_FIELD, RECORD, VALUE_FIELD
+from rateflow.session import default_settings
 from rateflow.sources import storage
 from rateflow.sources.files import list_files, write_files
 
@@ -56,9 +59,21 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     return visible.select(*_file_identity(name), "size_bytes", "modified_at")
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a landing folder. Spark's own start a listing task per file and read only 32 files per task."""
+    return default_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+        },
+    )
+
+
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's data files in the shape of an upload log, with modification times as upload times."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    with many_small_files(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return _as_uploads(files, folder)
 
 
@@ -88,7 +103,8 @@ def json_scan(spark: SparkSession, path: str, schema: str = RECORD, multiline: b
 
     Use it for trusted files too large to hold as one value. JSON Lines are split across tasks.
     """
-    return spark.read.schema(schema).json(path, multiLine=multiline, recursiveFileLookup=True)
+    with many_small_files(spark):
+        return spark.read.schema(schema).json(path, multiLine=multiline, recursiveFileLookup=True)
 
 
 def _as_uploads(files: DataFrame, folder: str) -> DataFrame:

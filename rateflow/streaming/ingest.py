@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rateflow.operators.observations import with_ingest_time
-from rateflow.session import default_settings
 from rateflow.sources import storage
-from rateflow.sources.landing import UPLOAD_KEY, file_stream, landed_records
+from rateflow.sources.landing import UPLOAD_KEY, file_stream, landed_records, many_small_files
 from rateflow.sources.raw_log import RawLog
 from rateflow.streaming.sinks import append_sink
 from rateflow.workspace import materialize
@@ -21,12 +20,7 @@ def resume_ingest(landing: str, bronze: RawLog, checkpoint: str, labels: Mapping
     this run's rows, which the log's schema must declare.
     """
     spark = bronze.spark
-    # Spark's defaults suit few large files: a listing task for every file, and only 32 files to a reading task.
-    for_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "256k",
-    }
-    with default_settings(spark, for_small_files):
+    with many_small_files(spark):
         files = file_stream(spark, landing)
         if bronze.bulk_loads.exists():
             loaded = bronze.bulk_loads.read().select("market_id", F.col("source_file").alias("file_path"))

@@ -4,7 +4,7 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rateflow.sources import storage
 
@@ -27,6 +27,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
+    """`materialize` ``rows``, and return them followed by the values of ``aggregates``, taken during the write."""
+    observation = Observation()
+    named = [aggregate.alias(f"measure_{place}") for place, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, *(observation.get[f"measure_{place}"] for place in range(len(named)))
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
