@@ -46,10 +46,11 @@ def monthly_real_rates(
     return months.select(*keys, month_key("month").alias("month"), *GOLD_MEASURES)
 
 
-def gold_changes(stored: DataFrame, observations: DataFrame) -> DataFrame:
-    """The inserts and updates that make ``stored`` gold rows agree with ``observations``.
+def updated_gold(stored: DataFrame, observations: DataFrame) -> DataFrame:
+    """The ``stored`` gold rows with some months recomputed, and the stored measures beside them as ``old``.
 
-    ``observations`` holds all rows of the months to recompute, and ``stored`` all gold rows of their markets.
+    ``observations`` holds all rows of those months, and ``stored`` all gold rows of their markets. The trailing
+    inflation of later months follows from the stored rows, without reading their observations.
     """
     monthly = GOLD_MEASURES[:-1]
     recomputed = _with_monthly_measures(monthly_levels(observations)).select(
@@ -58,8 +59,14 @@ def gold_changes(stored: DataFrame, observations: DataFrame) -> DataFrame:
     both = stored.select(*GOLD_KEY, F.struct(*GOLD_MEASURES).alias("old")).join(recomputed, list(GOLD_KEY), "full")
     old, new = F.col("old"), F.col("new")
     months = both.withColumns({name: F.when(new.isNull(), old[name]).otherwise(new[name]) for name in monthly})
+    return _with_trailing_inflation(months).select(*GOLD_KEY, *GOLD_MEASURES, "old")
+
+
+def gold_changes(stored: DataFrame, observations: DataFrame) -> DataFrame:
+    """The rows of `updated_gold` that are new or differ from the stored ones, as a change feed."""
+    old = F.col("old")
     return (
-        _with_trailing_inflation(months)
+        updated_gold(stored, observations)
         .filter(~old.eqNullSafe(F.struct(*GOLD_MEASURES)))
         .select(
             *GOLD_KEY,

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateflow.operators.windows import so_far
 from rateflow.session import shuffle_partitions
-from rateflow.workspace import materialize
+from rateflow.workspace import materialize_and_measure
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_SETTING = "spark.rateflow.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def lookup_join(
@@ -18,18 +19,30 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` with few rows per key, but any number of keys.
 
-    The lookup is measured first. It is broadcast if it is small, and goes through `salted_join` otherwise.
+    The lookup is broadcast if it is small, and goes through `salted_join` otherwise. Unless the caller knows
+    ``lookup_bytes``, it is computed and measured first.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if lookup_bytes is None:
+        lookup, lookup_bytes = materialize_and_measure(lookup, size_in_bytes(lookup.columns))
+    if fits_broadcast(facts.sparkSession, lookup_bytes):
         return _join(facts, F.broadcast(lookup), on, how, condition)
     return salted_join(facts, lookup, on, how, condition)
 
 
+def size_in_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate: the size of ``columns`` as JSON text, a generous stand-in for their size in memory."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a side of ``size`` measured bytes is within the session's `BROADCAST_SETTING`."""
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
@@ -37,9 +50,8 @@ def salted_join(
 
     Only those keys' lookup rows are copied. The salt is a hash of the row, so a retried task repeats it.
     """
-    counts = materialize(facts.groupBy(*on).count())
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    shares = F.ceil(F.col("count") / total * shuffle_partitions(facts.sparkSession))
+    counts, total = materialize_and_measure(facts.groupBy(*on).count(), F.sum("count"))
+    shares = F.ceil(F.col("count") / (total or 1) * shuffle_partitions(facts.sparkSession))
     # Fewer keys than there are shuffle partitions can exceed one partition's share, which bounds the broadcast.
     hot_keys = F.broadcast(counts.select(*on, shares.alias("_salts")).filter("_salts > 1"))
 

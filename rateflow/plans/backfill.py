@@ -37,7 +37,7 @@ def backfill(lake: Lakehouse, name: str, uploads: DataFrame, requests: DataFrame
 
 def within_requests(observations: DataFrame, requests: DataFrame) -> DataFrame:
     """The observations whose date some request for their market and series covers."""
-    ranges = materialize(requested_ranges(requests).drop("request_count"))
+    ranges = requested_ranges(requests).drop("request_count")
     # The ranges are disjoint, so no observation is repeated.
     covered = date_range(lookup_join(observations, ranges, SERIES_KEY), F.col("range_start"), F.col("range_end"))
     return covered.select(*observations.columns)

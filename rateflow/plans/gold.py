@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from rateflow.analytics.real_rates import gold_changes, monthly_real_rates
 from rateflow.functions.dates import month_start
-from rateflow.operators.joins import lookup_join
+from rateflow.operators.joins import lookup_join, size_in_bytes
 from rateflow.operators.windows import latest_first
 from rateflow.quality.gates import require_rows
 from rateflow.schemas import GOLD_KEY, MARKET_KEY
 from rateflow.sources.merging import write_changes
 from rateflow.sources.tables import Table
-from rateflow.workspace import materialize
+from rateflow.workspace import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -22,22 +22,23 @@ logger = logging.getLogger(__name__)
 def rebuild_gold(gold: Table, observations: DataFrame, keys: Sequence[str] = MARKET_KEY) -> int:
     """Replace ``gold`` and return its size. Without observations it fails and leaves the table as it is."""
     require_rows(observations, "silver")
-    gold.overwrite(latest_first(monthly_real_rates(observations, keys), keys))
-    rows = gold.count()
+    rows = gold.overwrite(latest_first(monthly_real_rates(observations, keys), keys))
     logger.info("Gold holds %d months", rows)
     return rows
 
 
-def refresh_gold(gold: Table, observations: DataFrame, touched: DataFrame) -> DataFrame:
-    """Bring ``gold`` up to date with ``observations`` and return the change feed.
+def refresh_gold(gold: Table, observations: Table, touched: DataFrame) -> DataFrame:
+    """Bring ``gold`` up to date after a merge into ``observations``, and return the change feed.
 
-    Only the months of the ``touched`` markets and dates are aggregated again. The trailing inflation of later
-    months follows from the stored rows.
+    Only the months of the ``touched`` markets and dates are aggregated again.
     """
     month = month_start("obs_date").alias("month")
-    touched_months = materialize(touched.select("market_id", month).distinct())
-    affected = lookup_join(observations.select("*", month), touched_months, GOLD_KEY, "left_semi")
-    stored = gold.read().join(touched_months.select(*MARKET_KEY).distinct(), list(MARKET_KEY), "left_semi")
-    changes = materialize(gold_changes(stored, affected))
-    write_changes(changes, gold, GOLD_KEY)
-    return changes
+    months, size, partitions = materialize_and_measure(
+        touched.select("market_id", month, observations.partition_number.alias("partition")).distinct(),
+        size_in_bytes(GOLD_KEY),
+        F.collect_set("partition"),
+    )
+    candidates = observations.read(partitions).select("*", month)
+    affected = lookup_join(candidates, months.select(*GOLD_KEY), GOLD_KEY, "left_semi", lookup_bytes=size)
+    stored = gold.read().join(months, list(MARKET_KEY), "left_semi")
+    return write_changes(gold_changes(stored, affected), gold, GOLD_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from rateflow.plans.bronze import ingest_bronze
 from rateflow.plans.gold import rebuild_gold
 from rateflow.plans.lakehouse import Lakehouse
-from rateflow.plans.silver import refine_silver
+from rateflow.plans.silver import refine_new_rows
 from rateflow.quality.gates import require_payloads, require_series_present
 from rateflow.sources.landing import list_landing, read_landing
 
@@ -32,7 +32,7 @@ def run_medallion(lake: Lakehouse, strict: bool = False) -> RunReport:
     gate raises `GateError` and later layers stay as they were. With ``strict``, any null date is such a failure.
     """
     bronze_rows = ingest_bronze(lake)
-    silver = refine_silver(lake, strict=strict)
+    silver = refine_new_rows(lake, strict)
     gold_rows = rebuild_gold(lake.gold, lake.silver.read())
     report = RunReport(bronze_rows, silver.rows, gold_rows, silver.refused_markets)
     logger.info("Finished: %s", report)

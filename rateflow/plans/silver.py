@@ -1,22 +1,27 @@
 """Silver: type the raw log, gate it on null dates and merge it into the keyed table."""
 
+import json
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rateflow.operators.joins import lookup_join
+from rateflow.operators.joins import lookup_join, size_in_bytes
 from rateflow.operators.observations import typed_observations
 from rateflow.plans.lakehouse import Lakehouse
-from rateflow.quality.gates import check_keys_not_null, describe, require_keys_not_null
+from rateflow.quality.gates import check_keys_not_null, describe, enforce
 from rateflow.quality.layers import bad_rows, clean_rows, with_problems
 from rateflow.schemas import FILE_KEY, LOAD_ORDER, MARKET_KEY, SILVER_KEY, TIMED_SILVER
+from rateflow.sources import storage
 from rateflow.sources.merging import create_or_upsert
 from rateflow.sources.tables import Table
-from rateflow.workspace import materialize
+from rateflow.workspace import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
+_BYTES_PER_MARKET_ID = 32
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -27,24 +32,52 @@ class SilverReport:
     changes: DataFrame
 
 
-def refine_silver(lake: Lakehouse, bronze: DataFrame | None = None, strict: bool = False) -> SilverReport:
-    """Create silver from the raw log, or upsert the log into it. Running it again changes nothing.
+def refine_silver(
+    lake: Lakehouse, bronze: DataFrame, strict: bool = False, refused_before: DataFrame | None = None
+) -> SilverReport:
+    """Create silver from raw rows, or upsert them into it. Running it again changes nothing.
 
-    A null date is found before any write. It keeps its whole market out and lists it in
-    ``lake.refused_markets``; with ``strict`` it fails the run instead.
+    Null dates are counted before any write, and added to those of ``refused_before``. One keeps its whole market
+    out and lists it in ``lake.refused_markets``; with ``strict`` it fails the run instead.
     """
-    typed = typed_observations(lake.bronze.read() if bronze is None else bronze)
-    refused = 0
+    typed = typed_observations(bronze)
+    null_dates = check_keys_not_null(typed, keys=MARKET_KEY)
+    if refused_before is not None:
+        null_dates = null_dates.union(refused_before).groupBy(*MARKET_KEY).agg(F.sum("null_keys").alias("null_keys"))
     if strict:
-        require_keys_not_null(typed, keys=FILE_KEY)
-    else:
-        refused = _report_refused_markets(typed, lake.refused_markets)
-    if refused:
-        typed = lookup_join(typed, lake.refused_markets.read().select(*MARKET_KEY), MARKET_KEY, "left_anti")
-    changes = create_or_upsert(typed, lake.silver, SILVER_KEY, LOAD_ORDER)
-    rows = lake.silver.count()
-    logger.info("Silver holds %d rows", rows)
-    return SilverReport(rows, refused, changes)
+        null_dates = enforce(null_dates, "rows have a null date", weight="null_keys")
+
+    refused_count = lake.refused_markets.overwrite(null_dates)
+    if refused_count:
+        refused = lake.refused_markets.read()
+        logger.warning("Refused %d markets, listed in %s: %s", refused_count, lake.refused_markets.path, describe(refused))
+        size = refused_count * _BYTES_PER_MARKET_ID
+        typed = lookup_join(typed, refused.select(*MARKET_KEY), MARKET_KEY, "left_anti", lookup_bytes=size)
+    return _report(lake, refused_count, create_or_upsert(typed, lake.silver, SILVER_KEY, LOAD_ORDER))
+
+
+def refine_new_rows(lake: Lakehouse, strict: bool = False) -> SilverReport:
+    """Bring silver to where `refine_silver` over all of ``lake.bronze`` would, reading only the rows added since.
+
+    A bookmark records the size and last ingestion time of the log that was merged. The whole log is merged again
+    if there is no bookmark for the tables as they are now, or if rows with an earlier time were loaded meanwhile.
+    """
+    log = lake.bronze.read()
+    log_rows = log.count()
+    pending, refused_before = log, None
+    if storage.exists(lake.spark, _bookmark(lake)):
+        merged = json.loads(storage.read_text(lake.spark, _bookmark(lake)))
+        if merged["rows"] == log_rows and not strict:
+            no_changes = lake.silver.read(()).withColumn("change", F.lit(None).cast("string"))
+            return _report(lake, lake.refused_markets.count(), no_changes)
+        later = log.filter(F.col("ingested_at") > F.timestamp_micros(F.lit(merged["through"])))
+        if merged["rows"] + later.count() == log_rows > merged["rows"]:
+            pending, refused_before = later, lake.refused_markets.read()
+
+    report = refine_silver(lake, pending, strict, refused_before)
+    through = pending.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    storage.publish_text(lake.spark, _bookmark(lake), json.dumps({"rows": log_rows, "through": through or 0}))
+    return report
 
 
 def quarantine_bad_rows(lake: Lakehouse, bronze: DataFrame) -> Table:
@@ -58,16 +91,19 @@ def quarantine_bad_rows(lake: Lakehouse, bronze: DataFrame) -> Table:
 def quarantine_bad_files(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
     """Store all rows of each file that has a bad date in ``lake.quarantine``, and return the other rows."""
     typed = typed_observations(bronze)
-    bad_files = materialize(check_keys_not_null(typed, keys=FILE_KEY).select(*FILE_KEY))
-    lake.quarantine.overwrite(with_problems(lookup_join(typed, bad_files, FILE_KEY, "left_semi")))
-    return lookup_join(bronze, bad_files, FILE_KEY, "left_anti")
-
-
-def _report_refused_markets(typed: DataFrame, table: Table) -> int:
-    table.overwrite(check_keys_not_null(typed, keys=MARKET_KEY))
-    refused = table.count()
-    if refused:
-        logger.warning(
-            "Refused %d markets for null dates, all listed in %s: %s", refused, table.path, describe(table.read())
-        )
-    return refused
+    bad_files, size = materialize_and_measure(
+        check_keys_not_null(typed, keys=FILE_KEY).select(*FILE_KEY), size_in_bytes(FILE_KEY)
+    )
+    lake.quarantine.overwrite(with_problems(lookup_join(typed, bad_files, FILE_KEY, "left_semi", lookup_bytes=size)))
+    return lookup_join(bronze, bad_files, FILE_KEY, "left_anti", lookup_bytes=size)
+
+
+def _bookmark(lake: Lakehouse) -> str:
+    """Named after both tables' versions, so that any other write, or a run that died, leaves no bookmark."""
+    return f"{lake.progress('silver')}/{lake.silver.version()}-{lake.refused_markets.version()}.json"
+
+
+def _report(lake: Lakehouse, refused_count: int, changes: DataFrame) -> SilverReport:
+    rows = lake.silver.count()
+    logger.info("Silver holds %d rows; %d markets are refused", rows, refused_count)
+    return SilverReport(rows, refused_count, changes)

@@ -9,7 +9,7 @@ from rateflow.functions.payloads import parse_payload
 from rateflow.operators.counts import null_key_count, row_count
 from rateflow.operators.observations import split_series
 from rateflow.schemas import FILE_KEY, SERIES, SERIES_KEY
-from rateflow.workspace import materialize
+from rateflow.workspace import materialize_and_measure
 
 NAMED_IN_MESSAGE = 20
 
@@ -23,12 +23,12 @@ class GateError(ValueError):
         self.violations = violations
 
 
-def enforce(violations: DataFrame, problem: str, weight: str | None = None) -> None:
-    """Raise unless ``violations`` is empty. They are counted, or their ``weight`` column is summed."""
-    violations = materialize(violations)
-    count = violations.agg(F.sum(weight) if weight else F.count("*")).first()[0]
+def enforce(violations: DataFrame, problem: str, weight: str | None = None) -> DataFrame:
+    """Raise with the number of ``violations``, or the sum of their ``weight``. If there are none, return them."""
+    violations, count = materialize_and_measure(violations, F.sum(weight) if weight else F.count("*"))
     if count:
         raise GateError(f"{count} {problem}: {describe(violations)}", count, violations)
+    return violations
 
 
 def describe(rows: DataFrame) -> str:

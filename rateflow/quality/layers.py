@@ -11,9 +11,10 @@ from rateflow.functions.paths import file_name, path_matches
 from rateflow.functions.rates import round_rate
 from rateflow.operators import merge
 from rateflow.operators.counts import parse_failure_counts, row_count
+from rateflow.operators.joins import lookup_join
 from rateflow.operators.monthly import known_rates
 from rateflow.operators.observations import null_key_rows, split_series, typed_observations
-from rateflow.quality.gates import enforce
+from rateflow.quality.gates import check_unique_keys, enforce
 from rateflow.schemas import FILE_KEY, INTEREST, LOAD_ORDER, MARKET_KEY, OBSERVATION_KEY, SERIES, SILVER_KEY
 
 LAYER_GATES = ("bronze_empty", "null_key", "silver_empty")
@@ -57,17 +58,21 @@ def with_problems(typed: DataFrame) -> DataFrame:
 
 
 def duplicate_merge_keys(bronze: DataFrame) -> DataFrame:
-    """Merge keys with several rows. A key ``is_ambiguous`` if even its last load disagrees with itself."""
-    # Wrapped in a struct, a null rate counts as a value.
-    value = F.struct("rate")
-    # A key belongs to one file, so its sets hold at most that file's loads and the rates it gave for one date.
+    """Merge keys with several rows. A key ``is_ambiguous`` if even its last load disagrees with itself.
+
+    A valid date has one spelling, so counting hashes of the raw key finds every candidate. Only those rows are
+    typed and grouped by the key itself.
+    """
+    hashed = bronze.withColumn("key_hash", F.xxhash64(*FILE_KEY, "raw_date"))
+    repeated = check_unique_keys(hashed, ["key_hash"]).select("key_hash")
     keys = (
-        typed_observations(bronze)
+        typed_observations(lookup_join(hashed, repeated, ["key_hash"], "left_semi"))
         .groupBy(*SILVER_KEY)
         .agg(
             F.count("obs_date").alias("row_count"),
-            F.size(F.collect_set("ingested_at")).cast("bigint").alias("load_count"),
-            F.size(F.collect_set(value)).cast("bigint").alias("distinct_rates"),
+            F.count_distinct("ingested_at").alias("load_count"),
+            # Wrapped in a struct, a null rate counts as a value.
+            F.count_distinct(F.struct("rate")).alias("distinct_rates"),
             F.min("rate").alias("min_rate"),
             F.max("rate").alias("max_rate"),
             F.max(F.struct("ingested_at", "rate"))["rate"].alias("last_high"),

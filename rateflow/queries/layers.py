@@ -75,7 +75,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.silver.overwrite(data.silver)
     lake.gold.overwrite(monthly_real_rates(lake.silver.read()))
     merged = refine_silver(lake, data.bronze)
-    return refresh_gold(lake.gold, lake.silver.read(), merged.changes)
+    return refresh_gold(lake.gold, lake.silver, merged.changes)
 
 
 def medallion_first_run(spark: SparkSession, data_dir: str) -> DataFrame:

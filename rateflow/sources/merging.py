@@ -5,36 +5,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateflow.operators.joins import fits_broadcast, size_in_bytes
 from rateflow.operators.merge import INSERT, UPDATE, apply_changes, key_changes
 from rateflow.sources.tables import Table
-from rateflow.workspace import materialize
+from rateflow.workspace import materialize_and_measure
 
 
 def create_or_upsert(source: DataFrame, table: Table, on: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Create an absent table from ``source`` as it is, repeats included, or else `merge_into` it."""
-    if table.exists():
-        return merge_into(source, table, on, order_by)
-    table.overwrite(source)
-    return table.read().withColumn("change", F.lit(INSERT))
+    return merge_into(source, table, on, order_by) if table.exists() else _create(source, table)
 
 
 def merge_into(source: DataFrame, table: Table, on: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Upsert ``source`` and return the inserts and updates made. The table's partition must follow from the key.
+    """Upsert ``source`` and return the inserts and updates made. The table's partition must follow from the key."""
+    if not table.exists():
+        return _create(key_changes(table.read(), source, on, order_by), table)
+    return write_changes(key_changes(_within_reach(source, table, on), source, on, order_by), table, on)
 
-    Only partitions that the source reaches are read. A merge that changes nothing writes nothing.
-    """
-    stored = table.read(table.partitions_of(source) if table.exists() else ())
-    changes = materialize(key_changes(stored, source, on, order_by))
-    write_changes(changes, table, on)
-    return changes
 
+def write_changes(changes: DataFrame, table: Table, on: Sequence[str]) -> DataFrame:
+    """Apply inserts and updates in one write, or in none if there are none, and return them.
 
-def write_changes(changes: DataFrame, table: Table, on: Sequence[str]) -> None:
-    """Apply inserts and updates in one write. Partitions that only gain rows are appended to, not rewritten."""
+    A partition that only gains rows is appended to, not rewritten.
+    """
     updated_partition = F.when(F.col("change") == UPDATE, table.partition_number)
-    change_count, rewritten = changes.agg(F.count("*"), F.collect_set(updated_partition)).first()
+    changes, change_count, rewritten = materialize_and_measure(changes, F.count("*"), F.collect_set(updated_partition))
     if change_count:
         table.overwrite_partitions(apply_changes(table.read(rewritten), changes, on), rewritten)
+    return changes
 
 
 def fold_into(
@@ -48,3 +46,24 @@ def fold_into(
     if reached:
         table.overwrite_partitions(combine(table.read(reached).unionByName(rows)), reached, tag)
     return reached
+
+
+def _create(rows: DataFrame, table: Table) -> DataFrame:
+    table.overwrite(rows)
+    return table.read().withColumn("change", F.lit(INSERT))
+
+
+def _within_reach(source: DataFrame, table: Table, on: Sequence[str]) -> DataFrame:
+    """The stored rows that could match ``source``, so that a small batch does not shuffle a large table.
+
+    They lie in its partitions and, if those are few enough to broadcast, share its values of all key columns
+    but the last: for silver, they come from the same files.
+    """
+    owner = list(on[:-1] or on)
+    owners, size, partitions = materialize_and_measure(
+        source.select(*owner, table.partition_number.alias("_partition")).distinct(),
+        size_in_bytes(owner),
+        F.collect_set("_partition"),
+    )
+    stored = table.read(partitions)
+    return stored.join(F.broadcast(owners), owner, "left_semi") if fits_broadcast(table.spark, size) else stored

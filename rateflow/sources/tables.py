@@ -7,11 +7,13 @@ A table has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,7 @@ from rateflow.sources import storage
 
 _PARTITION = "period"
 _EVERYTHING = "everything"
+_MARKER = r"_(?P<version>[0-9]+)(?:-(?P<tag>.*))?\.json"
 
 
 def period_of(day: Column | str, months: int = 12) -> Column:
@@ -52,11 +55,15 @@ class Table:
     def exists(self) -> bool:
         return bool(self._markers())
 
+    def version(self) -> int:
+        """The number of the last write; 0 if there was none."""
+        return max((int(re.match(_MARKER, marker)["version"]) for marker in self._markers()), default=0)
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows stored now, optionally of some partitions only. Later writes do not change the result."""
         folders = [folder for number, folder in self._live() if partitions is None or number in partitions]
         if not folders:
-            return self.spark.range(0).select(self._conform(lambda name: F.lit(None))).limit(0)
+            return self._conform(self.spark.range(0).selectExpr([f"NULL AS {name}" for name in self.columns])).limit(0)
         return self.spark.read.schema(self._fields).parquet(*folders)
 
     def count(self) -> int:
@@ -76,20 +83,20 @@ class Table:
         """The folders that make up the table. A retention job may remove data folders not listed here."""
         return [folder for _, folder in self._live()]
 
-    def overwrite(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Replace the whole table."""
-        self._write(rows, _EVERYTHING, tag)
+    def overwrite(self, rows: DataFrame, tag: str | None = None) -> int:
+        """Replace the whole table. Like the other writes, it returns the number of rows written."""
+        return self._write(rows, _EVERYTHING, tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+    def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows and leave the stored ones untouched."""
-        self._write(rows, [], tag)
+        return self._write(rows, [], tag)
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int], tag: str | None = None) -> None:
+    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int], tag: str | None = None) -> int:
         """In one step, drop what ``partitions`` hold and add ``rows``, which may belong to any partition."""
-        self._write(rows, sorted(partitions), tag)
+        return self._write(rows, sorted(partitions), tag)
 
     def has_write(self, tag: str) -> bool:
-        return any(marker.partition("-")[2] == f"{tag}.json" for marker in self._markers())
+        return any(re.match(_MARKER, marker)["tag"] == quote(tag, safe="") for marker in self._markers())
 
     def publish(self, view_name: str) -> None:
         """Point a catalog view at the rows stored now, for SQL users and dashboards."""
@@ -102,11 +109,11 @@ class Table:
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _conform(self, column) -> list[Column]:
-        return [column(field.name).cast(field.dataType).alias(field.name) for field in self._fields]
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields])
 
     def _markers(self) -> list[str]:
-        return storage.names_in(self.spark, self.path, r"_\d+(-.*)?\.json")
+        return storage.names_in(self.spark, self.path, _MARKER)
 
     def _live(self) -> Iterator[tuple[int, str]]:
         replaced = set()
@@ -119,12 +126,15 @@ class Table:
                 return
             replaced.update(write["replaces"])
 
-    def _write(self, rows: DataFrame, replaces: list[int] | str, tag: str | None) -> None:
+    def _write(self, rows: DataFrame, replaces: list[int] | str, tag: str | None) -> int:
         if tag and self.has_write(tag):
-            return
-        version = f"{max(map(int, storage.names_in(self.spark, self.path, '[0-9]+')), default=0) + 1:08d}"
+            return 0
+        # Folders without a marker are left from failed writes; their numbers are not used again.
+        attempts = map(int, storage.names_in(self.spark, self.path, "[0-9]+"))
+        version = f"{max([self.version(), *attempts]) + 1:08d}"
         folder = f"{self.path}/{version}"
-        rows = rows.select(self._conform(F.col))
+        written = Observation()
+        rows = self._conform(rows).observe(written, F.count("*").alias("rows"))
         if self.partition is None:
             rows.write.parquet(folder)
             adds = [(0, version)]
@@ -132,5 +142,6 @@ class Table:
             rows.withColumn(_PARTITION, self.partition).write.partitionBy(_PARTITION).parquet(folder)
             names = storage.names_in(self.spark, folder, f"{_PARTITION}=.*")
             adds = [(int(name.partition("=")[2]), f"{version}/{name}") for name in names]
-        marker = f"_{version}-{tag}.json" if tag else f"_{version}.json"
+        marker = f"_{version}-{quote(tag, safe='')}.json" if tag else f"_{version}.json"
         storage.publish_text(self.spark, f"{self.path}/{marker}", json.dumps({"adds": adds, "replaces": replaces}))
+        return written.get["rows"]

@@ -1,14 +1,18 @@
 """Keep silver and gold current from the raw log. The result does not depend on how rows are batched."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rateflow.analytics.real_rates import updated_gold
+from rateflow.operators.merge import newest
 from rateflow.operators.observations import deliveries, typed_observations
-from rateflow.plans.gold import refresh_gold
+from rateflow.operators.windows import latest_first
 from rateflow.plans.lakehouse import QUARANTINE, Lakehouse
 from rateflow.quality.layers import bad_rows
 from rateflow.schemas import DELIVERY_ORDER, LOAD_ORDER, OBSERVATION_KEY, SILVER_KEY, TIMED_SILVER
-from rateflow.sources.merging import merge_into
+from rateflow.sources.merging import fold_into, merge_into
 from rateflow.sources.tables import Table
 from rateflow.streaming.sinks import for_each_batch
 
@@ -37,10 +41,9 @@ def maintain_gold(lake: Lakehouse) -> Table:
     """Merge each new batch into ``lake.current`` and correct the gold months that it touches, however old."""
 
     def refresh_batch(batch: DataFrame, _: str) -> None:
-        delivered = deliveries(batch)
-        merge_into(delivered, lake.current, OBSERVATION_KEY, DELIVERY_ORDER)
-        # The batch says what to refresh, not the merge's changes: a retry after the merge would find none.
-        refresh_gold(lake.gold, lake.current.read(lake.current.partitions_of(delivered)), delivered)
+        keep_newest = partial(newest, on=OBSERVATION_KEY, order_by=DELIVERY_ORDER)
+        if periods := fold_into(deliveries(batch), lake.current, keep_newest):
+            lake.gold.overwrite(latest_first(updated_gold(lake.gold.read(), lake.current.read(periods))))
 
     for_each_batch(lake.bronze.follow(), lake.progress("gold"), refresh_batch)
     return lake.gold

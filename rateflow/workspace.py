@@ -30,9 +30,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
     """`materialize` ``rows``, and return them followed by the values of ``aggregates``, taken during the write."""
     observation = Observation()
-    named = [aggregate.alias(f"measure_{place}") for place, aggregate in enumerate(aggregates)]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, *(observation.get[f"measure_{place}"] for place in range(len(named)))
+    named = {f"measure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *[aggregate.alias(name) for name, aggregate in named.items()]))
+    measures = observation.get
+    return stored, *(measures[name] for name in named)
 
 
 def _shared_root(spark: SparkSession) -> str:
