@@ -1,9 +1,11 @@
 """Joins that hold up when one market has a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from rateflow.operators.windows import so_far
 from rateflow.session import shuffle_partitions
@@ -11,36 +13,49 @@ from rateflow.workspace import materialize_and_measure
 
 BROADCAST_SETTING = "spark.rateflow.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+BYTES_PER_FIELD = 16
+
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, stored and with its measured size. It may have any number of keys."""
+
+    rows: DataFrame
+    size: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        return cls(*materialize_and_measure(rows, F.sum(row_bytes(rows))))
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
-    lookup_bytes: int | None = None,
+    facts: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """Join skewed ``facts`` to a ``lookup`` with few rows per key, but any number of keys.
+    """Join skewed ``facts`` to a ``lookup`` with few rows per key: by broadcast if it is small, else salted.
 
-    The lookup is broadcast if it is small, and goes through `salted_join` otherwise. Unless the caller knows
-    ``lookup_bytes``, it is computed and measured first.
+    Pass a `Lookup` to use one measurement for several joins.
     """
-    if lookup_bytes is None:
-        lookup, lookup_bytes = materialize_and_measure(lookup, size_in_bytes(lookup.columns))
-    if fits_broadcast(facts.sparkSession, lookup_bytes):
-        return _join(facts, F.broadcast(lookup), on, how, condition)
-    return salted_join(facts, lookup, on, how, condition)
+    if isinstance(lookup, DataFrame):
+        lookup = Lookup.of(lookup)
+    if fits_broadcast(facts.sparkSession, lookup.size):
+        return _join(facts, F.broadcast(lookup.rows), on, how, condition)
+    return salted_join(facts, lookup.rows, on, how, condition)
 
 
-def size_in_bytes(columns: Sequence[str]) -> Column:
-    """Aggregate: the size of ``columns`` as JSON text, a generous stand-in for their size in memory."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+def row_bytes(rows: DataFrame) -> Column:
+    """About the memory that one of ``rows`` takes. File sizes say little, since these tables compress thirtyfold."""
+    size = F.lit(BYTES_PER_FIELD * len(rows.columns))
+    for field in rows.schema:
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether a side of ``size`` measured bytes is within the session's `BROADCAST_SETTING`."""
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether a side of ``size`` summed `row_bytes` is within the session's `BROADCAST_SETTING`."""
+    return (size or 0) <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def salted_join(

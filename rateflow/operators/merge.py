@@ -79,12 +79,15 @@ def key_changes(target: DataFrame, source: DataFrame, on: Sequence[str], order_b
     return matched.filter(checked.otherwise(change.isin(INSERT, UPDATE))).drop("source_rows")
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``target`` after the `key_changes`. Every stored row of an updated key takes the new values."""
+def apply_changes(target: DataFrame, changes: DataFrame, on: Sequence[str], broadcast: bool = False) -> DataFrame:
+    """``target`` after the `key_changes`. Every stored row of an updated key takes the new values.
+
+    Set ``broadcast`` only if the updates were measured to be small.
+    """
     values = [name for name in target.columns if name not in on]
     updates = changes.filter(F.col("change") == UPDATE).select(*on, F.struct(*values).alias("_new"))
     new = F.col("_new")
-    updated = target.join(updates, list(on), "left").withColumns(
+    updated = target.join(F.broadcast(updates) if broadcast else updates, list(on), "left").withColumns(
         {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
     )
     inserts = changes.filter(F.col("change") == INSERT)

@@ -4,6 +4,8 @@ Silver keeps the file in its key, so a revision under a new name would be averag
 A backfill therefore works on ``lake.current``, whose key is market, series and date.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from rateflow.operators.joins import lookup_join
 from rateflow.operators.observations import date_range, deliveries, with_ingest_time
 from rateflow.plans.gold import rebuild_gold
 from rateflow.plans.lakehouse import Lakehouse
+from rateflow.quality.gates import expected_series
 from rateflow.schemas import OBSERVATION_KEY, SERIES_KEY
-from rateflow.sources.landing import data_files, landed_records
+from rateflow.sources.landing import data_files, landed_records, read_landing
 from rateflow.sources.merging import merge_into
 from rateflow.workspace import materialize
 
@@ -35,6 +38,15 @@ def backfill(lake: Lakehouse, name: str, uploads: DataFrame, requests: DataFrame
     return rebuild_gold(lake.gold, lake.current.read())
 
 
+def backfill_folder(lake: Lakehouse, name: str, folder: str, start: date, end: date) -> int:
+    """`backfill` both series of every market in ``folder``, which is laid out like the landing folder."""
+    uploads = read_landing(lake.spark, folder)
+    requests = expected_series(uploads.select("market_id").distinct()).withColumns(
+        {"request_id": F.xxhash64(*SERIES_KEY), "start_date": F.lit(start), "end_date": F.lit(end)}
+    )
+    return backfill(lake, name, uploads, requests)
+
+
 def within_requests(observations: DataFrame, requests: DataFrame) -> DataFrame:
     """The observations whose date some request for their market and series covers."""
     ranges = requested_ranges(requests).drop("request_count")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rateflow.analytics.real_rates import gold_changes, monthly_real_rates
 from rateflow.functions.dates import month_start
-from rateflow.operators.joins import lookup_join, size_in_bytes
+from rateflow.operators.joins import Lookup, lookup_join, row_bytes
 from rateflow.operators.windows import latest_first
 from rateflow.quality.gates import require_rows
 from rateflow.schemas import GOLD_KEY, MARKET_KEY
@@ -33,12 +33,9 @@ def refresh_gold(gold: Table, observations: Table, touched: DataFrame) -> DataFr
     Only the months of the ``touched`` markets and dates are aggregated again.
     """
     month = month_start("obs_date").alias("month")
-    months, size, partitions = materialize_and_measure(
-        touched.select("market_id", month, observations.partition_number.alias("partition")).distinct(),
-        size_in_bytes(GOLD_KEY),
-        F.collect_set("partition"),
-    )
+    months = touched.select("market_id", month, observations.partition_number.alias("partition")).distinct()
+    months, size, partitions = materialize_and_measure(months, F.sum(row_bytes(months)), F.collect_set("partition"))
     candidates = observations.read(partitions).select("*", month)
-    affected = lookup_join(candidates, months.select(*GOLD_KEY), GOLD_KEY, "left_semi", lookup_bytes=size)
+    affected = lookup_join(candidates, Lookup(months.select(*GOLD_KEY), size), GOLD_KEY, "left_semi")
     stored = gold.read().join(months, list(MARKET_KEY), "left_semi")
     return write_changes(gold_changes(stored, affected), gold, GOLD_KEY)

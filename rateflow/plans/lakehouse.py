@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from rateflow import schemas
 from rateflow.sources.raw_log import RawLog
@@ -18,14 +19,17 @@ class Lakehouse:
     """All locations of one installation, so that no two stages can disagree about a path.
 
     Each lies at ``<root>/<name>`` unless ``paths`` names another place, as in ``{"landing": "s3a://drop"}``.
-    Large tables are partitioned by date. A merge rewrites whole partitions, so lower ``months_per_partition``
-    for more data, but choose it once: stored tables depend on it.
+
+    A merge rewrites whole partitions. Observations are partitioned by date, which confines the daily load of all
+    markets, and into ``market_buckets``, which confine the revision of one market's history. With more data, lower
+    ``months_per_partition`` and raise the buckets, but choose both once: stored tables depend on them.
     """
 
     spark: SparkSession
     root: str
     paths: Mapping[str, str] = field(default_factory=dict)
     months_per_partition: int = 12
+    market_buckets: int = 1
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
@@ -44,12 +48,12 @@ class Lakehouse:
     @property
     def silver(self) -> Table:
         """Typed observations per market, file and date. Overlapping files are all kept."""
-        return self.table("silver", schemas.SILVER, "obs_date")
+        return self.observations("silver", schemas.SILVER)
 
     @property
     def current(self) -> Table:
         """Typed observations per market, series and date. The newest delivery replaces the others."""
-        return self.table("current", schemas.CURRENT, "obs_date")
+        return self.observations("current", schemas.CURRENT)
 
     @property
     def gold(self) -> Table:
@@ -79,3 +83,9 @@ class Lakehouse:
     def table(self, name: str, schema: str, dated_by: Column | str | None = None) -> Table:
         """The table called ``name``, partitioned by the period of ``dated_by`` if that is given."""
         return Table(self.spark, self.path(name), schema, None if dated_by is None else self.period(dated_by))
+
+    def observations(self, name: str, schema: str) -> Table:
+        """A table with ``market_id`` and ``obs_date``, partitioned by both. All such tables are cut alike."""
+        bucket = F.pmod(F.xxhash64("market_id"), F.lit(self.market_buckets))
+        partition = self.period("obs_date") * self.market_buckets + bucket
+        return Table(self.spark, self.path(name), schema, partition, rebalance=self.market_buckets > 1)

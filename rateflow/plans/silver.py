@@ -2,12 +2,12 @@
 
 import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.operators.joins import lookup_join, size_in_bytes
+from rateflow.operators.joins import BYTES_PER_FIELD, Lookup, lookup_join
 from rateflow.operators.observations import typed_observations
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality.gates import check_keys_not_null, describe, enforce
@@ -16,12 +16,9 @@ from rateflow.schemas import FILE_KEY, LOAD_ORDER, MARKET_KEY, SILVER_KEY, TIMED
 from rateflow.sources import storage
 from rateflow.sources.merging import create_or_upsert
 from rateflow.sources.tables import Table
-from rateflow.workspace import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
-_BYTES_PER_MARKET_ID = 32
-
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -50,39 +47,39 @@ def refine_silver(
     refused_count = lake.refused_markets.overwrite(null_dates)
     if refused_count:
         refused = lake.refused_markets.read()
-        logger.warning("Refused %d markets, listed in %s: %s", refused_count, lake.refused_markets.path, describe(refused))
-        size = refused_count * _BYTES_PER_MARKET_ID
-        typed = lookup_join(typed, refused.select(*MARKET_KEY), MARKET_KEY, "left_anti", lookup_bytes=size)
+        logger.warning("Refused %d markets for null dates: %s", refused_count, describe(refused))
+        refused_ids = Lookup(refused.select(*MARKET_KEY), refused_count * BYTES_PER_FIELD)
+        typed = lookup_join(typed, refused_ids, MARKET_KEY, "left_anti")
     return _report(lake, refused_count, create_or_upsert(typed, lake.silver, SILVER_KEY, LOAD_ORDER))
 
 
 def refine_new_rows(lake: Lakehouse, strict: bool = False) -> SilverReport:
-    """Bring silver to where `refine_silver` over all of ``lake.bronze`` would, reading only the rows added since.
+    """Bring silver to where `refine_silver` over all of ``lake.bronze`` would, typing only the rows added since.
 
-    A bookmark records the size and last ingestion time of the log that was merged. The whole log is merged again
-    if there is no bookmark for the tables as they are now, or if rows with an earlier time were loaded meanwhile.
+    Without new rows nothing changes. The whole log is merged again if there is no bookmark for the tables as they
+    are now, if rows with an earlier time were loaded meanwhile, and once after a first load, to settle its repeats.
     """
-    log = lake.bronze.read()
-    log_rows = log.count()
-    pending, refused_before = log, None
-    if storage.exists(lake.spark, _bookmark(lake)):
-        merged = json.loads(storage.read_text(lake.spark, _bookmark(lake)))
-        if merged["rows"] == log_rows and not strict:
-            no_changes = lake.silver.read(()).withColumn("change", F.lit(None).cast("string"))
-            return _report(lake, lake.refused_markets.count(), no_changes)
-        later = log.filter(F.col("ingested_at") > F.timestamp_micros(F.lit(merged["through"])))
-        if merged["rows"] + later.count() == log_rows > merged["rows"]:
-            pending, refused_before = later, lake.refused_markets.read()
-
-    report = refine_silver(lake, pending, strict, refused_before)
-    through = pending.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
-    storage.publish_text(lake.spark, _bookmark(lake), json.dumps({"rows": log_rows, "through": through or 0}))
+    log, bookmark = lake.bronze.read(), _Bookmark.load(lake)
+    is_later = F.col("ingested_at") > F.timestamp_micros(F.lit(bookmark.merged_through).cast("bigint"))
+    sizes = log.agg(F.count("*"), F.count_if(is_later), F.unix_micros(F.max("ingested_at")))
+    log_rows, later_rows, latest = sizes.first()
+    if log_rows == bookmark.log_rows and not strict:
+        no_changes = lake.silver.read(()).withColumn("change", F.lit(None).cast("string"))
+        return _report(lake, lake.refused_markets.count(), no_changes)
+
+    if bookmark.log_rows == log_rows - later_rows:
+        report = refine_silver(lake, log.filter(is_later), strict, lake.refused_markets.read())
+        merged_through = latest if later_rows else bookmark.merged_through
+    else:
+        merged_through = latest if lake.silver.exists() else None
+        report = refine_silver(lake, log, strict)
+    _Bookmark(log_rows, merged_through).save(lake)
     return report
 
 
 def quarantine_bad_rows(lake: Lakehouse, bronze: DataFrame) -> Table:
     """Store each row either in ``lake.quarantine``, with its problems, or typed in the table that is returned."""
-    clean = lake.table("clean", TIMED_SILVER, "obs_date")
+    clean = lake.observations("clean", TIMED_SILVER)
     lake.quarantine.overwrite(bad_rows(bronze))
     clean.overwrite(clean_rows(bronze))
     return clean
@@ -91,16 +88,30 @@ def quarantine_bad_rows(lake: Lakehouse, bronze: DataFrame) -> Table:
 def quarantine_bad_files(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
     """Store all rows of each file that has a bad date in ``lake.quarantine``, and return the other rows."""
     typed = typed_observations(bronze)
-    bad_files, size = materialize_and_measure(
-        check_keys_not_null(typed, keys=FILE_KEY).select(*FILE_KEY), size_in_bytes(FILE_KEY)
-    )
-    lake.quarantine.overwrite(with_problems(lookup_join(typed, bad_files, FILE_KEY, "left_semi", lookup_bytes=size)))
-    return lookup_join(bronze, bad_files, FILE_KEY, "left_anti", lookup_bytes=size)
+    bad_files = Lookup.of(check_keys_not_null(typed, keys=FILE_KEY).select(*FILE_KEY))
+    lake.quarantine.overwrite(with_problems(lookup_join(typed, bad_files, FILE_KEY, "left_semi")))
+    return lookup_join(bronze, bad_files, FILE_KEY, "left_anti")
+
+
+@dataclass(frozen=True)
+class _Bookmark:
+    """The size of the raw log when silver was last refined, and the last ingestion time merged, in microseconds."""
+
+    log_rows: int | None = None
+    merged_through: int | None = None
+
+    @classmethod
+    def load(cls, lake: Lakehouse) -> "_Bookmark":
+        path = cls._path(lake)
+        return cls(**json.loads(storage.read_text(lake.spark, path))) if storage.exists(lake.spark, path) else cls()
 
+    def save(self, lake: Lakehouse) -> None:
+        storage.publish_text(lake.spark, self._path(lake), json.dumps(asdict(self)))
 
-def _bookmark(lake: Lakehouse) -> str:
-    """Named after both tables' versions, so that any other write, or a run that died, leaves no bookmark."""
-    return f"{lake.progress('silver')}/{lake.silver.version()}-{lake.refused_markets.version()}.json"
+    @staticmethod
+    def _path(lake: Lakehouse) -> str:
+        """Named after both tables' versions, so that any other write, or a run that died, leaves no bookmark."""
+        return f"{lake.progress('silver')}/{lake.silver.version()}-{lake.refused_markets.version()}.json"
 
 
 def _report(lake: Lakehouse, refused_count: int, changes: DataFrame) -> SilverReport:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import is_weekday, month_index, month_key, offsets
-from rateflow.operators.joins import lookup_join, size_in_bytes
+from rateflow.operators.joins import Lookup, lookup_join
 from rateflow.operators.monthly import known_rates, monthly_inflation, monthly_levels
 from rateflow.operators.observations import deliveries, split_series
 from rateflow.operators.windows import before, timeline
 from rateflow.quality.gates import expected_series
 from rateflow.schemas import FILE_KEY, INFLATION, INTEREST, SERIES_KEY
-from rateflow.workspace import materialize, materialize_and_measure
+from rateflow.workspace import materialize
 
 
 def series_freshness(markets: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -103,11 +103,10 @@ def _month_gaps(silver: DataFrame) -> DataFrame:
 
 def _business_day_gaps(silver: DataFrame, markets: DataFrame, holidays: DataFrame) -> DataFrame:
     closed_days = holidays.select("calendar_code", F.col("holiday_date").alias("day")).distinct()
-    key = closed_days.columns
-    closed_days, size = materialize_and_measure(closed_days.withColumn("is_holiday", F.lit(True)), size_in_bytes(key))
+    calendars = Lookup.of(closed_days.withColumn("is_holiday", F.lit(True)))
 
     def with_holidays(days: DataFrame) -> DataFrame:
-        return lookup_join(days, closed_days, key, "left", lookup_bytes=size)
+        return lookup_join(days, calendars, closed_days.columns, "left")
 
     is_business_day = is_weekday("day") & F.col("is_holiday").isNull()
     by_day = timeline(order="day")

@@ -7,28 +7,38 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Applied only where neither the caller nor the cluster has chosen a value.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Rate tables compress to about three bytes a row, so even a small file is worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
+# These only decide how work is split, never what it returns.
+TUNING = {
+    # Rate tables compress to about three bytes a row, so few bytes are already worth a task of their own.
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # For the same reason, a file's size alone must not earn it a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "20",
     # A skewed join is split even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables have few partitions, so a task can write them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
-# Fixed when the session starts. They let every micro-batch and restart of a stream reuse compiled code.
+# Fixed when the session starts. The first two let every micro-batch and restart of a stream reuse compiled code.
 STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. ``settings`` win over all defaults."""
     builder = SparkSession.builder.appName("rateflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    _fill_unset(spark, RECOMMENDED_SETTINGS)
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the `TUNING` settings for which neither the caller nor the cluster has chosen a value."""
+    _fill_unset(spark, TUNING)
     return spark
 
 

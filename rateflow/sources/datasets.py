@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.schemas import BRONZE, SILVER
+from rateflow.session import tune
 
 INPUT_SCHEMAS = {
     "landing_files": "upload_id bigint, market_id bigint, file_path string, uploaded_at timestamp, content string",
@@ -60,4 +61,5 @@ class Dataset:
         return self.read("holidays")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """The table called ``name``, on a session that `tune` has set to split it finely enough."""
+        return tune(self.spark).read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

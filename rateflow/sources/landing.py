@@ -12,7 +12,7 @@ from rateflow.functions.paths import from_storage_name, is_data_path, percent_de
 from rateflow.functions.payloads import payload_records
 from rateflow.operators.merge import newest
 from rateflow.schemas import DATE_FIELD, RECORD, VALUE_FIELD
-from rateflow.session import default_settings
+from rateflow.session import TUNING, default_settings
 from rateflow.sources import storage
 from rateflow.sources.files import list_files, write_files
 
@@ -61,13 +61,8 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
     """Settings for a landing folder. Spark's own start a listing task per file and read only 32 files per task."""
-    return default_settings(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": "256k",
-        },
-    )
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    return default_settings(spark, TUNING | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:

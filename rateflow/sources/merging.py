@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.operators.joins import fits_broadcast, size_in_bytes
+from rateflow.operators.joins import fits_broadcast, row_bytes
 from rateflow.operators.merge import INSERT, UPDATE, apply_changes, key_changes
 from rateflow.sources.tables import Table
 from rateflow.workspace import materialize_and_measure
@@ -26,12 +26,19 @@ def merge_into(source: DataFrame, table: Table, on: Sequence[str], order_by: Seq
 def write_changes(changes: DataFrame, table: Table, on: Sequence[str]) -> DataFrame:
     """Apply inserts and updates in one write, or in none if there are none, and return them.
 
-    A partition that only gains rows is appended to, not rewritten.
+    A partition that only gains rows is appended to, not rewritten. Where the updates are measured to be few,
+    the other partitions are rewritten without a shuffle.
     """
-    updated_partition = F.when(F.col("change") == UPDATE, table.partition_number)
-    changes, change_count, rewritten = materialize_and_measure(changes, F.count("*"), F.collect_set(updated_partition))
+    is_update = F.col("change") == UPDATE
+    changes, change_count, rewritten, update_bytes = materialize_and_measure(
+        changes,
+        F.count("*"),
+        F.collect_set(F.when(is_update, table.partition_number)),
+        F.sum(F.when(is_update, row_bytes(changes))),
+    )
     if change_count:
-        table.overwrite_partitions(apply_changes(table.read(rewritten), changes, on), rewritten)
+        merged = apply_changes(table.read(rewritten), changes, on, fits_broadcast(table.spark, update_bytes))
+        table.overwrite_partitions(merged, rewritten)
     return changes
 
 
@@ -42,12 +49,23 @@ def fold_into(
 
     Pass a ``tag`` if folding the same rows twice would count them twice.
     """
-    reached = table.partitions_of(rows)
+    reached = _partitions_reached(rows, table)
     if reached:
         table.overwrite_partitions(combine(table.read(reached).unionByName(rows)), reached, tag)
     return reached
 
 
+def append_unseen(rows: DataFrame, table: Table) -> int:
+    """Append one copy of each row that ``table`` does not hold yet, and return their number. Nothing is rewritten."""
+    stored = table.read(_partitions_reached(rows, table) if table.exists() else ())
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(rows.withColumn("_stored", F.lit(False)))
+    return table.append(both.groupBy(*table.columns).agg(F.max("_stored").alias("_stored")).filter("NOT _stored"))
+
+
+def _partitions_reached(rows: DataFrame, table: Table) -> list[int]:
+    return rows.select(table.partition_number.alias("number")).distinct().toArrow()["number"].to_pylist()
+
+
 def _create(rows: DataFrame, table: Table) -> DataFrame:
     table.overwrite(rows)
     return table.read().withColumn("change", F.lit(INSERT))
@@ -60,10 +78,7 @@ def _within_reach(source: DataFrame, table: Table, on: Sequence[str]) -> DataFra
     but the last: for silver, they come from the same files.
     """
     owner = list(on[:-1] or on)
-    owners, size, partitions = materialize_and_measure(
-        source.select(*owner, table.partition_number.alias("_partition")).distinct(),
-        size_in_bytes(owner),
-        F.collect_set("_partition"),
-    )
+    owners = source.select(*owner, table.partition_number.alias("_partition")).distinct()
+    owners, size, partitions = materialize_and_measure(owners, F.sum(row_bytes(owners)), F.collect_set("_partition"))
     stored = table.read(partitions)
     return stored.join(F.broadcast(owners), owner, "left_semi") if fits_broadcast(table.spark, size) else stored

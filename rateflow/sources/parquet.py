@@ -1,0 +1,20 @@
+"""Parquet output with measurements taken on the way, so that no table is read again just to count it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
+
+# A file is split between tasks only at row groups, and by size alone one group would hold 40 million of these rows.
+WRITE_OPTIONS = {"parquet.block.row.count.limit": "100000"}
+
+
+def write_parquet(
+    rows: DataFrame, folder: str, aggregates: Sequence[Column] = (), partition_by: Sequence[str] = ()
+) -> list:
+    """Write ``rows`` to a folder that does not exist yet, and return the values of ``aggregates`` over them."""
+    names = [f"measure_{place}" for place in range(len(aggregates))]
+    observation = Observation()
+    if aggregates:
+        rows = rows.observe(observation, *[aggregate.alias(name) for name, aggregate in zip(names, aggregates)])
+    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder)
+    return [observation.get[name] for name in names]

@@ -1,28 +1,28 @@
 """Stored tables on plain Parquet.
 
 Overwriting a Parquet folder in place loses it if the job dies, and a merge cannot read the folder it is
-overwriting. So every write goes to a new numbered folder, and counts only once a marker file beside that
-folder says what it replaces. A failed write leaves the table as it was, and nothing is ever deleted.
-A table has one writer at a time.
+overwriting. So every write goes to a new numbered folder, and ends by saving the list of folders that now make
+up the table. A failed write leaves the table as it was, and nothing is ever deleted. A table has one writer at
+a time.
 """
 
 import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateflow.functions.dates import month_index
 from rateflow.sources import storage
+from rateflow.sources.parquet import write_parquet
 
-_PARTITION = "period"
-_EVERYTHING = "everything"
-_MARKER = r"_(?P<version>[0-9]+)(?:-(?P<tag>.*))?\.json"
+_PARTITION = "part"
+_FOLDER_LIST = r"_(?P<version>[0-9]+)(?:-(?P<tag>.*))?\.json"
 
 
 def period_of(day: Column | str, months: int = 12) -> Column:
@@ -34,14 +34,16 @@ def period_of(day: Column | str, months: int = 12) -> Column:
 class Table:
     """A table at ``path``, which exists from its first write on.
 
-    ``partition`` is a non-null integer with few values, such as `period_of` a key column. A ``tag`` names
-    a write: repeating it does nothing, which makes a retried job or a redelivered batch harmless.
+    ``partition`` is a non-null integer with a bounded number of values, such as `period_of` a key column. Where
+    they are many, ``rebalance`` gathers each one's rows first, so that no task writes a file into all of them.
+    A ``tag`` names a write: repeating it does nothing, which makes a retried job or a redelivered batch harmless.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: Column | None = None
+    rebalance: bool = False
 
     @cached_property
     def columns(self) -> list[str]:
@@ -53,50 +55,55 @@ class Table:
         return F.lit(0) if self.partition is None else self.partition
 
     def exists(self) -> bool:
-        return bool(self._markers())
+        return self.version() > 0
 
     def version(self) -> int:
         """The number of the last write; 0 if there was none."""
-        return max((int(re.match(_MARKER, marker)["version"]) for marker in self._markers()), default=0)
+        return max((int(write["version"]) for write in self._writes()), default=0)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows stored now, optionally of some partitions only. Later writes do not change the result."""
-        folders = [folder for number, folder in self._live() if partitions is None or number in partitions]
-        if not folders:
-            return self._conform(self.spark.range(0).selectExpr([f"NULL AS {name}" for name in self.columns])).limit(0)
-        return self.spark.read.schema(self._fields).parquet(*folders)
-
-    def count(self) -> int:
-        return self.read().count()
+    def has_write(self, tag: str) -> bool:
+        return any(write["tag"] == quote(tag, safe="") for write in self._writes())
 
     def partitions(self) -> list[int]:
         """The partitions that hold files."""
-        return sorted({number for number, _ in self._live()})
+        return sorted(set(self._contents().values()))
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong in."""
-        if self.partition is None:
-            return [0]
-        return sorted(rows.agg(F.collect_set(self.partition)).first()[0])
-
-    def folders(self) -> list[str]:
+    def folders(self, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that make up the table. A retention job may remove data folders not listed here."""
-        return [folder for _, folder in self._live()]
+        contents = self._contents()
+        wanted = set(contents.values() if partitions is None else partitions)
+        return [f"{self.path}/{name}" for name, number in contents.items() if number in wanted]
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows stored now, optionally of some partitions only. Later writes do not change the result."""
+        if folders := self.folders(partitions):
+            return self.spark.read.schema(self._fields).parquet(*folders)
+        return self._conform(self.spark.range(0).selectExpr([f"NULL AS {name}" for name in self.columns])).limit(0)
+
+    def count(self) -> int:
+        return self.read().count()
 
     def overwrite(self, rows: DataFrame, tag: str | None = None) -> int:
         """Replace the whole table. Like the other writes, it returns the number of rows written."""
-        return self._write(rows, _EVERYTHING, tag)
+        return self.overwrite_partitions(rows, self.partitions(), tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows and leave the stored ones untouched."""
-        return self._write(rows, [], tag)
+        return self.overwrite_partitions(rows, (), tag)
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int], tag: str | None = None) -> int:
         """In one step, drop what ``partitions`` hold and add ``rows``, which may belong to any partition."""
-        return self._write(rows, sorted(partitions), tag)
-
-    def has_write(self, tag: str) -> bool:
-        return any(re.match(_MARKER, marker)["tag"] == quote(tag, safe="") for marker in self._markers())
+        if tag and self.has_write(tag):
+            return 0
+        replaced = set(partitions)
+        kept = {name: number for name, number in self._contents().items() if number not in replaced}
+        # A failed write leaves its folder behind; that number is not used again.
+        attempts = map(int, storage.names_in(self.spark, self.path, "[0-9]+"))
+        version = f"{max([self.version(), *attempts]) + 1:08d}"
+        row_count, added = self._write(self._conform(rows), version)
+        name = f"_{version}-{quote(tag, safe='')}.json" if tag else f"_{version}.json"
+        storage.publish_text(self.spark, f"{self.path}/{name}", json.dumps(kept | added))
+        return row_count
 
     def publish(self, view_name: str) -> None:
         """Point a catalog view at the rows stored now, for SQL users and dashboards."""
@@ -112,36 +119,21 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields])
 
-    def _markers(self) -> list[str]:
-        return storage.names_in(self.spark, self.path, _MARKER)
-
-    def _live(self) -> Iterator[tuple[int, str]]:
-        replaced = set()
-        for marker in reversed(self._markers()):
-            write = json.loads(storage.read_text(self.spark, f"{self.path}/{marker}"))
-            for number, folder in write["adds"]:
-                if number not in replaced:
-                    yield number, f"{self.path}/{folder}"
-            if write["replaces"] == _EVERYTHING:
-                return
-            replaced.update(write["replaces"])
-
-    def _write(self, rows: DataFrame, replaces: list[int] | str, tag: str | None) -> int:
-        if tag and self.has_write(tag):
-            return 0
-        # Folders without a marker are left from failed writes; their numbers are not used again.
-        attempts = map(int, storage.names_in(self.spark, self.path, "[0-9]+"))
-        version = f"{max([self.version(), *attempts]) + 1:08d}"
+    def _writes(self) -> list[re.Match]:
+        return [re.match(_FOLDER_LIST, name) for name in storage.names_in(self.spark, self.path, _FOLDER_LIST)]
+
+    def _contents(self) -> dict[str, int]:
+        """The table's folders, each with the partition that it belongs to."""
+        writes = self._writes()
+        return json.loads(storage.read_text(self.spark, f"{self.path}/{writes[-1].string}")) if writes else {}
+
+    def _write(self, rows: DataFrame, version: str) -> tuple[int, dict[str, int]]:
         folder = f"{self.path}/{version}"
-        written = Observation()
-        rows = self._conform(rows).observe(written, F.count("*").alias("rows"))
         if self.partition is None:
-            rows.write.parquet(folder)
-            adds = [(0, version)]
-        else:
-            rows.withColumn(_PARTITION, self.partition).write.partitionBy(_PARTITION).parquet(folder)
-            names = storage.names_in(self.spark, folder, f"{_PARTITION}=.*")
-            adds = [(int(name.partition("=")[2]), f"{version}/{name}") for name in names]
-        marker = f"_{version}-{quote(tag, safe='')}.json" if tag else f"_{version}.json"
-        storage.publish_text(self.spark, f"{self.path}/{marker}", json.dumps({"adds": adds, "replaces": replaces}))
-        return written.get["rows"]
+            (row_count,) = write_parquet(rows, folder, [F.count("*")])
+            return row_count, {version: 0}
+        rows = rows.withColumn(_PARTITION, self.partition)
+        if self.rebalance:
+            rows = rows.hint("rebalance", _PARTITION)
+        row_count, written = write_parquet(rows, folder, [F.count("*"), F.collect_set(_PARTITION)], [_PARTITION])
+        return row_count, {f"{version}/{_PARTITION}={number}": number for number in written}

@@ -27,7 +27,7 @@ def upsert_silver(lake: Lakehouse) -> Table:
 
     The table keeps each row's ingestion time, so an older row that arrives late replaces nothing.
     """
-    silver = lake.table("live_silver", TIMED_SILVER, "obs_date")
+    silver = lake.observations("live_silver", TIMED_SILVER)
 
     def merge_batch(batch: DataFrame, tag: str) -> None:
         undated_rows(lake).append(bad_rows(batch, ("obs_date",)), tag)

@@ -12,6 +12,7 @@ from rateflow.schemas import INFLATION, INTEREST, MARKET_KEY
 from rateflow.sources.merging import fold_into
 from rateflow.sources.tables import Table
 from rateflow.streaming.sinks import for_each_batch
+from rateflow.workspace import materialize, materialize_and_measure
 
 UNKNOWN_AREA = "unknown"
 
@@ -37,7 +38,7 @@ def track_ingest_health(lake: Lakehouse, markets: DataFrame) -> Table:
 
     def count_batch(batch: DataFrame, tag: str) -> None:
         dated = typed_observations(batch).withColumn("ingest_date", utc_date("ingested_at"))
-        counts = parse_failure_counts(dated, ("market_id", "ingest_date"))
+        counts = materialize(parse_failure_counts(dated, ("market_id", "ingest_date")))
         located = counts.join(markets.select("market_id", "area"), "market_id", "left").fillna({"area": UNKNOWN_AREA})
         fold_into(located.drop("market_id"), health, add_up, tag)
 
@@ -54,9 +55,6 @@ def track_load_sessions(lake: Lakehouse, gap_minutes: int = 30) -> Table:
     sessions = lake.table("load_sessions", _SESSIONS, utc_date("session_end"))
 
     def merge_batch(batch: DataFrame, tag: str) -> None:
-        first_period = _period_before(lake, batch, gap_minutes)
-        if first_period is None:
-            return
         slots = batch.groupBy("market_id", time_slot("ingested_at", gap_minutes * MICROS_PER_MINUTE)).agg(
             F.min("ingested_at").alias("session_start"),
             F.max("ingested_at").alias("session_end"),
@@ -64,8 +62,13 @@ def track_load_sessions(lake: Lakehouse, gap_minutes: int = 30) -> Table:
             F.count_if(in_series(batch, INTEREST)).alias("interest_rows"),
             F.count_if(in_series(batch, INFLATION)).alias("inflation_rows"),
         )
+        slots, first_period = materialize_and_measure(
+            slots.select(*sessions.columns), _period_before(lake, "session_start", gap_minutes)
+        )
+        if first_period is None:
+            return
         in_reach = [period for period in sessions.partitions() if period >= first_period]
-        pieces = sessions.read(in_reach).unionByName(slots.select(*sessions.columns))
+        pieces = sessions.read(in_reach).unionByName(slots)
         reach = F.col("session_end") + _minutes(gap_minutes)
         merged = merge_intervals(pieces, MARKET_KEY, "session_start", "session_end", reach)
         sessions.overwrite_partitions(merged, in_reach, tag)
@@ -88,14 +91,16 @@ def track_series_pairing(lake: Lakehouse, tolerance_minutes: int = 60) -> Table:
         is_interest = F.lit(series == INTEREST).alias("is_interest")
         return rows.filter(in_series(rows, series)).select("market_id", is_interest, "ingested_at")
 
-    def pair_batch(batch: DataFrame, _: str) -> None:
-        first_period = _period_before(lake, batch, tolerance_minutes)
+    def pair_batch(batch: DataFrame, tag: str) -> None:
+        arrived, first_period = materialize_and_measure(
+            batch.distinct(), _period_before(lake, "ingested_at", tolerance_minutes)
+        )
         if first_period is None:
             return
-        fold_into(batch, loads, lambda rows: rows.distinct())
+        loads.append(arrived, tag)
         # A load at the start of a period may have its companion at the end of the one before.
         nearby = loads.read([period for period in loads.partitions() if period >= first_period - 1])
-        paired = pair_loads(nearby, tolerance_minutes).filter(pairs.partition >= first_period)
+        paired = pair_loads(nearby.distinct(), tolerance_minutes).filter(pairs.partition >= first_period)
         pairs.overwrite_partitions(paired, [period for period in pairs.partitions() if period >= first_period])
 
     both = load_stream(INTEREST).unionByName(load_stream(INFLATION))
@@ -140,6 +145,6 @@ def _minutes(count: int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
 
-def _period_before(lake: Lakehouse, batch: DataFrame, minutes: int) -> int | None:
-    """The partition of the instant ``minutes`` before the batch's earliest row; nothing earlier can change."""
-    return batch.agg(lake.period(utc_date(F.min("ingested_at") - _minutes(minutes)))).first()[0]
+def _period_before(lake: Lakehouse, instant: str, minutes: int) -> Column:
+    """Aggregate: the partition that lies ``minutes`` before the earliest ``instant``. Nothing earlier can change."""
+    return lake.period(utc_date(F.min(instant) - _minutes(minutes)))

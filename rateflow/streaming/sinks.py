@@ -6,16 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rateflow.session import default_settings
 from rateflow.sources import storage
-
-# State without a watermark only grows, so it belongs on disk rather than on the executors' heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from rateflow.sources.parquet import WRITE_OPTIONS
 
 
 def drain_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -38,13 +30,10 @@ def append_sink(stream: DataFrame, target: str, checkpoint: str) -> None:
         raise ValueError(f"{target} was written under another checkpoint than {checkpoint}; renew both together")
     if not is_written and has_batches(f"{checkpoint}/commits"):
         raise ValueError(f"{checkpoint} belongs to another table than {target}; renew both together")
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        drain_available(stream.writeStream.format("parquet").option("path", target), checkpoint)
+    drain_available(stream.writeStream.format("parquet").options(path=target, **WRITE_OPTIONS), checkpoint)
 
 
-def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:
     """Call ``handle(batch, tag)`` on each pending micro-batch.
 
     After a failure the last batch is delivered again with the same tag. Tags hold the stream's id, so those
@@ -55,5 +44,4 @@ def for_each_batch(
         stream_id = json.loads(storage.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
         handle(batch, f"{stream_id}-{batch_id}")
 
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
-        drain_available(stream.writeStream.outputMode(output_mode).foreachBatch(handle_tagged), checkpoint)
+    drain_available(stream.writeStream.foreachBatch(handle_tagged), checkpoint)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rateflow.operators.observations import deliveries
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.schemas import OBSERVATION_KEY
-from rateflow.sources.merging import fold_into
+from rateflow.sources.merging import append_unseen, fold_into
 from rateflow.sources.tables import Table
 from rateflow.streaming.sinks import for_each_batch
 
@@ -24,26 +24,15 @@ _ALERTS = (
 def emit_distinct_values(lake: Lakehouse) -> Table:
     """Append each rate of each observation once, in the batch that first delivers it.
 
-    The state is an aggregation that remembers that batch's time. Unlike ``dropDuplicates``, it collapses
-    repeats before the shuffle.
+    A repeat can come years later, so every value must be remembered. The output table is that memory, which
+    spares a second copy in the state store and makes a redelivered batch add nothing.
     """
-    output = lake.table("distinct_values", _VALUE)
-    seen = (
-        deliveries(lake.bronze.follow(), need_rate=True)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*_VALUE_KEY)
-        .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
-    )
-    new_values = seen.filter(F.col("first_batch") == F.col("last_batch"))
+    output = lake.observations("distinct_values", _VALUE)
 
-    def append_batch(batch: DataFrame, tag: str) -> None:
-        if output.has_write(tag):
-            # A redelivered batch must still run, or its state would never be saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            output.append(batch, tag)
+    def append_batch(batch: DataFrame, _: str) -> None:
+        append_unseen(deliveries(batch, need_rate=True).select(*_VALUE_KEY), output)
 
-    for_each_batch(new_values, lake.progress("distinct_values"), append_batch, output_mode="update")
+    for_each_batch(lake.bronze.follow(), lake.progress("distinct_values"), append_batch)
     return output
 
 
@@ -52,8 +41,8 @@ def alert_on_revisions(lake: Lakehouse) -> Table:
 
     The state is the first and last delivery of each rate, which can be merged in any order and any number of times.
     """
-    sightings = lake.table("value_sightings", _SIGHTINGS, "obs_date")
-    alerts = lake.table("revision_alerts", _ALERTS, "obs_date")
+    sightings = lake.observations("value_sightings", _SIGHTINGS)
+    alerts = lake.observations("revision_alerts", _ALERTS)
 
     def update_alerts(batch: DataFrame, _: str) -> None:
         delivery = F.struct("ingested_at", "source_file")

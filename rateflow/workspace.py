@@ -4,9 +4,10 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rateflow.sources import storage
+from rateflow.sources.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,19 +22,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets several consumers share one computation and gives the planner the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_and_measure(rows)[0]
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
     """`materialize` ``rows``, and return them followed by the values of ``aggregates``, taken during the write."""
-    observation = Observation()
-    named = {f"measure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
-    stored = materialize(rows.observe(observation, *[aggregate.alias(name) for name, aggregate in named.items()]))
-    measures = observation.get
-    return stored, *(measures[name] for name in named)
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    measures = write_parquet(rows, path, aggregates)
+    return spark.read.schema(rows.schema).parquet(path), *measures
 
 
 def _shared_root(spark: SparkSession) -> str:
