@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.ui.enabled": "false",
@@ -35,6 +36,30 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Sets a session setting for one test."""
+    previous = {}
+
+    def set_value(key: str, value: object) -> None:
+        previous.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
+
+    yield set_value
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "lake"))

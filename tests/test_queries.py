@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query that SQL can state returns what its statement returns, on ordinary and on odd tables."""
 
 import pytest
 
@@ -7,6 +7,19 @@ from rateflow.queries.sql import statement, statement_names
 from tests.comparison import assert_same_rows, run_sql
 
 
+@pytest.fixture(params=["small_data", "odd_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.mark.parametrize("name", statement_names())
-def test_query_matches_its_statement(spark, small_data, name):
-    assert_same_rows(available_queries()[name](spark, small_data), run_sql(statement(name), small_data))
+def test_query_matches_its_statement(spark, data_dir, name):
+    assert_same_rows(available_queries()[name](spark, data_dir), run_sql(statement(name), data_dir))
+
+
+def test_ingestion_gives_every_landed_record_one_time_per_file(spark, data_dir):
+    ingested = available_queries()["bronze_ingest"](spark, data_dir)
+    landed = f"WITH {statement('shared/folder')} SELECT market_id, raw_date, raw_value, source_file FROM landed"
+    assert_same_rows(ingested.drop("ingested_at"), run_sql(landed, data_dir))
+    files = ingested.select("market_id", "source_file", "ingested_at").distinct()
+    assert files.dropna().count() == files.drop("ingested_at").distinct().count()
