@@ -6,19 +6,20 @@ from pyspark.sql.types import DecimalType
 
 from rateflow.schemas import DATE_FORMAT
 
-_DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A *+{_MANTISSA} *+\z"
-_EXPONENT_NUMBER = rf"\A *+{_MANTISSA}[eE][+-]?[0-9]++ *+\z"
+_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
 def parse_date(text: Column, date_format: str = DATE_FORMAT) -> Column:
     """The date that ``text`` spells exactly in ``date_format``; null if padded, short or impossible."""
     if date_format != DATE_FORMAT:
         return F.try_to_date(text, date_format)
-    # Going through the ISO form keeps the result independent of the session's parser policy and time zone.
-    iso_date = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(_DAY_FIRST_DATE), iso_date.try_cast("date"))
+    # Casting the ISO form is several times faster than a formatter, and ignores the session's parser policy.
+    raw, dash = text.cast("binary"), F.lit(b"-")
+    day, month, year = raw.substr(1, 2), raw.substr(4, 2), raw.substr(7, 4)
+    has_layout = (F.octet_length(text) == 10) & (raw.substr(3, 1) == b"/") & (raw.substr(6, 1) == b"/")
+    # The cast checks all digits but the outermost, where it would put up with padding.
+    is_unpadded = (year > b"0000") & raw.substr(2, 1).between(b"0", b"9")
+    return F.when(has_layout & is_unpadded, F.concat(year, dash, month, dash, day).cast("string").try_cast("date"))
 
 
 def parse_rate(text: Column, precision: int = 10, scale: int = 4) -> Column:
@@ -27,17 +28,21 @@ def parse_rate(text: Column, precision: int = 10, scale: int = 4) -> Column:
     A sign, an exponent and surrounding spaces are allowed.
     """
     rate_type = DecimalType(precision, scale)
+    rate, size = text.try_cast(rate_type), F.abs(text.try_cast("double"))
     # A decimal cast expands the exponent digit by digit, so "1e-99999999" would stall its task.
-    rounds_to_zero = F.abs(text.try_cast("double")) < 10.0 ** -(scale + 1)
-    from_exponent = F.when(rounds_to_zero, F.lit(0).cast(rate_type)).when(
-        F.abs(text.try_cast("double")) <= 10.0 ** (precision - scale), text.try_cast(rate_type)
-    )
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(rate_type)).when(
-        text.rlike(_EXPONENT_NUMBER), from_exponent
+    within_range = F.when(size < 10.0 ** -(scale + 1), F.lit(0).cast(rate_type)).when(
+        size <= 10.0 ** (precision - scale), rate
     )
+    return F.when(_cast_is_strict(text), rate).when(text.rlike(_NUMBER), within_range)
 
 
 def parse_problem(text: Column, parsed: Column) -> Column:
     """Why ``text`` gave no value: 'missing' if null or only spaces, else 'invalid'. Null if it gave one."""
     is_missing = text.isNull() | (F.trim(text) == "")
     return F.when(parsed.isNull(), F.when(is_missing, "missing").otherwise("invalid"))
+
+
+def _cast_is_strict(text: Column) -> Column:
+    """True for ASCII text without padding or an exponent. Nearly all is, and is spared the regular expression."""
+    is_unpadded = (text >= "!") & (text.cast("binary").substr(-1, 1) >= b"!")
+    return is_unpadded & (F.length(text) == F.octet_length(text)) & ~text.contains("e") & ~text.contains("E")

@@ -28,7 +28,8 @@ def parse_payload(content: Column) -> Column:
     The status is 'blank', 'empty', 'array', 'lines' or 'malformed'. Records are null if it is malformed.
     """
     # Spark would respell an unquoted 0.00052 as 5.2E-4; in quotes it reaches the raw log as it was sent.
-    return _parse(F.regexp_replace(content, _UNQUOTED_FIELD, '$1"$2"'), f"struct<{RECORD}>")
+    quoted = F.when(_only_strings(content), content).otherwise(F.regexp_replace(content, _UNQUOTED_FIELD, '$1"$2"'))
+    return _parse(quoted, f"struct<{RECORD}>")
 
 
 def payload_records(content: Column) -> Column:
@@ -72,6 +73,11 @@ def format_payload(records: Column) -> Column:
     return F.concat(F.lit("[\n"), F.array_join(records, ",\n"), F.lit("\n]"))
 
 
+def _only_strings(content: Column) -> Column:
+    """True if a quote follows every colon. That holds for most files, and spares them a regular expression."""
+    return ~F.replace(F.replace(content, F.lit(': "')), F.lit(':"')).contains(":")
+
+
 def _parse(content: Column, record_type: str) -> Column:
     def judge(text: Column) -> Column:
         is_array = text.rlike(_ARRAY_START)
