@@ -1,8 +1,9 @@
 """Views of the interest rate: day by day, in cycles, and against inflation."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import month_key, offsets, utc_date
@@ -11,10 +12,11 @@ from rateflow.operators.joins import as_of_join
 from rateflow.operators.merge import newest
 from rateflow.operators.monthly import daily_interest, fill_calendar, known_rates, monthly_levels, monthly_mean
 from rateflow.operators.observations import deliveries, in_series
-from rateflow.operators.windows import so_far, timeline
+from rateflow.operators.windows import so_far, timeline, with_trailing_parts
 from rateflow.schemas import INFLATION, INTEREST, MARKET_KEY
 
 SMALLEST_MOVE = Decimal("0.0005")
+TICKS_PER_POINT = 10_000
 
 
 def move_direction(change: Column, smallest_move: Decimal = SMALLEST_MOVE) -> Column:
@@ -59,22 +61,37 @@ def with_known_inflation(silver: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def rolling_volatility(silver: DataFrame, days: int = 90) -> DataFrame:
     """The range of the daily rate, and the standard deviation of its changes, over the trailing ``days``."""
-    by_date = timeline(order=F.unix_date("obs_date"))
-    frame = by_date.rangeBetween(1 - days, 0)
-    # Every row is visited once per frame that holds it, and doubles hold these rates exactly at far less cost.
-    changes = daily_interest(silver).withColumns(
-        {
-            "level": F.col("rate").cast("double"),
-            "change": (F.col("rate") - F.lag("rate").over(by_date)).cast("double"),
+
+    def summary(frame: WindowSpec) -> Column:
+        measures = {
+            "days": F.count("*"),
+            "low": F.min("rate"),
+            "high": F.max("rate"),
+            "changes": F.count("change"),
+            "mean": F.avg("change"),
+            "variance": F.var_pop("change"),
         }
-    )
-    return changes.select(
+        return F.struct(*[measure.over(frame).alias(name) for name, measure in measures.items()])
+
+    # Counted in whole ticks, equal changes have exactly equal means, and so a volatility of exactly 0.
+    ticks = F.rint(F.col("rate").cast("double") * TICKS_PER_POINT)
+    changes = daily_interest(silver).withColumn("change", ticks - F.lag(ticks).over(timeline(order="obs_date")))
+    older, newer = F.col("older"), F.col("newer")
+
+    def total(measure: Callable[[Column], Column]) -> Column:
+        return F.zeroifnull(measure(older)) + F.zeroifnull(measure(newer))
+
+    count = total(lambda part: part["changes"])
+    gap = older["mean"] - newer["mean"]
+    squares_between = F.zeroifnull(F.try_divide(gap * gap * older["changes"] * newer["changes"], count))
+    squares = total(lambda part: part["changes"] * part["variance"]) + squares_between
+    return with_trailing_parts(changes, days, summary).select(
         "market_id",
         "obs_date",
-        F.count("*").over(frame).cast("int").alias("day_count"),
-        F.min("level").over(frame).cast("decimal(10,4)").alias("min_rate"),
-        F.max("level").over(frame).cast("decimal(10,4)").alias("max_rate"),
-        F.stddev_samp("change").over(frame).alias("volatility"),
+        total(lambda part: part["days"]).cast("int").alias("day_count"),
+        F.least(older["low"], newer["low"]).alias("min_rate"),
+        F.greatest(older["high"], newer["high"]).alias("max_rate"),
+        F.when(count > 1, F.sqrt(squares / (count - 1)) / TICKS_PER_POINT).alias("volatility"),
     )
 
 

@@ -44,8 +44,8 @@ def hierarchy_inflation(silver: DataFrame, markets: DataFrame) -> DataFrame:
         "weighted_inflation": F.col("weight") * F.col("inflation"),
     }
     reports = monthly_inflation(silver).join(_weighted(markets), "market_id").withColumns(measures)
-    totals = subtree_totals(materialize(reports.select("market_id", "month", *measures)), parents, "market_id", measures)
-    return totals.select(
+    own_totals = materialize(reports.select("market_id", "month", *measures))
+    return subtree_totals(own_totals, parents, "market_id", measures).select(
         "market_id",
         month_key("month").alias("month"),
         "member_count",
@@ -63,14 +63,14 @@ def comoving_groups(
     matrix product per area. It is done in tiles, and a tile returns at most one edge per market.
     """
     histories, width = _inflation_vectors(silver, min_months)
-    members = histories.join(markets.select(F.col("market_id").alias("id"), F.col("area").alias("group")).dropna(), "id")
+    areas = markets.select(F.col("market_id").alias("id"), F.col("area").alias("group")).dropna()
+    members = histories.select("id", "vector").join(areas, "id")
 
     def link(left: pa.Table, right: pa.Table) -> pa.Table:
         (left_ids, x), (right_ids, y) = vectors_of(left, width), vectors_of(right, width)
         rows, columns = np.nonzero(correlated(x, y, threshold, min_months))
         return spanning_edges(left_ids[rows], right_ids[columns])
 
-    members = members.select("group", "id", "vector")
     edges = apply_to_tiles(members, members, link, "high bigint, low bigint", symmetric=True, tile_side=tile_side)
     followers = connected_components(edges).withColumnRenamed("node", "market_id")
     sizes = followers.groupBy(F.col("component").alias("group_id")).agg(F.count("*").alias("followers"))

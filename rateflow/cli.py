@@ -5,12 +5,15 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from rateflow.catalog import available_queries
 from rateflow.plans.backfill import backfill_folder
 from rateflow.plans.bronze import ingest_bronze, verify_bronze
+from rateflow.plans.current import gold_source
+from rateflow.plans.extracts import write_extracts
 from rateflow.plans.gold import rebuild_gold
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.plans.medallion import run_medallion, verify_landing
@@ -19,11 +22,22 @@ from rateflow.quality.gates import GateError
 from rateflow.quality.landing import landing_inventory
 from rateflow.session import build_session
 from rateflow.sources.landing import list_landing
+from rateflow.sources.tables import Table
+from rateflow.streaming import layers, monitors, values
 from rateflow.streaming.ingest import replay_ingest
 
 logger = logging.getLogger(__name__)
 
 SHOWN_TABLES = ("bronze", "silver", "current", "gold", "refused_markets", "quarantine")
+STREAMING_JOBS = {
+    "silver": layers.upsert_silver,
+    "gold": layers.maintain_gold,
+    "distinct-values": values.emit_distinct_values,
+    "revision-alerts": values.alert_on_revisions,
+    "ingest-health": monitors.track_ingest_health,
+    "load-sessions": monitors.track_load_sessions,
+    "series-pairing": monitors.track_series_pairing,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,7 +57,7 @@ def run(options: Namespace) -> None:
     """Run bronze, silver and gold in order."""
     lake = _lakehouse(options)
     run_medallion(lake, options.strict)
-    _publish_gold(lake, options)
+    _publish(lake.gold, options)
 
 
 def verify(options: Namespace) -> None:
@@ -66,15 +80,15 @@ def silver(options: Namespace) -> None:
 def gold(options: Namespace) -> None:
     """Rebuild the monthly table from silver."""
     lake = _lakehouse(options)
-    rebuild_gold(lake.gold, lake.silver.read())
-    _publish_gold(lake, options)
+    rebuild_gold(lake.gold, gold_source(lake))
+    _publish(lake.gold, options)
 
 
 def backfill(options: Namespace) -> None:
     """Load a folder of older or revised files within a date range, and rebuild gold from the newest values."""
     lake = _lakehouse(options)
     backfill_folder(lake, options.name, options.folder, options.start, options.end)
-    _publish_gold(lake, options)
+    _publish(lake.gold, options)
 
 
 def replay(options: Namespace) -> None:
@@ -84,6 +98,20 @@ def replay(options: Namespace) -> None:
     verify_bronze(lake.bronze.read())
 
 
+def follow(options: Namespace) -> None:
+    """Bring one streaming job up to date with the raw log."""
+    lake, job = _lakehouse(options), STREAMING_JOBS[options.job]
+    if job is monitors.track_ingest_health:
+        job = partial(job, markets=lake.spark.read.parquet(options.markets) if options.markets else None)
+    _publish(job(lake), options)
+
+
+def extract(options: Namespace) -> None:
+    """Write requested date ranges of silver as files in the landing format."""
+    lake = _lakehouse(options)
+    write_extracts(lake.spark.read.parquet(options.requests), lake.silver.read(), options.folder)
+
+
 def inventory(options: Namespace) -> None:
     """List the landed files, those that the raw log has no rows from first."""
     lake = _lakehouse(options)
@@ -117,12 +145,14 @@ def _session(options: Namespace) -> SparkSession:
 
 def _lakehouse(options: Namespace) -> Lakehouse:
     paths = {"landing": options.landing} if options.landing else {}
-    return Lakehouse(_session(options), options.root, paths, options.months_per_partition, options.market_buckets)
+    return Lakehouse(
+        _session(options), options.root, paths, options.history, options.months_per_partition, options.market_buckets
+    )
 
 
-def _publish_gold(lake: Lakehouse, options: Namespace) -> None:
+def _publish(table: Table, options: Namespace) -> None:
     if options.view:
-        lake.gold.publish(options.view)
+        table.publish(options.view)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -140,13 +170,14 @@ def _parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False, parents=[spark])
     lake.add_argument("root", help="the folder that holds the tables and the saved progress")
     lake.add_argument("--landing", help="the landing folder; by default ROOT/landing")
+    lake.add_argument("--history", help="an earlier raw log in Parquet, which bronze continues")
     lake.add_argument("--months-per-partition", type=int, default=Lakehouse.months_per_partition)
     lake.add_argument("--market-buckets", type=int, default=Lakehouse.market_buckets)
 
     strict = ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail on a null date instead of refusing its market")
     view = ArgumentParser(add_help=False)
-    view.add_argument("--view", help="a catalog view to point at the new gold table")
+    view.add_argument("--view", help="a catalog view to point at the resulting table")
     rows = ArgumentParser(add_help=False)
     rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
@@ -169,6 +200,12 @@ def _parser() -> ArgumentParser:
     ranged.add_argument("--start", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     ranged.add_argument("--end", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     add(replay, lake)
+    streamed = add(follow, lake, view)
+    streamed.add_argument("job", choices=STREAMING_JOBS)
+    streamed.add_argument("--markets", help="the register of markets in Parquet, which gives ingest-health its areas")
+    extracted = add(extract, lake)
+    extracted.add_argument("requests", help="a Parquet table of request_id, market_id, series, start_date and end_date")
+    extracted.add_argument("folder", help="where to write the files")
     add(inventory, lake, rows)
     add(show, lake, rows).add_argument("table", choices=SHOWN_TABLES)
     named = add(query, spark, rows)

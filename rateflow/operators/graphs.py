@@ -35,7 +35,7 @@ def subtree_totals(values: DataFrame, parents: DataFrame, node: str, measures: S
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between ``high`` and a smaller ``low``: each node that is not the least of its component, and that least.
+    """For edges from ``high`` to a smaller ``low``: the least node of each component, for all of its other nodes.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). They never add edges, and take a minimum rather than collect a node's neighbours.

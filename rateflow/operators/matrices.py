@@ -24,8 +24,12 @@ def best_matches(
     # Without the rounding, the last bit would depend on the shape of the tile and could break a true tie.
     scores = np.round(queries @ vectors.T, 12)
     scores[query_ids[:, None] == ids] = -np.inf
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-    similarity = np.take_along_axis(scores, best, axis=1)
+    best, similarity = np.empty((len(queries), count), int), np.empty((len(queries), count))
+    each_query = np.arange(len(queries))
+    for rank in range(count):
+        best[:, rank] = scores.argmax(axis=1)
+        similarity[:, rank] = scores[each_query, best[:, rank]]
+        scores[each_query, best[:, rank]] = -np.inf
     found = np.isfinite(similarity)
     owners = np.broadcast_to(query_ids[:, None], best.shape)
     return pa.table({"id": owners[found], "neighbor_id": ids[best][found], "similarity": similarity[found]})

@@ -28,17 +28,18 @@ def newest(rows: DataFrame, on: Sequence[str], order_by: Sequence[str], reverse:
     return rows.groupBy(*on).agg(winner.alias("_winner")).select(*on, "_winner.*").select(*rows.columns)
 
 
-def match_keys(target: DataFrame, source: DataFrame, on: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+def match_keys(
+    target: DataFrame, source: DataFrame, on: Sequence[str], order_by: Sequence[str] = (), only_newer: bool = False
+) -> DataFrame:
     """One row per key of either side, with the ``change`` that a merge would make and the values it would write.
 
     The change is `INSERT` (only in the source), `KEEP` (only in the target), `UPDATE` (some stored row differs),
     `UNCHANGED`, or `NULL_KEY`, since a null matches nothing. Of a key's ``source_rows`` the greatest by
-    ``order_by`` counts. If the target stores those columns too, a row never updates a newer one.
+    ``order_by`` counts. With ``only_newer``, for a target that stores those columns, it must beat the stored row too.
     """
     values = [name for name in target.columns if name not in on]
     ranked = [*order_by, *[name for name in values if name not in order_by]]
-    target_keeps_order = bool(order_by) and len(ranked) == len(values)
-    stored_columns = ranked if target_keeps_order else values
+    stored_columns = ranked if only_newer else values
 
     both = source.select(*on, F.struct(*ranked).alias("_offered")).unionByName(
         target.select(*on, F.struct(*stored_columns).alias("_stored")), allowMissingColumns=True
@@ -50,7 +51,7 @@ def match_keys(target: DataFrame, source: DataFrame, on: Sequence[str], order_by
         F.max("_stored").alias("_greatest"),
     )
     offered = F.struct(*[F.col("_offered")[name].alias(name) for name in stored_columns])
-    if target_keeps_order:
+    if only_newer:
         differs = offered > F.col("_greatest")
     else:
         differs = (offered != F.col("_least")) | (offered != F.col("_greatest"))
@@ -66,7 +67,9 @@ def match_keys(target: DataFrame, source: DataFrame, on: Sequence[str], order_by
     )
 
 
-def key_changes(target: DataFrame, source: DataFrame, on: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+def key_changes(
+    target: DataFrame, source: DataFrame, on: Sequence[str], order_by: Sequence[str] = (), only_newer: bool = False
+) -> DataFrame:
     """The inserts and updates among `match_keys`.
 
     The job fails on a null source key, and on a repeated one unless ``order_by`` says which row wins.
@@ -75,7 +78,7 @@ def key_changes(target: DataFrame, source: DataFrame, on: Sequence[str], order_b
     checked = F.when(change == NULL_KEY, _refuse("Null merge key", on))
     if not order_by:
         checked = checked.when(F.col("source_rows") > 1, _refuse("Repeated merge key", on))
-    matched = match_keys(target, source, on, order_by)
+    matched = match_keys(target, source, on, order_by, only_newer)
     return matched.filter(checked.otherwise(change.isin(INSERT, UPDATE))).drop("source_rows")
 
 

@@ -27,34 +27,45 @@ logger = logging.getLogger(__name__)
 # These bound what is sent to every task: 32 MB of cell centres, and the vectors that get an exact search.
 MAX_CENTRE_VALUES = 4_000_000
 CALIBRATION_VECTORS = 400
+
 TRAINING_VECTORS_PER_CELL = 100
+SINGLE_CELL = 10 * TILE_SIDE
 
 _MATCHES = "id bigint, neighbor_id bigint, similarity double"
 
 
-def nearest_neighbors(vectors: DataFrame, count: int, recall: float = 0.97, tile_side: int = TILE_SIDE) -> DataFrame:
-    """For each ``id`` with its unit ``vector``: ``count`` others, with ``rank_no`` by falling cosine ``similarity``."""
-    vectors, total, width = materialize_and_measure(vectors, F.count("*"), F.max(F.size("vector")))
-    if not total:
-        return _ranked(vectors.sparkSession.createDataFrame([], _MATCHES), count)
+def nearest_neighbors(
+    vectors: DataFrame, count: int, recall: float = 0.97, single_cell: int = SINGLE_CELL, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """For each ``id`` with its unit ``vector``: ``count`` others, with ``rank_no`` by falling cosine ``similarity``.
+
+    Up to ``single_cell`` vectors are kept in one cell, which is exact and costs less than training an index.
+    """
+    in_one_cell = vectors.withColumn("group", F.lit(0))
+    vectors, total, width = materialize_and_measure(in_one_cell, F.count("*"), F.max(F.size("vector")))
+    searches, members = (vectors, vectors) if total <= single_cell else _index(vectors, total, width, count, recall)
+
+    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        return best_matches(*vectors_of(queries, width), *vectors_of(candidates, width), count)
+
+    return _ranked(apply_to_tiles(searches, members, search, _MATCHES, tile_side=tile_side), count)
+
 
+def _index(vectors: DataFrame, total: int, width: int, count: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """The vectors in the ``group`` of each cell that they search, and in that of the cell that they live in."""
+    vectors = vectors.select("id", "vector")
     centres = _train_centres(vectors, total, width)
     # Of many identical vectors only the smallest ids can win a tie, so the others need not be searched.
     copy_no = F.row_number().over(Window.partitionBy(F.sha2(F.to_json("vector"), 256)).orderBy("id"))
-    searchable = vectors.withColumn("copy_no", copy_no).filter(F.col("copy_no") <= count + 1)
-    members = materialize(_in_nearest_cells(searchable.select("id", "vector"), centres, 1))
+    searchable = vectors.withColumn("copy_no", copy_no).filter(F.col("copy_no") <= count + 1).drop("copy_no")
+    members = materialize(_in_nearest_cells(searchable, centres, 1))
     sizes = np.zeros(len(centres), dtype=int)
     for cell, size in members.groupBy("group").count().collect():
         sizes[cell] = size
 
     probes = _probes_for_recall(vectors, members, centres, count, recall)
     logger.info("Searching %d of %d cells for each of %d vectors", probes, len(centres), total)
-    searches = materialize(_in_nearest_cells(vectors, centres, probes, sizes, at_least=count + 1))
-
-    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return best_matches(*vectors_of(queries, width), *vectors_of(candidates, width), count)
-
-    return _ranked(apply_to_tiles(searches, members, search, _MATCHES, tile_side=tile_side), count)
+    return materialize(_in_nearest_cells(vectors, centres, probes, sizes, at_least=count + 1)), members
 
 
 def _train_centres(vectors: DataFrame, total: int, width: int) -> np.ndarray:
@@ -74,7 +85,7 @@ def _cells_by_distance(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _in_nearest_cells(
     vectors: DataFrame, centres: np.ndarray, probes: int, sizes: np.ndarray | None = None, at_least: int = 0
 ) -> DataFrame:
-    """Each vector in the ``group`` of its ``probes`` nearest cells, and of more until those hold ``at_least`` members."""
+    """Each vector in the ``group`` of its ``probes`` nearest cells, and of more until they hold ``at_least``."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

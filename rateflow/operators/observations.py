@@ -67,19 +67,20 @@ def in_series(rows: DataFrame, name: str) -> Column:
     return path_matches(F.col("source_file"), name)
 
 
-def split_series(rows: DataFrame, names: Sequence[str] = SERIES, required: Sequence[str] = ()) -> DataFrame:
-    """Add ``series``. A row is repeated for each name in its path and dropped if there is none.
-
-    Rows with a null in one of the ``required`` columns are dropped here too. A separate filter would be
-    pushed below the typing and parse every row twice.
-    """
+def split_series(rows: DataFrame, names: Sequence[str] = SERIES) -> DataFrame:
+    """Add ``series``. A row is repeated for each name in its path and dropped if there is none."""
     labels = series_in_path(F.col("source_file"), names)
-    if required:
-        labels = F.when(~any_null(required), labels)
     return rows.withColumn("series", F.explode(labels)).filter(F.col("series").isNotNull())
 
 
+def valid_observations(bronze: DataFrame, need_rate: bool = False) -> DataFrame:
+    """The raw rows that have a valid date, and with ``need_rate`` a valid rate too, typed and without their texts."""
+    is_valid = ~any_null(("obs_date", "rate") if need_rate else ("obs_date",))
+    # A filter would be pushed below the typing and parse every row twice. A generator stays where it is.
+    once_if_valid = F.explode(F.when(is_valid, F.lit([True])))
+    return typed_observations(bronze).withColumn("_valid", once_if_valid).drop("_valid", "raw_date", "raw_value")
+
+
 def deliveries(bronze: DataFrame, need_rate: bool = False) -> DataFrame:
-    """Each delivery of an observation in the raw log: typed, routed to its series and with a valid date."""
-    typed = typed_observations(bronze).drop("raw_date", "raw_value")
-    return split_series(typed, required=("obs_date", "rate") if need_rate else ("obs_date",))
+    """Each delivery of an observation in the raw log: the `valid_observations`, routed to their series."""
+    return split_series(valid_observations(bronze, need_rate))

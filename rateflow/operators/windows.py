@@ -4,7 +4,7 @@ Apply them after aggregation. A window partition then holds one row per month or
 its size, however many deliveries a market has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -73,6 +73,24 @@ def rolling_compound(
     return months.withColumn("compounded", compounded_over(F.col(column), window, min_periods))
 
 
+def with_trailing_parts(
+    rows: DataFrame, days: int, summary: Callable[[WindowSpec], Column], keys: Sequence[str] = MARKET_KEY
+) -> DataFrame:
+    """Add the ``summary`` of the ``older`` and of the ``newer`` part of the ``days`` up to each row's ``obs_date``.
+
+    Spark aggregates a sliding frame afresh for every row. But with time cut into blocks of ``days``, a frame is
+    the end of one block and the start of the next, and running totals give both. ``older`` is null if empty.
+    """
+    block, backwards = (*keys, "_block"), F.desc("_day")
+    placed = rows.withColumn("_day", F.unix_date("obs_date")).withColumn("_block", F.floor(F.col("_day") / days))
+    running = placed.withColumn("newer", summary(so_far(timeline(block, "_day")))).withColumn(
+        "_rest", F.struct("_block", summary(so_far(timeline(block, backwards))).alias("summary"))
+    )
+    oldest = F.last("_rest").over(timeline(keys, backwards).rangeBetween(Window.unboundedPreceding, days - 1))
+    older = F.when(F.col("_oldest._block") < F.col("_block"), F.col("_oldest.summary"))
+    return running.withColumn("_oldest", oldest).select(*rows.columns, older.alias("older"), "newer")
+
+
 def latest_first(months: DataFrame, keys: Sequence[str] = MARKET_KEY) -> DataFrame:
     """Put each key's months together, the latest first.
 

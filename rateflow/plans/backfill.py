@@ -1,8 +1,4 @@
-"""Backfill: load older and revised observations for requested date ranges.
-
-Silver keeps the file in its key, so a revision under a new name would be averaged with the value it revises.
-A backfill therefore works on ``lake.current``, whose key is market, series and date.
-"""
+"""Backfill: load older and revised observations for requested date ranges."""
 
 from datetime import date
 
@@ -10,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.analytics.ranges import requested_ranges
-from rateflow.analytics.revisions import current_observations
 from rateflow.operators.joins import lookup_join
 from rateflow.operators.observations import date_range, deliveries, with_ingest_time
+from rateflow.plans.current import update_current
 from rateflow.plans.gold import rebuild_gold
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality.gates import expected_series
@@ -27,11 +23,10 @@ _UPLOAD_ORDER = ("uploaded_at", "source_file", "rate")
 def backfill(lake: Lakehouse, name: str, uploads: DataFrame, requests: DataFrame) -> int:
     """Log the uploaded records, upsert those within ``requests``, rebuild gold and return its size.
 
-    The latest upload replaces the stored rate. ``lake.current`` is first built from the raw log if it is
-    absent. Repeating a backfill under the same ``name`` logs nothing twice and ends in the same rates.
+    The latest upload replaces the rate in ``lake.current``. Repeating a backfill under the same ``name`` logs
+    nothing twice and ends in the same rates.
     """
-    if not lake.current.exists():
-        lake.current.overwrite(current_observations(lake.bronze.read()))
+    update_current(lake)
     records = materialize(with_ingest_time(landed_records(data_files(uploads))))
     lake.bronze.append(records, tag=f"backfill-{name}")
     merge_into(within_requests(deliveries(records), requests), lake.current, OBSERVATION_KEY, _UPLOAD_ORDER)

@@ -1,0 +1,34 @@
+"""The table of current values, which backfills work on.
+
+Silver keeps the file in its key, so a revision under a new name would be averaged with the value that it revises.
+In ``lake.current`` the key is market, series and date, and the newest delivery replaces the others.
+"""
+
+from pyspark.sql import DataFrame
+
+from rateflow.analytics.revisions import current_observations
+from rateflow.operators.observations import deliveries
+from rateflow.plans.lakehouse import Lakehouse
+from rateflow.schemas import DELIVERY_ORDER, OBSERVATION_KEY
+from rateflow.sources.merging import merge_into
+from rateflow.streaming.sinks import for_each_batch
+
+
+def update_current(lake: Lakehouse) -> None:
+    """Build ``lake.current`` from the raw log, or merge into it the files that have been ingested since."""
+
+    def merge_batch(batch: DataFrame, _: str) -> None:
+        merge_into(deliveries(batch), lake.current, OBSERVATION_KEY, DELIVERY_ORDER, only_newer=True)
+
+    if lake.current.exists():
+        for_each_batch(lake.bronze.follow_ingested(), lake.progress("current"), merge_batch)
+    else:
+        lake.current.overwrite(current_observations(lake.bronze.read()))
+
+
+def gold_source(lake: Lakehouse) -> DataFrame:
+    """What gold is built from: silver, or from the first backfill on the current values, so that no run undoes it."""
+    if not lake.current.exists():
+        return lake.silver.read()
+    update_current(lake)
+    return lake.current.read()

@@ -1,17 +1,19 @@
 """Where the layers live."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow import schemas
+from rateflow.session import shuffle_partitions
 from rateflow.sources.raw_log import RawLog
 from rateflow.sources.tables import Table, period_of
 from rateflow.workspace import scratch_folder
 
-QUARANTINE = f"{schemas.BRONZE}, date_problem string, value_problem string"
+TASKS_PER_BUCKET = 256
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,7 @@ class Lakehouse:
     """All locations of one installation, so that no two stages can disagree about a path.
 
     Each lies at ``<root>/<name>`` unless ``paths`` names another place, as in ``{"landing": "s3a://drop"}``.
+    ``history`` is an earlier raw log in Parquet, which bronze continues without copying it.
 
     A merge rewrites whole partitions. Observations are partitioned by date, which confines the daily load of all
     markets, and into ``market_buckets``, which confine the revision of one market's history. With more data, lower
@@ -28,13 +31,15 @@ class Lakehouse:
     spark: SparkSession
     root: str
     paths: Mapping[str, str] = field(default_factory=dict)
+    history: str | None = None
     months_per_partition: int = 12
     market_buckets: int = 1
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lakehouse":
-        """An empty installation in scratch space."""
-        return cls(spark, scratch_folder(spark, "lakehouse"))
+    def scratch(cls, spark: SparkSession, history: str | None = None) -> "Lakehouse":
+        """A new installation in scratch space, with as many buckets as suit the session's parallelism."""
+        buckets = math.ceil(shuffle_partitions(spark) / TASKS_PER_BUCKET)
+        return cls(spark, scratch_folder(spark, "lakehouse"), history=history, market_buckets=buckets)
 
     @property
     def landing(self) -> str:
@@ -43,17 +48,17 @@ class Lakehouse:
 
     @property
     def bronze(self) -> RawLog:
-        return RawLog(self.spark, self.path("bronze"))
+        return RawLog(self.spark, self.path("bronze"), history=self.history)
 
     @property
     def silver(self) -> Table:
         """Typed observations per market, file and date. Overlapping files are all kept."""
-        return self.observations("silver", schemas.SILVER)
+        return self.observations("silver", schemas.SILVER, schemas.SILVER_KEY)
 
     @property
     def current(self) -> Table:
         """Typed observations per market, series and date. The newest delivery replaces the others."""
-        return self.observations("current", schemas.CURRENT)
+        return self.observations("current", schemas.CURRENT, schemas.OBSERVATION_KEY)
 
     @property
     def gold(self) -> Table:
@@ -67,7 +72,7 @@ class Lakehouse:
     @property
     def quarantine(self) -> Table:
         """Raw rows that were set aside."""
-        return self.table("quarantine", QUARANTINE)
+        return self.table("quarantine", schemas.QUARANTINE)
 
     def path(self, name: str) -> str:
         return self.paths.get(name, f"{self.root}/{name}")
@@ -84,8 +89,9 @@ class Lakehouse:
         """The table called ``name``, partitioned by the period of ``dated_by`` if that is given."""
         return Table(self.spark, self.path(name), schema, None if dated_by is None else self.period(dated_by))
 
-    def observations(self, name: str, schema: str) -> Table:
-        """A table with ``market_id`` and ``obs_date``, partitioned by both. All such tables are cut alike."""
+    def observations(self, name: str, schema: str, key: Sequence[str]) -> Table:
+        """A table whose ``key`` has ``market_id`` and ``obs_date``. All such tables are partitioned alike."""
+        if self.market_buckets == 1:
+            return self.table(name, schema, "obs_date")
         bucket = F.pmod(F.xxhash64("market_id"), F.lit(self.market_buckets))
-        partition = self.period("obs_date") * self.market_buckets + bucket
-        return Table(self.spark, self.path(name), schema, partition, rebalance=self.market_buckets > 1)
+        return Table(self.spark, self.path(name), schema, self.period("obs_date") * self.market_buckets + bucket, key)

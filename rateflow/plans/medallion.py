@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rateflow.plans.bronze import ingest_bronze
+from rateflow.plans.current import gold_source
 from rateflow.plans.gold import rebuild_gold
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.plans.silver import refine_new_rows
@@ -33,7 +34,7 @@ def run_medallion(lake: Lakehouse, strict: bool = False) -> RunReport:
     """
     bronze_rows = ingest_bronze(lake)
     silver = refine_new_rows(lake, strict)
-    gold_rows = rebuild_gold(lake.gold, lake.silver.read())
+    gold_rows = rebuild_gold(lake.gold, gold_source(lake))
     report = RunReport(bronze_rows, silver.rows, gold_rows, silver.refused_markets)
     logger.info("Finished: %s", report)
     return report

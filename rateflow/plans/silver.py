@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.operators.joins import BYTES_PER_FIELD, Lookup, lookup_join
-from rateflow.operators.observations import typed_observations
+from rateflow.operators.observations import typed_observations, valid_observations
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality.gates import check_keys_not_null, describe, enforce
-from rateflow.quality.layers import bad_rows, clean_rows, with_problems
+from rateflow.quality.layers import bad_rows, with_problems
 from rateflow.schemas import FILE_KEY, LOAD_ORDER, MARKET_KEY, SILVER_KEY, TIMED_SILVER
 from rateflow.sources import storage
 from rateflow.sources.merging import create_or_upsert
@@ -79,9 +79,9 @@ def refine_new_rows(lake: Lakehouse, strict: bool = False) -> SilverReport:
 
 def quarantine_bad_rows(lake: Lakehouse, bronze: DataFrame) -> Table:
     """Store each row either in ``lake.quarantine``, with its problems, or typed in the table that is returned."""
-    clean = lake.observations("clean", TIMED_SILVER)
+    clean = lake.observations("clean", TIMED_SILVER, SILVER_KEY)
     lake.quarantine.overwrite(bad_rows(bronze))
-    clean.overwrite(clean_rows(bronze))
+    clean.overwrite(valid_observations(bronze, need_rate=True))
     return clean
 
 

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.paths import file_name, is_data_path
 from rateflow.functions.payloads import payload_fields, payload_records
+from rateflow.operators import merge
+from rateflow.operators.joins import lookup_join
+from rateflow.operators.observations import valid_observations
 from rateflow.quality.gates import enforce, expected_series, present_series
-from rateflow.schemas import DATE_FIELD, SERIES_KEY, VALUE_FIELD
-from rateflow.sources.landing import UPLOAD_KEY, UPLOAD_ORDER, data_files
+from rateflow.schemas import DATE_FIELD, FILE_KEY, LOAD_ORDER, SERIES_KEY, SILVER_KEY, VALUE_FIELD
+from rateflow.sources.landing import UPLOAD_KEY, UPLOAD_ORDER, data_files, landed_records
 from rateflow.workspace import materialize
 
 
@@ -95,3 +98,26 @@ def duplicate_payloads(uploads: DataFrame) -> DataFrame:
         .filter(F.col("file_path") != F.col("original_path"))
         .select(*UPLOAD_KEY, "original_path", "pair_count")
     )
+
+
+def hidden_overwrites(uploads: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Landed files that reuse a path which the raw log has read, with the dates that they add or revise.
+
+    Ingestion reads a path only once, so those values are lost until their range is backfilled.
+    """
+    read_files = bronze.select(*FILE_KEY).distinct()
+    landed_files = uploads.select("market_id", F.col("file_path").alias("source_file")).distinct()
+    files = data_files(uploads).withColumnRenamed("file_path", "source_file")
+    landed = valid_observations(landed_records(files.join(read_files, list(FILE_KEY), "left_semi")))
+    logged = valid_observations(lookup_join(bronze, landed_files, FILE_KEY, "left_semi"))
+    known = merge.newest(logged, SILVER_KEY, LOAD_ORDER).drop("ingested_at")
+    return (
+        merge.key_changes(known, landed, SILVER_KEY, ["rate"])
+        .groupBy("market_id", F.col("source_file").alias("file_path"))
+        .agg(
+            F.count_if(F.col("change") == merge.INSERT).alias("new_dates"),
+            F.count_if(F.col("change") == merge.UPDATE).alias("revised_dates"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+        )
+    )

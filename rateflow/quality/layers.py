@@ -38,11 +38,6 @@ def require_layer_gates(report: DataFrame, gates: tuple[str, ...] = LAYER_GATES)
     enforce(report.filter(F.col("failed_gate").isin(*gates)), f"markets fail {' or '.join(gates)}")
 
 
-def clean_rows(bronze: DataFrame) -> DataFrame:
-    """The rows with a valid date and rate, typed."""
-    return typed_observations(bronze).dropna(subset=["obs_date", "rate"]).drop("raw_date", "raw_value")
-
-
 def bad_rows(bronze: DataFrame, columns: tuple[str, ...] = ("obs_date", "rate")) -> DataFrame:
     """The rows in which one of the typed ``columns`` is null, as `with_problems` describes them."""
     return with_problems(null_key_rows(typed_observations(bronze), columns))

@@ -87,9 +87,9 @@ def medallion_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages over copies of the existing tables, then again to confirm that nothing more changes."""
-    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
-    lake.bronze.append(data.bronze)
+    """Run all stages on top of the existing tables, then again to confirm that nothing more changes."""
+    data = Dataset(spark, data_dir)
+    lake = Lakehouse.scratch(spark, history=data.path("bronze_rates"))
     lake.silver.overwrite(data.silver)
     place_uploads(data.uploads, lake.landing)
     first, second = run_medallion(lake), run_medallion(lake)
@@ -104,8 +104,8 @@ def medallion_restart_after_gate(spark: SparkSession, data_dir: str) -> DataFram
 
 def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded observations within the requested ranges over the current ones, and rebuild gold."""
-    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
-    lake.bronze.append(data.bronze)
+    data = Dataset(spark, data_dir)
+    lake = Lakehouse.scratch(spark, history=data.path("bronze_rates"))
     backfill(lake, "requested_ranges", data.uploads, data.requests)
     return lake.gold.read()
 

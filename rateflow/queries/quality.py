@@ -31,6 +31,12 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.duplicate_payloads(Dataset(spark, data_dir).uploads)
 
 
+def hidden_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files whose new or revised values will never be ingested, because their path was read before."""
+    data = Dataset(spark, data_dir)
+    return landing.hidden_overwrites(data.uploads, data.bronze)
+
+
 def series_presence_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected series that are not landed or not stored; `landing.require_series_presence` is the form that fails."""
     data = Dataset(spark, data_dir)

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.analytics import real_rates
-from rateflow.functions import rates
-from rateflow.functions.dates import month_key
-from rateflow.functions.paths import file_name
+from rateflow.functions import dates, parsing, paths, rates
 from rateflow.functions.payloads import parse_payload
 from rateflow.operators import counts, merge, monthly, observations, windows
 from rateflow.plans.backfill import within_requests
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality import gates
-from rateflow.schemas import FILE_KEY, INFLATION, INTEREST, LOAD_ORDER, MARKET_KEY, SILVER_KEY
+from rateflow.schemas import FILE_KEY, GOLD_KEY, INFLATION, INTEREST, LOAD_ORDER, MARKET_KEY, SILVER_KEY
 from rateflow.sources import landing, merging
 from rateflow.sources.datasets import Dataset
 from rateflow.sources.files import write_files
@@ -37,7 +35,8 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return observations.with_source_file(landing.json_scan(spark, folder, multiline=layout == "array"))
 
     records = scan("array").unionByName(scan("lines")).toDF("raw_date", "raw_value", "source_file")
-    return records.select(file_name(F.col("source_file")).cast("bigint").alias("upload_id"), "raw_date", "raw_value")
+    upload_id = paths.file_name(F.col("source_file")).cast("bigint")
+    return records.select(upload_id.alias("upload_id"), "raw_date", "raw_value")
 
 
 def file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +51,13 @@ def file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(files.schema).parquet(lake.path("files"))
 
 
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver read back from a stored, partitioned copy."""
+    table = Lakehouse.scratch(spark).silver
+    table.overwrite(Dataset(spark, data_dir).silver)
+    return table.read()
+
+
 def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of silver after it is replaced by the dated rows of the raw log."""
     data, table = Dataset(spark, data_dir), Lakehouse.scratch(spark).silver
@@ -80,6 +86,18 @@ def create_or_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date text of the raw log, how often it occurs and the date that it gives."""
+    texts = counts.row_count(Dataset(spark, data_dir).bronze, ["raw_date"])
+    return texts.withColumn("obs_date", parsing.parse_date(F.col("raw_date")))
+
+
+def parse_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value text of the raw log, how often it occurs and the rate that it gives."""
+    texts = counts.row_count(Dataset(spark, data_dir).bronze, ["raw_value"])
+    return texts.withColumn("rate", parsing.parse_rate(F.col("raw_value")))
+
+
 def typed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log with the parsed date and rate beside their texts."""
     return _typed(Dataset(spark, data_dir))
@@ -95,6 +113,13 @@ def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.null_key_rows(_typed(Dataset(spark, data_dir)))
 
 
+def path_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored file, and whether its path names the interest and the inflation series."""
+    files = Dataset(spark, data_dir).silver.select(*FILE_KEY).distinct()
+    flags = {"is_interest": INTEREST, "is_inflation": INFLATION}
+    return files.withColumns({flag: paths.path_matches(F.col("source_file"), name) for flag, name in flags.items()})
+
+
 def split_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver row once for every series that its path names."""
     return observations.split_series(Dataset(spark, data_dir).silver)
@@ -137,6 +162,12 @@ def check_series_present(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.check_series_present(data.bronze, data.markets)
 
 
+def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows per market and month."""
+    months = Dataset(spark, data_dir).silver.withColumn("month", dates.month_key("obs_date"))
+    return counts.row_count(months, GOLD_KEY)
+
+
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily interest per market and month, to eight places."""
     return _formatted(_interest(Dataset(spark, data_dir).silver))
@@ -192,7 +223,7 @@ def _typed(data: Dataset) -> DataFrame:
 
 
 def _dated(data: Dataset) -> DataFrame:
-    return _typed(data).filter(F.col("obs_date").isNotNull())
+    return observations.valid_observations(data.bronze)
 
 
 def _interest(silver: DataFrame) -> DataFrame:
@@ -205,4 +236,4 @@ def _inflation(silver: DataFrame) -> DataFrame:
 
 
 def _formatted(months: DataFrame) -> DataFrame:
-    return months.withColumn("month", month_key("month"))
+    return months.withColumn("month", dates.month_key("month"))

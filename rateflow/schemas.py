@@ -12,6 +12,7 @@ DATE_FORMAT = "dd/MM/yyyy"
 RECORD = f"{DATE_FIELD} string, {VALUE_FIELD} string"
 
 BRONZE = "market_id bigint, raw_date string, raw_value string, ingested_at timestamp, source_file string"
+QUARANTINE = f"{BRONZE}, date_problem string, value_problem string"
 SILVER = "market_id bigint, source_file string, obs_date date, rate decimal(10,4)"
 TIMED_SILVER = f"{SILVER}, ingested_at timestamp"
 CURRENT = (

@@ -17,9 +17,20 @@ TUNING = {
     "spark.sql.sources.fileCompressionFactor": "20",
     # A skewed join is split even when the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join side that is measured to be small in every partition is hashed, so that the large side is not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task holds one sketch per series and month. Beyond Spark's 128 it would sort all its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Tables have few partitions, so a task can write them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
+# For streams whose state grows with the data: it is kept on disk, and a batch saves only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # Fixed when the session starts. The first two let every micro-batch and restart of a stream reuse compiled code.
 STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",

@@ -62,4 +62,7 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """The table called ``name``, on a session that `tune` has set to split it finely enough."""
-        return tune(self.spark).read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return tune(self.spark).read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -16,11 +16,13 @@ def create_or_upsert(source: DataFrame, table: Table, on: Sequence[str], order_b
     return merge_into(source, table, on, order_by) if table.exists() else _create(source, table)
 
 
-def merge_into(source: DataFrame, table: Table, on: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Upsert ``source`` and return the inserts and updates made. The table's partition must follow from the key."""
+def merge_into(
+    source: DataFrame, table: Table, on: Sequence[str], order_by: Sequence[str] = (), only_newer: bool = False
+) -> DataFrame:
+    """Upsert ``source`` and return the `key_changes` made. The table's partition must follow from the key."""
     if not table.exists():
         return _create(key_changes(table.read(), source, on, order_by), table)
-    return write_changes(key_changes(_within_reach(source, table, on), source, on, order_by), table, on)
+    return write_changes(key_changes(_within_reach(source, table, on), source, on, order_by, only_newer), table, on)
 
 
 def write_changes(changes: DataFrame, table: Table, on: Sequence[str]) -> DataFrame:
@@ -49,23 +51,12 @@ def fold_into(
 
     Pass a ``tag`` if folding the same rows twice would count them twice.
     """
-    reached = _partitions_reached(rows, table)
+    reached = [number for (number,) in rows.select(table.partition_number).distinct().collect()]
     if reached:
         table.overwrite_partitions(combine(table.read(reached).unionByName(rows)), reached, tag)
     return reached
 
 
-def append_unseen(rows: DataFrame, table: Table) -> int:
-    """Append one copy of each row that ``table`` does not hold yet, and return their number. Nothing is rewritten."""
-    stored = table.read(_partitions_reached(rows, table) if table.exists() else ())
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(rows.withColumn("_stored", F.lit(False)))
-    return table.append(both.groupBy(*table.columns).agg(F.max("_stored").alias("_stored")).filter("NOT _stored"))
-
-
-def _partitions_reached(rows: DataFrame, table: Table) -> list[int]:
-    return rows.select(table.partition_number.alias("number")).distinct().toArrow()["number"].to_pylist()
-
-
 def _create(rows: DataFrame, table: Table) -> DataFrame:
     table.overwrite(rows)
     return table.read().withColumn("change", F.lit(INSERT))

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 # A file is split between tasks only at row groups, and by size alone one group would hold 40 million of these rows.
 WRITE_OPTIONS = {"parquet.block.row.count.limit": "100000"}
@@ -18,3 +19,17 @@ def write_parquet(
         rows = rows.observe(observation, *[aggregate.alias(name) for name, aggregate in zip(names, aggregates)])
     rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder)
     return [observation.get[name] for name in names]
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of ``schema``, in its order and with its types."""
+    return rows.selectExpr([f"CAST({name} AS {kind})" for name, kind in _column_types(schema)])
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimizer removes from any plan that uses it."""
+    return spark.range(0).selectExpr([f"CAST(NULL AS {kind}) {name}" for name, kind in _column_types(schema)]).limit(0)
+
+
+def _column_types(schema: str) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]

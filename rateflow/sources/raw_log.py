@@ -1,46 +1,74 @@
 """The bronze table: an append-only log of records as they arrived."""
 
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.schemas import BRONZE
 from rateflow.sources import storage
-from rateflow.sources.tables import Table
+from rateflow.sources.parquet import conform, no_rows, write_parquet
 
 
 @dataclass(frozen=True)
 class RawLog:
-    """Rows that the ingestion stream wrote, plus rows loaded in bulk, such as history and backfills.
+    """Rows that the ingestion stream wrote, rows loaded in bulk, such as backfills, and an optional ``history``.
 
-    The two lie in separate folders because Spark's streaming sink hides files that it did not write itself.
+    The first two lie in separate folders because Spark's streaming sink hides files that it did not write itself.
+    ``history`` is Parquet data from before this log began. It is read where it lies and never written to.
     """
 
     spark: SparkSession
     path: str
     schema: str = BRONZE
+    history: str | None = None
 
     @property
     def stream_sink(self) -> str:
         return f"{self.path}/streamed"
 
-    @property
-    def bulk_loads(self) -> Table:
-        return Table(self.spark, f"{self.path}/loaded", self.schema)
-
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Load rows in bulk; a second load with the same ``tag`` does nothing."""
-        self.bulk_loads.append(rows, tag)
+        """Load rows in bulk, all of them or none. A second load with the same ``tag`` does nothing."""
+        attempt = uuid4().hex
+        target = f"{self._bulk_loads}/load-{quote(tag or attempt, safe='')}"
+        if not storage.exists(self.spark, target):
+            hidden = f"{self._bulk_loads}/_{attempt}"
+            write_parquet(conform(rows, self.schema), hidden)
+            storage.rename(self.spark, hidden, target)
 
     def read(self) -> DataFrame:
-        rows = self.bulk_loads.read()
-        if storage.exists(self.spark, self.stream_sink):
-            return rows.unionByName(self.spark.read.schema(self.schema).parquet(self.stream_sink))
-        return rows
+        """The whole log."""
+        parts = [self._scan(path) for path in self._unstreamed_paths() + self._if_exists(self.stream_sink)]
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema)
+
+    def read_unstreamed(self) -> DataFrame | None:
+        """The rows that the ingestion stream does not know about, if there are any."""
+        paths = self._unstreamed_paths()
+        return self._scan(*paths) if paths else None
 
     def follow(self) -> DataFrame:
-        """The log as a stream, for the jobs in `rateflow.streaming`."""
-        storage.make_folder(self.spark, self.stream_sink)
-        streamed = self.spark.readStream.schema(self.schema).parquet(self.stream_sink)
-        loaded = self.spark.readStream.schema(self.schema).parquet(f"{self.bulk_loads.path}/[0-9]*")
-        return streamed.unionByName(loaded)
+        """Everything added to the log, as a stream. `rateflow.streaming.history` brings in what came before."""
+        return self.follow_ingested().union(self._stream(self._bulk_loads))
+
+    def follow_ingested(self) -> DataFrame:
+        """The rows that came from the landing folder, as a stream."""
+        return self._stream(self.stream_sink)
+
+    @property
+    def _bulk_loads(self) -> str:
+        return f"{self.path}/loaded"
+
+    def _unstreamed_paths(self) -> list[str]:
+        return self._if_exists(self._bulk_loads) + ([self.history] if self.history else [])
+
+    def _if_exists(self, folder: str) -> list[str]:
+        return [folder] if storage.exists(self.spark, folder) else []
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _stream(self, folder: str) -> DataFrame:
+        storage.make_folder(self.spark, folder)
+        return self.spark.readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True)

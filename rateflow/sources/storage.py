@@ -51,15 +51,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    file_system, location = _resolve(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft)
+    draft = f"{path}.draft"
+    file_system, location = _resolve(spark, draft)
+    stream = file_system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not create {path}")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, which must be free."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    if not file_system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"Could not rename {draft} to {path}")
 
 
 def _resolve(spark: SparkSession, path: str):

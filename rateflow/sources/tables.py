@@ -8,7 +8,7 @@ a time.
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from rateflow.functions.dates import month_index
 from rateflow.sources import storage
-from rateflow.sources.parquet import write_parquet
+from rateflow.sources.parquet import conform, no_rows, write_parquet
 
 _PARTITION = "part"
 _FOLDER_LIST = r"_(?P<version>[0-9]+)(?:-(?P<tag>.*))?\.json"
@@ -35,7 +35,8 @@ class Table:
     """A table at ``path``, which exists from its first write on.
 
     ``partition`` is a non-null integer with a bounded number of values, such as `period_of` a key column. Where
-    they are many, ``rebalance`` gathers each one's rows first, so that no task writes a file into all of them.
+    they are many, set ``sorted_by``: each partition's rows are then gathered and sorted before they are written,
+    which keeps the files few and compact, however a shuffle has scattered the rows.
     A ``tag`` names a write: repeating it does nothing, which makes a retried job or a redelivered batch harmless.
     """
 
@@ -43,11 +44,11 @@ class Table:
     path: str
     schema: str
     partition: Column | None = None
-    rebalance: bool = False
+    sorted_by: Sequence[str] = ()
 
     @cached_property
     def columns(self) -> list[str]:
-        return self._fields.names
+        return StructType.fromDDL(self.schema).names
 
     @property
     def partition_number(self) -> Column:
@@ -77,8 +78,8 @@ class Table:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows stored now, optionally of some partitions only. Later writes do not change the result."""
         if folders := self.folders(partitions):
-            return self.spark.read.schema(self._fields).parquet(*folders)
-        return self._conform(self.spark.range(0).selectExpr([f"NULL AS {name}" for name in self.columns])).limit(0)
+            return self.spark.read.schema(self.schema).parquet(*folders)
+        return no_rows(self.spark, self.schema)
 
     def count(self) -> int:
         return self.read().count()
@@ -100,7 +101,7 @@ class Table:
         # A failed write leaves its folder behind; that number is not used again.
         attempts = map(int, storage.names_in(self.spark, self.path, "[0-9]+"))
         version = f"{max([self.version(), *attempts]) + 1:08d}"
-        row_count, added = self._write(self._conform(rows), version)
+        row_count, added = self._write(conform(rows, self.schema), version)
         name = f"_{version}-{quote(tag, safe='')}.json" if tag else f"_{version}.json"
         storage.publish_text(self.spark, f"{self.path}/{name}", json.dumps(kept | added))
         return row_count
@@ -112,13 +113,6 @@ class Table:
             raise ValueError(f"{self.path} holds nothing to publish")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS {' UNION ALL '.join(scans)}")
 
-    @cached_property
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._fields])
-
     def _writes(self) -> list[re.Match]:
         return [re.match(_FOLDER_LIST, name) for name in storage.names_in(self.spark, self.path, _FOLDER_LIST)]
 
@@ -133,7 +127,7 @@ class Table:
             (row_count,) = write_parquet(rows, folder, [F.count("*")])
             return row_count, {version: 0}
         rows = rows.withColumn(_PARTITION, self.partition)
-        if self.rebalance:
-            rows = rows.hint("rebalance", _PARTITION)
+        if self.sorted_by:
+            rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self.sorted_by)
         row_count, written = write_parquet(rows, folder, [F.count("*"), F.collect_set(_PARTITION)], [_PARTITION])
         return row_count, {f"{version}/{_PARTITION}={number}": number for number in written}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rateflow.operators.observations import with_ingest_time
 from rateflow.sources import storage
 from rateflow.sources.landing import UPLOAD_KEY, file_stream, landed_records, many_small_files
+from rateflow.sources.parquet import conform
 from rateflow.sources.raw_log import RawLog
 from rateflow.streaming.sinks import append_sink
 from rateflow.workspace import materialize
@@ -16,17 +17,17 @@ from rateflow.workspace import materialize
 def resume_ingest(landing: str, bronze: RawLog, checkpoint: str, labels: Mapping[str, Column] | None = None) -> None:
     """Append the records of every file that ``checkpoint`` has not seen, with its path and the time.
 
-    Files whose rows were loaded into ``bronze`` in bulk count as seen too. ``labels`` are further columns for
+    Files in the history or a bulk load of ``bronze`` count as seen too. ``labels`` are further columns for
     this run's rows, which the log's schema must declare.
     """
     spark = bronze.spark
     with many_small_files(spark):
         files = file_stream(spark, landing)
-        if bronze.bulk_loads.exists():
-            loaded = bronze.bulk_loads.read().select("market_id", F.col("source_file").alias("file_path"))
-            files = files.join(materialize(loaded.distinct()), list(UPLOAD_KEY), "left_anti")
+        if (unstreamed := bronze.read_unstreamed()) is not None:
+            seen = unstreamed.select("market_id", F.col("source_file").alias("file_path")).distinct()
+            files = files.join(materialize(seen), list(UPLOAD_KEY), "left_anti")
         records = with_ingest_time(landed_records(files)).withColumns(dict(labels or {}))
-        append_sink(records.select(*bronze.bulk_loads.columns), bronze.stream_sink, checkpoint)
+        append_sink(conform(records, bronze.schema), bronze.stream_sink, checkpoint)
 
 
 def replay_ingest(landing: str, bronze: RawLog, checkpoint: str) -> None:

@@ -3,15 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from rateflow import schemas
 from rateflow.analytics.real_rates import updated_gold
 from rateflow.operators.merge import newest
-from rateflow.operators.observations import deliveries, typed_observations
+from rateflow.operators.observations import deliveries, valid_observations
 from rateflow.operators.windows import latest_first
-from rateflow.plans.lakehouse import QUARANTINE, Lakehouse
+from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality.layers import bad_rows
-from rateflow.schemas import DELIVERY_ORDER, LOAD_ORDER, OBSERVATION_KEY, SILVER_KEY, TIMED_SILVER
+from rateflow.schemas import DELIVERY_ORDER, LOAD_ORDER, OBSERVATION_KEY, SILVER_KEY
 from rateflow.sources.merging import fold_into, merge_into
 from rateflow.sources.tables import Table
 from rateflow.streaming.sinks import for_each_batch
@@ -19,7 +19,7 @@ from rateflow.streaming.sinks import for_each_batch
 
 def undated_rows(lake: Lakehouse) -> Table:
     """The quarantine of `upsert_silver`."""
-    return lake.table("undated_rows", QUARANTINE)
+    return lake.table("undated_rows", schemas.QUARANTINE)
 
 
 def upsert_silver(lake: Lakehouse) -> Table:
@@ -27,23 +27,25 @@ def upsert_silver(lake: Lakehouse) -> Table:
 
     The table keeps each row's ingestion time, so an older row that arrives late replaces nothing.
     """
-    silver = lake.observations("live_silver", TIMED_SILVER)
+    silver = lake.observations("live_silver", schemas.TIMED_SILVER, SILVER_KEY)
 
     def merge_batch(batch: DataFrame, tag: str) -> None:
         undated_rows(lake).append(bad_rows(batch, ("obs_date",)), tag)
-        merge_into(typed_observations(batch).filter(F.col("obs_date").isNotNull()), silver, SILVER_KEY, LOAD_ORDER)
+        merge_into(valid_observations(batch), silver, SILVER_KEY, LOAD_ORDER, only_newer=True)
 
     for_each_batch(lake.bronze.follow(), lake.progress("live_silver"), merge_batch)
     return silver
 
 
 def maintain_gold(lake: Lakehouse) -> Table:
-    """Merge each new batch into ``lake.current`` and correct the gold months that it touches, however old."""
+    """Keep the newest delivery of each observation, and correct the gold months that a batch touches, however old."""
+    current = lake.observations("live_current", schemas.CURRENT, OBSERVATION_KEY)
+    gold = lake.table("live_gold", schemas.GOLD)
 
     def refresh_batch(batch: DataFrame, _: str) -> None:
         keep_newest = partial(newest, on=OBSERVATION_KEY, order_by=DELIVERY_ORDER)
-        if periods := fold_into(deliveries(batch), lake.current, keep_newest):
-            lake.gold.overwrite(latest_first(updated_gold(lake.gold.read(), lake.current.read(periods))))
+        if partitions := fold_into(deliveries(batch), current, keep_newest):
+            gold.overwrite(latest_first(updated_gold(gold.read(), current.read(partitions))))
 
-    for_each_batch(lake.bronze.follow(), lake.progress("gold"), refresh_batch)
-    return lake.gold
+    for_each_batch(lake.bronze.follow(), lake.progress("live_gold"), refresh_batch)
+    return gold

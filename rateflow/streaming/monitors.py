@@ -10,12 +10,14 @@ from rateflow.operators.observations import in_series, typed_observations
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.schemas import INFLATION, INTEREST, MARKET_KEY
 from rateflow.sources.merging import fold_into
+from rateflow.sources.parquet import conform, no_rows
 from rateflow.sources.tables import Table
 from rateflow.streaming.sinks import for_each_batch
 from rateflow.workspace import materialize, materialize_and_measure
 
 UNKNOWN_AREA = "unknown"
 
+_AREAS = "market_id bigint, area string"
 _HEALTH = "area string, ingest_date date, row_count bigint, null_dates bigint, null_rates bigint"
 _SESSIONS = (
     "market_id bigint, session_start timestamp, session_end timestamp, row_count bigint, interest_rows bigint, "
@@ -25,12 +27,13 @@ _LOADS = "market_id bigint, is_interest boolean, ingested_at timestamp"
 _PAIRS = "market_id bigint, interest_at timestamp, inflation_at timestamp, status string"
 
 
-def track_ingest_health(lake: Lakehouse, markets: DataFrame) -> Table:
+def track_ingest_health(lake: Lakehouse, markets: DataFrame | None = None) -> Table:
     """Keep the rows and parse failures per currency area and UTC day of ingestion.
 
     A batch is counted per market before it meets the register, so the join never sees a busy market's rows.
     """
     health = lake.table("ingest_health", _HEALTH, "ingest_date")
+    areas = no_rows(lake.spark, _AREAS) if markets is None else conform(markets, _AREAS)
 
     def add_up(counts: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("row_count", "null_dates", "null_rates")]
@@ -39,7 +42,7 @@ def track_ingest_health(lake: Lakehouse, markets: DataFrame) -> Table:
     def count_batch(batch: DataFrame, tag: str) -> None:
         dated = typed_observations(batch).withColumn("ingest_date", utc_date("ingested_at"))
         counts = materialize(parse_failure_counts(dated, ("market_id", "ingest_date")))
-        located = counts.join(markets.select("market_id", "area"), "market_id", "left").fillna({"area": UNKNOWN_AREA})
+        located = counts.join(areas, "market_id", "left").fillna({"area": UNKNOWN_AREA})
         fold_into(located.drop("market_id"), health, add_up, tag)
 
     for_each_batch(lake.bronze.follow(), lake.progress("ingest_health"), count_batch)

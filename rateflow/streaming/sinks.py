@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rateflow.sources import storage
 from rateflow.sources.parquet import WRITE_OPTIONS
+from rateflow.sources.tables import Table
 
 
 def drain_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -33,7 +34,9 @@ def append_sink(stream: DataFrame, target: str, checkpoint: str) -> None:
     drain_available(stream.writeStream.format("parquet").options(path=target, **WRITE_OPTIONS), checkpoint)
 
 
-def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:
+def for_each_batch(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], mode: str = "append"
+) -> None:
     """Call ``handle(batch, tag)`` on each pending micro-batch.
 
     After a failure the last batch is delivered again with the same tag. Tags hold the stream's id, so those
@@ -44,4 +47,17 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
         stream_id = json.loads(storage.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
         handle(batch, f"{stream_id}-{batch_id}")
 
-    drain_available(stream.writeStream.foreachBatch(handle_tagged), checkpoint)
+    drain_available(stream.writeStream.outputMode(mode).foreachBatch(handle_tagged), checkpoint)
+
+
+def append_updates(aggregation: DataFrame, table: Table, checkpoint: str) -> None:
+    """Append to ``table``, exactly once, the rows of a streaming ``aggregation`` that each batch updates."""
+
+    def append_batch(batch: DataFrame, tag: str) -> None:
+        if table.has_write(tag):
+            # Spark saves a batch's state only while it computes the batch's rows.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, tag)
+
+    for_each_batch(aggregation, checkpoint, append_batch, mode="update")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rateflow.operators.observations import deliveries
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.schemas import OBSERVATION_KEY
-from rateflow.sources.merging import append_unseen, fold_into
+from rateflow.session import LARGE_STATE, default_settings
+from rateflow.sources.merging import fold_into
 from rateflow.sources.tables import Table
-from rateflow.streaming.sinks import for_each_batch
+from rateflow.streaming.sinks import append_updates, for_each_batch
 
 _VALUE_KEY = (*OBSERVATION_KEY, "rate")
 _OBSERVATION = "market_id bigint, series string, obs_date date"
@@ -24,15 +25,20 @@ _ALERTS = (
 def emit_distinct_values(lake: Lakehouse) -> Table:
     """Append each rate of each observation once, in the batch that first delivers it.
 
-    A repeat can come years later, so every value must be remembered. The output table is that memory, which
-    spares a second copy in the state store and makes a redelivered batch add nothing.
+    A repeat can come years later, so the state store remembers every value, and a batch costs only its own
+    lookups. Unlike ``dropDuplicates``, the aggregation collapses copies before they are shuffled.
     """
-    output = lake.observations("distinct_values", _VALUE)
-
-    def append_batch(batch: DataFrame, _: str) -> None:
-        append_unseen(deliveries(batch, need_rate=True).select(*_VALUE_KEY), output)
-
-    for_each_batch(lake.bronze.follow(), lake.progress("distinct_values"), append_batch)
+    output = lake.observations("distinct_values", _VALUE, _VALUE_KEY)
+    batch_time = F.current_timestamp()
+    new_values = (
+        deliveries(lake.bronze.follow(), need_rate=True)
+        .withColumn("batch_time", batch_time)
+        .groupBy(*_VALUE_KEY)
+        .agg(F.min("batch_time").alias("first_batch_time"))
+        .filter(F.col("first_batch_time") == batch_time)
+    )
+    with default_settings(lake.spark, LARGE_STATE):
+        append_updates(new_values, output, lake.progress("distinct_values"))
     return output
 
 
@@ -41,16 +47,16 @@ def alert_on_revisions(lake: Lakehouse) -> Table:
 
     The state is the first and last delivery of each rate, which can be merged in any order and any number of times.
     """
-    sightings = lake.observations("value_sightings", _SIGHTINGS)
-    alerts = lake.observations("revision_alerts", _ALERTS)
+    sightings = lake.observations("value_sightings", _SIGHTINGS, _VALUE_KEY)
+    alerts = lake.observations("revision_alerts", _ALERTS, OBSERVATION_KEY)
 
     def update_alerts(batch: DataFrame, _: str) -> None:
         delivery = F.struct("ingested_at", "source_file")
         seen = deliveries(batch, need_rate=True).select(
             *_VALUE_KEY, delivery.alias("first_seen"), delivery.alias("last_seen")
         )
-        if periods := fold_into(seen, sightings, _first_and_last):
-            alerts.overwrite_partitions(_revised(sightings.read(periods)), periods)
+        if partitions := fold_into(seen, sightings, _first_and_last):
+            alerts.overwrite_partitions(_revised(sightings.read(partitions)), partitions)
 
     for_each_batch(lake.bronze.follow(), lake.progress("revision_alerts"), update_alerts)
     return alerts

@@ -1,6 +1,6 @@
 from rateflow.catalog import available_queries
 from rateflow.cli import main
-from tests.builders import land, payload, rows_of
+from tests.builders import land, payload, requests, rows_of
 
 
 def test_the_stages_run_one_by_one_and_publish_gold(spark, lake, capsys):
@@ -28,6 +28,16 @@ def test_a_replay_and_a_backfill_read_the_folders_that_they_are_given(lake, tmp_
     assert rows_of(lake.gold.read(), "month", "inflation_rate") == [("2020-01", 0.2)]
 
 
+def test_a_streaming_job_and_an_extract_work_from_the_stored_layers(spark, lake, tmp_path):
+    land(lake.landing, "1/ipca.json", payload(("01/01/2020", "0.5"), ("01/02/2020", "n/a")))
+    requests((7, 1, "ipca", "2020-01-01", "2020-12-31")).write.parquet(str(tmp_path / "requests"))
+    assert main(["run", lake.root]) == 0
+    assert main(["follow", lake.root, "ingest-health", "--view", "health"]) == 0
+    assert rows_of(spark.table("health"), "row_count", "null_rates") == [(2, 1)]
+    assert main(["extract", lake.root, str(tmp_path / "requests"), str(tmp_path / "extracts")]) == 0
+    assert (tmp_path / "extracts" / "7.json").read_text() == payload(("01/01/2020", "0.5000"))
+
+
 def test_queries_are_listed_and_can_be_written_out(spark, small_data, tmp_path, capsys):
     main(["queries"])
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == sorted(available_queries())

@@ -7,6 +7,7 @@ import pytest
 
 from rateflow.analytics.real_rates import monthly_real_rates
 from rateflow.plans.backfill import backfill, backfill_folder
+from rateflow.plans.bronze import ingest_bronze
 from rateflow.plans.extracts import write_extracts
 from rateflow.plans.gold import rebuild_gold, refresh_gold
 from rateflow.plans.lakehouse import Lakehouse
@@ -28,7 +29,10 @@ def test_a_rerun_changes_nothing_and_a_new_file_extends_all_layers(lake):
     assert run_medallion(lake) == run_medallion(lake) == RunReport(3, 3, 1, 0)
     land(lake.landing, "ipca_february.json", payload(("01/02/2030", "-0.20")))
     assert run_medallion(lake) == RunReport(4, 4, 2, 0)
-    assert rows_of(lake.gold.read()) == [(0, "2030-01", 0.05, 0.5, -0.4478, 0.5), (0, "2030-02", 0, -0.2, 0.2004, 0.299)]
+    assert rows_of(lake.gold.read()) == [
+        (0, "2030-01", 0.05, 0.5, -0.4478, 0.5),
+        (0, "2030-02", 0, -0.2, 0.2004, 0.299),
+    ]
 
 
 def test_an_empty_landing_folder_stops_the_run_at_bronze(lake):
@@ -153,6 +157,35 @@ def test_a_load_and_a_backfill_equal_one_load_of_the_final_data(spark, lake, tmp
     assert rows_of(lake.gold.read()) == rows_of(direct.gold.read())
 
 
+def test_later_runs_keep_a_backfill_and_later_backfills_keep_those_runs(lake):
+    land(lake.landing, "1/ipca.json", payload(("01/01/2020", "0.9")))
+    run_medallion(lake)
+    january = requests((1, 1, "ipca", "2020-01-01", "2020-01-31"))
+    revised = uploads((1, "ipca_v2.json", "2025-01-01", payload(("01/01/2020", "0.2"), ("01/06/2020", "7"))))
+    backfill(lake, "first", revised, january)
+
+    land(lake.landing, "1/ipca_february.json", payload(("01/02/2020", "0.3")))
+    run_medallion(lake)
+    assert rows_of(lake.gold.read(), "month", "inflation_rate") == [("2020-01", 0.2), ("2020-02", 0.3)]
+
+    land(lake.landing, "1/ipca_march.json", payload(("01/03/2020", "0.4")))
+    ingest_bronze(lake)
+    backfill(lake, "second", uploads((1, "ipca_v3.json", "2025-01-02", payload(("01/01/2020", "0.1")))), january)
+    assert rows_of(lake.gold.read(), "inflation_rate") == [(0.1,), (0.3,), (0.4,)]
+
+
+def test_an_earlier_log_is_continued_where_it_lies(spark, tmp_path):
+    earlier = tmp_path / "earlier"
+    bronze(GOOD_ROW).write.parquet(str(earlier))
+    files_before = sorted(earlier.iterdir())
+    lake = Lakehouse(spark, str(tmp_path / "lake"), history=str(earlier))
+    land(lake.landing, "1/ipca.json", payload(("01/01/2020", "9")))
+    land(lake.landing, "1/ipca_february.json", payload(("01/02/2020", "0.3")))
+    assert run_medallion(lake) == RunReport(2, 2, 2, 0)
+    assert rows_of(lake.gold.read(), "inflation_rate") == [(0.3,), (0.5,)]
+    assert sorted(earlier.iterdir()) == files_before
+
+
 def test_extracts_are_indented_arrays_and_empty_ones_are_refused(tmp_path):
     stored = silver(*monthly(1, "ipca", [-0.045, 12, 3]), (1, "old/ipca.json", "2020-02-01", 11))
     wanted = requests((7, 1, "ipca", "2020-01-01", "2020-02-01"), (8, 1, "ipca", "2020-02-01", "2020-01-01"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rateflow.plans.bronze import ingest_bronze
 from rateflow.queries.sql import statement
+from rateflow.sources import storage
 from rateflow.sources.datasets import Dataset
 from rateflow.streaming import layers, monitors, values
 from tests.builders import bronze, land, payload, rows_of
@@ -60,6 +61,18 @@ def test_a_job_follows_what_the_ingestion_stream_appends(lake):
         assert rows_of(layers.maintain_gold(lake).read(), "inflation_rate") == [(float(value),)]
 
 
+def test_a_bulk_load_that_dies_before_its_end_reaches_no_stream(lake, monkeypatch):
+    def die(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "rename", die)
+        lake.bronze.append(bronze(load("2020-02-01")), tag="january")
+    for _ in range(2):
+        lake.bronze.append(bronze(load("2020-02-01")), tag="january")
+    assert rows_of(monitors.track_ingest_health(lake).read(), "area", "row_count") == [("unknown", 1)]
+
+
 def test_rows_without_a_date_are_set_aside_once(lake):
     lake.bronze.append(bronze(load("2020-02-01"), load("2020-02-01", day="soon")))
     layers.upsert_silver(lake)

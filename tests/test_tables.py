@@ -7,7 +7,7 @@ from rateflow.operators.joins import BROADCAST_SETTING
 from rateflow.operators.merge import match_keys, upsert
 from rateflow.plans.lakehouse import Lakehouse
 from rateflow.schemas import LOAD_ORDER, SILVER_KEY, TIMED_SILVER
-from rateflow.sources.merging import append_unseen, create_or_upsert, merge_into
+from rateflow.sources.merging import create_or_upsert, merge_into
 from tests.builders import frame, rows_of, silver
 
 OLD, JANUARY, FEBRUARY, MARCH = ((1, "a", day) for day in ("2019-06-01", "2020-01-01", "2020-02-01", "2020-03-01"))
@@ -44,7 +44,7 @@ def test_the_latest_load_wins_even_with_a_null():
 def test_a_table_that_stores_load_times_ignores_older_rows():
     target = timed((*JANUARY, 1, "2021-01-02"), (*FEBRUARY, 2, "2021-01-02"), (*OLD, 0, "2021-01-02"))
     source = timed((*JANUARY, 9, "2021-01-01"), (*FEBRUARY, 2, "2021-01-03"), (*MARCH, 3, "2020-01-01"))
-    changes = rows_of(match_keys(target, source, SILVER_KEY, LOAD_ORDER), "obs_date", "change")
+    changes = rows_of(match_keys(target, source, SILVER_KEY, LOAD_ORDER, only_newer=True), "obs_date", "change")
     assert [change for _, change in changes] == ["keep", "unchanged", "update", "insert"]
 
 
@@ -118,11 +118,6 @@ def test_a_tagged_write_happens_once(lake):
     assert lake.silver.count() == 2
 
 
-def test_only_unseen_rows_are_appended(lake):
-    assert append_unseen(silver(*STORED, *STORED), lake.silver) == 2
-    assert append_unseen(silver(*STORED, (*JANUARY, 4)), lake.silver) == 1
-
-
 def test_an_absent_table_reads_as_empty(lake):
     assert not lake.silver.exists()
     assert (lake.silver.read().dtypes, lake.silver.count()) == (silver().dtypes, 0)
