@@ -1,4 +1,8 @@
 import json
+import re
+from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -34,6 +38,34 @@ def test_bad_text_becomes_null_in_either_sql_mode(configure, ansi):
     assert evaluate(parse_rate, list(RATES)) == list(RATES.values())
 
 
+def test_no_date_with_one_or_two_wrong_characters_is_misread():
+    def by_hand(text):
+        try:
+            day, month, year = map(int, re.fullmatch("([0-9]{2})/([0-9]{2})/([0-9]{4})", text).groups())
+            return date(year, month, day).isoformat()
+        except (AttributeError, ValueError):
+            return None
+
+    valid = "29/02/2020"
+    texts = [
+        valid[:first] + one + valid[first + 1 : second] + other + valid[second + 1 :]
+        for first, second in combinations(range(len(valid)), 2)
+        for one, other in product([*"0129/-+ T\n\x7fé", ""], repeat=2)
+    ]
+    assert evaluate(parse_date, texts) == list(map(by_hand, texts))
+
+
+def test_every_short_text_is_read_as_a_rate_exactly_if_it_is_a_number():
+    def by_hand(text):
+        if not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
+            return None
+        number = Decimal(text)
+        return float(number.quantize(Decimal("0.0001"), ROUND_HALF_UP)) if abs(number) < 1_000_000 else None
+
+    texts = sorted({"".join(characters) for characters in product([*"05.-+eE \t\x7fd٣", ""], repeat=4)})
+    assert evaluate(parse_rate, texts) == list(map(by_hand, texts))
+
+
 def test_other_date_formats_and_precisions_can_be_chosen():
     assert evaluate(lambda text: parse_date(text, "yyyyMMdd"), ["20210203", "03/02/2021"]) == ["2021-02-03", None]
     assert evaluate(lambda text: parse_rate(text, 8, 6), ["0.0515825", "100"]) == [0.051583, None]
