@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from rateflow.functions.dates import month_index, month_key
 from rateflow.functions.rates import round_rate
 from rateflow.operators.graphs import connected_components, subtree_totals
+from rateflow.operators.joins import lookup_join
 from rateflow.operators.matrices import correlated, spanning_edges, vectors_of
 from rateflow.operators.monthly import known_rates, monthly_inflation, monthly_levels
 from rateflow.operators.neighbors import nearest_neighbors
 from rateflow.operators.tiles import TILE_SIDE, apply_to_tiles
-from rateflow.workspace import materialize
+from rateflow.storage.scratch import materialize
 
 
 def area_weighted_rates(silver: DataFrame, markets: DataFrame) -> DataFrame:
     """Size-weighted interest and inflation per currency area and month, and the share of the area that had both."""
-    members = _weighted(markets).filter(F.col("area").isNotNull())
+    largest = _weighted(markets).groupBy("area").agg(F.max("weight").alias("largest"))
+    # Relative weights cannot overflow, whatever their unit.
+    members = lookup_join(_weighted(markets), largest, ["area"]).withColumn("weight", F.expr("weight / largest"))
     reporting = monthly_levels(known_rates(silver)).dropna(subset=["interest", "inflation"]).join(members, "market_id")
     months = reporting.groupBy("area", "month").agg(
         F.count("*").alias("market_count"),

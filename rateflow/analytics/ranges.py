@@ -7,7 +7,7 @@ from rateflow.functions.dates import month_start
 from rateflow.functions.paths import path_matches
 from rateflow.functions.rates import log_growth
 from rateflow.operators.intervals import merge_intervals
-from rateflow.operators.joins import lookup_join
+from rateflow.operators.joins import lookup_join, salted_join
 from rateflow.operators.monthly import known_rates
 from rateflow.operators.observations import split_series
 from rateflow.operators.windows import so_far
@@ -74,7 +74,7 @@ def accumulated_rates(requests: DataFrame, silver: DataFrame) -> DataFrame:
     readings = timelines.withColumn("totals", totals).filter(is_mark)
 
     spans = (
-        ends.join(readings, [*SERIES_KEY, "day"])
+        salted_join(ends, readings, [*SERIES_KEY, "day"])
         .groupBy("request_id")
         .agg(F.min_by("totals", "side").alias("opening"), F.max_by("totals", "side").alias("closing"))
     )

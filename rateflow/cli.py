@@ -15,12 +15,12 @@ from rateflow.plans.bronze import ingest_bronze, verify_bronze
 from rateflow.plans.current import gold_source
 from rateflow.plans.extracts import write_extracts
 from rateflow.plans.gold import rebuild_gold
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.plans.medallion import run_medallion, verify_landing
 from rateflow.plans.silver import refine_new_rows
 from rateflow.quality.gates import GateError
 from rateflow.quality.landing import landing_inventory
 from rateflow.session import build_session
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import list_landing
 from rateflow.sources.tables import Table
 from rateflow.streaming import layers, monitors, values

@@ -14,7 +14,7 @@ from rateflow.functions.rates import clip
 from rateflow.models.regression import fit_linear
 from rateflow.operators.monthly import known_rates, monthly_inflation, monthly_levels
 from rateflow.operators.windows import before, timeline
-from rateflow.workspace import materialize
+from rateflow.storage.scratch import materialize
 
 DEVIATION_LIMIT = 5.0
 SMALLEST_SCALE = 0.01

@@ -13,7 +13,7 @@ from rateflow.functions.rates import clip, exact_mean
 from rateflow.operators.monthly import known_rates, monthly_levels
 from rateflow.operators.windows import calendar_frame
 from rateflow.schemas import INTEREST
-from rateflow.workspace import materialize_and_measure
+from rateflow.storage.scratch import materialize_and_measure
 
 MOVES = ("up", "hold", "down")
 REGIME_FEATURES = ("median_inflation", "inflation_spread", "median_interest")

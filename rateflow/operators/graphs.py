@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.workspace import materialize, materialize_and_measure
+from rateflow.storage.scratch import materialize, materialize_and_measure
 
 
 def subtree_totals(values: DataFrame, parents: DataFrame, node: str, measures: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Joins that hold up when one market has a large share of the rows."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,11 +11,14 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from rateflow.operators.windows import so_far
 from rateflow.session import shuffle_partitions
-from rateflow.workspace import materialize_and_measure
+from rateflow.storage.scratch import materialize_and_measure
 
 BROADCAST_SETTING = "spark.rateflow.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
+SLOTS_PER_TASK = 8
+# Salts fall on tasks by chance, so a hot key is cut finer than the number of tasks that it should fill.
+SALTS_PER_SHARE = 4
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
@@ -61,21 +66,23 @@ def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join that splits each key holding more than one task's share of ``facts``.
+    """An inner, left, semi or anti join that splits the keys holding more than one task's share of ``facts``.
 
-    Only those keys' lookup rows are copied. The salt is a hash of the row, so a retried task repeats it.
+    Facts are counted in a fixed number of hash slots, and only the lookup rows of overfull slots are copied.
     """
-    counts, total = materialize_and_measure(facts.groupBy(*on).count(), F.sum("count"))
-    shares = F.ceil(F.col("count") / (total or 1) * shuffle_partitions(facts.sparkSession))
-    # Fewer keys than there are shuffle partitions can exceed one partition's share, which bounds the broadcast.
-    hot_keys = F.broadcast(counts.select(*on, shares.alias("_salts")).filter("_salts > 1"))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(hot_keys, list(on), "left").select(*rows.columns, salt.alias("_salt"))
-
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(facts, F.pmod(F.xxhash64(*facts.columns), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    tasks = shuffle_partitions(facts.sparkSession)
+    slots = SLOTS_PER_TASK * tasks
+    slot = F.pmod(F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in on]), F.lit(slots))
+    sizes = Counter(dict(facts.groupBy(slot).count().collect()))
+    share = math.ceil(sizes.total() / tasks) or 1
+    if max(sizes.values(), default=0) <= share:
+        return _join(facts, lookup, on, how, condition)
+
+    salts = F.lit([SALTS_PER_SHARE * (sizes[number] // share) + 1 for number in range(slots)])[slot]
+    # Dealing rows out in turn separates even identical ones. Sorted first, they get the same salts in a retried task.
+    in_turn = F.pmod(F.monotonically_increasing_id(), salts)
+    spread = facts.sortWithinPartitions(*facts.columns).withColumn("_salt", in_turn)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(spread, copied, [*on, "_salt"], how, condition).drop("_salt")
 
 

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rateflow.operators.joins import Lookup, lookup_join, row_bytes
 from rateflow.operators.observations import any_null
+from rateflow.storage.scratch import materialize_and_measure
 
 INSERT = "insert"
 UPDATE = "update"
@@ -82,24 +84,30 @@ def key_changes(
     return matched.filter(checked.otherwise(change.isin(INSERT, UPDATE))).drop("source_rows")
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, on: Sequence[str], broadcast: bool = False) -> DataFrame:
-    """``target`` after the `key_changes`. Every stored row of an updated key takes the new values.
+def update_bytes(changes: DataFrame) -> Column:
+    """Aggregate: the size of the updates among ``changes``, which decides how `apply_changes` joins them."""
+    return F.sum(F.when(F.col("change") == UPDATE, row_bytes(changes)))
 
-    Set ``broadcast`` only if the updates were measured to be small.
-    """
+
+def apply_changes(target: DataFrame, changes: DataFrame, on: Sequence[str], update_size: int | None) -> DataFrame:
+    """``target`` after the stored `key_changes`. Every row of an updated key takes the new values."""
+    inserts = changes.filter(F.col("change") == INSERT).select(*target.columns)
+    if not update_size:
+        return target.union(inserts)
     values = [name for name in target.columns if name not in on]
     updates = changes.filter(F.col("change") == UPDATE).select(*on, F.struct(*values).alias("_new"))
     new = F.col("_new")
-    updated = target.join(F.broadcast(updates) if broadcast else updates, list(on), "left").withColumns(
+    updated = lookup_join(target, Lookup(updates, update_size), on, "left").withColumns(
         {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
     )
-    inserts = changes.filter(F.col("change") == INSERT)
-    return updated.select(*target.columns).unionByName(inserts.select(*target.columns))
+    return updated.select(*target.columns).union(inserts)
 
 
 def upsert(target: DataFrame, source: DataFrame, on: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Update the stored rows whose key is in ``source``, insert its other keys once, and delete nothing."""
-    return apply_changes(target, key_changes(target, source, on, order_by), on)
+    changes = key_changes(target, source, on, order_by)
+    changes, update_size = materialize_and_measure(changes, update_bytes(changes))
+    return apply_changes(target, changes, on, update_size)
 
 
 def _refuse(reason: str, on: Sequence[str]) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rateflow.operators.matrices import best_matches, vectors_of
 from rateflow.operators.tiles import TILE_SIDE, apply_to_tiles
 from rateflow.session import ship_with_tasks
-from rateflow.workspace import materialize, materialize_and_measure
+from rateflow.storage.scratch import materialize, materialize_and_measure
 
 ship_with_tasks(__name__)
 logger = logging.getLogger(__name__)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.workspace import materialize
+from rateflow.operators.joins import Lookup, lookup_join
 
 TILE_SIDE = 1024
 
@@ -26,14 +26,14 @@ def apply_to_tiles(
     the same rows and the kernel is ``symmetric``, the mirrored half of the tiles is skipped.
     """
     blocks = F.ceil(F.count("*") / tile_side).cast("int")
-    grid = materialize(
+    grid = Lookup.of(
         left.groupBy("group")
         .agg(blocks.alias("left_blocks"))
         .join(right.groupBy("group").agg(blocks.alias("right_blocks")), "group")
     )
 
     def tiled(rows: DataFrame, own: str, other: str):
-        placed = rows.join(grid, "group").select(
+        placed = lookup_join(rows, grid, ["group"]).select(
             *rows.columns,
             F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),

@@ -10,12 +10,12 @@ from rateflow.operators.joins import lookup_join
 from rateflow.operators.observations import date_range, deliveries, with_ingest_time
 from rateflow.plans.current import update_current
 from rateflow.plans.gold import rebuild_gold
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality.gates import expected_series
 from rateflow.schemas import OBSERVATION_KEY, SERIES_KEY
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import data_files, landed_records, read_landing
 from rateflow.sources.merging import merge_into
-from rateflow.workspace import materialize
+from rateflow.storage.scratch import materialize
 
 _UPLOAD_ORDER = ("uploaded_at", "source_file", "rate")
 

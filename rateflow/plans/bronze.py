@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality.gates import require_rows
 from rateflow.schemas import FILE_KEY
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.streaming.ingest import resume_ingest
 
 logger = logging.getLogger(__name__)

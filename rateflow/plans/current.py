@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from rateflow.analytics.revisions import current_observations
 from rateflow.operators.observations import deliveries
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.schemas import DELIVERY_ORDER, OBSERVATION_KEY
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import merge_into
 from rateflow.streaming.sinks import for_each_batch
 

@@ -10,8 +10,8 @@ from rateflow.functions.payloads import format_payload, format_record
 from rateflow.operators.joins import salted_join
 from rateflow.quality.gates import describe
 from rateflow.schemas import DATE_FIELD, RECORD, SERIES_KEY, VALUE_FIELD
-from rateflow.sources.files import write_files
-from rateflow.workspace import materialize
+from rateflow.storage.files import write_files
+from rateflow.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -14,7 +14,7 @@ from rateflow.quality.gates import require_rows
 from rateflow.schemas import GOLD_KEY, MARKET_KEY
 from rateflow.sources.merging import write_changes
 from rateflow.sources.tables import Table
-from rateflow.workspace import materialize_and_measure
+from rateflow.storage.scratch import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 

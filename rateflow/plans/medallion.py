@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from rateflow.plans.bronze import ingest_bronze
 from rateflow.plans.current import gold_source
 from rateflow.plans.gold import rebuild_gold
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.plans.silver import refine_new_rows
 from rateflow.quality.gates import require_payloads, require_series_present
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import list_landing, read_landing
 
 logger = logging.getLogger(__name__)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from rateflow.plans.bronze import verify_bronze
 from rateflow.plans.gold import rebuild_gold
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.plans.silver import quarantine_bad_files, refine_silver
 from rateflow.quality.gates import GateError
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.tables import Table
 
 logger = logging.getLogger(__name__)

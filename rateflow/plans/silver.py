@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from rateflow.operators.joins import BYTES_PER_FIELD, Lookup, lookup_join
 from rateflow.operators.observations import typed_observations, valid_observations
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality.gates import check_keys_not_null, describe, enforce
 from rateflow.quality.layers import bad_rows, with_problems
 from rateflow.schemas import FILE_KEY, LOAD_ORDER, MARKET_KEY, SILVER_KEY, TIMED_SILVER
-from rateflow.sources import storage
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import create_or_upsert
 from rateflow.sources.tables import Table
+from rateflow.storage import folders
 
 logger = logging.getLogger(__name__)
 
@@ -103,10 +103,10 @@ class _Bookmark:
     @classmethod
     def load(cls, lake: Lakehouse) -> "_Bookmark":
         path = cls._path(lake)
-        return cls(**json.loads(storage.read_text(lake.spark, path))) if storage.exists(lake.spark, path) else cls()
+        return cls(**json.loads(folders.read_text(lake.spark, path))) if folders.exists(lake.spark, path) else cls()
 
     def save(self, lake: Lakehouse) -> None:
-        storage.publish_text(lake.spark, self._path(lake), json.dumps(asdict(self)))
+        folders.publish_text(lake.spark, self._path(lake), json.dumps(asdict(self)))
 
     @staticmethod
     def _path(lake: Lakehouse) -> str:

@@ -10,7 +10,7 @@ from rateflow.operators.observations import deliveries, split_series
 from rateflow.operators.windows import before, timeline
 from rateflow.quality.gates import expected_series
 from rateflow.schemas import FILE_KEY, INFLATION, INTEREST, SERIES_KEY
-from rateflow.workspace import materialize
+from rateflow.storage.scratch import materialize
 
 
 def series_freshness(markets: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rateflow.functions.payloads import parse_payload
 from rateflow.operators.counts import null_key_count, row_count
 from rateflow.operators.observations import split_series
 from rateflow.schemas import FILE_KEY, SERIES, SERIES_KEY
-from rateflow.workspace import materialize_and_measure
+from rateflow.storage.scratch import materialize_and_measure
 
 NAMED_IN_MESSAGE = 20
 

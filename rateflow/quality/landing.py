@@ -11,7 +11,7 @@ from rateflow.operators.observations import valid_observations
 from rateflow.quality.gates import enforce, expected_series, present_series
 from rateflow.schemas import DATE_FIELD, FILE_KEY, LOAD_ORDER, SERIES_KEY, SILVER_KEY, VALUE_FIELD
 from rateflow.sources.landing import UPLOAD_KEY, UPLOAD_ORDER, data_files, landed_records
-from rateflow.workspace import materialize
+from rateflow.storage.scratch import materialize
 
 
 def landing_inventory(listing: DataFrame, bronze: DataFrame, uploads: DataFrame | None = None) -> DataFrame:

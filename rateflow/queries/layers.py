@@ -10,12 +10,12 @@ from rateflow.analytics.real_rates import monthly_real_rates
 from rateflow.plans.backfill import backfill
 from rateflow.plans.bronze import compare_logs, ingest_bronze
 from rateflow.plans.gold import rebuild_gold, refresh_gold
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.plans.medallion import run_medallion
 from rateflow.plans.restart import run_with_quarantine
 from rateflow.plans.silver import quarantine_bad_rows, refine_silver
 from rateflow.schemas import BRONZE, POOLED_GOLD
 from rateflow.sources.datasets import Dataset
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import earliest_uploads, overwriting_uploads, place_uploads
 from rateflow.sources.raw_log import RawLog
 from rateflow.streaming.ingest import replay_ingest, resume_ingest

@@ -6,7 +6,7 @@ from rateflow.operators import counts
 from rateflow.quality import coverage, gates, landing, layers, profiles
 from rateflow.sources.datasets import Dataset
 from rateflow.sources.landing import data_files, list_landing, place_uploads
-from rateflow.workspace import scratch_folder
+from rateflow.storage.scratch import scratch_folder
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rateflow.analytics import ranges
 from rateflow.plans.extracts import read_extracts, write_extracts
 from rateflow.sources.datasets import Dataset
-from rateflow.workspace import scratch_folder
+from rateflow.storage.scratch import scratch_folder
 
 
 def range_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:

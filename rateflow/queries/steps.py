@@ -8,14 +8,14 @@ from rateflow.functions import dates, parsing, paths, rates
 from rateflow.functions.payloads import parse_payload
 from rateflow.operators import counts, merge, monthly, observations, windows
 from rateflow.plans.backfill import within_requests
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality import gates
 from rateflow.schemas import FILE_KEY, GOLD_KEY, INFLATION, INTEREST, LOAD_ORDER, MARKET_KEY, SILVER_KEY
 from rateflow.sources import landing, merging
 from rateflow.sources.datasets import Dataset
-from rateflow.sources.files import write_files
+from rateflow.sources.lakehouse import Lakehouse
+from rateflow.storage.files import write_files
+from rateflow.storage.scratch import materialize, scratch_folder
 from rateflow.streaming.sinks import append_sink
-from rateflow.workspace import materialize, scratch_folder
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.sources.datasets import Dataset
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.streaming import layers, monitors, values
 from rateflow.streaming.history import StreamingJob, replay_history
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# These only decide how work is split, never what it returns.
+# These only decide how fast a job runs, never what it returns.
 TUNING = {
     # Rate tables compress to about three bytes a row, so few bytes are already worth a task of their own.
     "spark.sql.files.openCostInBytes": "128k",
@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task holds one sketch per series and month. Beyond Spark's 128 it would sort all its rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Unlike Spark's default, this encoding has statistics, so a filter on ingestion time can skip old data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Tables have few partitions, so a task can write them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }

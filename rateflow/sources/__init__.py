@@ -1 +1 @@
-"""Sources and sinks: input datasets, the landing folder, JSON files and stored tables."""
+"""Sources and sinks: input datasets, the landing folder, the raw log, stored tables and where they all live."""

@@ -11,7 +11,7 @@ from rateflow import schemas
 from rateflow.session import shuffle_partitions
 from rateflow.sources.raw_log import RawLog
 from rateflow.sources.tables import Table, period_of
-from rateflow.workspace import scratch_folder
+from rateflow.storage.scratch import scratch_folder
 
 TASKS_PER_BUCKET = 256
 

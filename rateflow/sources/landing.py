@@ -13,8 +13,8 @@ from rateflow.functions.payloads import payload_records
 from rateflow.operators.merge import newest
 from rateflow.schemas import DATE_FIELD, RECORD, VALUE_FIELD
 from rateflow.session import TUNING, default_settings
-from rateflow.sources import storage
-from rateflow.sources.files import list_files, write_files
+from rateflow.storage import folders
+from rateflow.storage.files import list_files, write_files
 
 DEFAULT_MARKET = 0
 UPLOAD_KEY = ("market_id", "file_path")
@@ -74,7 +74,7 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_stream(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """`read_landing` as a stream, which delivers each path once, however often it is overwritten."""
-    storage.make_folder(spark, folder)
+    folders.make_folder(spark, folder)
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE)
@@ -104,7 +104,7 @@ def json_scan(spark: SparkSession, path: str, schema: str = RECORD, multiline: b
 
 def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
     # The prefix is skipped by its depth, since sources differ in how they escape it and spell its scheme.
-    depth = len([part for part in storage.qualified(files.sparkSession, folder).split("/") if part])
+    depth = len([part for part in folders.qualified(files.sparkSession, folder).split("/") if part])
     name = percent_decode(F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", ""))
     return files.select(
         F.xxhash64(name).alias("upload_id"),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.operators.joins import fits_broadcast, row_bytes
-from rateflow.operators.merge import INSERT, UPDATE, apply_changes, key_changes
+from rateflow.operators.merge import INSERT, UPDATE, apply_changes, key_changes, update_bytes
 from rateflow.sources.tables import Table
-from rateflow.workspace import materialize_and_measure
+from rateflow.storage.scratch import materialize_and_measure
 
 
 def create_or_upsert(source: DataFrame, table: Table, on: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
@@ -31,16 +31,12 @@ def write_changes(changes: DataFrame, table: Table, on: Sequence[str]) -> DataFr
     A partition that only gains rows is appended to, not rewritten. Where the updates are measured to be few,
     the other partitions are rewritten without a shuffle.
     """
-    is_update = F.col("change") == UPDATE
-    changes, change_count, rewritten, update_bytes = materialize_and_measure(
-        changes,
-        F.count("*"),
-        F.collect_set(F.when(is_update, table.partition_number)),
-        F.sum(F.when(is_update, row_bytes(changes))),
+    updated_partitions = F.collect_set(F.when(F.col("change") == UPDATE, table.partition_number))
+    changes, change_count, rewritten, update_size = materialize_and_measure(
+        changes, F.count("*"), updated_partitions, update_bytes(changes)
     )
     if change_count:
-        merged = apply_changes(table.read(rewritten), changes, on, fits_broadcast(table.spark, update_bytes))
-        table.overwrite_partitions(merged, rewritten)
+        table.overwrite_partitions(apply_changes(table.read(rewritten), changes, on, update_size), rewritten)
     return changes
 
 

@@ -8,8 +8,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.schemas import BRONZE
-from rateflow.sources import storage
-from rateflow.sources.parquet import conform, no_rows, write_parquet
+from rateflow.storage import folders
+from rateflow.storage.parquet import conform, no_rows, write_parquet
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,10 @@ class RawLog:
         """Load rows in bulk, all of them or none. A second load with the same ``tag`` does nothing."""
         attempt = uuid4().hex
         target = f"{self._bulk_loads}/load-{quote(tag or attempt, safe='')}"
-        if not storage.exists(self.spark, target):
+        if not folders.exists(self.spark, target):
             hidden = f"{self._bulk_loads}/_{attempt}"
             write_parquet(conform(rows, self.schema), hidden)
-            storage.rename(self.spark, hidden, target)
+            folders.rename(self.spark, hidden, target)
 
     def read(self) -> DataFrame:
         """The whole log."""
@@ -64,11 +64,11 @@ class RawLog:
         return self._if_exists(self._bulk_loads) + ([self.history] if self.history else [])
 
     def _if_exists(self, folder: str) -> list[str]:
-        return [folder] if storage.exists(self.spark, folder) else []
+        return [folder] if folders.exists(self.spark, folder) else []
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _stream(self, folder: str) -> DataFrame:
-        storage.make_folder(self.spark, folder)
+        folders.make_folder(self.spark, folder)
         return self.spark.readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True)

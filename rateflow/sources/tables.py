@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateflow.functions.dates import month_index
-from rateflow.sources import storage
-from rateflow.sources.parquet import conform, no_rows, write_parquet
+from rateflow.storage import folders
+from rateflow.storage.parquet import conform, no_rows, write_parquet
 
 _PARTITION = "part"
 _FOLDER_LIST = r"_(?P<version>[0-9]+)(?:-(?P<tag>.*))?\.json"
@@ -77,8 +77,8 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows stored now, optionally of some partitions only. Later writes do not change the result."""
-        if folders := self.folders(partitions):
-            return self.spark.read.schema(self.schema).parquet(*folders)
+        if stored := self.folders(partitions):
+            return self.spark.read.schema(self.schema).parquet(*stored)
         return no_rows(self.spark, self.schema)
 
     def count(self) -> int:
@@ -99,11 +99,11 @@ class Table:
         replaced = set(partitions)
         kept = {name: number for name, number in self._contents().items() if number not in replaced}
         # A failed write leaves its folder behind; that number is not used again.
-        attempts = map(int, storage.names_in(self.spark, self.path, "[0-9]+"))
+        attempts = map(int, folders.names_in(self.spark, self.path, "[0-9]+"))
         version = f"{max([self.version(), *attempts]) + 1:08d}"
         row_count, added = self._write(conform(rows, self.schema), version)
         name = f"_{version}-{quote(tag, safe='')}.json" if tag else f"_{version}.json"
-        storage.publish_text(self.spark, f"{self.path}/{name}", json.dumps(kept | added))
+        folders.publish_text(self.spark, f"{self.path}/{name}", json.dumps(kept | added))
         return row_count
 
     def publish(self, view_name: str) -> None:
@@ -114,12 +114,12 @@ class Table:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS {' UNION ALL '.join(scans)}")
 
     def _writes(self) -> list[re.Match]:
-        return [re.match(_FOLDER_LIST, name) for name in storage.names_in(self.spark, self.path, _FOLDER_LIST)]
+        return [re.match(_FOLDER_LIST, name) for name in folders.names_in(self.spark, self.path, _FOLDER_LIST)]
 
     def _contents(self) -> dict[str, int]:
         """The table's folders, each with the partition that it belongs to."""
         writes = self._writes()
-        return json.loads(storage.read_text(self.spark, f"{self.path}/{writes[-1].string}")) if writes else {}
+        return json.loads(folders.read_text(self.spark, f"{self.path}/{writes[-1].string}")) if writes else {}
 
     def _write(self, rows: DataFrame, version: str) -> tuple[int, dict[str, int]]:
         folder = f"{self.path}/{version}"

@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.session import ship_with_tasks, shuffle_partitions
-from rateflow.sources import storage
+from rateflow.storage import folders
 
 ship_with_tasks(__name__)
 
@@ -29,8 +29,8 @@ def write_files(files: DataFrame, folder: str) -> None:
     A file is written under a hidden name and then renamed, so no reader sees half of it and a task can be
     retried.
     """
-    root = storage.qualified(files.sparkSession, folder)
-    storage.make_folder(files.sparkSession, root)
+    root = folders.qualified(files.sparkSession, folder)
+    folders.make_folder(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open(root)
@@ -52,7 +52,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The folder's own entries are spread over the executors, which walk the subfolders in parallel.
     """
-    root = storage.qualified(spark, folder)
+    root = folders.qualified(spark, folder)
 
     def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open(root)

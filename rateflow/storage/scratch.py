@@ -6,8 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from rateflow.sources import storage
-from rateflow.sources.parquet import write_parquet
+from rateflow.storage import folders
+from rateflow.storage.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,9 +43,9 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    folder = f"{storage.qualified(spark, _shared_root(spark))}/{_application_label()}"
-    if not storage.exists(spark, folder):
-        storage.make_temporary_folder(spark, folder)
+    folder = f"{folders.qualified(spark, _shared_root(spark))}/{_application_label()}"
+    if not folders.exists(spark, folder):
+        folders.make_temporary_folder(spark, folder)
     return folder
 
 

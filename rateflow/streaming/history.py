@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.plans.lakehouse import Lakehouse
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.tables import Table
 
 StreamingJob = Callable[[Lakehouse], Table]

@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rateflow.operators.observations import with_ingest_time
-from rateflow.sources import storage
 from rateflow.sources.landing import UPLOAD_KEY, file_stream, landed_records, many_small_files
-from rateflow.sources.parquet import conform
 from rateflow.sources.raw_log import RawLog
+from rateflow.storage import folders
+from rateflow.storage.parquet import conform
+from rateflow.storage.scratch import materialize
 from rateflow.streaming.sinks import append_sink
-from rateflow.workspace import materialize
 
 
 def resume_ingest(landing: str, bronze: RawLog, checkpoint: str, labels: Mapping[str, Column] | None = None) -> None:
@@ -36,6 +36,6 @@ def replay_ingest(landing: str, bronze: RawLog, checkpoint: str) -> None:
     The old pair is left alone, so it can be compared with the new one before anything is switched over.
     """
     for path in (bronze.path, checkpoint):
-        if storage.exists(bronze.spark, path):
+        if folders.exists(bronze.spark, path):
             raise ValueError(f"A replay needs a new table and a new checkpoint, but {path} exists")
     resume_ingest(landing, bronze, checkpoint)

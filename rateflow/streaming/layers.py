@@ -9,9 +9,9 @@ from rateflow.analytics.real_rates import updated_gold
 from rateflow.operators.merge import newest
 from rateflow.operators.observations import deliveries, valid_observations
 from rateflow.operators.windows import latest_first
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.quality.layers import bad_rows
 from rateflow.schemas import DELIVERY_ORDER, LOAD_ORDER, OBSERVATION_KEY, SILVER_KEY
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import fold_into, merge_into
 from rateflow.sources.tables import Table
 from rateflow.streaming.sinks import for_each_batch

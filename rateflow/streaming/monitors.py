@@ -7,13 +7,13 @@ from rateflow.functions.dates import MICROS_PER_MINUTE, time_slot, utc_date
 from rateflow.operators.counts import parse_failure_counts
 from rateflow.operators.intervals import merge_intervals
 from rateflow.operators.observations import in_series, typed_observations
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.schemas import INFLATION, INTEREST, MARKET_KEY
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import fold_into
-from rateflow.sources.parquet import conform, no_rows
 from rateflow.sources.tables import Table
+from rateflow.storage.parquet import conform, no_rows
+from rateflow.storage.scratch import materialize, materialize_and_measure
 from rateflow.streaming.sinks import for_each_batch
-from rateflow.workspace import materialize, materialize_and_measure
 
 UNKNOWN_AREA = "unknown"
 

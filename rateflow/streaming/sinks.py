@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from rateflow.sources import storage
-from rateflow.sources.parquet import WRITE_OPTIONS
 from rateflow.sources.tables import Table
+from rateflow.storage import folders
+from rateflow.storage.parquet import WRITE_OPTIONS
 
 
 def drain_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -24,7 +24,7 @@ def append_sink(stream: DataFrame, target: str, checkpoint: str) -> None:
     """
 
     def has_batches(log: str) -> bool:
-        return bool(storage.names_in(stream.sparkSession, log, r"[0-9]+(\.compact)?"))
+        return bool(folders.names_in(stream.sparkSession, log, r"[0-9]+(\.compact)?"))
 
     is_written = has_batches(f"{target}/_spark_metadata")
     if is_written and not has_batches(f"{checkpoint}/offsets"):
@@ -44,7 +44,7 @@ def for_each_batch(
     """
 
     def handle_tagged(batch: DataFrame, batch_id: int) -> None:
-        stream_id = json.loads(storage.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
+        stream_id = json.loads(folders.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
         handle(batch, f"{stream_id}-{batch_id}")
 
     drain_available(stream.writeStream.outputMode(mode).foreachBatch(handle_tagged), checkpoint)

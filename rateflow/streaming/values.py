@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.operators.observations import deliveries
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.schemas import OBSERVATION_KEY
 from rateflow.session import LARGE_STATE, default_settings
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import fold_into
 from rateflow.sources.tables import Table
 from rateflow.streaming.sinks import append_updates, for_each_batch

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.session import build_session
+from rateflow.sources.lakehouse import Lakehouse
 from tests.odd_tables import write_odd_tables
 
 

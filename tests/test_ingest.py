@@ -5,7 +5,7 @@ import pytest
 
 from rateflow.operators.observations import with_source_file
 from rateflow.plans.bronze import compare_logs, ingest_bronze
-from rateflow.plans.lakehouse import Lakehouse
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import DEFAULT_MARKET, json_scan, list_landing, place_uploads, read_landing
 from rateflow.sources.raw_log import RawLog
 from rateflow.streaming.ingest import replay_ingest, resume_ingest

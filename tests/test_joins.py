@@ -19,11 +19,13 @@ def test_a_lookup_join_equals_a_plain_join_whether_or_not_it_is_broadcast(config
     assert rows_of(lookup_join(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key_over_tasks(configure):
+@pytest.mark.parametrize("columns", [["key", "fact"], ["key"]], ids=["different rows", "identical rows"])
+def test_a_salted_join_spreads_a_hot_key_over_tasks(configure, columns):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
-    joined = salted_join(skewed_facts(), frame("key int, label string", [(1, "a")]), ["key"])
-    assert joined.select(F.spark_partition_id()).distinct().count() > 2
+    joined = salted_join(skewed_facts().select(*columns), frame("key bigint, label string", [(1, "a")]), ["key"])
+    tasks = rows_of(joined.select(F.spark_partition_id()))
+    assert len(tasks) == 4000 and len(set(tasks)) > 2
 
 
 def test_an_as_of_join_takes_the_greatest_row_known_by_then():

@@ -10,13 +10,13 @@ from rateflow.plans.backfill import backfill, backfill_folder
 from rateflow.plans.bronze import ingest_bronze
 from rateflow.plans.extracts import write_extracts
 from rateflow.plans.gold import rebuild_gold, refresh_gold
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.plans.medallion import RunReport, run_medallion
 from rateflow.plans.restart import run_with_quarantine
 from rateflow.plans.silver import quarantine_bad_rows, refine_new_rows, refine_silver
 from rateflow.quality.gates import GateError
-from rateflow.sources import storage
 from rateflow.sources.datasets import Dataset
+from rateflow.sources.lakehouse import Lakehouse
+from rateflow.storage import folders
 from tests.builders import bronze, land, monthly, payload, requests, rows_of, silver, uploads
 
 GOOD_ROW = (1, "01/01/2020", "0.5", "2020-02-01", "ipca.json")
@@ -69,7 +69,7 @@ def test_a_merge_that_is_interrupted_and_run_again_ends_in_the_same_table(lake,
     stored = monthly(1, "ipca", [1, 2])
     lake.silver.overwrite(silver(*stored))
     lake.bronze.append(bronze(GOOD_ROW, (1, "01/01/2021", "3", "2021-02-01", "ipca.json")))
-    publish_text = storage.publish_text
+    publish_text = folders.publish_text
 
     def die_before_silver_is_saved(spark, path, text):
         if path.startswith(lake.silver.path):
@@ -77,7 +77,7 @@ def test_a_merge_that_is_interrupted_and_run_again_ends_in_the_same_table(lake,
         publish_text(spark, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(storage, "publish_text", die_before_silver_is_saved)
+        patch.setattr(folders, "publish_text", die_before_silver_is_saved)
         refine_new_rows(lake)
     assert rows_of(lake.silver.read()) == rows_of(silver(*stored))
     refine_new_rows(lake)

@@ -7,10 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 
 from rateflow.catalog import available_queries
-from rateflow.operators.joins import BROADCAST_SETTING, lookup_join
+from rateflow.operators.joins import BROADCAST_SETTING, lookup_join, salted_join
 from rateflow.queries import quality, rates, revisions, steps
 from rateflow.sources.datasets import Dataset
-from rateflow.workspace import CHECKPOINT_SETTING, materialize, scratch_folder
+from rateflow.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 
 REPORTS = {
     name: query
@@ -55,6 +55,12 @@ def test_a_lookup_beyond_the_size_limit_is_joined_by_shuffle(spark, odd_data, co
     assert "SortMergeJoin" in plan_of(lookup_join(data.silver, data.markets, ["market_id"]))
 
 
+def test_salts_are_dealt_to_sorted_rows_so_that_a_retried_task_repeats_them(spark, odd_data):
+    data = Dataset(spark, odd_data)
+    plan = plan_of(salted_join(data.silver.filter("market_id = 1"), data.markets, ["market_id"]))
+    assert re.search(r"\) Sort\n.*monotonically_increasing_id", plan, re.DOTALL)
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(10)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)

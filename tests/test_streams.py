@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from rateflow.plans.bronze import ingest_bronze
 from rateflow.queries.sql import statement
-from rateflow.sources import storage
 from rateflow.sources.datasets import Dataset
+from rateflow.storage import folders
 from rateflow.streaming import layers, monitors, values
 from tests.builders import bronze, land, payload, rows_of
 from tests.comparison import assert_same_rows, run_sql
@@ -66,7 +66,7 @@ def test_a_bulk_load_that_dies_before_its_end_reaches_no_stream(lake, monkeypatc
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(storage, "rename", die)
+        patch.setattr(folders, "rename", die)
         lake.bronze.append(bronze(load("2020-02-01")), tag="january")
     for _ in range(2):
         lake.bronze.append(bronze(load("2020-02-01")), tag="january")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rateflow.operators.joins import BROADCAST_SETTING
 from rateflow.operators.merge import match_keys, upsert
-from rateflow.plans.lakehouse import Lakehouse
 from rateflow.schemas import LOAD_ORDER, SILVER_KEY, TIMED_SILVER
+from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import create_or_upsert, merge_into
 from tests.builders import frame, rows_of, silver
 
