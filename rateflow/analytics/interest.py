@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import month_key, offsets, utc_date
-from rateflow.functions.rates import positive_factor
+from rateflow.functions.rates import TICKS_PER_PERCENT, positive_factor, to_ticks
 from rateflow.operators.joins import as_of_join
 from rateflow.operators.merge import newest
 from rateflow.operators.monthly import daily_interest, fill_calendar, known_rates, monthly_levels, monthly_mean
@@ -16,7 +16,6 @@ from rateflow.operators.windows import so_far, timeline, with_trailing_parts
 from rateflow.schemas import INFLATION, INTEREST, MARKET_KEY
 
 SMALLEST_MOVE = Decimal("0.0005")
-TICKS_PER_POINT = 10_000
 
 
 def move_direction(change: Column, smallest_move: Decimal = SMALLEST_MOVE) -> Column:
@@ -74,7 +73,7 @@ def rolling_volatility(silver: DataFrame, days: int = 90) -> DataFrame:
         return F.struct(*[measure.over(frame).alias(name) for name, measure in measures.items()])
 
     # Counted in whole ticks, equal changes have exactly equal means, and so a volatility of exactly 0.
-    ticks = F.rint(F.col("rate").cast("double") * TICKS_PER_POINT)
+    ticks = to_ticks(F.col("rate"))
     changes = daily_interest(silver).withColumn("change", ticks - F.lag(ticks).over(timeline(order="obs_date")))
     older, newer = F.col("older"), F.col("newer")
 
@@ -91,7 +90,7 @@ def rolling_volatility(silver: DataFrame, days: int = 90) -> DataFrame:
         total(lambda part: part["days"]).cast("int").alias("day_count"),
         F.least(older["low"], newer["low"]).alias("min_rate"),
         F.greatest(older["high"], newer["high"]).alias("max_rate"),
-        F.when(count > 1, F.sqrt(squares / (count - 1)) / TICKS_PER_POINT).alias("volatility"),
+        F.when(count > 1, F.sqrt(squares / (count - 1)) / TICKS_PER_PERCENT).alias("volatility"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.dates import month_start
 from rateflow.functions.paths import path_matches
-from rateflow.functions.rates import log_growth
+from rateflow.functions.rates import TICKS_PER_PERCENT, log_growth, to_ticks
 from rateflow.operators.intervals import merge_intervals
 from rateflow.operators.joins import lookup_join, salted_join
 from rateflow.operators.monthly import known_rates
@@ -92,7 +92,7 @@ def _dated_growth(silver: DataFrame) -> DataFrame:
     """Log growth per interest day and per inflation month, the latter dated the first."""
     is_interest = F.col("series") == INTEREST
     day = F.when(is_interest, F.col("obs_date")).otherwise(month_start("obs_date"))
-    rate = F.when(is_interest, F.sum("rate").cast("double") / F.count("*")).otherwise(F.max("rate"))
+    rate = F.when(is_interest, F.avg(to_ticks(F.col("rate"))) / TICKS_PER_PERCENT).otherwise(F.max("rate"))
     return (
         split_series(known_rates(silver))
         .groupBy(*SERIES_KEY, day.alias("day"))

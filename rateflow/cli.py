@@ -16,13 +16,14 @@ from rateflow.plans.current import gold_source
 from rateflow.plans.extracts import write_extracts
 from rateflow.plans.gold import rebuild_gold
 from rateflow.plans.medallion import run_medallion, verify_landing
+from rateflow.plans.quarantine import quarantine_bad_files
 from rateflow.plans.silver import refine_new_rows
 from rateflow.quality.gates import GateError
 from rateflow.quality.landing import landing_inventory
 from rateflow.session import build_session
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import list_landing
-from rateflow.sources.tables import Table
+from rateflow.sources.tables import Layout
 from rateflow.streaming import layers, monitors, values
 from rateflow.streaming.ingest import replay_ingest
 
@@ -57,7 +58,7 @@ def run(options: Namespace) -> None:
     """Run bronze, silver and gold in order."""
     lake = _lakehouse(options)
     run_medallion(lake, options.strict)
-    _publish(lake.gold, options)
+    _publish(lake, options)
 
 
 def verify(options: Namespace) -> None:
@@ -81,14 +82,14 @@ def gold(options: Namespace) -> None:
     """Rebuild the monthly table from silver."""
     lake = _lakehouse(options)
     rebuild_gold(lake.gold, gold_source(lake))
-    _publish(lake.gold, options)
+    _publish(lake, options)
 
 
 def backfill(options: Namespace) -> None:
     """Load a folder of older or revised files within a date range, and rebuild gold from the newest values."""
     lake = _lakehouse(options)
     backfill_folder(lake, options.name, options.folder, options.start, options.end)
-    _publish(lake.gold, options)
+    _publish(lake, options)
 
 
 def replay(options: Namespace) -> None:
@@ -98,12 +99,25 @@ def replay(options: Namespace) -> None:
     verify_bronze(lake.bronze.read())
 
 
+def release(options: Namespace) -> None:
+    """Set aside the files with bad dates, so that the next run accepts their markets again."""
+    quarantine_bad_files(_lakehouse(options))
+
+
+def compact(options: Namespace) -> None:
+    """Combine the small files that many runs have appended to the observation tables."""
+    lake = _lakehouse(options)
+    logger.info("Rewrote %d rows", lake.silver.compact() + lake.current.compact())
+
+
 def follow(options: Namespace) -> None:
     """Bring one streaming job up to date with the raw log."""
     lake, job = _lakehouse(options), STREAMING_JOBS[options.job]
     if job is monitors.track_ingest_health:
         job = partial(job, markets=lake.spark.read.parquet(options.markets) if options.markets else None)
-    _publish(job(lake), options)
+    table = job(lake)
+    if options.view:
+        table.publish(options.view)
 
 
 def extract(options: Namespace) -> None:
@@ -125,7 +139,7 @@ def show(options: Namespace) -> None:
 
 
 def query(options: Namespace) -> None:
-    """Run a ready-made query over a folder of input tables."""
+    """Run a ready-made query."""
     result = available_queries()[options.name](_session(options), options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -144,15 +158,19 @@ def _session(options: Namespace) -> SparkSession:
 
 
 def _lakehouse(options: Namespace) -> Lakehouse:
-    paths = {"landing": options.landing} if options.landing else {}
+    spark = _session(options)
     return Lakehouse(
-        _session(options), options.root, paths, options.history, options.months_per_partition, options.market_buckets
+        spark,
+        options.root,
+        paths={"landing": options.landing} if options.landing else {},
+        history=spark.read.parquet(options.history) if options.history else None,
+        layout=Layout(options.months_per_partition, options.market_buckets),
     )
 
 
-def _publish(table: Table, options: Namespace) -> None:
-    if options.view:
-        table.publish(options.view)
+def _publish(lake: Lakehouse, options: Namespace) -> None:
+    if options.publish:
+        lake.publish(options.publish)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -171,13 +189,13 @@ def _parser() -> ArgumentParser:
     lake.add_argument("root", help="the folder that holds the tables and the saved progress")
     lake.add_argument("--landing", help="the landing folder; by default ROOT/landing")
     lake.add_argument("--history", help="an earlier raw log in Parquet, which bronze continues")
-    lake.add_argument("--months-per-partition", type=int, default=Lakehouse.months_per_partition)
-    lake.add_argument("--market-buckets", type=int, default=Lakehouse.market_buckets)
+    lake.add_argument("--months-per-partition", type=int, default=Layout.months)
+    lake.add_argument("--market-buckets", type=int, default=Layout.market_buckets)
 
     strict = ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail on a null date instead of refusing its market")
-    view = ArgumentParser(add_help=False)
-    view.add_argument("--view", help="a catalog view to point at the resulting table")
+    views = ArgumentParser(add_help=False)
+    views.add_argument("--publish", metavar="NAMESPACE", help="where to keep catalog views of the three layers")
     rows = ArgumentParser(add_help=False)
     rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
@@ -189,19 +207,22 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(run, lake, strict, view)
+    add(run, lake, strict, views)
     add(verify, lake)
     add(bronze, lake)
     add(silver, lake, strict)
-    add(gold, lake, view)
-    ranged = add(backfill, lake, view)
+    add(gold, lake, views)
+    ranged = add(backfill, lake, views)
     ranged.add_argument("folder", help="the files to load, laid out like the landing folder")
     ranged.add_argument("--name", required=True, help="repeating a backfill under its name logs nothing twice")
     ranged.add_argument("--start", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     ranged.add_argument("--end", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     add(replay, lake)
-    streamed = add(follow, lake, view)
+    add(release, lake)
+    add(compact, lake)
+    streamed = add(follow, lake)
     streamed.add_argument("job", choices=STREAMING_JOBS)
+    streamed.add_argument("--view", help="a catalog view to point at the job's table")
     streamed.add_argument("--markets", help="the register of markets in Parquet, which gives ingest-health its areas")
     extracted = add(extract, lake)
     extracted.add_argument("requests", help="a Parquet table of request_id, market_id, series, start_date and end_date")
@@ -210,7 +231,7 @@ def _parser() -> ArgumentParser:
     add(show, lake, rows).add_argument("table", choices=SHOWN_TABLES)
     named = add(query, spark, rows)
     named.add_argument("name", choices=sorted(available_queries()), metavar="NAME")
-    named.add_argument("data", help="the folder of input tables")
+    named.add_argument("data", help="a folder of input tables, or the root of an installation")
     named.add_argument("--output", help="write the whole result to this new Parquet folder")
     add(queries)
     return parser

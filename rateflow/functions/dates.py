@@ -33,16 +33,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, MICROS_PER_DAY).cast("int"))
 
 
-def is_weekday(day: Column | str) -> Column:
-    """True from Monday to Friday."""
-    return F.weekday(day) < 5
-
-
 def offsets(length: Column) -> Column:
     """The array ``0 .. length - 1``; null, which explodes to no rows, unless ``length`` is positive."""
     return F.when(length > 0, F.sequence(F.lit(0), length - 1))
-
-
-def day_bit(day: Column | str) -> Column:
-    """The date's bit within its month. ``bit_or`` turns these into a set of days that takes one number per month."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))

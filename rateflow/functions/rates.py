@@ -1,8 +1,12 @@
 """Rate arithmetic. Stored rates are percentages: 0.21 means 0.21%."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TICKS_PER_PERCENT = 10_000
+
 
 def growth_factor(percent: Column) -> Column:
     """What one unit of money grows to at this rate."""
@@ -47,9 +51,25 @@ def round_rate(rate: Column, scale: int = 4) -> Column:
     return F.round(F.round(rate, 10), scale)
 
 
+def to_ticks(rate: Column) -> Column:
+    """A rate as a whole number of its last stored place. Such doubles add up exactly, and faster than decimals."""
+    return F.rint(rate.cast("double") * TICKS_PER_PERCENT)
+
+
+def from_ticks(ticks: Column) -> Column:
+    """A whole number of ticks as a decimal percentage."""
+    return (ticks.cast("decimal(22,0)") * F.lit(Decimal(1) / TICKS_PER_PERCENT)).cast("decimal(22,4)")
+
+
 def exact_mean(rate: Column) -> Column:
-    """Aggregate: the mean of a decimal column to over twenty places. ``avg`` would go through doubles."""
-    return F.try_divide(F.sum(rate), F.count(rate))
+    """Aggregate: the mean of four-place rates, to twenty places."""
+    return F.try_divide(from_ticks(F.sum(to_ticks(rate))), F.count(rate))
+
+
+def rounded_mean(rate: Column) -> Column:
+    """Aggregate: the mean of four-place rates, rounded half away from zero to four places."""
+    mean = F.avg(to_ticks(rate))
+    return from_ticks((mean + F.signum(mean) / 2).cast("bigint")).cast("decimal(10,4)")
 
 
 def clip(value: Column, limit: Column | float) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rateflow.analytics.interest import SMALLEST_MOVE, move_direction
 from rateflow.functions.arrays import lower_median
 from rateflow.functions.dates import month_key, month_start
-from rateflow.functions.rates import clip, exact_mean
+from rateflow.functions.rates import clip, rounded_mean
 from rateflow.operators.monthly import known_rates, monthly_levels
 from rateflow.operators.windows import calendar_frame
 from rateflow.schemas import INTEREST
@@ -133,7 +133,7 @@ def _move_cases(silver: DataFrame) -> DataFrame:
         known_rates(silver, INTEREST)
         .groupBy("market_id", month_start("obs_date").alias("month"))
         .agg(
-            exact_mean(F.col("rate")).cast("decimal(10,4)").alias("level"),
+            rounded_mean(F.col("rate")).alias("level"),
             F.max(F.struct("obs_date", "rate"))["rate"].alias("closing"),
         )
         .withColumns({"change": F.col("level") - _months_ago("level", 1), "carry": F.col("closing") - F.col("level")})

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import month_index, month_start, offsets
-from rateflow.functions.rates import exact_mean, positive_factor
+from rateflow.functions.rates import TICKS_PER_PERCENT, exact_mean, positive_factor, rounded_mean, to_ticks
 from rateflow.operators.observations import in_series
 from rateflow.operators.windows import timeline
 from rateflow.schemas import INFLATION, INTEREST, MARKET_KEY
@@ -48,8 +48,8 @@ def monthly_inflation(observations: DataFrame) -> DataFrame:
 
 def daily_interest(observations: DataFrame) -> DataFrame:
     """The mean interest ``rate``, to four places, for each market and date that has one."""
-    rate = exact_mean(F.col("rate")).cast("decimal(10,4)")
-    return known_rates(observations, INTEREST).groupBy("market_id", "obs_date").agg(rate.alias("rate"))
+    days = known_rates(observations, INTEREST).groupBy("market_id", "obs_date")
+    return days.agg(rounded_mean(F.col("rate")).alias("rate"))
 
 
 def monthly_levels(
@@ -85,15 +85,14 @@ def monthly_accruals(
         _flag_series(observations, interest, inflation)
         .groupBy(*keys, "obs_date")
         .agg(
-            F.sum(F.when(F.col("is_interest"), rate)).cast("double").alias("total"),
-            F.count(F.when(F.col("is_interest"), rate)).alias("deliveries"),
+            (F.avg(to_ticks(F.when(F.col("is_interest"), rate))) / TICKS_PER_PERCENT).alias("interest"),
             F.max(F.when(F.col("is_inflation"), rate)).alias("inflation"),
         )
     )
-    factor = positive_factor(F.try_divide("total", "deliveries"))
+    factor = positive_factor(F.col("interest"))
     return days.groupBy(*keys, _month()).agg(
         F.product(factor).alias("interest_factor"),
-        F.count("total").cast("int").alias("day_count"),
+        F.count("interest").cast("int").alias("day_count"),
         F.count(factor).cast("int").alias("accrual_days"),
         F.max("inflation").alias("inflation"),
     )

@@ -33,7 +33,7 @@ def refresh_gold(gold: Table, observations: Table, touched: DataFrame) -> DataFr
     Only the months of the ``touched`` markets and dates are aggregated again.
     """
     month = month_start("obs_date").alias("month")
-    months = touched.select("market_id", month, observations.partition_number.alias("partition")).distinct()
+    months = touched.select("market_id", month, observations.partition.alias("partition")).distinct()
     months, size, partitions = materialize_and_measure(months, F.sum(row_bytes(months)), F.collect_set("partition"))
     candidates = observations.read(partitions).select("*", month)
     affected = lookup_join(candidates, Lookup(months.select(*GOLD_KEY), size), GOLD_KEY, "left_semi")

@@ -3,12 +3,13 @@
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.plans.bronze import verify_bronze
+from rateflow.plans.current import gold_source
 from rateflow.plans.gold import rebuild_gold
-from rateflow.plans.silver import quarantine_bad_files, refine_silver
+from rateflow.plans.quarantine import accepted_rows, quarantine_bad_files
+from rateflow.plans.silver import refine_silver
 from rateflow.quality.gates import GateError
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.tables import Table
@@ -23,39 +24,42 @@ def run_journal(lake: Lakehouse, run_name: str) -> Table:
     return lake.table(f"journals/{run_name}", JOURNAL)
 
 
-def attempt_run(lake: Lakehouse, run_name: str, bronze: DataFrame, accepted: DataFrame | None = None) -> bool:
+def attempt_run(lake: Lakehouse, run_name: str) -> bool:
     """Run the stages that the named run has not finished yet, journal the outcome and tell whether all are done.
 
-    Any null date fails silver. ``accepted`` is the part of the raw log to refine, by default all of it.
-    A stage ends 'ok', 'failed', 'blocked' by an earlier failure, or 'reused' from an earlier attempt.
+    Any null date outside the quarantine fails silver. A stage ends 'ok', 'failed', 'blocked' by an earlier
+    failure, or 'reused' from an earlier attempt.
     """
-    source = bronze if accepted is None else accepted
     stages = (
-        ("bronze", lambda: verify_bronze(bronze), bronze),
-        ("silver", lambda: refine_silver(lake, source, strict=True).rows, lake.silver),
-        ("gold", lambda: rebuild_gold(lake.gold, lake.silver.read()), lake.gold),
+        ("bronze", lake.bronze, lambda: verify_bronze(lake.bronze.read())),
+        ("silver", lake.silver, lambda: refine_silver(lake, accepted_rows(lake), strict=True).rows),
+        ("gold", lake.gold, lambda: rebuild_gold(lake.gold, gold_source(lake))),
     )
     journal = run_journal(lake, run_name)
     finished_stage = F.when(F.col("status") == "ok", F.col("stage"))
     last_attempt, finished = journal.read().agg(F.max("attempt"), F.collect_set(finished_stage)).first()
 
     entries, stopped = [], False
-    for stage, run, table in stages:
-        status, rows, bad_rows = "reused" if stage in finished else "blocked", None, 0
-        if stage not in finished and not stopped:
+    for stage, table, run in stages:
+        rows, bad_rows = None, 0
+        if stage in finished:
+            status = "reused"
+        elif stopped:
+            status = "blocked"
+        else:
             try:
                 status, rows = "ok", run()
             except GateError as failure:
                 logger.warning("Stopped at %s: %s", stage, failure)
                 status, bad_rows, stopped = "failed", failure.count, True
-        outcome = ((last_attempt or 0) + 1, stage, status, table.count() if rows is None else rows, bad_rows)
+        outcome = ((last_attempt or 0) + 1, stage, status, table.read().count() if rows is None else rows, bad_rows)
         entries.append(dict(zip(journal.columns, outcome)))
     journal.append(lake.spark.createDataFrame(pa.Table.from_pylist(entries)))
     return not stopped
 
 
-def run_with_quarantine(lake: Lakehouse, run_name: str, bronze: DataFrame) -> DataFrame:
-    """Attempt a run, set aside the files with bad dates, restart on the rest and return the journal."""
-    attempt_run(lake, run_name, bronze)
-    attempt_run(lake, run_name, bronze, accepted=quarantine_bad_files(lake, bronze))
-    return run_journal(lake, run_name).read()
+def run_with_quarantine(lake: Lakehouse, run_name: str) -> bool:
+    """Attempt a run, set aside the files with bad dates, restart on the rest and tell whether it finished."""
+    attempt_run(lake, run_name)
+    quarantine_bad_files(lake)
+    return attempt_run(lake, run_name)

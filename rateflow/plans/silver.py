@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.operators.joins import BYTES_PER_FIELD, Lookup, lookup_join
-from rateflow.operators.observations import typed_observations, valid_observations
+from rateflow.operators.observations import typed_observations
+from rateflow.plans.quarantine import accepted_rows
 from rateflow.quality.gates import check_keys_not_null, describe, enforce
-from rateflow.quality.layers import bad_rows, with_problems
-from rateflow.schemas import FILE_KEY, LOAD_ORDER, MARKET_KEY, SILVER_KEY, TIMED_SILVER
+from rateflow.schemas import LOAD_ORDER, MARKET_KEY, SILVER_KEY
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import create_or_upsert
-from rateflow.sources.tables import Table
 from rateflow.storage import folders
 
 logger = logging.getLogger(__name__)
@@ -54,12 +53,12 @@ def refine_silver(
 
 
 def refine_new_rows(lake: Lakehouse, strict: bool = False) -> SilverReport:
-    """Bring silver to where `refine_silver` over all of ``lake.bronze`` would, typing only the rows added since.
+    """Bring silver to where `refine_silver` over all `accepted_rows` would, typing only the rows added since.
 
     Without new rows nothing changes. The whole log is merged again if there is no bookmark for the tables as they
     are now, if rows with an earlier time were loaded meanwhile, and once after a first load, to settle its repeats.
     """
-    log, bookmark = lake.bronze.read(), _Bookmark.load(lake)
+    log, bookmark = accepted_rows(lake), _Bookmark.load(lake)
     is_later = F.col("ingested_at") > F.timestamp_micros(F.lit(bookmark.merged_through).cast("bigint"))
     sizes = log.agg(F.count("*"), F.count_if(is_later), F.unix_micros(F.max("ingested_at")))
     log_rows, later_rows, latest = sizes.first()
@@ -77,22 +76,6 @@ def refine_new_rows(lake: Lakehouse, strict: bool = False) -> SilverReport:
     return report
 
 
-def quarantine_bad_rows(lake: Lakehouse, bronze: DataFrame) -> Table:
-    """Store each row either in ``lake.quarantine``, with its problems, or typed in the table that is returned."""
-    clean = lake.observations("clean", TIMED_SILVER, SILVER_KEY)
-    lake.quarantine.overwrite(bad_rows(bronze))
-    clean.overwrite(valid_observations(bronze, need_rate=True))
-    return clean
-
-
-def quarantine_bad_files(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
-    """Store all rows of each file that has a bad date in ``lake.quarantine``, and return the other rows."""
-    typed = typed_observations(bronze)
-    bad_files = Lookup.of(check_keys_not_null(typed, keys=FILE_KEY).select(*FILE_KEY))
-    lake.quarantine.overwrite(with_problems(lookup_join(typed, bad_files, FILE_KEY, "left_semi")))
-    return lookup_join(bronze, bad_files, FILE_KEY, "left_anti")
-
-
 @dataclass(frozen=True)
 class _Bookmark:
     """The size of the raw log when silver was last refined, and the last ingestion time merged, in microseconds."""
@@ -110,8 +93,9 @@ class _Bookmark:
 
     @staticmethod
     def _path(lake: Lakehouse) -> str:
-        """Named after both tables' versions, so that any other write, or a run that died, leaves no bookmark."""
-        return f"{lake.progress('silver')}/{lake.silver.version()}-{lake.refused_markets.version()}.json"
+        """Named after the tables' versions, so that any other write, or a run that died, leaves no bookmark."""
+        versions = "-".join(str(table.version()) for table in (lake.silver, lake.refused_markets, lake.quarantine))
+        return f"{lake.progress('silver')}/{versions}.json"
 
 
 def _report(lake: Lakehouse, refused_count: int, changes: DataFrame) -> SilverReport:

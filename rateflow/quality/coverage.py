@@ -1,15 +1,19 @@
 """Reports on what the stored series lack: recent data, single days and whole months."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.functions.dates import is_weekday, month_index, month_key, offsets
-from rateflow.operators.joins import Lookup, lookup_join
-from rateflow.operators.monthly import known_rates, monthly_inflation, monthly_levels
+from rateflow.analytics.ranges import requested_ranges
+from rateflow.functions.dates import month_index, month_key, month_start
+from rateflow.functions.day_sets import collect_days, common, dates_in, days_before, weekdays, without
+from rateflow.operators.joins import lookup_join
+from rateflow.operators.monthly import fill_calendar, known_rates, monthly_inflation, monthly_levels
 from rateflow.operators.observations import deliveries, split_series
 from rateflow.operators.windows import before, timeline
 from rateflow.quality.gates import expected_series
-from rateflow.schemas import FILE_KEY, INFLATION, INTEREST, SERIES_KEY
+from rateflow.schemas import FILE_KEY, INFLATION, INTEREST, MARKET_KEY, SERIES_KEY
 from rateflow.storage.scratch import materialize
 
 
@@ -66,31 +70,33 @@ def off_calendar_observations(silver: DataFrame, markets: DataFrame, holidays: D
 
     Such interest would accrue on a day without trading, and usually points to a wrong calendar.
     """
-    is_interest = F.col("series") == INTEREST
-    closed_days = holidays.groupBy("calendar_code").agg(F.collect_set("holiday_date").alias("closed_days"))
-    files = split_series(known_rates(silver)).groupBy(*FILE_KEY, "series").agg(F.collect_set("obs_date").alias("days"))
-    located = files.join(markets.select("market_id", "calendar_code"), "market_id", "left")
-    weekdays = F.filter("days", lambda day: is_weekday(day))
+    is_interest, days = F.col("series") == INTEREST, F.col("days")
     findings = {
-        "weekend": F.when(is_interest, F.array_except("days", weekdays)),
-        "holiday": F.when(is_interest, F.array_intersect(weekdays, "closed_days")),
-        "not_first_of_month": F.when(~is_interest, F.filter("days", lambda day: F.dayofmonth(day) > 1)),
+        "weekend": F.when(is_interest, without(days, weekdays("month"))),
+        "holiday": F.when(is_interest, without(common(days, weekdays("month")), F.col("business_days"))),
+        "not_first_of_month": F.when(~is_interest, without(days, days_before(F.date_add("month", 1)))),
     }
     by_problem = F.map_from_arrays(F.lit(list(findings)), F.array(*findings.values()))
     return (
-        lookup_join(located, closed_days, ["calendar_code"], "left")
-        .select(*FILE_KEY, F.explode(by_problem).alias("problem", "days"))
-        .filter(F.array_size("days") > 0)
-        .select(
-            *FILE_KEY,
-            "problem",
-            F.size("days").alias("date_count"),
-            F.array_min("days").alias("first_date"),
-            F.array_max("days").alias("last_date"),
+        _with_business_days(split_series(_days_by_month(known_rates(silver), FILE_KEY)), markets, holidays)
+        .select(*FILE_KEY, "month", F.explode(by_problem).alias("problem", "days"))
+        .filter(days != 0)
+        .withColumn("day", F.explode(dates_in(days, "month")))
+        .groupBy(*FILE_KEY, "problem")
+        .agg(
+            F.count("*").cast("int").alias("date_count"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
         )
     )
 
 
+def unrequested_gaps(gaps: DataFrame, requests: DataFrame) -> DataFrame:
+    """The `missing_observation_gaps` that the download ``requests``, even taken together, do not cover in full."""
+    is_covered = (F.col("range_start") <= F.col("gap_start")) & (F.col("gap_end") <= F.col("range_end"))
+    return lookup_join(gaps, requested_ranges(requests), SERIES_KEY, "left_anti", is_covered)
+
+
 def _month_gaps(silver: DataFrame) -> DataFrame:
     months = monthly_inflation(silver).withColumn("previous", F.lag("month").over(timeline()))
     return months.select(
@@ -102,28 +108,40 @@ def _month_gaps(silver: DataFrame) -> DataFrame:
 
 
 def _business_day_gaps(silver: DataFrame, markets: DataFrame, holidays: DataFrame) -> DataFrame:
-    closed_days = holidays.select("calendar_code", F.col("holiday_date").alias("day")).distinct()
-    calendars = Lookup.of(closed_days.withColumn("is_holiday", F.lit(True)))
-
-    def with_holidays(days: DataFrame) -> DataFrame:
-        return lookup_join(days, calendars, closed_days.columns, "left")
-
-    is_business_day = is_weekday("day") & F.col("is_holiday").isNull()
-    by_day = timeline(order="day")
-    present = known_rates(silver, INTEREST).select("market_id", F.col("obs_date").alias("day")).distinct()
-    present = with_holidays(present.join(markets.select("market_id", "calendar_code"), "market_id", "left"))
-
-    # A gap lies between two posts: present business days, or the ends of the series. Only gaps are expanded to days.
-    is_end = F.lag("day").over(by_day).isNull() | F.lead("day").over(by_day).isNull()
-    posts = present.withColumn("is_end", is_end).filter(F.col("is_end") | is_business_day)
-    stretches = posts.withColumn("post", F.lag("day").over(by_day))
-    absent = stretches.withColumn("offset", F.explode(offsets(F.datediff("day", "post") - 1))).select(
-        "market_id", "calendar_code", "post", F.date_add("post", F.col("offset") + 1).alias("day")
+    """The absent days of one gap are those with the same number of present business days before them."""
+    days, business_days = F.col("days"), F.col("business_days")
+    present = common(days, business_days)
+    months = fill_calendar(_days_by_month(known_rates(silver, INTEREST), MARKET_KEY)).fillna({"days": 0})
+    placed = _with_business_days(months, markets, holidays).withColumns(
+        {
+            "absent": without(business_days, days),
+            "present_earlier": F.coalesce(F.sum(F.bit_count(present)).over(before(timeline())), F.lit(0)),
+            "has_earlier": F.lag("month").over(timeline()).isNotNull(),
+            "has_later": F.lead("month").over(timeline()).isNotNull(),
+        }
     )
+    earlier_days = days_before("day")
+    is_after_start = F.col("has_earlier") | (common(days, earlier_days) != 0)
+    is_before_end = F.col("has_later") | (without(days, earlier_days) != 0)
+    gap_no = F.col("present_earlier") + F.bit_count(common(present, earlier_days))
     return (
-        with_holidays(absent)
-        .filter(is_business_day)
-        .groupBy("market_id", "post")
+        placed.filter(F.col("absent") != 0)
+        .withColumn("day", F.explode(dates_in(F.col("absent"), "month")))
+        .filter(is_after_start & is_before_end)
+        .groupBy("market_id", gap_no.alias("gap_no"))
         .agg(F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.count("*").alias("missing_count"))
-        .drop("post")
+        .drop("gap_no")
+    )
+
+
+def _days_by_month(rows: DataFrame, keys: Sequence[str], day: str = "obs_date", name: str = "days") -> DataFrame:
+    return rows.groupBy(*keys, month_start(day).alias("month")).agg(collect_days(day).alias(name))
+
+
+def _with_business_days(months: DataFrame, markets: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add each market's ``business_days`` of the month. Without a known calendar they are all its weekdays."""
+    closed = _days_by_month(holidays, ["calendar_code"], "holiday_date", "holidays")
+    located = months.join(markets.select("market_id", "calendar_code"), "market_id", "left")
+    return lookup_join(located, closed, ["calendar_code", "month"], "left").withColumn(
+        "business_days", without(weekdays("month"), F.col("holidays"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rateflow.functions.dates import month_key, month_start
 from rateflow.functions.parsing import parse_problem
 from rateflow.functions.paths import file_name, path_matches
-from rateflow.functions.rates import round_rate
+from rateflow.functions.rates import TICKS_PER_PERCENT, round_rate, to_ticks
 from rateflow.operators import merge
 from rateflow.operators.counts import parse_failure_counts, row_count
 from rateflow.operators.joins import lookup_join
@@ -103,7 +103,7 @@ def overlap_distortion(silver: DataFrame) -> DataFrame:
     is_interest = F.col("series") == INTEREST
     days = split_series(known_rates(silver)).groupBy(*OBSERVATION_KEY).agg(
         F.count("*").alias("copies"),
-        F.sum("rate").cast("double").alias("total"),
+        (F.sum(to_ticks(F.col("rate"))) / TICKS_PER_PERCENT).alias("total"),
         F.min("rate").alias("lowest"),
         F.max("rate").alias("highest"),
     )

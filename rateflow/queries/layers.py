@@ -11,8 +11,9 @@ from rateflow.plans.backfill import backfill
 from rateflow.plans.bronze import compare_logs, ingest_bronze
 from rateflow.plans.gold import rebuild_gold, refresh_gold
 from rateflow.plans.medallion import run_medallion
-from rateflow.plans.restart import run_with_quarantine
-from rateflow.plans.silver import quarantine_bad_rows, refine_silver
+from rateflow.plans.quarantine import quarantine_bad_rows
+from rateflow.plans.restart import run_journal, run_with_quarantine
+from rateflow.plans.silver import refine_silver
 from rateflow.schemas import BRONZE, POOLED_GOLD
 from rateflow.sources.datasets import Dataset
 from rateflow.sources.lakehouse import Lakehouse
@@ -50,9 +51,8 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw log into a clean table and a quarantine, and return the quarantine with each row's problems."""
-    lake = Lakehouse.scratch(spark)
-    quarantine_bad_rows(lake, Dataset(spark, data_dir).bronze)
-    return lake.quarantine.read()
+    _, quarantine = quarantine_bad_rows(Lakehouse.scratch(spark), Dataset(spark, data_dir).bronze)
+    return quarantine.read()
 
 
 def gold_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def medallion_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on top of the existing tables, then again to confirm that nothing more changes."""
     data = Dataset(spark, data_dir)
-    lake = Lakehouse.scratch(spark, history=data.path("bronze_rates"))
+    lake = Lakehouse.scratch(spark, history=data.bronze)
     lake.silver.overwrite(data.silver)
     place_uploads(data.uploads, lake.landing)
     first, second = run_medallion(lake), run_medallion(lake)
@@ -99,13 +99,15 @@ def medallion_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_restart_after_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop at a failed gate, quarantine the offending files, restart there, and return the journal."""
-    return run_with_quarantine(Lakehouse.scratch(spark), "first_load", Dataset(spark, data_dir).bronze)
+    lake, name = Lakehouse.scratch(spark, history=Dataset(spark, data_dir).bronze), "first_load"
+    run_with_quarantine(lake, name)
+    return run_journal(lake, name).read()
 
 
 def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded observations within the requested ranges over the current ones, and rebuild gold."""
     data = Dataset(spark, data_dir)
-    lake = Lakehouse.scratch(spark, history=data.path("bronze_rates"))
+    lake = Lakehouse.scratch(spark, history=data.bronze)
     backfill(lake, "requested_ranges", data.uploads, data.requests)
     return lake.gold.read()
 

@@ -87,6 +87,11 @@ def missing_observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_observation_gaps(data.silver, data.markets, data.holidays)
 
 
+def unrequested_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in the stored series that nobody has asked to download yet."""
+    return coverage.unrequested_gaps(missing_observation_gaps(spark, data_dir), Dataset(spark, data_dir).requests)
+
+
 def off_calendar_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored files with rates on dates that should have none."""
     data = Dataset(spark, data_dir)

@@ -1,4 +1,7 @@
-"""The input tables, stored side by side in one folder as ``<name>.parquet``."""
+"""The input tables, stored side by side in one folder as ``<name>.parquet``.
+
+The folder may also be the root of a `Lakehouse`, whose landing folder, raw log and silver table are then read.
+"""
 
 from dataclasses import dataclass
 
@@ -6,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.schemas import BRONZE, SILVER
 from rateflow.session import tune
+from rateflow.sources.lakehouse import Lakehouse
+from rateflow.sources.landing import read_landing
+from rateflow.storage import folders
 
 INPUT_SCHEMAS = {
     "landing_files": "upload_id bigint, market_id bigint, file_path string, uploaded_at timestamp, content string",
@@ -33,17 +39,17 @@ class Dataset:
     @property
     def uploads(self) -> DataFrame:
         """One row per upload to the landing folder, with the file's whole text."""
-        return self.read("landing_files")
+        return read_landing(self.spark, lake.landing) if (lake := self._lake()) else self.read("landing_files")
 
     @property
     def bronze(self) -> DataFrame:
         """The raw log of earlier runs, one row per ingested record."""
-        return self.read("bronze_rates")
+        return lake.bronze.read() if (lake := self._lake()) else self.read("bronze_rates")
 
     @property
     def silver(self) -> DataFrame:
         """The typed observations as last stored."""
-        return self.read("silver_rates")
+        return lake.silver.read() if (lake := self._lake()) else self.read("silver_rates")
 
     @property
     def requests(self) -> DataFrame:
@@ -62,7 +68,8 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """The table called ``name``, on a session that `tune` has set to split it finely enough."""
-        return tune(self.spark).read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        return tune(self.spark).read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _lake(self) -> Lakehouse | None:
+        lake = Lakehouse(tune(self.spark), self.folder)
+        return lake if folders.exists(self.spark, lake.bronze.path) else None

@@ -4,13 +4,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rateflow import schemas
 from rateflow.session import shuffle_partitions
 from rateflow.sources.raw_log import RawLog
-from rateflow.sources.tables import Table, period_of
+from rateflow.sources.tables import Layout, Table
 from rateflow.storage.scratch import scratch_folder
 
 TASKS_PER_BUCKET = 256
@@ -21,25 +20,20 @@ class Lakehouse:
     """All locations of one installation, so that no two stages can disagree about a path.
 
     Each lies at ``<root>/<name>`` unless ``paths`` names another place, as in ``{"landing": "s3a://drop"}``.
-    ``history`` is an earlier raw log in Parquet, which bronze continues without copying it.
-
-    A merge rewrites whole partitions. Observations are partitioned by date, which confines the daily load of all
-    markets, and into ``market_buckets``, which confine the revision of one market's history. With more data, lower
-    ``months_per_partition`` and raise the buckets, but choose both once: stored tables depend on them.
+    ``history`` is an earlier raw log, which bronze continues without copying it.
     """
 
     spark: SparkSession
     root: str
     paths: Mapping[str, str] = field(default_factory=dict)
-    history: str | None = None
-    months_per_partition: int = 12
-    market_buckets: int = 1
+    history: DataFrame | None = None
+    layout: Layout = Layout()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, history: str | None = None) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession, history: DataFrame | None = None) -> "Lakehouse":
         """A new installation in scratch space, with as many buckets as suit the session's parallelism."""
-        buckets = math.ceil(shuffle_partitions(spark) / TASKS_PER_BUCKET)
-        return cls(spark, scratch_folder(spark, "lakehouse"), history=history, market_buckets=buckets)
+        layout = Layout(market_buckets=math.ceil(shuffle_partitions(spark) / TASKS_PER_BUCKET))
+        return cls(spark, scratch_folder(spark, "lakehouse"), history=history, layout=layout)
 
     @property
     def landing(self) -> str:
@@ -71,7 +65,7 @@ class Lakehouse:
 
     @property
     def quarantine(self) -> Table:
-        """Raw rows that were set aside."""
+        """The raw rows of the files that were set aside for a bad date. Silver runs leave those files out."""
         return self.table("quarantine", schemas.QUARANTINE)
 
     def path(self, name: str) -> str:
@@ -81,17 +75,16 @@ class Lakehouse:
         """The checkpoint of a stream. It lies outside the landing folder, so it is never listed as data."""
         return f"{self.path('progress')}/{stream}"
 
-    def period(self, day: Column | str) -> Column:
-        """The partition that a date falls in."""
-        return period_of(day, self.months_per_partition)
-
     def table(self, name: str, schema: str, dated_by: Column | str | None = None) -> Table:
         """The table called ``name``, partitioned by the period of ``dated_by`` if that is given."""
-        return Table(self.spark, self.path(name), schema, None if dated_by is None else self.period(dated_by))
+        return Table(self.spark, self.path(name), schema, dated_by, Layout(self.layout.months))
 
     def observations(self, name: str, schema: str, key: Sequence[str]) -> Table:
         """A table whose ``key`` has ``market_id`` and ``obs_date``. All such tables are partitioned alike."""
-        if self.market_buckets == 1:
-            return self.table(name, schema, "obs_date")
-        bucket = F.pmod(F.xxhash64("market_id"), F.lit(self.market_buckets))
-        return Table(self.spark, self.path(name), schema, self.period("obs_date") * self.market_buckets + bucket, key)
+        return Table(self.spark, self.path(name), schema, "obs_date", self.layout, key)
+
+    def publish(self, namespace: str) -> None:
+        """Make the three layers, as they are now, readable in SQL as views in ``namespace``."""
+        self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+        for name, layer in {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}.items():
+            layer.publish(f"{namespace}.{name}")

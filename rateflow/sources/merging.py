@@ -31,7 +31,7 @@ def write_changes(changes: DataFrame, table: Table, on: Sequence[str]) -> DataFr
     A partition that only gains rows is appended to, not rewritten. Where the updates are measured to be few,
     the other partitions are rewritten without a shuffle.
     """
-    updated_partitions = F.collect_set(F.when(F.col("change") == UPDATE, table.partition_number))
+    updated_partitions = F.collect_set(F.when(F.col("change") == UPDATE, table.partition))
     changes, change_count, rewritten, update_size = materialize_and_measure(
         changes, F.count("*"), updated_partitions, update_bytes(changes)
     )
@@ -47,7 +47,7 @@ def fold_into(
 
     Pass a ``tag`` if folding the same rows twice would count them twice.
     """
-    reached = [number for (number,) in rows.select(table.partition_number).distinct().collect()]
+    reached = [number for (number,) in rows.select(table.partition).distinct().collect()]
     if reached:
         table.overwrite_partitions(combine(table.read(reached).unionByName(rows)), reached, tag)
     return reached
@@ -65,7 +65,7 @@ def _within_reach(source: DataFrame, table: Table, on: Sequence[str]) -> DataFra
     but the last: for silver, they come from the same files.
     """
     owner = list(on[:-1] or on)
-    owners = source.select(*owner, table.partition_number.alias("_partition")).distinct()
+    owners = source.select(*owner, table.partition.alias("_partition")).distinct()
     owners, size, partitions = materialize_and_measure(owners, F.sum(row_bytes(owners)), F.collect_set("_partition"))
     stored = table.read(partitions)
     return stored.join(F.broadcast(owners), owner, "left_semi") if fits_broadcast(table.spark, size) else stored

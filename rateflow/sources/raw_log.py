@@ -1,7 +1,6 @@
 """The bronze table: an append-only log of records as they arrived."""
 
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.schemas import BRONZE
 from rateflow.storage import folders
-from rateflow.storage.parquet import conform, no_rows, write_parquet
+from rateflow.storage.parquet import conform, no_rows, publish_view, write_parquet
 
 
 @dataclass(frozen=True)
@@ -17,13 +16,13 @@ class RawLog:
     """Rows that the ingestion stream wrote, rows loaded in bulk, such as backfills, and an optional ``history``.
 
     The first two lie in separate folders because Spark's streaming sink hides files that it did not write itself.
-    ``history`` is Parquet data from before this log began. It is read where it lies and never written to.
+    ``history`` is a table from before this log began. It is read where it lies and never written to.
     """
 
     spark: SparkSession
     path: str
     schema: str = BRONZE
-    history: str | None = None
+    history: DataFrame | None = None
 
     @property
     def stream_sink(self) -> str:
@@ -40,13 +39,15 @@ class RawLog:
 
     def read(self) -> DataFrame:
         """The whole log."""
-        parts = [self._scan(path) for path in self._unstreamed_paths() + self._if_exists(self.stream_sink)]
-        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema)
+        return self.read_unstreamed().union(self._scan(self.stream_sink))
 
-    def read_unstreamed(self) -> DataFrame | None:
-        """The rows that the ingestion stream does not know about, if there are any."""
-        paths = self._unstreamed_paths()
-        return self._scan(*paths) if paths else None
+    def has_unstreamed(self) -> bool:
+        return self.history is not None or folders.exists(self.spark, self._bulk_loads)
+
+    def read_unstreamed(self) -> DataFrame:
+        """The rows that the ingestion stream does not know about."""
+        loaded = self._scan(self._bulk_loads)
+        return loaded if self.history is None else conform(self.history, self.schema).union(loaded)
 
     def follow(self) -> DataFrame:
         """Everything added to the log, as a stream. `rateflow.streaming.history` brings in what came before."""
@@ -56,18 +57,20 @@ class RawLog:
         """The rows that came from the landing folder, as a stream."""
         return self._stream(self.stream_sink)
 
+    def publish(self, view_name: str) -> None:
+        """Point a catalog view at everything added to the log, which leaves out its history."""
+        locations = {self.stream_sink: self.stream_sink, self._bulk_loads: f"{self._bulk_loads}/load-*"}
+        filled = [location for folder, location in locations.items() if not self._scan(folder).isEmpty()]
+        publish_view(self.spark, view_name, self.schema, filled)
+
     @property
     def _bulk_loads(self) -> str:
         return f"{self.path}/loaded"
 
-    def _unstreamed_paths(self) -> list[str]:
-        return self._if_exists(self._bulk_loads) + ([self.history] if self.history else [])
-
-    def _if_exists(self, folder: str) -> list[str]:
-        return [folder] if folders.exists(self.spark, folder) else []
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+    def _scan(self, folder: str) -> DataFrame:
+        if folders.exists(self.spark, folder):
+            return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+        return no_rows(self.spark, self.schema)
 
     def _stream(self, folder: str) -> DataFrame:
         folders.make_folder(self.spark, folder)

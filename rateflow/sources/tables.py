@@ -8,9 +8,9 @@ a time.
 
 import json
 import re
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,41 +19,60 @@ from pyspark.sql.types import StructType
 
 from rateflow.functions.dates import month_index
 from rateflow.storage import folders
-from rateflow.storage.parquet import conform, no_rows, write_parquet
+from rateflow.storage.parquet import conform, no_rows, publish_view, write_parquet
 
-_PARTITION = "part"
 _FOLDER_LIST = r"_(?P<version>[0-9]+)(?:-(?P<tag>.*))?\.json"
 
 
-def period_of(day: Column | str, months: int = 12) -> Column:
-    """A partition number for dates, which covers ``months`` months. With the default it is the year."""
-    return F.floor(month_index(day) / months)
+@dataclass(frozen=True)
+class Layout:
+    """How a table is cut into numbered partitions: by periods of ``months``, and by ``market_buckets``.
+
+    A merge rewrites whole partitions. Periods confine the daily load of all markets, and buckets the revision of
+    one market's history. With more data, shorten the periods and add buckets.
+    """
+
+    months: int = 12
+    market_buckets: int = 1
+
+    @property
+    def name(self) -> str:
+        return f"by_{self.months}_months_{self.market_buckets}_buckets"
+
+    def period(self, day: Column | str) -> Column:
+        """The number of the period that holds ``day``. By default it is the year."""
+        return F.floor(month_index(day) / self.months)
+
+    def partition(self, day: Column | str) -> Column:
+        if self.market_buckets == 1:
+            return self.period(day)
+        return self.period(day) * self.market_buckets + F.pmod(F.xxhash64("market_id"), F.lit(self.market_buckets))
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table at ``path``, which exists from its first write on.
 
-    ``partition`` is a non-null integer with a bounded number of values, such as `period_of` a key column. Where
-    they are many, set ``sorted_by``: each partition's rows are then gathered and sorted before they are written,
-    which keeps the files few and compact, however a shuffle has scattered the rows.
+    With ``dated_by``, a date that is never null, it is partitioned by ``layout``. Where that has buckets, each
+    partition's rows are gathered and sorted by ``key`` before they are written, which keeps files few and compact.
     A ``tag`` names a write: repeating it does nothing, which makes a retried job or a redelivered batch harmless.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partition: Column | None = None
-    sorted_by: Sequence[str] = ()
+    dated_by: Column | str | None = None
+    layout: Layout = Layout()
+    key: Sequence[str] = ()
 
-    @cached_property
+    @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     @property
-    def partition_number(self) -> Column:
+    def partition(self) -> Column:
         """The partition of a row. An unpartitioned table has the single partition 0."""
-        return F.lit(0) if self.partition is None else self.partition
+        return F.lit(0) if self.dated_by is None else self.layout.partition(self.dated_by)
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -72,6 +91,8 @@ class Table:
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that make up the table. A retention job may remove data folders not listed here."""
         contents = self._contents()
+        if partitions is not None:
+            self._require_own_layout(contents)
         wanted = set(contents.values() if partitions is None else partitions)
         return [f"{self.path}/{name}" for name, number in contents.items() if number in wanted]
 
@@ -98,6 +119,7 @@ class Table:
             return 0
         replaced = set(partitions)
         kept = {name: number for name, number in self._contents().items() if number not in replaced}
+        self._require_own_layout(kept)
         # A failed write leaves its folder behind; that number is not used again.
         attempts = map(int, folders.names_in(self.spark, self.path, "[0-9]+"))
         version = f"{max([self.version(), *attempts]) + 1:08d}"
@@ -106,12 +128,15 @@ class Table:
         folders.publish_text(self.spark, f"{self.path}/{name}", json.dumps(kept | added))
         return row_count
 
+    def compact(self) -> int:
+        """Rewrite the partitions that appends have spread over several folders."""
+        crowded = [number for number, count in Counter(self._contents().values()).items() if count > 1]
+        return self.overwrite_partitions(self.read(crowded), crowded) if crowded else 0
+
     def publish(self, view_name: str) -> None:
         """Point a catalog view at the rows stored now, for SQL users and dashboards."""
-        scans = [f"SELECT * FROM parquet.`{folder.replace('`', '``')}`" for folder in self.folders()]
-        if not scans:
-            raise ValueError(f"{self.path} holds nothing to publish")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS {' UNION ALL '.join(scans)}")
+        names = ",".join(self._contents())
+        publish_view(self.spark, view_name, self.schema, [f"{self.path}/{{{names}}}"] if names else [])
 
     def _writes(self) -> list[re.Match]:
         return [re.match(_FOLDER_LIST, name) for name in folders.names_in(self.spark, self.path, _FOLDER_LIST)]
@@ -121,13 +146,18 @@ class Table:
         writes = self._writes()
         return json.loads(folders.read_text(self.spark, f"{self.path}/{writes[-1].string}")) if writes else {}
 
+    def _require_own_layout(self, names: Collection[str]) -> None:
+        """Under another layout the same numbers mean other rows, and a merge would miss the keys it should update."""
+        if self.dated_by is not None and any(f"/{self.layout.name}=" not in name for name in names):
+            raise ValueError(f"{self.path} is not stored with {self.layout}; overwrite it whole to change its layout")
+
     def _write(self, rows: DataFrame, version: str) -> tuple[int, dict[str, int]]:
-        folder = f"{self.path}/{version}"
-        if self.partition is None:
+        folder, part = f"{self.path}/{version}", self.layout.name
+        if self.dated_by is None:
             (row_count,) = write_parquet(rows, folder, [F.count("*")])
             return row_count, {version: 0}
-        rows = rows.withColumn(_PARTITION, self.partition)
-        if self.sorted_by:
-            rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *self.sorted_by)
-        row_count, written = write_parquet(rows, folder, [F.count("*"), F.collect_set(_PARTITION)], [_PARTITION])
-        return row_count, {f"{version}/{_PARTITION}={number}": number for number in written}
+        rows = rows.withColumn(part, self.partition)
+        if self.layout.market_buckets > 1:
+            rows = rows.hint("rebalance", part).sortWithinPartitions(part, *self.key)
+        row_count, written = write_parquet(rows, folder, [F.count("*"), F.collect_set(part)], [part])
+        return row_count, {f"{version}/{part}={number}": number for number in written}

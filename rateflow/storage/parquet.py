@@ -1,10 +1,12 @@
-"""Parquet output with measurements taken on the way, so that no table is read again just to count it."""
+"""Parquet data under a declared schema."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from rateflow.storage import folders
+
 # A file is split between tasks only at row groups, and by size alone one group would hold 40 million of these rows.
 WRITE_OPTIONS = {"parquet.block.row.count.limit": "100000"}
 
@@ -12,7 +14,7 @@ WRITE_OPTIONS = {"parquet.block.row.count.limit": "100000"}
 def write_parquet(
     rows: DataFrame, folder: str, aggregates: Sequence[Column] = (), partition_by: Sequence[str] = ()
 ) -> list:
-    """Write ``rows`` to a folder that does not exist yet, and return the values of ``aggregates`` over them."""
+    """Write ``rows`` to a folder that does not exist yet, and return ``aggregates`` taken on the way."""
     names = [f"measure_{place}" for place in range(len(aggregates))]
     observation = Observation()
     if aggregates:
@@ -28,7 +30,19 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer removes from any plan that uses it."""
-    return spark.range(0).selectExpr([f"CAST(NULL AS {kind}) {name}" for name, kind in _column_types(schema)]).limit(0)
+    return spark.sql(_select_nothing(schema))
+
+
+def publish_view(spark: SparkSession, name: str, schema: str, locations: Sequence[str]) -> None:
+    """Create or replace a catalog view over the Parquet data in ``locations``, which may be glob patterns."""
+    paths = [folders.qualified(spark, location).replace("`", "``") for location in locations]
+    selects = [f"SELECT * FROM parquet.`{path}`" for path in paths] or [_select_nothing(schema)]
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
+
+
+def _select_nothing(schema: str) -> str:
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in _column_types(schema))
+    return f"SELECT {columns} LIMIT 0"
 
 
 def _column_types(schema: str) -> list[tuple[str, str]]:

@@ -23,8 +23,8 @@ def resume_ingest(landing: str, bronze: RawLog, checkpoint: str, labels: Mapping
     spark = bronze.spark
     with many_small_files(spark):
         files = file_stream(spark, landing)
-        if (unstreamed := bronze.read_unstreamed()) is not None:
-            seen = unstreamed.select("market_id", F.col("source_file").alias("file_path")).distinct()
+        if bronze.has_unstreamed():
+            seen = bronze.read_unstreamed().select("market_id", F.col("source_file").alias("file_path")).distinct()
             files = files.join(materialize(seen), list(UPLOAD_KEY), "left_anti")
         records = with_ingest_time(landed_records(files)).withColumns(dict(labels or {}))
         append_sink(conform(records, bronze.schema), bronze.stream_sink, checkpoint)

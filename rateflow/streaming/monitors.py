@@ -150,4 +150,4 @@ def _minutes(count: int) -> Column:
 
 def _period_before(lake: Lakehouse, instant: str, minutes: int) -> Column:
     """Aggregate: the partition that lies ``minutes`` before the earliest ``instant``. Nothing earlier can change."""
-    return lake.period(utc_date(F.min(instant) - _minutes(minutes)))
+    return lake.layout.period(utc_date(F.min(instant) - _minutes(minutes)))

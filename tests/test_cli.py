@@ -3,12 +3,14 @@ from rateflow.cli import main
 from tests.builders import land, payload, requests, rows_of
 
 
-def test_the_stages_run_one_by_one_and_publish_gold(spark, lake, capsys):
+def test_the_stages_run_one_by_one_and_publish_the_layers(spark, lake, capsys):
     land(lake.landing, "selic.json", payload(("02/01/2030", "0.05")))
     land(lake.landing, "ipca.json", payload(("01/01/2030", "0.50")))
-    for command in (["verify"], ["bronze"], ["silver", "--strict"], ["gold", "--view", "monthly_gold"]):
+    for command in (["verify"], ["bronze"], ["silver", "--strict"], ["compact"], ["gold", "--publish", "rates"]):
         assert main([*command, lake.root]) == 0
-    assert rows_of(spark.table("monthly_gold"), "real_rate") == [(-0.4478,)]
+    assert rows_of(spark.table("rates.gold"), "real_rate") == [(-0.4478,)]
+    per_file = spark.sql("SELECT source_file, count(*) FROM rates.bronze GROUP BY source_file")
+    assert rows_of(per_file) == [("ipca.json", 1), ("selic.json", 1)]
     main(["show", lake.root, "gold"])
     assert "-0.4478" in capsys.readouterr().out
 
@@ -17,6 +19,28 @@ def test_a_failed_gate_gives_exit_status_one(lake):
     assert [main([command, lake.root]) for command in ("run", "silver", "gold")] == [1, 1, 1]
 
 
+def test_a_released_market_is_accepted_again_and_stays_so(lake):
+    land(lake.landing, "1/ipca.json", payload(("01/01/2020", "0.1")))
+    land(lake.landing, "2/ipca.json", payload(("01/01/2020", "0.2")))
+    # Damaged on purpose.
+    land(lake.landing, "2/selic.json", "<html>")
+    assert main(["run", lake.root]) == 0
+    assert rows_of(lake.gold.read(), "inflation_rate") == [(0.1,)]
+    assert [main([command, lake.root]) for command in ("release", "run")] == [0, 0]
+    land(lake.landing, "2/ipca_february.json", payload(("01/02/2020", "0.3")))
+    assert main(["run", lake.root, "--strict"]) == 0
+    assert rows_of(lake.gold.read(), "inflation_rate") == [(0.1,), (0.2,), (0.3,)]
+
+
+def test_queries_can_read_an_installation(spark, lake):
+    land(lake.landing, "1/ipca.json", payload(("01/01/2020", "0.1")))
+    main(["run", lake.root])
+    land(lake.landing, "1/ipca.json", payload(("01/01/2020", "0.2"), ("01/02/2020", "0.3")))
+    queries = available_queries()
+    assert rows_of(queries["row_count"](spark, lake.root)) == [(1, 1)]
+    assert rows_of(queries["hidden_overwrites"](spark, lake.root), "new_dates", "revised_dates") == [(1, 1)]
+
+
 def test_a_replay_and_a_backfill_read_the_folders_that_they_are_given(lake, tmp_path, capsys):
     drop, revised = str(tmp_path / "drop"), str(tmp_path / "revised")
     land(drop, "ipca.json", payload(("01/01/2020", "0.9")))

@@ -1,6 +1,6 @@
 import json
 import re
-from datetime import date
+from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations, product
 
@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rateflow.functions import dates, paths, rates
+from rateflow.functions import dates, day_sets, paths, rates
 from rateflow.functions.arrays import lower_median
 from rateflow.functions.parsing import parse_date, parse_problem, parse_rate
 from rateflow.functions.payloads import parse_payload, payload_fields, payload_records
@@ -100,6 +100,26 @@ def test_calendar_functions_ignore_the_session_time_zone(configure):
     assert evaluate(dates.month_key, ["2020-12-31", "2021-01-01"], "date") == ["2020-12", "2021-01"]
 
 
+def test_means_are_exact_and_ties_round_away_from_zero():
+    groups = {1: [0.0001, 0.0002], 2: [-0.0001, -0.0002, None], 3: [999999.9999] * 3, 4: [0, 0, 0.0001], 5: [None]}
+    rows = frame("key int, rate decimal(10,4)", [(key, rate) for key in groups for rate in groups[key]])
+    means = rows.groupBy("key").agg(rates.rounded_mean(F.col("rate")), F.round(rates.exact_mean(F.col("rate")), 12))
+    assert rows_of(means) == [
+        (1, 0.0002, 0.00015),
+        (2, -0.0002, -0.00015),
+        (3, 999999.9999, 999999.9999),
+        (4, 0, 0.000033333333),
+        (5, None, None),
+    ]
+
+
+def test_the_weekdays_of_every_month_come_back_as_their_dates():
+    days = [date(2000, 1, 1) + timedelta(offset) for offset in range((date(2028, 1, 1) - date(2000, 1, 1)).days)]
+    months = frame("month date", [(day,) for day in days if day.day == 1])
+    found = months.select(F.explode(day_sets.dates_in(day_sets.weekdays("month"), "month")))
+    assert rows_of(found) == [(day.isoformat(),) for day in days if day.weekday() < 5]
+
+
 def test_the_median_of_an_even_count_is_the_lower_middle():
     assert evaluate(lower_median, [[4, 1, 3, 2], [5], []], "array<int>") == [2, 5, None]
 

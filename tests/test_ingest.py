@@ -9,6 +9,7 @@ from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import DEFAULT_MARKET, json_scan, list_landing, place_uploads, read_landing
 from rateflow.sources.raw_log import RawLog
 from rateflow.streaming.ingest import replay_ingest, resume_ingest
+from rateflow.streaming.sinks import append_sink
 from tests.builders import bronze, land, payload, rows_of, uploads
 from tests.odd_tables import ODD_PATHS
 
@@ -54,6 +55,18 @@ def test_a_stop_between_writing_and_saving_progress_repeats_nothing(lake):
     assert rows_of(lake.bronze.read().groupBy("source_file").count()) == [("a.json", 3), ("b.json", 2)]
 
 
+def test_files_left_in_the_sink_by_a_failed_task_are_never_read(spark, lake):
+    land(lake.landing, "a.json", records(3))
+    ingest_bronze(lake)
+    lake.bronze.append(bronze((5, "01/01/2019", "1", "2019-02-01", "b.json")))
+    written = max(Path(lake.bronze.stream_sink).glob("*.parquet"), key=os.path.getsize)
+    written.with_name("part-abandoned.parquet").write_bytes(written.read_bytes())
+    lake.bronze.publish("published_bronze")
+    append_sink(lake.bronze.follow(), lake.path("followed"), lake.progress("followed"))
+    readers = (lake.bronze.read(), spark.table("published_bronze"), spark.read.parquet(lake.path("followed")))
+    assert [reader.count() for reader in readers] == [4, 4, 4]
+
+
 def test_a_file_copied_in_with_an_old_date_is_still_read(lake):
     land(lake.landing, "a.json", records(1))
     ingest_bronze(lake)

@@ -11,8 +11,9 @@ from rateflow.plans.bronze import ingest_bronze
 from rateflow.plans.extracts import write_extracts
 from rateflow.plans.gold import rebuild_gold, refresh_gold
 from rateflow.plans.medallion import RunReport, run_medallion
-from rateflow.plans.restart import run_with_quarantine
-from rateflow.plans.silver import quarantine_bad_rows, refine_new_rows, refine_silver
+from rateflow.plans.quarantine import quarantine_bad_rows
+from rateflow.plans.restart import run_journal, run_with_quarantine
+from rateflow.plans.silver import refine_new_rows, refine_silver
 from rateflow.quality.gates import GateError
 from rateflow.sources.datasets import Dataset
 from rateflow.sources.lakehouse import Lakehouse
@@ -111,7 +112,9 @@ def test_a_revised_month_changes_twelve_gold_rows_and_equals_a_rebuild(lake):
 
 def test_a_run_restarts_at_the_failed_stage_without_the_offending_file(lake):
     same_file = (2, "01/02/2020", "0.5", "2020-02-01", "ipca.json")
-    assert rows_of(run_with_quarantine(lake, "monthly", bronze(GOOD_ROW, UNDATED_ROW, same_file))) == [
+    lake.bronze.append(bronze(GOOD_ROW, UNDATED_ROW, same_file))
+    assert run_with_quarantine(lake, "monthly")
+    assert rows_of(run_journal(lake, "monthly").read()) == [
         (1, "bronze", "ok", 3, 0),
         (1, "gold", "blocked", 0, 0),
         (1, "silver", "failed", 0, 1),
@@ -124,8 +127,8 @@ def test_a_run_restarts_at_the_failed_stage_without_the_offending_file(lake):
 
 def test_every_raw_row_is_either_clean_or_quarantined(spark, lake, odd_data):
     raw = Dataset(spark, odd_data).bronze
-    clean = quarantine_bad_rows(lake, raw).read()
-    assert clean.count() == clean.dropna().count() == raw.count() - lake.quarantine.count()
+    clean, bad = quarantine_bad_rows(lake, raw)
+    assert clean.count() == clean.read().dropna().count() == raw.count() - bad.count()
 
 
 def test_a_backfill_replaces_values_within_its_ranges_and_can_be_repeated(lake):
@@ -178,7 +181,7 @@ def test_an_earlier_log_is_continued_where_it_lies(spark, tmp_path):
     earlier = tmp_path / "earlier"
     bronze(GOOD_ROW).write.parquet(str(earlier))
     files_before = sorted(earlier.iterdir())
-    lake = Lakehouse(spark, str(tmp_path / "lake"), history=str(earlier))
+    lake = Lakehouse(spark, str(tmp_path / "lake"), history=spark.read.parquet(str(earlier)))
     land(lake.landing, "1/ipca.json", payload(("01/01/2020", "9")))
     land(lake.landing, "1/ipca_february.json", payload(("01/02/2020", "0.3")))
     assert run_medallion(lake) == RunReport(2, 2, 2, 0)

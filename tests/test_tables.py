@@ -8,6 +8,7 @@ from rateflow.operators.merge import match_keys, upsert
 from rateflow.schemas import LOAD_ORDER, SILVER_KEY, TIMED_SILVER
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import create_or_upsert, merge_into
+from rateflow.sources.tables import Layout
 from tests.builders import frame, rows_of, silver
 
 OLD, JANUARY, FEBRUARY, MARCH = ((1, "a", day) for day in ("2019-06-01", "2020-01-01", "2020-02-01", "2020-03-01"))
@@ -81,7 +82,7 @@ def test_a_merge_rewrites_only_the_partitions_with_updates(lake, configure, broa
 
 
 def test_market_buckets_confine_a_revision_to_part_of_the_markets(spark, tmp_path):
-    table = Lakehouse(spark, str(tmp_path), months_per_partition=1, market_buckets=4).silver
+    table = Lakehouse(spark, str(tmp_path), layout=Layout(months=1, market_buckets=4)).silver
     table.overwrite(silver(*[(market, "a", f"2020-0{month}-01", 1) for market in range(40) for month in (1, 2)]))
     before = set(table.folders())
     merge_into(silver((7, "a", "2020-02-01", 3)), table, SILVER_KEY)
@@ -89,6 +90,23 @@ def test_market_buckets_confine_a_revision_to_part_of_the_markets(spark, tmp_pat
     assert rows_of(table.read().groupBy("rate").count()) == [(1, 79), (3, 1)]
 
 
+def test_a_merge_under_another_layout_is_refused_until_the_table_is_rewritten(spark, lake):
+    lake.silver.overwrite(silver(*STORED))
+    by_month = Lakehouse(spark, lake.root, layout=Layout(months=1)).silver
+    with pytest.raises(ValueError, match="change its layout"):
+        merge_into(silver((*FEBRUARY, 5)), by_month, SILVER_KEY)
+    by_month.overwrite(by_month.read())
+    merge_into(silver((*FEBRUARY, 5)), by_month, SILVER_KEY)
+    assert rows_of(by_month.read()) == [(*JANUARY, 1), (*FEBRUARY, 5)]
+
+
+def test_compaction_rewrites_only_scattered_partitions(lake):
+    for row in [(*OLD, 7), *STORED]:
+        lake.silver.append(silver(row))
+    assert [lake.silver.compact(), lake.silver.compact()] == [2, 0]
+    assert (len(lake.silver.folders()), rows_of(lake.silver.read())) == (2, [(*OLD, 7), *STORED])
+
+
 def test_a_merge_that_changes_nothing_writes_nothing(lake):
     lake.silver.overwrite(silver(*STORED))
     for source in (silver(*STORED), silver()):
@@ -124,6 +142,9 @@ def test_an_absent_table_reads_as_empty(lake):
 
 
 def test_a_published_table_can_be_read_by_name(spark, lake):
-    lake.silver.overwrite(silver((*OLD, 7), *STORED))
+    lake.silver.publish("published_silver")
+    assert (spark.table("published_silver").dtypes, spark.table("published_silver").count()) == (silver().dtypes, 0)
+    lake.silver.overwrite(silver((*OLD, 7)))
+    lake.silver.append(silver(*STORED))
     lake.silver.publish("published_silver")
     assert rows_of(spark.table("published_silver")) == [(*OLD, 7), *STORED]
