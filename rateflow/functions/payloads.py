@@ -2,7 +2,7 @@
 
 A payload is one JSON array of objects, or one object per line. Spark's JSON reader must be told the layout
 in advance, keeps the first records of a cut-off file and ignores what follows the first value. These
-expressions judge each file as a whole instead, so a damaged download is never half loaded.
+expressions check each file as a whole instead, so a damaged download is never half loaded.
 """
 
 from pyspark.sql import Column
@@ -79,25 +79,25 @@ def _only_strings(content: Column) -> Column:
 
 
 def _parse(content: Column, record_type: str) -> Column:
-    def judge(text: Column) -> Column:
+    def parse_whole(text: Column) -> Column:
         is_array = text.rlike(_ARRAY_START)
         lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_BLANK))
         elements = F.when(is_array, _whole_array(text, record_type)).otherwise(
             F.transform(lines, lambda line: _whole_object(line, record_type))
         )
-        return let(elements, lambda parsed: _verdict(parsed, is_array))
+        return let(elements, lambda parsed: _with_status(parsed, is_array))
 
-    return let(content, judge)
+    return let(content, parse_whole)
 
 
-def _verdict(elements: Column, is_array: Column) -> Column:
-    def verdict(status: Column, records: Column) -> Column:
+def _with_status(elements: Column, is_array: Column) -> Column:
+    def outcome(status: Column, records: Column) -> Column:
         return F.struct(status.alias("status"), records.alias("records"))
 
     without_records = F.when(is_array, "empty").otherwise("blank")
     layout = F.when(F.size(elements) == 0, without_records).when(is_array, "array").otherwise("lines")
     all_objects = F.forall(elements, lambda element: element.isNotNull())
-    return F.when(all_objects, verdict(layout, elements)).otherwise(verdict(F.lit("malformed"), F.lit(None)))
+    return F.when(all_objects, outcome(layout, elements)).otherwise(outcome(F.lit("malformed"), F.lit(None)))
 
 
 def _whole_array(text: Column, record_type: str) -> Column:

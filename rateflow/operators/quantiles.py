@@ -11,7 +11,7 @@ from rateflow.operators.windows import so_far
 def with_quantiles(histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Add one column per entry of ``percents``: the key's value at position ``n * percent / 100``, rounded up.
 
-    ``histogram`` has a ``count`` per key and value. The work per key follows its distinct values, not its rows.
+    Each row of ``histogram`` stands for ``count`` equal values, so the work per key does not grow with its repeats.
     """
     group = Window.partitionBy(*keys)
     placed = histogram.withColumns(

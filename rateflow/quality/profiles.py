@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import month_key, month_start, utc_date
+from rateflow.functions.day_sets import collect_days, dates_in
 from rateflow.functions.parsing import parse_rate
 from rateflow.operators.monthly import known_rates
 from rateflow.operators.observations import deliveries, split_series
@@ -16,15 +17,20 @@ def rate_outliers(silver: DataFrame, threshold: int = 10) -> DataFrame:
 
     Both medians are exact and come from histograms of the rates, so they are not thrown by the outliers.
     """
-    pairs = split_series(known_rates(silver)).select(*OBSERVATION_KEY, "rate").distinct()
-    histogram = pairs.groupBy(*SERIES_KEY, "rate").count()
+    histogram = (
+        split_series(known_rates(silver))
+        .groupBy(*SERIES_KEY, "rate", month_start("obs_date").alias("month"))
+        .agg(collect_days("obs_date").alias("days"))
+        .withColumn("count", F.bit_count("days"))
+    )
     centred = with_quantiles(histogram, SERIES_KEY, "rate", {"median_rate": 50}).withColumn(
         "distance", F.abs(F.col("rate") - F.col("median_rate"))
     )
-    scaled = with_quantiles(centred, SERIES_KEY, "distance", {"median_deviation": 50})
-    far_rates = scaled.filter(F.col("distance") > F.col("median_deviation") * threshold)
-    return pairs.join(far_rates, [*SERIES_KEY, "rate"]).select(
-        *OBSERVATION_KEY, "rate", "median_rate", "median_deviation"
+    return (
+        with_quantiles(centred, SERIES_KEY, "distance", {"median_deviation": 50})
+        .filter(F.col("distance") > F.col("median_deviation") * threshold)
+        .withColumn("obs_date", F.explode(dates_in(F.col("days"), "month")))
+        .select(*OBSERVATION_KEY, "rate", "median_rate", "median_deviation")
     )
 
 

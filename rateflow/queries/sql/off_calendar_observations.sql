@@ -1,5 +1,5 @@
 WITH {{stored}},
-judged AS (
+checked AS (
     SELECT market_id, source_file, obs_date,
         CASE WHEN series = 'ipca' THEN if(day(obs_date) > 1, 'not_first_of_month', NULL)
             WHEN isodow(obs_date) > 5 THEN 'weekend'
@@ -9,4 +9,4 @@ judged AS (
 )
 SELECT market_id, source_file, problem, count(DISTINCT obs_date)::INT AS date_count, min(obs_date) AS first_date,
     max(obs_date) AS last_date
-FROM judged WHERE problem IS NOT NULL GROUP BY ALL
+FROM checked WHERE problem IS NOT NULL GROUP BY ALL

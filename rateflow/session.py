@@ -26,13 +26,6 @@ TUNING = {
     # Tables have few partitions, so a task can write them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
-# For streams whose state grows with the data: it is kept on disk, and a batch saves only what it changed.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 # Fixed when the session starts. The first two let every micro-batch and restart of a stream reuse compiled code.
 STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
@@ -51,19 +44,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those of the `TUNING` settings for which neither the caller nor the cluster has chosen a value."""
-    _fill_unset(spark, TUNING)
+    for key, value in unset_settings(spark, TUNING).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` that the session has no value of its own for."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session leaves unset."""
-    applied = _fill_unset(spark, settings)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -74,10 +78,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def _fill_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset

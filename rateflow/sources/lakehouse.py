@@ -79,9 +79,9 @@ class Lakehouse:
         """The table called ``name``, partitioned by the period of ``dated_by`` if that is given."""
         return Table(self.spark, self.path(name), schema, dated_by, Layout(self.layout.months))
 
-    def observations(self, name: str, schema: str, key: Sequence[str]) -> Table:
-        """A table whose ``key`` has ``market_id`` and ``obs_date``. All such tables are partitioned alike."""
-        return Table(self.spark, self.path(name), schema, "obs_date", self.layout, key)
+    def observations(self, name: str, schema: str, key: Sequence[str], dated_by: Column | str = "obs_date") -> Table:
+        """A table whose ``key`` holds the market and the date. All such tables are partitioned alike."""
+        return Table(self.spark, self.path(name), schema, dated_by, self.layout, key)
 
     def publish(self, namespace: str) -> None:
         """Make the three layers, as they are now, readable in SQL as views in ``namespace``."""

@@ -12,7 +12,7 @@ from rateflow.functions.paths import from_storage_name, is_data_path, percent_de
 from rateflow.functions.payloads import payload_records
 from rateflow.operators.merge import newest
 from rateflow.schemas import DATE_FIELD, RECORD, VALUE_FIELD
-from rateflow.session import TUNING, default_settings
+from rateflow.session import TUNING, temporary_settings, unset_settings
 from rateflow.storage import folders
 from rateflow.storage.files import list_files, write_files
 
@@ -62,7 +62,8 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
     """Settings for a landing folder. Spark's own start a listing task per file and read only 32 files per task."""
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    return default_settings(spark, TUNING | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})
+    settings = TUNING | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    return temporary_settings(spark, unset_settings(spark, settings))
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,11 @@ a time.
 """
 
 import json
-import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from rateflow.functions.dates import month_index
 from rateflow.storage import folders
 from rateflow.storage.parquet import conform, no_rows, publish_view, write_parquet
 
-_FOLDER_LIST = r"_(?P<version>[0-9]+)(?:-(?P<tag>.*))?\.json"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -43,7 +41,11 @@ class Layout:
         """The number of the period that holds ``day``. By default it is the year."""
         return F.floor(month_index(day) / self.months)
 
+    def bucket(self, partition: int) -> int:
+        return partition % self.market_buckets
+
     def partition(self, day: Column | str) -> Column:
+        """The number of a row's partition. Later periods have higher numbers."""
         if self.market_buckets == 1:
             return self.period(day)
         return self.period(day) * self.market_buckets + F.pmod(F.xxhash64("market_id"), F.lit(self.market_buckets))
@@ -55,7 +57,7 @@ class Table:
 
     With ``dated_by``, a date that is never null, it is partitioned by ``layout``. Where that has buckets, each
     partition's rows are gathered and sorted by ``key`` before they are written, which keeps files few and compact.
-    A ``tag`` names a write: repeating it does nothing, which makes a retried job or a redelivered batch harmless.
+    A write with the same ``tag`` as the last tagged one does nothing, which makes a redelivered batch harmless.
     """
 
     spark: SparkSession
@@ -75,14 +77,17 @@ class Table:
         return F.lit(0) if self.dated_by is None else self.layout.partition(self.dated_by)
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._has_version(1)
 
     def version(self) -> int:
-        """The number of the last write; 0 if there was none."""
-        return max((int(write["version"]) for write in self._writes()), default=0)
+        """The number of the last write; 0 if there was none. A stream leaves too many to list, so it is searched."""
+        limit = 1
+        while self._has_version(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=lambda number: not self._has_version(number))
 
-    def has_write(self, tag: str) -> bool:
-        return any(write["tag"] == quote(tag, safe="") for write in self._writes())
+    def last_tag(self) -> str | None:
+        return self._saved(self.version())["tag"]
 
     def partitions(self) -> list[int]:
         """The partitions that hold files."""
@@ -115,17 +120,15 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int], tag: str | None = None) -> int:
         """In one step, drop what ``partitions`` hold and add ``rows``, which may belong to any partition."""
-        if tag and self.has_write(tag):
+        version = self.version()
+        saved, replaced = self._saved(version), set(partitions)
+        if tag and tag == saved["tag"]:
             return 0
-        replaced = set(partitions)
-        kept = {name: number for name, number in self._contents().items() if number not in replaced}
+        kept = {name: number for name, number in saved["folders"].items() if number not in replaced}
         self._require_own_layout(kept)
-        # A failed write leaves its folder behind; that number is not used again.
-        attempts = map(int, folders.names_in(self.spark, self.path, "[0-9]+"))
-        version = f"{max([self.version(), *attempts]) + 1:08d}"
-        row_count, added = self._write(conform(rows, self.schema), version)
-        name = f"_{version}-{quote(tag, safe='')}.json" if tag else f"_{version}.json"
-        folders.publish_text(self.spark, f"{self.path}/{name}", json.dumps(kept | added))
+        row_count, added = self._write(conform(rows, self.schema), f"{version + 1:08d}-{uuid4().hex[:12]}")
+        contents = json.dumps({"tag": tag or saved["tag"], "folders": kept | added})
+        folders.publish_text(self.spark, self._version_file(version + 1), contents)
         return row_count
 
     def compact(self) -> int:
@@ -138,26 +141,33 @@ class Table:
         names = ",".join(self._contents())
         publish_view(self.spark, view_name, self.schema, [f"{self.path}/{{{names}}}"] if names else [])
 
-    def _writes(self) -> list[re.Match]:
-        return [re.match(_FOLDER_LIST, name) for name in folders.names_in(self.spark, self.path, _FOLDER_LIST)]
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:08d}.json"
+
+    def _has_version(self, version: int) -> bool:
+        return folders.exists(self.spark, self._version_file(version))
+
+    def _saved(self, version: int) -> dict:
+        if not version:
+            return {"tag": None, "folders": {}}
+        return json.loads(folders.read_text(self.spark, self._version_file(version)))
 
     def _contents(self) -> dict[str, int]:
         """The table's folders, each with the partition that it belongs to."""
-        writes = self._writes()
-        return json.loads(folders.read_text(self.spark, f"{self.path}/{writes[-1].string}")) if writes else {}
+        return self._saved(self.version())["folders"]
 
     def _require_own_layout(self, names: Collection[str]) -> None:
         """Under another layout the same numbers mean other rows, and a merge would miss the keys it should update."""
         if self.dated_by is not None and any(f"/{self.layout.name}=" not in name for name in names):
             raise ValueError(f"{self.path} is not stored with {self.layout}; overwrite it whole to change its layout")
 
-    def _write(self, rows: DataFrame, version: str) -> tuple[int, dict[str, int]]:
-        folder, part = f"{self.path}/{version}", self.layout.name
+    def _write(self, rows: DataFrame, name: str) -> tuple[int, dict[str, int]]:
+        folder, part = f"{self.path}/{name}", self.layout.name
         if self.dated_by is None:
             (row_count,) = write_parquet(rows, folder, [F.count("*")])
-            return row_count, {version: 0}
+            return row_count, {name: 0}
         rows = rows.withColumn(part, self.partition)
         if self.layout.market_buckets > 1:
             rows = rows.hint("rebalance", part).sortWithinPartitions(part, *self.key)
         row_count, written = write_parquet(rows, folder, [F.count("*"), F.collect_set(part)], [part])
-        return row_count, {f"{version}/{part}={number}": number for number in written}
+        return row_count, {f"{name}/{part}={number}": number for number in written}

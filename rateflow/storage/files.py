@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from rateflow.session import ship_with_tasks, shuffle_partitions
+from rateflow.session import ship_with_tasks
 from rateflow.storage import folders
 
 ship_with_tasks(__name__)
@@ -67,7 +67,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield _entries(found, base).cast(batch.schema)
 
     top = spark.range(1, numPartitions=1).mapInArrow(list_top, _ENTRY)
-    entries = top.repartition(shuffle_partitions(spark), "name").mapInArrow(descend, _ENTRY)
+    entries = top.repartition(spark.sparkContext.defaultParallelism, "name").mapInArrow(descend, _ENTRY)
     return entries.filter("NOT is_folder").drop("is_folder")
 
 

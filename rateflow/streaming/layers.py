@@ -3,12 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rateflow import schemas
 from rateflow.analytics.real_rates import updated_gold
 from rateflow.operators.merge import newest
 from rateflow.operators.observations import deliveries, valid_observations
-from rateflow.operators.windows import latest_first
 from rateflow.quality.layers import bad_rows
 from rateflow.schemas import DELIVERY_ORDER, LOAD_ORDER, OBSERVATION_KEY, SILVER_KEY
 from rateflow.sources.lakehouse import Lakehouse
@@ -40,12 +40,17 @@ def upsert_silver(lake: Lakehouse) -> Table:
 def maintain_gold(lake: Lakehouse) -> Table:
     """Keep the newest delivery of each observation, and correct the gold months that a batch touches, however old."""
     current = lake.observations("live_current", schemas.CURRENT, OBSERVATION_KEY)
-    gold = lake.table("live_gold", schemas.GOLD)
+    gold = lake.observations("live_gold", schemas.GOLD, schemas.GOLD_KEY, dated_by=F.col("month").cast("date"))
 
     def refresh_batch(batch: DataFrame, _: str) -> None:
-        keep_newest = partial(newest, on=OBSERVATION_KEY, order_by=DELIVERY_ORDER)
-        if partitions := fold_into(deliveries(batch), current, keep_newest):
-            gold.overwrite(latest_first(updated_gold(gold.read(), current.read(partitions))))
+        reached = fold_into(deliveries(batch), current, partial(newest, on=OBSERVATION_KEY, order_by=DELIVERY_ORDER))
+        if not reached:
+            return
+        # A month's trailing inflation needs the earlier gold rows of its market, and changes only later ones.
+        buckets, first = set(map(lake.layout.bucket, reached)), min(reached)
+        needed = [number for number in gold.partitions() if lake.layout.bucket(number) in buckets]
+        months = updated_gold(gold.read(needed), current.read(reached)).filter(gold.partition >= first)
+        gold.overwrite_partitions(months, [number for number in needed if number >= first])
 
     for_each_batch(lake.bronze.follow(), lake.progress("live_gold"), refresh_batch)
     return gold

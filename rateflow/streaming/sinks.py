@@ -6,10 +6,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rateflow.session import temporary_settings, unset_settings
 from rateflow.sources.tables import Table
 from rateflow.storage import folders
 from rateflow.storage.parquet import WRITE_OPTIONS
 
+# For state that grows with the data and would not fit the executors' memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def drain_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that arrived since ``checkpoint`` was last used, then stop."""
@@ -50,14 +59,20 @@ def for_each_batch(
     drain_available(stream.writeStream.outputMode(mode).foreachBatch(handle_tagged), checkpoint)
 
 
-def append_updates(aggregation: DataFrame, table: Table, checkpoint: str) -> None:
-    """Append to ``table``, exactly once, the rows of a streaming ``aggregation`` that each batch updates."""
+def append_updates(aggregation: DataFrame, table: Table, checkpoint: str, state_stores: int | None = None) -> None:
+    """Append to ``table``, exactly once, the rows of a streaming ``aggregation`` that each batch updates.
+
+    The first run fixes the number of ``state_stores``. Every batch opens them all, so the default is one per core.
+    """
+    spark = aggregation.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": str(state_stores or spark.sparkContext.defaultParallelism)}
 
     def append_batch(batch: DataFrame, tag: str) -> None:
-        if table.has_write(tag):
+        if table.last_tag() == tag:
             # Spark saves a batch's state only while it computes the batch's rows.
             batch.write.format("noop").mode("append").save()
         else:
             table.append(batch, tag)
 
-    for_each_batch(aggregation, checkpoint, append_batch, mode="update")
+    with temporary_settings(spark, unset_settings(spark, STATE_ON_DISK) | partitions):
+        for_each_batch(aggregation, checkpoint, append_batch, mode="update")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rateflow.operators.observations import deliveries
 from rateflow.schemas import OBSERVATION_KEY
-from rateflow.session import LARGE_STATE, default_settings
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import fold_into
 from rateflow.sources.tables import Table
@@ -22,7 +21,7 @@ _ALERTS = (
 )
 
 
-def emit_distinct_values(lake: Lakehouse) -> Table:
+def emit_distinct_values(lake: Lakehouse, state_stores: int | None = None) -> Table:
     """Append each rate of each observation once, in the batch that first delivers it.
 
     A repeat can come years later, so the state store remembers every value, and a batch costs only its own
@@ -37,8 +36,7 @@ def emit_distinct_values(lake: Lakehouse) -> Table:
         .agg(F.min("batch_time").alias("first_batch_time"))
         .filter(F.col("first_batch_time") == batch_time)
     )
-    with default_settings(lake.spark, LARGE_STATE):
-        append_updates(new_values, output, lake.progress("distinct_values"))
+    append_updates(new_values, output, lake.progress("distinct_values"), state_stores)
     return output
 
 

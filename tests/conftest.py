@@ -1,11 +1,12 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from rateflow.session import build_session
+from rateflow.session import build_session, temporary_settings
 from rateflow.sources.lakehouse import Lakehouse
 from tests.odd_tables import write_odd_tables
 
@@ -46,18 +47,8 @@ def odd_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> s
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets a session setting for one test."""
-    previous = {}
-
-    def set_value(key: str, value: object) -> None:
-        previous.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield set_value
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda key, value: stack.enter_context(temporary_settings(spark, {key: str(value)}))
 
 
 @pytest.fixture

@@ -6,9 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from rateflow.analytics.real_rates import monthly_real_rates
+from rateflow.analytics.revisions import current_observations
 from rateflow.plans.bronze import ingest_bronze
 from rateflow.queries.sql import statement
 from rateflow.sources.datasets import Dataset
+from rateflow.sources.lakehouse import Lakehouse
+from rateflow.sources.tables import Layout
 from rateflow.storage import folders
 from rateflow.streaming import layers, monitors, values
 from tests.builders import bronze, land, payload, rows_of
@@ -61,6 +65,17 @@ def test_a_job_follows_what_the_ingestion_stream_appends(lake):
         assert rows_of(layers.maintain_gold(lake).read(), "inflation_rate") == [(float(value),)]
 
 
+def test_a_revision_rewrites_only_the_later_gold_of_its_own_bucket(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path), layout=Layout(market_buckets=2))
+    days = ("01/12/2019", "01/12/2020", "01/01/2021")
+    lake.bronze.append(bronze(*[(market, day, "1", "2021-02-01", "ipca") for market in range(8) for day in days]))
+    before = set(layers.maintain_gold(lake).folders())
+    lake.bronze.append(bronze(load("2021-03-01", value="2", day="01/12/2020")))
+    gold = layers.maintain_gold(lake)
+    assert (len(before), len(before - set(gold.folders()))) == (6, 2)
+    assert rows_of(gold.read()) == rows_of(monthly_real_rates(current_observations(lake.bronze.read())))
+
+
 def test_a_bulk_load_that_dies_before_its_end_reaches_no_stream(lake, monkeypatch):
     def die(*_):
         raise ConnectionError

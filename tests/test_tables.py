@@ -9,6 +9,7 @@ from rateflow.schemas import LOAD_ORDER, SILVER_KEY, TIMED_SILVER
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import create_or_upsert, merge_into
 from rateflow.sources.tables import Layout
+from rateflow.storage import folders
 from tests.builders import frame, rows_of, silver
 
 OLD, JANUARY, FEBRUARY, MARCH = ((1, "a", day) for day in ("2019-06-01", "2020-01-01", "2020-02-01", "2020-03-01"))
@@ -136,6 +137,24 @@ def test_a_tagged_write_happens_once(lake):
     assert lake.silver.count() == 2
 
 
+def test_every_write_is_a_version(lake):
+    for expected in range(6):
+        assert lake.gold.version() == expected
+        lake.gold.overwrite(lake.gold.read())
+
+
+def test_of_two_overlapping_writes_the_slower_fails(lake, monkeypatch):
+    def let_another_finish_first(spark, path, text):
+        monkeypatch.undo()
+        lake.silver.append(silver((*OLD, 7)))
+        folders.publish_text(spark, path, text)
+
+    monkeypatch.setattr(folders, "publish_text", let_another_finish_first)
+    with pytest.raises(FileExistsError):
+        lake.silver.append(silver(*STORED))
+    assert rows_of(lake.silver.read()) == [(*OLD, 7)]
+
+
 def test_an_absent_table_reads_as_empty(lake):
     assert not lake.silver.exists()
     assert (lake.silver.read().dtypes, lake.silver.count()) == (silver().dtypes, 0)
