@@ -20,6 +20,9 @@ DEVIATION_LIMIT = 5.0
 SMALLEST_SCALE = 0.01
 # The share of a recent deviation that is still there a month later.
 MONTHLY_PERSISTENCE = 0.75
+# How much evidence it takes to leave the assumptions that a market follows its area fully, and that peers are calm.
+SLOPE_PRIOR = 4.0
+PEER_PRIOR = 0.5
 
 
 def forecast_inflation(silver: DataFrame, year: int, min_months: int = 24, training_years: int = 4) -> DataFrame:
@@ -61,12 +64,7 @@ def nowcast_inflation(silver: DataFrame, markets: DataFrame, from_year: int, min
     expected = fit_linear(cases.filter(is_training), ["latest", "recent", "season", "latest_season"], "deviation")
     cases = cases.withColumn("expected", expected).withColumn("surprise", F.col("deviation") - F.col("expected"))
     cases = _with_peer_surprise(_with_peer_surprise(cases, ["area", "month"], "in_area"), ["month"], "everywhere")
-
-    # Markets differ in how closely they follow their area; the slope over their earlier months tells.
-    earlier = before(timeline())
-    area_moved = F.when(F.col("surprise").isNotNull(), F.col("in_area") ** 2)
-    slope = (F.sum(F.col("surprise") * F.col("in_area")).over(earlier) + 4) / (F.sum(area_moved).over(earlier) + 4)
-    cases = materialize(cases.withColumn("followed", F.coalesce(slope, F.lit(1.0)) * F.col("in_area")))
+    cases = materialize(cases.withColumn("followed", _area_sensitivity() * F.col("in_area")))
     correction = fit_linear(cases.filter(is_training), ["in_area", "followed", "everywhere"], "surprise")
     return cases.filter(~is_training & F.col("has_interest")).select(
         "market_id",
@@ -167,5 +165,15 @@ def _with_peer_surprise(cases: DataFrame, group: list[str], name: str) -> DataFr
     totals = cases.groupBy(*group).agg(F.sum(own).alias("total"), F.count(own).alias("reporting"))
     others_total = F.col("total") - F.coalesce(own, F.lit(0))
     others = F.col("reporting") - own.isNotNull().cast("int")
-    mean = F.coalesce(others_total.cast("double") / (others + 0.5), F.lit(0.0))
+    mean = F.coalesce(others_total.cast("double") / (others + PEER_PRIOR), F.lit(0.0))
     return cases.join(totals, group, "left").withColumn(name, mean).drop("total", "reporting")
+
+
+def _area_sensitivity() -> Column:
+    """How closely a market follows its area: the slope of its own surprise on the area's, over its earlier months."""
+    own, area = F.col("surprise"), F.col("in_area")
+
+    def earlier_total(value: Column) -> Column:
+        return F.zeroifnull(F.sum(value).over(before(timeline()))) + SLOPE_PRIOR
+
+    return earlier_total(own * area) / earlier_total(F.when(own.isNotNull(), area * area))

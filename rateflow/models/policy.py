@@ -1,22 +1,19 @@
-"""Models of how interest is set: its reaction to inflation, its next move, and the regimes that markets fall into."""
+"""Models of how interest is set: its reaction to inflation, and its next move."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.analytics.interest import SMALLEST_MOVE, move_direction
-from rateflow.functions.arrays import lower_median
 from rateflow.functions.dates import month_key, month_start
 from rateflow.functions.rates import clip, rounded_mean
 from rateflow.operators.monthly import known_rates, monthly_levels
-from rateflow.operators.windows import calendar_frame
+from rateflow.operators.windows import calendar_frame, months_ago
 from rateflow.schemas import INTEREST
 from rateflow.storage.scratch import materialize_and_measure
 
 MOVES = ("up", "hold", "down")
-REGIME_FEATURES = ("median_inflation", "inflation_spread", "median_interest")
 
 
 def reaction_fit(silver: DataFrame, min_cases: int = 24) -> DataFrame:
@@ -25,33 +22,23 @@ def reaction_fit(silver: DataFrame, min_cases: int = 24) -> DataFrame:
     With two regressors the solution follows from covariances, so all markets are fitted by one aggregation.
     The fit is null where it is not unique or interest never changes.
     """
-    levels = monthly_levels(known_rates(silver)).withColumn("y", F.col("interest").cast("decimal(14,8)"))
-    lagged = levels.withColumns({"a": _months_ago("y", 1), "b": _months_ago("inflation", 1)})
-    cases = lagged.dropna(subset=["y", "a"]).filter(F.col("b") > -100)
-
-    # The fit is unique unless all points (a, b) lie on one line. Decimals decide that without rounding error.
-    market = Window.partitionBy("market_id")
-    point = F.struct("a", "b")
-    cases = cases.withColumns({"low": F.min(point).over(market), "high": F.max(point).over(market)})
-    is_off_line = F.expr("(a - low.a) * (high.b - low.b) <> (b - low.b) * (high.a - low.a)")
-
-    aa, ab, bb, ay, by, yy = (F.col(pair) for pair in ("aa", "ab", "bb", "ay", "by", "yy"))
-    moments = cases.groupBy("market_id").agg(
-        F.count("*").cast("int").alias("case_count"),
-        (F.bool_or(is_off_line) & (F.min("y") < F.max("y"))).alias("is_defined"),
-        *[F.avg(F.col(name).cast("double")).alias(f"mean_{name}") for name in "aby"],
-        *[F.covar_pop(*pair).alias(pair) for pair in ("aa", "ab", "bb", "ay", "by", "yy")],
-    )
-    determinant = F.when(F.col("is_defined"), aa * bb - ab * ab)
-    persistence = F.try_divide(ay * bb - by * ab, determinant)
-    inflation_effect = F.try_divide(by * aa - ay * ab, determinant)
-    return moments.filter(F.col("case_count") >= min_cases).select(
-        "market_id",
-        "case_count",
-        (F.col("mean_y") - persistence * F.col("mean_a") - inflation_effect * F.col("mean_b")).alias("intercept"),
-        persistence.alias("persistence"),
-        inflation_effect.alias("inflation_effect"),
-        F.try_divide(persistence * ay + inflation_effect * by, yy).alias("r_squared"),
+    y, x1, x2 = (F.col(name).cast("double") for name in ("interest", "before.interest", "before.inflation"))
+    cov = F.covar_pop
+    is_defined = F.bool_or("is_off_line") & (F.min(y) < F.max(y))
+    determinant = F.when(is_defined, cov(x1, x1) * cov(x2, x2) - cov(x1, x2) ** 2)
+    persistence = F.try_divide(cov(x1, y) * cov(x2, x2) - cov(x2, y) * cov(x1, x2), determinant)
+    inflation_effect = F.try_divide(cov(x2, y) * cov(x1, x1) - cov(x1, y) * cov(x1, x2), determinant)
+    return (
+        _reaction_cases(silver)
+        .groupBy("market_id")
+        .agg(
+            F.count("*").cast("int").alias("case_count"),
+            (F.avg(y) - persistence * F.avg(x1) - inflation_effect * F.avg(x2)).alias("intercept"),
+            persistence.alias("persistence"),
+            inflation_effect.alias("inflation_effect"),
+            F.try_divide(persistence * cov(x1, y) + inflation_effect * cov(x2, y), cov(y, y)).alias("r_squared"),
+        )
+        .filter(F.col("case_count") >= min_cases)
     )
 
 
@@ -84,47 +71,24 @@ def move_probabilities(silver: DataFrame, from_year: int) -> DataFrame:
     )
 
 
-def regime_clusters(
-    silver: DataFrame, clusters: int = 4, min_months: int = 12, good_fit: float = 0.25, attempts: int = 8
-) -> DataFrame:
-    """K-means clusters of markets by typical inflation, its spread and typical interest, each scaled to variance 1.
+def _reaction_cases(silver: DataFrame) -> DataFrame:
+    """Each month's ``interest`` with both rates of the month ``before``.
 
-    K-means can settle badly, so it starts again, up to ``attempts`` times, until the variance left within the
-    clusters is at most the share ``good_fit``. The best attempt is kept.
+    A fit is unique unless all of a market's ``before`` points lie on the line through the least and the greatest.
+    ``is_off_line`` decides that in decimals, without rounding error.
     """
-    distances = F.transform("inflations", lambda value: F.abs(value - F.col("median_inflation")))
-    described = (
-        monthly_levels(known_rates(silver))
-        .groupBy("market_id")
-        .agg(
-            F.collect_list("inflation").alias("inflations"),
-            F.collect_list(F.col("interest").cast("double")).alias("interests"),
-        )
-        .filter(F.least(F.size("inflations"), F.size("interests")) >= min_months)
-        .withColumn("median_inflation", lower_median(F.col("inflations")))
-        .select(
-            "market_id",
-            "median_inflation",
-            lower_median(distances).alias("inflation_spread"),
-            lower_median(F.col("interests")).alias("median_interest"),
-        )
+    levels = monthly_levels(known_rates(silver)).withColumn("interest", F.col("interest").cast("decimal(14,8)"))
+    before = F.struct(*[months_ago(name, 1).alias(name) for name in ("interest", "inflation")])
+    cases = levels.withColumn("before", before).filter(
+        "interest IS NOT NULL AND before.interest IS NOT NULL AND before.inflation > -100"
     )
-    markets, total, *spreads = materialize_and_measure(described, F.count("*"), *map(F.stddev_pop, REGIME_FEATURES))
-    scaled = [F.col(name) / spread for name, spread in zip(REGIME_FEATURES, spreads) if spread]
-    if not scaled:
-        return markets.withColumn("cluster", F.lit(0))
-
-    points = markets.withColumn("features", array_to_vector(F.array(*scaled)))
-    models = []
-    for seed in range(attempts):
-        models.append(KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-6, predictionCol="cluster").fit(points))
-        if models[-1].summary.trainingCost <= good_fit * total * len(scaled):
-            break
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
-
-
-def _months_ago(column: str, months: int) -> Column:
-    return F.max(column).over(calendar_frame(-months, -months))
+    market = Window.partitionBy("market_id")
+    ends = {"low": F.min("before").over(market), "high": F.max("before").over(market)}
+    is_off_line = F.expr(
+        "(before.interest - low.interest) * (high.inflation - low.inflation)"
+        " <> (before.inflation - low.inflation) * (high.interest - low.interest)"
+    )
+    return cases.withColumns(ends).withColumn("is_off_line", is_off_line)
 
 
 def _move_cases(silver: DataFrame) -> DataFrame:
@@ -136,13 +100,13 @@ def _move_cases(silver: DataFrame) -> DataFrame:
             rounded_mean(F.col("rate")).alias("level"),
             F.max(F.struct("obs_date", "rate"))["rate"].alias("closing"),
         )
-        .withColumns({"change": F.col("level") - _months_ago("level", 1), "carry": F.col("closing") - F.col("level")})
+        .withColumns({"change": F.col("level") - months_ago("level", 1), "carry": F.col("closing") - F.col("level")})
     )
     moved = move_direction(F.col("change")).isNotNull().cast("double")
     signals = {
-        "last_carry": _months_ago("carry", 1),
-        "last_change": _months_ago("change", 1),
-        "earlier_change": _months_ago("change", 2),
+        "last_carry": months_ago("carry", 1),
+        "last_change": months_ago("change", 1),
+        "earlier_change": months_ago("change", 2),
     }
     known = months.withColumns({**signals, "activity": F.avg(moved).over(calendar_frame(-12, -1))})
 

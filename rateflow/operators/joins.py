@@ -1,7 +1,6 @@
 """Joins that hold up when one market has a large share of the rows."""
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -71,14 +70,16 @@ def salted_join(
     Facts are counted in a fixed number of hash slots, and only the lookup rows of overfull slots are copied.
     """
     tasks = shuffle_partitions(facts.sparkSession)
-    slots = SLOTS_PER_TASK * tasks
-    slot = F.pmod(F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in on]), F.lit(slots))
-    sizes = Counter(dict(facts.groupBy(slot).count().collect()))
-    share = math.ceil(sizes.total() / tasks) or 1
-    if max(sizes.values(), default=0) <= share:
+    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in on])
+    slot = F.pmod(key_hash, F.lit(SLOTS_PER_TASK * tasks))
+    sizes = dict(facts.groupBy(slot).count().collect())
+    share = sum(sizes.values()) / tasks
+    hot = {number: math.ceil(SALTS_PER_SHARE * size / share) for number, size in sizes.items() if size > share}
+    if not hot:
         return _join(facts, lookup, on, how, condition)
 
-    salts = F.lit([SALTS_PER_SHARE * (sizes[number] // share) + 1 for number in range(slots)])[slot]
+    salts_by_slot = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.coalesce(F.try_element_at(salts_by_slot, slot), F.lit(1))
     # Dealing rows out in turn separates even identical ones. Sorted first, they get the same salts in a retried task.
     in_turn = F.pmod(F.monotonically_increasing_id(), salts)
     spread = facts.sortWithinPartitions(*facts.columns).withColumn("_salt", in_turn)

@@ -34,6 +34,11 @@ def calendar_frame(first: int, last: int, keys: Sequence[str] = MARKET_KEY) -> W
     return timeline(keys, month_index(F.col("month").cast("date"))).rangeBetween(first, last)
 
 
+def months_ago(column: str, months: int) -> Column:
+    """The market's value that many calendar months earlier; null if it has no row then."""
+    return F.max(column).over(calendar_frame(-months, -months))
+
+
 def trailing_frame(length: int, keys: Sequence[str] = MARKET_KEY, frame: str = "rows") -> WindowSpec:
     """The last ``length`` months: counted in ``"rows"`` whatever the gaps, or on the ``"calendar"``."""
     if frame == "rows":

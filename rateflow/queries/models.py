@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateflow.models import forecasts, policy, trends
+from rateflow.models import forecasts, policy, regimes, trends
 from rateflow.sources.datasets import Dataset
 
 TEST_YEAR = 2024
@@ -41,4 +41,4 @@ def rate_move_classifier(spark: SparkSession, data_dir: str, from_year: int = TE
 
 def market_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets in four monetary regimes, by typical inflation, its spread and typical interest."""
-    return policy.regime_clusters(Dataset(spark, data_dir).silver)
+    return regimes.regime_clusters(Dataset(spark, data_dir).silver)

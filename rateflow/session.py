@@ -21,10 +21,6 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task holds one sketch per series and month. Beyond Spark's 128 it would sort all its rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Unlike Spark's default, this encoding has statistics, so a filter on ingestion time can skip old data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Tables have few partitions, so a task can write them side by side instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 # Fixed when the session starts. The first two let every micro-batch and restart of a stream reuse compiled code.
 STARTUP_SETTINGS = {

@@ -1,14 +1,27 @@
 """Parquet data under a declared schema."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from rateflow.session import temporary_settings, unset_settings
 from rateflow.storage import folders
 
 # A file is split between tasks only at row groups, and by size alone one group would hold 40 million of these rows.
 WRITE_OPTIONS = {"parquet.block.row.count.limit": "100000"}
+_WRITE_SETTINGS = {
+    # Unlike Spark's default, this encoding has statistics, so a filter on ingestion time can skip old data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that meets only a few partitions writes them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
+
+def parquet_output(spark: SparkSession) -> AbstractContextManager:
+    """Settings for this package's own writes, which leave those of the caller alone."""
+    return temporary_settings(spark, unset_settings(spark, _WRITE_SETTINGS))
 
 
 def write_parquet(
@@ -19,7 +32,8 @@ def write_parquet(
     observation = Observation()
     if aggregates:
         rows = rows.observe(observation, *[aggregate.alias(name) for name, aggregate in zip(names, aggregates)])
-    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder)
+    with parquet_output(rows.sparkSession):
+        rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder)
     return [observation.get[name] for name in names]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rateflow.session import temporary_settings, unset_settings
 from rateflow.sources.tables import Table
 from rateflow.storage import folders
-from rateflow.storage.parquet import WRITE_OPTIONS
+from rateflow.storage.parquet import WRITE_OPTIONS, parquet_output
 
 # For state that grows with the data and would not fit the executors' memory.
 STATE_ON_DISK = {
@@ -40,7 +40,8 @@ def append_sink(stream: DataFrame, target: str, checkpoint: str) -> None:
         raise ValueError(f"{target} was written under another checkpoint than {checkpoint}; renew both together")
     if not is_written and has_batches(f"{checkpoint}/commits"):
         raise ValueError(f"{checkpoint} belongs to another table than {target}; renew both together")
-    drain_available(stream.writeStream.format("parquet").options(path=target, **WRITE_OPTIONS), checkpoint)
+    with parquet_output(stream.sparkSession):
+        drain_available(stream.writeStream.format("parquet").options(path=target, **WRITE_OPTIONS), checkpoint)
 
 
 def for_each_batch(

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from rateflow.models import forecasts, policy, smoothers, trends
+from rateflow.models.regimes import regime_clusters
 from rateflow.queries import models as queries
 from tests import economies
 from tests.builders import markets, monthly, rows_of, silver
@@ -171,14 +172,14 @@ def test_four_planted_regimes_are_found():
         level, spread, interest = regimes[market % 4]
         rows += monthly(market, "ipca", level + spread * np.resize([-1, 0, 1], 24) + random.normal(0, 0.02, 24))
         rows += monthly(market, "selic", random.normal(interest, 0.003, 24))
-    found = table_of(policy.regime_clusters(silver(*rows, *monthly(-1, "ipca", [1] * 24))))
+    found = table_of(regime_clusters(silver(*rows, *monthly(-1, "ipca", [1] * 24))))
     assert len(found) == 60
     assert found.cluster.nunique() == len(set(zip(found.market_id % 4, found.cluster))) == 4
 
 
 def test_identical_markets_share_one_regime():
     rows = [row for market in range(3) for row in monthly(market, "selic_ipca", [1, 2, 3, 9] * 3)]
-    assert rows_of(policy.regime_clusters(silver(*rows))) == [(market, 2, 1, 2, 0) for market in range(3)]
+    assert rows_of(regime_clusters(silver(*rows))) == [(market, 2, 1, 2, 0) for market in range(3)]
 
 
 def test_the_predictions_beat_their_baselines_on_the_sample_tables(spark, medium_data):
