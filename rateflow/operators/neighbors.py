@@ -86,11 +86,12 @@ def _in_nearest_cells(
     vectors: DataFrame, centres: np.ndarray, probes: int, sizes: np.ndarray | None = None, at_least: int = 0
 ) -> DataFrame:
     """Each vector in the ``group`` of its ``probes`` nearest cells, and of more until they hold ``at_least``."""
+    rows_at_once = max(1, TILE_SIDE**2 // len(centres))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, TILE_SIDE):
-                rows = batch.slice(start, TILE_SIDE)
+            for start in range(0, batch.num_rows, rows_at_once):
+                rows = batch.slice(start, rows_at_once)
                 order = _cells_by_distance(vectors_of(rows, centres.shape[1])[1], centres)
                 chosen = np.broadcast_to(np.arange(len(centres)) < probes, order.shape)
                 if sizes is not None:

@@ -4,14 +4,16 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rateflow.plans.bronze import ingest_bronze
 from rateflow.plans.current import gold_source
 from rateflow.plans.gold import rebuild_gold
 from rateflow.plans.silver import refine_new_rows
-from rateflow.quality.gates import require_payloads, require_series_present
+from rateflow.quality.gates import require_payloads, require_rows, require_series_present
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import list_landing, read_landing
+from rateflow.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -45,9 +47,11 @@ def verify_landing(lake: Lakehouse, markets: DataFrame | None = None) -> None:
 
     Without a register of ``markets``, those that have landed anything are checked.
     """
-    listing = list_landing(lake.spark, lake.landing).select("market_id", "file_path")
-    files = listing.join(read_landing(lake.spark, lake.landing), listing.columns, "left").fillna({"content": ""})
-    require_payloads(files)
+    listing = materialize(list_landing(lake.spark, lake.landing))
+    require_rows(listing, "landing")
+    # Spark's readers skip files of zero bytes.
+    unread = listing.filter(F.col("size_bytes") == 0).withColumn("content", F.lit(""))
+    require_payloads(read_landing(lake.spark, lake.landing).unionByName(unread, allowMissingColumns=True))
     if markets is None:
         markets = listing.select("market_id").distinct()
     require_series_present(listing.withColumnRenamed("file_path", "source_file"), markets)

@@ -46,7 +46,7 @@ def check_not_empty(rows: DataFrame) -> DataFrame:
 def require_rows(rows: DataFrame, layer: str) -> None:
     """Fail if a layer is empty. This stops reading at the first row it finds."""
     if rows.isEmpty():
-        raise GateError(f"The {layer} table is absent or has 0 rows")
+        raise GateError(f"The {layer} layer is absent or has 0 rows")
 
 
 def check_keys_not_null(rows: DataFrame, columns: Sequence[str] = ("obs_date",), keys: Sequence[str] = ()) -> DataFrame:

@@ -94,7 +94,7 @@ def duplicate_payloads(uploads: DataFrame) -> DataFrame:
         .filter(F.col("files") > 1)
     )
     return (
-        digests.join(originals, ["market_id", "digest"])
+        lookup_join(digests, originals, ["market_id", "digest"])
         .filter(F.col("file_path") != F.col("original_path"))
         .select(*UPLOAD_KEY, "original_path", "pair_count")
     )

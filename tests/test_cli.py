@@ -16,7 +16,7 @@ def test_the_stages_run_one_by_one_and_publish_the_layers(spark, lake, capsys):
 
 
 def test_a_failed_gate_gives_exit_status_one(lake):
-    assert [main([command, lake.root]) for command in ("run", "silver", "gold")] == [1, 1, 1]
+    assert [main([command, lake.root]) for command in ("verify", "run", "silver", "gold")] == [1, 1, 1, 1]
 
 
 def test_a_released_market_is_accepted_again_and_stays_so(lake):
