@@ -1,12 +1,14 @@
 """Backfill: load older and revised observations for requested date ranges."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.analytics.ranges import requested_ranges
 from rateflow.operators.joins import lookup_join
+from rateflow.operators.merge import newest
 from rateflow.operators.observations import date_range, deliveries, with_ingest_time
 from rateflow.plans.current import update_current
 from rateflow.plans.gold import rebuild_gold
@@ -14,7 +16,7 @@ from rateflow.quality.gates import expected_series
 from rateflow.schemas import OBSERVATION_KEY, SERIES_KEY
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import data_files, landed_records, read_landing
-from rateflow.sources.merging import merge_into
+from rateflow.sources.merging import fold_into
 from rateflow.storage.scratch import materialize
 
 _UPLOAD_ORDER = ("uploaded_at", "source_file", "rate")
@@ -29,7 +31,9 @@ def backfill(lake: Lakehouse, name: str, uploads: DataFrame, requests: DataFrame
     update_current(lake)
     records = materialize(with_ingest_time(landed_records(data_files(uploads))))
     lake.bronze.append(records, tag=f"backfill-{name}")
-    merge_into(within_requests(deliveries(records), requests), lake.current, OBSERVATION_KEY, _UPLOAD_ORDER)
+    loaded = within_requests(deliveries(records), requests).select(*lake.current.columns, "uploaded_at")
+    # Stored rows have no upload time, so any loaded row beats them.
+    fold_into(loaded, lake.current, partial(newest, on=OBSERVATION_KEY, order_by=_UPLOAD_ORDER))
     return rebuild_gold(lake.gold, lake.current.read())
 
 

@@ -15,6 +15,7 @@ from rateflow.schemas import LOAD_ORDER, MARKET_KEY, SILVER_KEY
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import create_or_upsert
 from rateflow.storage import folders
+from rateflow.storage.scratch import materialize_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -40,23 +41,25 @@ def refine_silver(
     null_dates = check_keys_not_null(typed, keys=MARKET_KEY)
     if refused_before is not None:
         null_dates = null_dates.union(refused_before).groupBy(*MARKET_KEY).agg(F.sum("null_keys").alias("null_keys"))
-    if strict:
-        null_dates = enforce(null_dates, "rows have a null date", weight="null_keys")
-
-    refused_count = lake.refused_markets.overwrite(null_dates)
+    refused, refused_count = materialize_and_measure(null_dates, F.count("*"))
     if refused_count:
-        refused = lake.refused_markets.read()
+        if strict:
+            enforce(refused, "rows have a null date", weight="null_keys")
         logger.warning("Refused %d markets for null dates: %s", refused_count, describe(refused))
         refused_ids = Lookup(refused.select(*MARKET_KEY), refused_count * BYTES_PER_FIELD)
         typed = lookup_join(typed, refused_ids, MARKET_KEY, "left_anti")
-    return _report(lake, refused_count, create_or_upsert(typed, lake.silver, SILVER_KEY, LOAD_ORDER))
+
+    changes = create_or_upsert(typed, lake.silver, SILVER_KEY, LOAD_ORDER)
+    # Saved last, so that a run which died in the merge does not count its null dates twice when it is repeated.
+    lake.refused_markets.overwrite(refused)
+    return _report(lake, refused_count, changes)
 
 
 def refine_new_rows(lake: Lakehouse, strict: bool = False) -> SilverReport:
     """Bring silver to where `refine_silver` over all `accepted_rows` would, typing only the rows added since.
 
-    Without new rows nothing changes. The whole log is merged again if there is no bookmark for the tables as they
-    are now, if rows with an earlier time were loaded meanwhile, and once after a first load, to settle its repeats.
+    Without new rows nothing changes. The whole log is merged again after a change to the quarantine, if rows with
+    an earlier time were loaded meanwhile, and once after a first load, to settle its repeats.
     """
     log, bookmark = accepted_rows(lake), _Bookmark.load(lake)
     is_later = F.col("ingested_at") > F.timestamp_micros(F.lit(bookmark.merged_through).cast("bigint"))
@@ -86,16 +89,17 @@ class _Bookmark:
     @classmethod
     def load(cls, lake: Lakehouse) -> "_Bookmark":
         path = cls._path(lake)
-        return cls(**json.loads(folders.read_text(lake.spark, path))) if folders.exists(lake.spark, path) else cls()
+        if lake.silver.exists() and folders.exists(lake.spark, path):
+            return cls(**json.loads(folders.read_text(lake.spark, path)))
+        return cls()
 
     def save(self, lake: Lakehouse) -> None:
         folders.publish_text(lake.spark, self._path(lake), json.dumps(asdict(self)))
 
     @staticmethod
     def _path(lake: Lakehouse) -> str:
-        """Named after the tables' versions, so that any other write, or a run that died, leaves no bookmark."""
-        versions = "-".join(str(table.version()) for table in (lake.silver, lake.refused_markets, lake.quarantine))
-        return f"{lake.progress('silver')}/{versions}.json"
+        """Named after both tables' versions, so that a write to either from elsewhere leaves no bookmark."""
+        return f"{lake.progress('silver')}/{lake.refused_markets.version()}-{lake.quarantine.version()}.json"
 
 
 def _report(lake: Lakehouse, refused_count: int, changes: DataFrame) -> SilverReport:

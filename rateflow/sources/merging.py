@@ -49,7 +49,8 @@ def fold_into(
     """
     reached = [number for (number,) in rows.select(table.partition).distinct().collect()]
     if reached:
-        table.overwrite_partitions(combine(table.read(reached).unionByName(rows)), reached, tag)
+        both = table.read(reached).unionByName(rows, allowMissingColumns=True)
+        table.overwrite_partitions(combine(both), reached, tag)
     return reached
 
 

@@ -17,6 +17,7 @@ from rateflow.plans.silver import refine_new_rows, refine_silver
 from rateflow.quality.gates import GateError
 from rateflow.sources.datasets import Dataset
 from rateflow.sources.lakehouse import Lakehouse
+from rateflow.sources.merging import create_or_upsert
 from rateflow.storage import folders
 from tests.builders import bronze, land, monthly, payload, requests, rows_of, silver, uploads
 
@@ -85,6 +86,28 @@ def test_a_merge_that_is_interrupted_and_run_again_ends_in_the_same_table(lake,
     assert rows_of(lake.silver.read(), "rate") == [(0.5,), (2,), (3,)]
 
 
+def test_a_run_that_died_repeats_only_its_own_rows_and_counts_them_once(lake, monkeypatch):
+    for month in ("02", "03"):
+        lake.bronze.append(bronze((1, f"01/{month}/2020", "1", f"2020-{month}-15", "ipca.json")))
+        refine_new_rows(lake)
+    lake.silver.compact()
+    lake.bronze.append(bronze((1, "01/04/2020", "1", "2020-05-01", "ipca.json"), (2, None, "1", "2020-05-01", "x")))
+    offered = []
+
+    def die_after_the_first_merge(source, *arguments):
+        offered.append(source.count())
+        changes = create_or_upsert(source, *arguments)
+        if len(offered) == 1:
+            raise ConnectionError
+        return changes
+
+    monkeypatch.setattr("rateflow.plans.silver.create_or_upsert", die_after_the_first_merge)
+    with pytest.raises(ConnectionError):
+        refine_new_rows(lake)
+    assert refine_new_rows(lake).rows == 3
+    assert (offered, rows_of(lake.refused_markets.read())) == ([1, 1], [(2, 1)])
+
+
 def test_refining_only_new_rows_equals_refining_the_whole_log(spark, lake, tmp_path):
     whole = Lakehouse(spark, str(tmp_path / "whole"))
     loads = {
