@@ -16,7 +16,6 @@ _SPACE = r"[ \t\r\n]*+"
 _BLANK = rf"\A{_SPACE}\z"
 _ARRAY_START = rf"\A{_SPACE}\["
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_UNQUOTED_FIELD = rf'("(?:{DATE_FIELD}|{VALUE_FIELD})"{_SPACE}:{_SPACE})({_NUMBER})'
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -28,8 +27,9 @@ def parse_payload(content: Column) -> Column:
     The status is 'blank', 'empty', 'array', 'lines' or 'malformed'. Records are null if it is malformed.
     """
     # Spark would respell an unquoted 0.00052 as 5.2E-4; in quotes it reaches the raw log as it was sent.
-    quoted = F.when(_only_strings(content), content).otherwise(F.regexp_replace(content, _UNQUOTED_FIELD, '$1"$2"'))
-    return _parse(quoted, f"struct<{RECORD}>")
+    for field in (DATE_FIELD, VALUE_FIELD):
+        content = F.regexp_replace(content, f'"{field}"({_SPACE}:{_SPACE})({_NUMBER})', f'"{field}"$1"$2"')
+    return _parse(content, f"struct<{RECORD}>")
 
 
 def payload_records(content: Column) -> Column:
@@ -73,18 +73,10 @@ def format_payload(records: Column) -> Column:
     return F.concat(F.lit("[\n"), F.array_join(records, ",\n"), F.lit("\n]"))
 
 
-def _only_strings(content: Column) -> Column:
-    """True if a quote follows every colon. That holds for most files, and spares them a regular expression."""
-    return ~F.replace(F.replace(content, F.lit(': "')), F.lit(':"')).contains(":")
-
-
 def _parse(content: Column, record_type: str) -> Column:
     def parse_whole(text: Column) -> Column:
         is_array = text.rlike(_ARRAY_START)
-        lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_BLANK))
-        elements = F.when(is_array, _whole_array(text, record_type)).otherwise(
-            F.transform(lines, lambda line: _whole_object(line, record_type))
-        )
+        elements = F.when(is_array, _whole_array(text, record_type)).otherwise(_whole_lines(text, record_type))
         return let(elements, lambda parsed: _with_status(parsed, is_array))
 
     return let(content, parse_whole)
@@ -101,21 +93,35 @@ def _with_status(elements: Column, is_array: Column) -> Column:
 
 
 def _whole_array(text: Column, record_type: str) -> Column:
-    """``text`` parsed, if it is exactly one array.
-
-    It is parsed as the first of two values. The second holds the hash of the text, so it comes out in the
-    second place only if the text ends where its array does.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',[{{"{DATE_FIELD}":"'), seal, F.lit('"}]]'))
+    """``text`` parsed, if it is exactly one array. Only then does a seal put behind it come out in second place."""
+    seal, seal_record = _seal(text)
+    sealed = F.concat(F.lit("["), text, F.lit(",["), seal_record, F.lit("]]"))
     return let(
         F.from_json(sealed, f"array<array<{record_type}>>", _STRICT_JSON),
         lambda pair: F.when(F.get(F.get(pair, 1), 0)[DATE_FIELD] == seal, F.get(pair, 0)),
     )
 
 
-def _whole_object(text: Column, record_type: str) -> Column:
-    return let(
-        _whole_array(F.concat(F.lit("["), text, F.lit("]")), record_type),
-        lambda elements: F.when(F.size(elements) == 1, F.get(elements, 0)),
-    )
+def _whole_lines(text: Column, record_type: str) -> Column:
+    """The non-blank lines parsed, if each is exactly one object. Only then do they alternate with seals between."""
+    seal, seal_record = _seal(text)
+
+    def between_seals(parsed: Column, line_count: Column) -> Column:
+        first = F.get(parsed, 0)[DATE_FIELD]
+        seals = F.filter(parsed, lambda record, place: (place % 2 == 0) & (record[DATE_FIELD] == first))
+        alternates = (first == seal) & (F.size(seals) == line_count + 1) & (F.size(parsed) == 2 * line_count + 1)
+        return F.when(alternates, F.filter(parsed, lambda _, place: place % 2 == 1))
+
+    def parse_lines(lines: Column) -> Column:
+        with_commas = F.transform(lines, lambda line: F.concat(F.lit(","), line, F.lit(",")))
+        pieces = F.concat(F.lit(["["]), with_commas, F.lit(["]"]))
+        parsed = F.from_json(F.call_function("array_join", pieces, seal_record), f"array<{record_type}>", _STRICT_JSON)
+        return let(parsed, lambda records: between_seals(records, F.size(lines)))
+
+    return let(F.filter(F.split(text, "\n"), lambda line: ~line.rlike(_BLANK)), parse_lines)
+
+
+def _seal(text: Column) -> tuple[Column, Column]:
+    """A value that ``text`` does not hold, since it is the text's hash, and a record dated with it."""
+    seal = F.xxhash64(text).cast("string")
+    return seal, F.concat(F.lit(f'{{"{DATE_FIELD}":"'), seal, F.lit('"}'))

@@ -152,6 +152,23 @@ def test_a_damaged_file_is_never_half_loaded():
     assert evaluate(payload_records, DAMAGED_FILES) == [[{"data": None, "valor": None}]] * len(DAMAGED_FILES)
 
 
+def test_every_short_mix_of_json_fragments_is_read_as_a_strict_parser_reads_it():
+    def by_hand(text):
+        is_array = text.lstrip().startswith("[")
+        try:
+            parts = [json.loads(part, parse_float=str) for part in ([text] if is_array else text.split())]
+        except ValueError:
+            return None
+        records = parts[0] if is_array else parts
+        if all(isinstance(record, dict) for record in records):
+            return [{"data": None, "valor": record.get("valor")} for record in records]
+        return None
+
+    fragments = ["", "[", "]", ",", "\n", "{}", '{"valor":0.50}', '{"x":', "}", '"', "null"]
+    texts = sorted({"".join(parts) for parts in product(fragments, repeat=5)})
+    assert evaluate(lambda text: parse_payload(text)["records"], texts) == list(map(by_hand, texts))
+
+
 def test_files_without_records_are_told_apart():
     parsed = evaluate(parse_payload, ["", " \r\n", "[ ]"])
     assert parsed == [{"status": status, "records": []} for status in ("blank", "blank", "empty")]
