@@ -50,7 +50,9 @@ class RawLog:
         return loaded if self.history is None else conform(self.history, self.schema).union(loaded)
 
     def follow(self) -> DataFrame:
-        """Everything added to the log, as a stream. `rateflow.streaming.history` brings in what came before."""
+        """The whole log as a stream."""
+        if self.history is not None:
+            raise ValueError("A stream would miss the log's history; load it with replay_history instead")
         return self.follow_ingested().union(self._stream(self._bulk_loads))
 
     def follow_ingested(self) -> DataFrame:

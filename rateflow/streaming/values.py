@@ -28,13 +28,12 @@ def emit_distinct_values(lake: Lakehouse, state_stores: int | None = None) -> Ta
     lookups. Unlike ``dropDuplicates``, the aggregation collapses copies before they are shuffled.
     """
     output = lake.observations("distinct_values", _VALUE, _VALUE_KEY)
-    batch_time = F.current_timestamp()
     new_values = (
         deliveries(lake.bronze.follow(), need_rate=True)
-        .withColumn("batch_time", batch_time)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy(*_VALUE_KEY)
-        .agg(F.min("batch_time").alias("first_batch_time"))
-        .filter(F.col("first_batch_time") == batch_time)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_only_in_this_batch"))
+        .filter("is_only_in_this_batch")
     )
     append_updates(new_values, output, lake.progress("distinct_values"), state_stores)
     return output

@@ -88,6 +88,11 @@ def test_a_bulk_load_that_dies_before_its_end_reaches_no_stream(lake, monkeypatc
     assert rows_of(monitors.track_ingest_health(lake).read(), "area", "row_count") == [("unknown", 1)]
 
 
+def test_a_stream_that_would_miss_the_history_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="history"):
+        layers.maintain_gold(Lakehouse(spark, str(tmp_path), history=bronze(load("2020-02-01"))))
+
+
 def test_rows_without_a_date_are_set_aside_once(lake):
     lake.bronze.append(bronze(load("2020-02-01"), load("2020-02-01", day="soon")))
     layers.upsert_silver(lake)
