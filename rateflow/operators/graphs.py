@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateflow.storage.scratch import materialize, materialize_and_measure
+from rateflow.operators.joins import Lookup, lookup_join, row_bytes
+from rateflow.storage.scratch import materialize_and_measure
 
 
 def subtree_totals(values: DataFrame, parents: DataFrame, node: str, measures: Sequence[str]) -> DataFrame:
@@ -37,12 +38,12 @@ def subtree_totals(values: DataFrame, parents: DataFrame, node: str, measures: S
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges from ``high`` to a smaller ``low``: the least node of each component, for all of its other nodes.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). They never add edges, and take a minimum rather than collect a node's neighbours.
+    This repeats the connect, shortcut and alter steps of Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
+    Connected Components" (2019). They never add edges, and take a minimum rather than collect a node's neighbours.
     """
-    edges = materialize(edges.select("high", "low"))
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    edges, unsettled = materialize_and_measure(edges.select("high", "low"), F.count("*"))
+    while unsettled:
+        edges, unsettled = materialize_and_measure(_move_to_parents(edges), F.count_if("has_moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -53,36 +54,33 @@ def _ancestor_jumps(parents: DataFrame, node: str) -> list[DataFrame]:
     the same, the chain has passed that node twice, so it is the least node of the chain's loop.
     """
     parent = F.col("parent")
-    jumps = [parents.select(node, parent.alias("ancestor"), parent.alias("least"), parent.alias("loop"))]
-    unsettled = True
+    first = Lookup.of(parents.select(node, parent.alias("ancestor"), parent.alias("least"), parent.alias("loop")))
+    jumps, size, unsettled = [first.rows], first.size, True
     while unsettled:
-        near, far = jumps[-1].alias("near"), jumps[-1].alias("far")
-        doubled = near.join(far, F.col("near.ancestor") == F.col(f"far.{node}")).select(
-            f"near.{node}",
-            "far.ancestor",
-            F.least("near.least", "far.least").alias("least"),
-            F.col("far.least").alias("loop"),
-            (F.col("far.least") != F.col("near.loop")).alias("is_unsettled"),
+        onward = jumps[-1].select(node, "ancestor", "least").toDF("ancestor", "far_ancestor", "far_least")
+        doubled = lookup_join(jumps[-1], Lookup(onward, size), ["ancestor"]).select(
+            node,
+            F.col("far_ancestor").alias("ancestor"),
+            F.least("least", "far_least").alias("least"),
+            F.col("far_least").alias("loop"),
+            (F.col("far_least") != F.col("loop")).alias("is_unsettled"),
         )
-        jump, unsettled = materialize_and_measure(doubled, F.count_if("is_unsettled"))
+        jump, size, unsettled = materialize_and_measure(doubled, F.sum(row_bytes(doubled)), F.count_if("is_unsettled"))
         jumps.append(jump)
     return jumps
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each edge's high end on the least neighbour of its low end."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node and all its smaller neighbours on the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.filter("is_high = 1 AND degree > 1").isEmpty()
+def _move_to_parents(edges: DataFrame) -> DataFrame:
+    """A node's parent is its least neighbour. Its edge to that moves to the grandparent, any other to both parents."""
+    parents = Lookup.of(edges.groupBy("high").agg(F.min("low").alias("parent")))
+    for end in ("high", "low"):
+        edges = lookup_join(edges, Lookup(parents.rows.toDF(end, f"{end}_parent"), parents.size), [end], "left")
+    high, low = F.col("high"), F.col("low")
+    upper = F.when(low == F.col("high_parent"), high).otherwise(F.col("high_parent"))
+    lower = F.coalesce("low_parent", low)
+    moved = edges.filter(upper != lower).select(
+        F.greatest(upper, lower).alias("high"),
+        F.least(upper, lower).alias("low"),
+        ((upper != high) | (lower != low)).alias("has_moved"),
+    )
+    return moved.groupBy("high", "low").agg(F.max("has_moved").alias("has_moved"))
