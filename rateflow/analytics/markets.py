@@ -15,6 +15,9 @@ from rateflow.operators.neighbors import nearest_neighbors
 from rateflow.operators.tiles import TILE_SIDE, apply_to_tiles
 from rateflow.storage.scratch import materialize
 
+# Sums are also kept in this unit, where they cannot overflow. One unit for all would lose the lightest subtrees.
+_HUGE_WEIGHT = 2.0**512
+
 
 def area_weighted_rates(silver: DataFrame, markets: DataFrame) -> DataFrame:
     """Size-weighted interest and inflation per currency area and month, and the share of the area that had both."""
@@ -40,12 +43,20 @@ def area_weighted_rates(silver: DataFrame, markets: DataFrame) -> DataFrame:
 def hierarchy_inflation(silver: DataFrame, markets: DataFrame) -> DataFrame:
     """Size-weighted inflation over each registered market and all markets below it, at any depth."""
     registered = markets.select(F.col("market_id").alias("parent"))
-    parents = markets.select("market_id", F.col("parent_id").alias("parent")).join(registered, "parent", "left_semi")
+    links = markets.select("market_id", F.col("parent_id").alias("parent"))
+    parents = lookup_join(links, registered, ["parent"], "left_semi")
+    weight, scaled = F.col("weight"), F.col("weight") / _HUGE_WEIGHT
     measures = {
         "member_count": F.lit(1).cast("bigint"),
-        "total_weight": F.col("weight"),
-        "weighted_inflation": F.col("weight") * F.col("inflation"),
+        "total_weight": weight,
+        "weighted_inflation": weight * F.col("inflation"),
+        "scaled_weight": scaled,
+        "scaled_inflation": scaled * F.col("inflation"),
     }
+    is_huge = F.col("total_weight") > _HUGE_WEIGHT
+    mean = F.when(is_huge, F.expr("scaled_inflation / scaled_weight")).otherwise(
+        F.expr("weighted_inflation / total_weight")
+    )
     reports = monthly_inflation(silver).join(_weighted(markets), "market_id").withColumns(measures)
     own_totals = materialize(reports.select("market_id", "month", *measures))
     return subtree_totals(own_totals, parents, "market_id", measures).select(
@@ -53,7 +64,7 @@ def hierarchy_inflation(silver: DataFrame, markets: DataFrame) -> DataFrame:
         month_key("month").alias("month"),
         "member_count",
         "total_weight",
-        round_rate(F.col("weighted_inflation") / F.col("total_weight")).alias("inflation_rate"),
+        round_rate(mean).alias("inflation_rate"),
     )
 
 
@@ -77,12 +88,9 @@ def comoving_groups(
     edges = apply_to_tiles(members, members, link, "high bigint, low bigint", symmetric=True, tile_side=tile_side)
     followers = connected_components(edges).withColumnRenamed("node", "market_id")
     sizes = followers.groupBy(F.col("component").alias("group_id")).agg(F.count("*").alias("followers"))
-    return (
-        markets.join(followers, "market_id", "left")
-        .withColumn("group_id", F.coalesce("component", "market_id"))
-        .join(sizes, "group_id", "left")
-        .select("market_id", "group_id", (F.coalesce("followers", F.lit(0)) + 1).alias("group_size"))
-    )
+    grouped = markets.join(followers, "market_id", "left").withColumn("group_id", F.coalesce("component", "market_id"))
+    group_size = (F.zeroifnull("followers") + 1).alias("group_size")
+    return lookup_join(grouped, sizes, ["group_id"], "left").select("market_id", "group_id", group_size)
 
 
 def similar_markets(silver: DataFrame, count: int = 5, min_months: int = 24) -> DataFrame:

@@ -12,11 +12,10 @@ from pyspark.sql import SparkSession
 from rateflow.catalog import available_queries
 from rateflow.plans.backfill import backfill_folder
 from rateflow.plans.bronze import ingest_bronze, verify_bronze
-from rateflow.plans.current import gold_source
 from rateflow.plans.extracts import write_extracts
-from rateflow.plans.gold import rebuild_gold
+from rateflow.plans.gold import update_gold
 from rateflow.plans.medallion import run_medallion, verify_landing
-from rateflow.plans.quarantine import quarantine_bad_files
+from rateflow.plans.quarantine import accepted_rows, quarantine_bad_files, reprocess_bad_rows
 from rateflow.plans.silver import refine_new_rows
 from rateflow.quality.gates import GateError
 from rateflow.quality.landing import landing_inventory
@@ -29,7 +28,7 @@ from rateflow.streaming.ingest import replay_ingest
 
 logger = logging.getLogger(__name__)
 
-SHOWN_TABLES = ("bronze", "silver", "current", "gold", "refused_markets", "quarantine")
+SHOWN_TABLES = ("bronze", "silver", "backfilled", "gold", "refused_markets", "refused_requests", "quarantine")
 STREAMING_JOBS = {
     "silver": layers.upsert_silver,
     "gold": layers.maintain_gold,
@@ -56,9 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def run(options: Namespace) -> None:
     """Run bronze, silver and gold in order."""
-    lake = _lakehouse(options)
-    run_medallion(lake, options.strict)
-    _publish(lake, options)
+    run_medallion(_lakehouse(options), options.strict)
 
 
 def verify(options: Namespace) -> None:
@@ -80,16 +77,12 @@ def silver(options: Namespace) -> None:
 
 def gold(options: Namespace) -> None:
     """Rebuild the monthly table from silver."""
-    lake = _lakehouse(options)
-    rebuild_gold(lake.gold, gold_source(lake))
-    _publish(lake, options)
+    update_gold(_lakehouse(options))
 
 
 def backfill(options: Namespace) -> None:
     """Load a folder of older or revised files within a date range, and rebuild gold from the newest values."""
-    lake = _lakehouse(options)
-    backfill_folder(lake, options.name, options.folder, options.start, options.end)
-    _publish(lake, options)
+    backfill_folder(_lakehouse(options), options.name, options.folder, options.start, options.end)
 
 
 def replay(options: Namespace) -> None:
@@ -104,10 +97,16 @@ def release(options: Namespace) -> None:
     quarantine_bad_files(_lakehouse(options))
 
 
+def repair(options: Namespace) -> None:
+    """Merge the raw rows that are valid once their notation is repaired, and rebuild gold."""
+    lake = _lakehouse(options)
+    reprocess_bad_rows(lake, accepted_rows(lake))
+
+
 def compact(options: Namespace) -> None:
     """Combine the small files that many runs have appended to the observation tables."""
     lake = _lakehouse(options)
-    logger.info("Rewrote %d rows", lake.silver.compact() + lake.current.compact())
+    logger.info("Rewrote %d rows", lake.silver.compact() + lake.backfilled.compact())
 
 
 def follow(options: Namespace) -> None:
@@ -115,15 +114,14 @@ def follow(options: Namespace) -> None:
     lake, job = _lakehouse(options), STREAMING_JOBS[options.job]
     if job is monitors.track_ingest_health:
         job = partial(job, markets=lake.spark.read.parquet(options.markets) if options.markets else None)
-    table = job(lake)
-    if options.view:
-        table.publish(options.view)
+    job(lake)
 
 
 def extract(options: Namespace) -> None:
     """Write requested date ranges of silver as files in the landing format."""
     lake = _lakehouse(options)
-    write_extracts(lake.spark.read.parquet(options.requests), lake.silver.read(), options.folder)
+    requests = lake.spark.read.parquet(options.requests)
+    write_extracts(requests, lake.silver.read(), options.folder, lake.refused_requests)
 
 
 def inventory(options: Namespace) -> None:
@@ -165,14 +163,10 @@ def _lakehouse(options: Namespace) -> Lakehouse:
         paths={"landing": options.landing} if options.landing else {},
         history=spark.read.parquet(options.history) if options.history else None,
         layout=Layout(options.months_per_partition, options.market_buckets),
+        namespace=options.namespace,
     )
 
 
-def _publish(lake: Lakehouse, options: Namespace) -> None:
-    if options.publish:
-        lake.publish(options.publish)
-
-
 def _setting(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -189,13 +183,12 @@ def _parser() -> ArgumentParser:
     lake.add_argument("root", help="the folder that holds the tables and the saved progress")
     lake.add_argument("--landing", help="the landing folder; by default ROOT/landing")
     lake.add_argument("--history", help="an earlier raw log in Parquet, which bronze continues")
-    lake.add_argument("--months-per-partition", type=int, default=Layout.months)
-    lake.add_argument("--market-buckets", type=int, default=Layout.market_buckets)
+    lake.add_argument("--namespace", help="a namespace in Spark's catalog, in which every table gets its name")
+    lake.add_argument("--months-per-partition", type=int, default=Layout.months, help="for tables not yet created")
+    lake.add_argument("--market-buckets", type=int, default=Layout.market_buckets, help="for tables not yet created")
 
     strict = ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="fail on a null date instead of refusing its market")
-    views = ArgumentParser(add_help=False)
-    views.add_argument("--publish", metavar="NAMESPACE", help="where to keep catalog views of the three layers")
     rows = ArgumentParser(add_help=False)
     rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
@@ -207,22 +200,22 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(run, lake, strict, views)
+    add(run, lake, strict)
     add(verify, lake)
     add(bronze, lake)
     add(silver, lake, strict)
-    add(gold, lake, views)
-    ranged = add(backfill, lake, views)
+    add(gold, lake)
+    ranged = add(backfill, lake)
     ranged.add_argument("folder", help="the files to load, laid out like the landing folder")
     ranged.add_argument("--name", required=True, help="repeating a backfill under its name logs nothing twice")
     ranged.add_argument("--start", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     ranged.add_argument("--end", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     add(replay, lake)
     add(release, lake)
+    add(repair, lake)
     add(compact, lake)
     streamed = add(follow, lake)
     streamed.add_argument("job", choices=STREAMING_JOBS)
-    streamed.add_argument("--view", help="a catalog view to point at the job's table")
     streamed.add_argument("--markets", help="the register of markets in Parquet, which gives ingest-health its areas")
     extracted = add(extract, lake)
     extracted.add_argument("requests", help="a Parquet table of request_id, market_id, series, start_date and end_date")

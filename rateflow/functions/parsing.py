@@ -36,6 +36,17 @@ def parse_rate(text: Column, precision: int = 10, scale: int = 4) -> Column:
     return F.when(_cast_is_strict(text), rate).when(text.rlike(_NUMBER), within_range)
 
 
+def repair_date(text: Column) -> Column:
+    """``text`` without surrounding spaces, and in `DATE_FORMAT` if it is an ISO date or lacks leading zeros."""
+    day_first = F.regexp_replace(F.trim(text), r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$3/$2/$1")
+    return F.regexp_replace(day_first, "(?<![0-9])([0-9]/)", "0$1")
+
+
+def repair_rate(text: Column) -> Column:
+    """``text`` without surrounding spaces and one final percent sign, and with dots for its commas."""
+    return F.translate(F.regexp_replace(F.trim(text), r"%\z", ""), ",", ".")
+
+
 def parse_problem(text: Column, parsed: Column) -> Column:
     """Why ``text`` gave no value: 'missing' if null or only spaces, else 'invalid'. Null if it gave one."""
     is_missing = text.isNull() | (F.trim(text) == "")

@@ -27,9 +27,12 @@ def parse_payload(content: Column) -> Column:
     The status is 'blank', 'empty', 'array', 'lines' or 'malformed'. Records are null if it is malformed.
     """
     # Spark would respell an unquoted 0.00052 as 5.2E-4; in quotes it reaches the raw log as it was sent.
+    quoted = content
     for field in (DATE_FIELD, VALUE_FIELD):
-        content = F.regexp_replace(content, f'"{field}"({_SPACE}:{_SPACE})({_NUMBER})', f'"{field}"$1"$2"')
-    return _parse(content, f"struct<{RECORD}>")
+        quoted = F.regexp_replace(quoted, f'"{field}"({_SPACE}:{_SPACE})({_NUMBER})', f'"{field}"$1"$2"')
+    # That also quotes such numbers inside an object or array, so those values are taken from the text as it is.
+    readings = let(quoted, lambda text: F.when(text == content, F.array(text)).otherwise(F.array(text, content)))
+    return let(F.transform(readings, lambda text: _parse(text, f"struct<{RECORD}>")), _with_nested_values)
 
 
 def payload_records(content: Column) -> Column:
@@ -73,6 +76,20 @@ def format_payload(records: Column) -> Column:
     return F.concat(F.lit("[\n"), F.array_join(records, ",\n"), F.lit("\n]"))
 
 
+def _with_nested_values(readings: Column) -> Column:
+    """The first of one or two parsed ``readings`` of a file, with the objects and arrays of the second."""
+    quoted, plain = readings[0], F.get(readings, 1)
+
+    def choose(record: Column, as_sent: Column) -> Column:
+        def value(field: str) -> Column:
+            return F.when(as_sent[field].rlike(r"\A[\[{]"), as_sent[field]).otherwise(record[field]).alias(field)
+
+        return F.struct(value(DATE_FIELD), value(VALUE_FIELD))
+
+    records = F.zip_with(quoted["records"], plain["records"], choose)
+    return F.when(plain.isNull(), quoted).otherwise(quoted.withField("records", records))
+
+
 def _parse(content: Column, record_type: str) -> Column:
     def parse_whole(text: Column) -> Column:
         is_array = text.rlike(_ARRAY_START)

@@ -12,6 +12,7 @@ from rateflow.functions.arrays import lower_median
 from rateflow.functions.dates import month_index, month_key
 from rateflow.functions.rates import clip
 from rateflow.models.regression import fit_linear
+from rateflow.operators.joins import lookup_join
 from rateflow.operators.monthly import known_rates, monthly_inflation, monthly_levels
 from rateflow.operators.windows import before, timeline
 from rateflow.storage.scratch import materialize
@@ -166,7 +167,7 @@ def _with_peer_surprise(cases: DataFrame, group: list[str], name: str) -> DataFr
     others_total = F.col("total") - F.coalesce(own, F.lit(0))
     others = F.col("reporting") - own.isNotNull().cast("int")
     mean = F.coalesce(others_total.cast("double") / (others + PEER_PRIOR), F.lit(0.0))
-    return cases.join(totals, group, "left").withColumn(name, mean).drop("total", "reporting")
+    return lookup_join(cases, totals, group, "left").withColumn(name, mean).drop("total", "reporting")
 
 
 def _area_sensitivity() -> Column:

@@ -32,7 +32,8 @@ def subtree_totals(values: DataFrame, parents: DataFrame, node: str, measures: S
     # Sums went around the loops several times. A node on a loop instead gets all that drains into that loop.
     on_loop = endless.select(F.col("ancestor").alias(node), "loop").distinct()
     loop_totals = values.join(endless.select(node, "loop"), node).groupBy("loop", *keys).agg(*sums)
-    return totals.join(on_loop, node, "left_anti").unionByName(on_loop.join(loop_totals, "loop").drop("loop"))
+    members = lookup_join(on_loop, loop_totals, ["loop"])
+    return totals.join(on_loop, node, "left_anti").unionByName(members.drop("loop"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

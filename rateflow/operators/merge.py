@@ -20,13 +20,13 @@ KEEP = "keep"
 NULL_KEY = "null_key"
 
 
-def newest(rows: DataFrame, on: Sequence[str], order_by: Sequence[str], reverse: bool = False) -> DataFrame:
-    """One row per key: the greatest by ``order_by``, where null is least, or with ``reverse`` the least.
+def newest(rows: DataFrame, on: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by ``order_by``, where null is least.
 
     The other columns break remaining ties, so a retried task picks the same row.
     """
     others = [name for name in rows.columns if name not in (*on, *order_by)]
-    winner = (F.min if reverse else F.max)(F.struct(*order_by, *others))
+    winner = F.max(F.struct(*order_by, *others))
     return rows.groupBy(*on).agg(winner.alias("_winner")).select(*on, "_winner.*").select(*rows.columns)
 
 

@@ -1,8 +1,7 @@
 """Approximate nearest neighbours of unit vectors, with an inverted file of k-means cells.
 
-Each vector lives in one of about sqrt(n) cells and searches only the cells nearest to it. How many it searches
-is measured rather than guessed: a fixed number of vectors get an exact search, and the number of cells that
-finds the wanted share of their neighbours is used for all.
+Each vector lives in one cell and searches the cells nearest to it. How many it searches is measured rather than
+guessed: their number doubles until that hardly changes the neighbours found.
 """
 
 import logging
@@ -16,107 +15,79 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateflow.operators.joins import BROADCAST_SETTING, fits_broadcast
 from rateflow.operators.matrices import best_matches, vectors_of
 from rateflow.operators.tiles import TILE_SIDE, apply_to_tiles
 from rateflow.session import ship_with_tasks
+from rateflow.storage.parquet import no_rows
 from rateflow.storage.scratch import materialize, materialize_and_measure
 
 ship_with_tasks(__name__)
 logger = logging.getLogger(__name__)
 
-# These bound what is sent to every task: 32 MB of cell centres, and the vectors that get an exact search.
-MAX_CENTRE_VALUES = 4_000_000
-CALIBRATION_VECTORS = 400
-
-TRAINING_VECTORS_PER_CELL = 100
-SINGLE_CELL = 10 * TILE_SIDE
-
 _MATCHES = "id bigint, neighbor_id bigint, similarity double"
 
 
 def nearest_neighbors(
-    vectors: DataFrame, count: int, recall: float = 0.97, single_cell: int = SINGLE_CELL, tile_side: int = TILE_SIDE
+    vectors: DataFrame,
+    count: int,
+    cells: int | None = None,
+    probes: int = 4,
+    tolerance: float = 0.05,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """For each ``id`` with its unit ``vector``: ``count`` others, with ``rank_no`` by falling cosine ``similarity``.
 
-    Up to ``single_cell`` vectors are kept in one cell, which is exact and costs less than training an index.
+    The index has ``cells``, by default the square root of the number of vectors, and is trained on all of them.
+    The search starts with ``probes`` cells for each vector. It ends when every vector has its neighbours and the
+    last doubling replaced at most the share ``tolerance`` of them.
     """
-    in_one_cell = vectors.withColumn("group", F.lit(0))
-    vectors, total, width = materialize_and_measure(in_one_cell, F.count("*"), F.max(F.size("vector")))
-    searches, members = (vectors, vectors) if total <= single_cell else _index(vectors, total, width, count, recall)
-
-    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return best_matches(*vectors_of(queries, width), *vectors_of(candidates, width), count)
-
-    return _ranked(apply_to_tiles(searches, members, search, _MATCHES, tile_side=tile_side), count)
-
-
-def _index(vectors: DataFrame, total: int, width: int, count: int, recall: float) -> tuple[DataFrame, DataFrame]:
-    """The vectors in the ``group`` of each cell that they search, and in that of the cell that they live in."""
-    vectors = vectors.select("id", "vector")
-    centres = _train_centres(vectors, total, width)
+    vectors, total, width = materialize_and_measure(vectors, F.count("*"), F.max(F.size("vector")))
+    best = no_rows(vectors.sparkSession, f"{_MATCHES}, rank_no int")
+    if total < 2:
+        return best
+    centres = _train_centres(vectors, cells or max(2, math.isqrt(total)), width)
     # Of many identical vectors only the smallest ids can win a tie, so the others need not be searched.
     copy_no = F.row_number().over(Window.partitionBy(F.sha2(F.to_json("vector"), 256)).orderBy("id"))
     searchable = vectors.withColumn("copy_no", copy_no).filter(F.col("copy_no") <= count + 1).drop("copy_no")
-    members = materialize(_in_nearest_cells(searchable, centres, 1))
-    sizes = np.zeros(len(centres), dtype=int)
-    for cell, size in members.groupBy("group").count().collect():
-        sizes[cell] = size
-
-    probes = _probes_for_recall(vectors, members, centres, count, recall)
-    logger.info("Searching %d of %d cells for each of %d vectors", probes, len(centres), total)
-    return materialize(_in_nearest_cells(vectors, centres, probes, sizes, at_least=count + 1)), members
-
-
-def _train_centres(vectors: DataFrame, total: int, width: int) -> np.ndarray:
-    cells = max(2, min(math.isqrt(total), MAX_CENTRE_VALUES // width))
-    training = vectors.sample(min(1.0, TRAINING_VECTORS_PER_CELL * cells / total), seed=1)
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(
-        training.select(array_to_vector(F.col("vector")).alias("features"))
-    )
-    centres = np.array(model.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    members = _in_cells(searchable, centres, slice(0, 1))
 
+    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        return best_matches(*vectors_of(queries, width), *vectors_of(candidates, width), count)
 
-def _cells_by_distance(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-(vectors @ centres.T), axis=1, kind="stable")
+    places, is_settled = slice(0, probes), False
+    while places.start < len(centres) and not is_settled:
+        found = apply_to_tiles(_in_cells(vectors, centres, places), members, search, _MATCHES, tile_side=tile_side)
+        both = best.unionByName(found.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        ranked, size, replaced = materialize_and_measure(_ranked(both, count), F.count("*"), F.count("is_new"))
+        logger.info("With %d probes, %d of %d neighbours are new", places.stop, replaced, size)
+        is_settled = size == total * min(count, total - 1) and replaced <= tolerance * size
+        best, places = ranked.drop("is_new"), slice(places.stop, 2 * places.stop)
+    return best
+
+
+def _train_centres(vectors: DataFrame, cells: int, width: int) -> np.ndarray:
+    if not fits_broadcast(vectors.sparkSession, cells * width * np.dtype(float).itemsize):
+        raise ValueError(f"Every task needs the centres of all {cells} cells; use fewer or raise {BROADCAST_SETTING}")
+    features = vectors.select(array_to_vector(F.col("vector")).alias("features"))
+    centres = np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(features).clusterCenters())
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _in_nearest_cells(
-    vectors: DataFrame, centres: np.ndarray, probes: int, sizes: np.ndarray | None = None, at_least: int = 0
-) -> DataFrame:
-    """Each vector in the ``group`` of its ``probes`` nearest cells, and of more until they hold ``at_least``."""
+def _in_cells(vectors: DataFrame, centres: np.ndarray, places: slice) -> DataFrame:
+    """Each vector in the ``group`` of the cells that take these ``places`` when they are ordered by their nearness."""
     rows_at_once = max(1, TILE_SIDE**2 // len(centres))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, rows_at_once):
                 rows = batch.slice(start, rows_at_once)
-                order = _cells_by_distance(vectors_of(rows, centres.shape[1])[1], centres)
-                chosen = np.broadcast_to(np.arange(len(centres)) < probes, order.shape)
-                if sizes is not None:
-                    chosen = chosen | (sizes[order].cumsum(axis=1) - sizes[order] < at_least)
-                cells = pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), order[chosen])
-                yield rows.append_column("cells", cells)
+                similarities = vectors_of(rows, centres.shape[1])[1] @ centres.T
+                chosen = np.argsort(-similarities, axis=1, kind="stable")[:, places]
+                yield rows.append_column("cells", pa.array(list(chosen)))
 
     assigned = vectors.mapInArrow(assign, "id bigint, vector array<double>, cells array<bigint>")
-    return assigned.select("id", "vector", F.explode("cells").alias("group"))
-
-
-def _probes_for_recall(vectors: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    width = centres.shape[1]
-    ids, sample = vectors_of(vectors.orderBy(F.xxhash64("id")).limit(CALIBRATION_VECTORS).toArrow(), width)
-
-    def search_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell_of = pa.table({"neighbor_id": batch["id"], "cell": batch["group"]})
-            matches = best_matches(ids, sample, *vectors_of(batch, width), count)
-            yield from matches.join(cell_of, "neighbor_id", use_threads=False).to_batches()
-
-    truth = _ranked(members.mapInArrow(search_exactly, f"{_MATCHES}, cell bigint"), count).select("id", "cell")
-    place_of_cell = dict(zip(ids, _cells_by_distance(sample, centres).argsort(axis=1)))
-    places = [place_of_cell[query][cell] for query, cell in truth.collect()]
-    return int(np.quantile(places or [0], recall, method="higher")) + 1
+    return materialize(assigned).select("id", "vector", F.explode("cells").alias("group"))
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:

@@ -1,40 +1,49 @@
-"""Backfill: load older and revised observations for requested date ranges."""
+"""Backfill: load older and revised observations for requested date ranges.
+
+Silver keeps the file in its key, so a revision under a new name would be averaged with the value that it revises.
+Backfilled rates therefore go to a table keyed by market, series and date, and their raw rows never reach silver.
+"""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.analytics.ranges import requested_ranges
 from rateflow.operators.joins import lookup_join
-from rateflow.operators.merge import newest
 from rateflow.operators.observations import date_range, deliveries, with_ingest_time
-from rateflow.plans.current import update_current
-from rateflow.plans.gold import rebuild_gold
+from rateflow.plans.gold import update_gold
+from rateflow.plans.silver import refine_new_rows
 from rateflow.quality.gates import expected_series
 from rateflow.schemas import OBSERVATION_KEY, SERIES_KEY
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import data_files, landed_records, read_landing
-from rateflow.sources.merging import fold_into
-from rateflow.storage.scratch import materialize
+from rateflow.sources.merging import merge_into
+from rateflow.sources.raw_log import BACKFILLED, RawLog
+from rateflow.sources.tables import Table
+from rateflow.storage.scratch import materialize_and_measure
 
 _UPLOAD_ORDER = ("uploaded_at", "source_file", "rate")
 
 
 def backfill(lake: Lakehouse, name: str, uploads: DataFrame, requests: DataFrame) -> int:
-    """Log the uploaded records, upsert those within ``requests``, rebuild gold and return its size.
+    """Bring silver up to date, `load_backfill` into ``lake.backfilled``, rebuild gold and return its size."""
+    refine_new_rows(lake)
+    load_backfill(lake.bronze, lake.backfilled, name, uploads, requests)
+    return update_gold(lake)
+
+
+def load_backfill(bronze: RawLog, rates: Table, name: str, uploads: DataFrame, requests: DataFrame) -> None:
+    """Log all uploaded records, and upsert those within ``requests`` into ``rates``. The latest upload wins.
 
-    The latest upload replaces the rate in ``lake.current``. Repeating a backfill under the same ``name`` logs
-    nothing twice and ends in the same rates.
+    The load is tagged with ``name`` and a digest of its records. So a repeat logs nothing twice, and other files
+    under a name that was used before are logged all the same.
     """
-    update_current(lake)
-    records = materialize(with_ingest_time(landed_records(data_files(uploads))))
-    lake.bronze.append(records, tag=f"backfill-{name}")
-    loaded = within_requests(deliveries(records), requests).select(*lake.current.columns, "uploaded_at")
-    # Stored rows have no upload time, so any loaded row beats them.
-    fold_into(loaded, lake.current, partial(newest, on=OBSERVATION_KEY, order_by=_UPLOAD_ORDER))
-    return rebuild_gold(lake.gold, lake.current.read())
+    records = with_ingest_time(landed_records(data_files(uploads)))
+    record_hash = F.xxhash64("market_id", "source_file", "raw_date", F.isnull("raw_date"), "raw_value")
+    records, digest = materialize_and_measure(records, F.sum(record_hash.cast("decimal(28,0)")))
+    bronze.append(records, f"{BACKFILLED}{name}-{int(digest or 0) % 2**64:016x}")
+    merge_into(within_requests(deliveries(records), requests), rates, OBSERVATION_KEY, _UPLOAD_ORDER)
 
 
 def backfill_folder(lake: Lakehouse, name: str, folder: str, start: date, end: date) -> int:

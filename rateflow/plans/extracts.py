@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rateflow.analytics.ranges import rates_of_requested_series
 from rateflow.functions.payloads import format_payload, format_record
 from rateflow.operators.joins import salted_join
-from rateflow.quality.gates import describe
 from rateflow.schemas import DATE_FIELD, RECORD, SERIES_KEY, VALUE_FIELD
+from rateflow.sources.tables import Table
 from rateflow.storage.files import write_files
 from rateflow.storage.scratch import materialize
 
@@ -33,8 +33,8 @@ def extract_records(requests: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def write_extracts(requests: DataFrame, silver: DataFrame, folder: str) -> DataFrame:
-    """Write ``<folder>/<request_id>.json`` for each request with records, and return the requests without."""
+def write_extracts(requests: DataFrame, silver: DataFrame, folder: str, refused: Table) -> None:
+    """Write ``<folder>/<request_id>.json`` for each request with records, and all the others' ids to ``refused``."""
     extracts = materialize(extract_records(requests, silver))
     is_empty = F.size("records") == 0
     texts = F.transform("records", lambda record: format_record(record["obs_date"], record["rate"]))
@@ -42,10 +42,8 @@ def write_extracts(requests: DataFrame, silver: DataFrame, folder: str) -> DataF
         F.format_string("%d.json", "request_id").alias("name"), format_payload(texts).alias("content")
     )
     write_files(files, folder)
-    refused = extracts.filter(is_empty).select("request_id")
-    if refused_count := refused.count():
-        logger.warning("Refused %d requests without records: %s", refused_count, describe(refused))
-    return refused
+    if refused_count := refused.overwrite(extracts.filter(is_empty)):
+        logger.warning("Refused %d requests without records; %s lists them all", refused_count, refused.path)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Gold: rebuild the monthly table, or update only the rows that change."""
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from rateflow.analytics.real_rates import gold_changes, monthly_real_rates
 from rateflow.functions.dates import month_start
 from rateflow.operators.joins import Lookup, lookup_join, row_bytes
+from rateflow.operators.observations import split_series
 from rateflow.operators.windows import latest_first
 from rateflow.quality.gates import require_rows
-from rateflow.schemas import GOLD_KEY, MARKET_KEY
-from rateflow.sources.merging import write_changes
+from rateflow.schemas import GOLD_KEY, MARKET_KEY, OBSERVATION_KEY
+from rateflow.sources.lakehouse import Lakehouse
+from rateflow.sources.merging import Changes
 from rateflow.sources.tables import Table
+from rateflow.storage import folders
 from rateflow.storage.scratch import materialize_and_measure
 
 logger = logging.getLogger(__name__)
@@ -27,15 +31,42 @@ def rebuild_gold(gold: Table, observations: DataFrame, keys: Sequence[str] = MAR
     return rows
 
 
-def refresh_gold(gold: Table, observations: Table, touched: DataFrame) -> DataFrame:
-    """Bring ``gold`` up to date after a merge into ``observations``, and return the change feed.
+def gold_source(lake: Lakehouse) -> DataFrame:
+    """Silver, with each backfilled rate in place of all other rows of its market, series and date."""
+    if not lake.backfilled.exists():
+        return lake.silver.read()
+    settled = lake.backfilled.read()
+    keys = settled.select(*OBSERVATION_KEY)
+    others = lookup_join(split_series(lake.silver.read()), keys, OBSERVATION_KEY, "left_anti")
+    return others.select(*settled.columns).union(settled)
 
-    Only the months of the ``touched`` markets and dates are aggregated again.
+
+def update_gold(lake: Lakehouse) -> int:
+    """`rebuild_gold` from the `gold_source` and return its size, unless no table has changed since that was done."""
+
+    def stamps() -> list[str]:
+        return [table.recovered().stamp() for table in (lake.silver, lake.backfilled, lake.gold)]
+
+    bookmark = lake.progress("gold.json")
+    if stamps() == folders.read_json(lake.spark, bookmark):
+        return lake.gold.count()
+    rows = rebuild_gold(lake.gold, gold_source(lake))
+    folders.write_text(lake.spark, bookmark, json.dumps(stamps()))
+    return rows
+
+
+def refresh_gold(gold: Table, observations: Table, touched: DataFrame, pending: Changes | None = None) -> DataFrame:
+    """Bring ``gold`` up to date with a merge into ``observations``, made or ``pending``, and return the change feed.
+
+    Only the months of the ``touched`` markets and dates are aggregated again, and only partitions that change are
+    written.
     """
     month = month_start("obs_date").alias("month")
     months = touched.select("market_id", month, observations.partition.alias("partition")).distinct()
     months, size, partitions = materialize_and_measure(months, F.sum(row_bytes(months)), F.collect_set("partition"))
     candidates = observations.read(partitions).select("*", month)
     affected = lookup_join(candidates, Lookup(months.select(*GOLD_KEY), size), GOLD_KEY, "left_semi")
-    stored = gold.read().join(months, list(MARKET_KEY), "left_semi")
-    return write_changes(gold_changes(stored, affected), gold, GOLD_KEY)
+    if pending:
+        affected = pending.applied_to(affected.drop("month"))
+    stored = gold.recovered().read().join(months, list(MARKET_KEY), "left_semi")
+    return Changes.of(gold_changes(stored, affected), gold, GOLD_KEY).write()

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.plans.bronze import ingest_bronze
-from rateflow.plans.current import gold_source
-from rateflow.plans.gold import rebuild_gold
+from rateflow.plans.gold import update_gold
 from rateflow.plans.silver import refine_new_rows
 from rateflow.quality.gates import require_payloads, require_rows, require_series_present
 from rateflow.sources.lakehouse import Lakehouse
@@ -36,7 +35,7 @@ def run_medallion(lake: Lakehouse, strict: bool = False) -> RunReport:
     """
     bronze_rows = ingest_bronze(lake)
     silver = refine_new_rows(lake, strict)
-    gold_rows = rebuild_gold(lake.gold, gold_source(lake))
+    gold_rows = update_gold(lake)
     report = RunReport(bronze_rows, silver.rows, gold_rows, silver.refused_markets)
     logger.info("Finished: %s", report)
     return report

@@ -1,33 +1,65 @@
 """Setting bad input aside, row by row or file by file. The raw log itself is never changed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from rateflow.functions.parsing import parse_date, parse_rate, repair_date, repair_rate
 from rateflow.operators.joins import lookup_join
-from rateflow.operators.observations import typed_observations, valid_observations
+from rateflow.operators.observations import any_null, typed_observations, valid_observations
+from rateflow.plans.gold import update_gold
 from rateflow.quality.gates import check_keys_not_null
 from rateflow.quality.layers import bad_rows, with_problems
-from rateflow.schemas import FILE_KEY, QUARANTINE, SILVER_KEY, TIMED_SILVER
+from rateflow.schemas import FILE_KEY, LOAD_ORDER, QUARANTINE, SILVER_KEY, TIMED_SILVER
 from rateflow.sources.lakehouse import Lakehouse
+from rateflow.sources.merging import merge_into
+from rateflow.sources.raw_log import BACKFILLED
 from rateflow.sources.tables import Table
+from rateflow.storage.scratch import materialize
 
 
 def quarantine_bad_rows(lake: Lakehouse, bronze: DataFrame) -> tuple[Table, Table]:
     """Store each row in one of two tables, and return them: the clean rows typed, the others with their problems."""
-    clean, bad = lake.observations("clean_rows", TIMED_SILVER, SILVER_KEY), lake.table("bad_rows", QUARANTINE)
+    clean, bad = lake.observations("clean_rows", TIMED_SILVER), lake.table("bad_rows", QUARANTINE)
     clean.overwrite(valid_observations(bronze, need_rate=True))
     bad.overwrite(bad_rows(bronze))
     return clean, bad
 
 
+def reprocess_bad_rows(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+    """Quarantine bad rows, release those whose only fault is their notation, and bring silver and gold up to date.
+
+    Clean and released rows are merged together, so the newest of either kind wins, and no market is refused. Returns
+    each row that was bad, with what its repaired texts give, whether it ``is_released``, and silver's ``stored_rate``.
+    """
+    clean, bad = quarantine_bad_rows(lake, bronze)
+    day, value = repair_date(F.col("raw_date")), repair_rate(F.col("raw_value"))
+    typed = {"obs_date": parse_date(day), "rate": parse_rate(value)}
+    repaired = materialize(bad.read().withColumns(typed).withColumn("is_released", ~any_null(list(typed))))
+    released = repaired.filter("is_released")
+    merge_into(clean.read().union(released.select(*clean.columns)), lake.silver, SILVER_KEY, LOAD_ORDER)
+    bad.overwrite(repaired.filter("NOT is_released"))
+    update_gold(lake)
+
+    keys = released.select(*SILVER_KEY, "is_released").distinct()
+    stored = lookup_join(lake.silver.read(), keys, SILVER_KEY).withColumnRenamed("rate", "stored_rate").distinct()
+    return lookup_join(repaired, stored, keys.columns, "left").drop("date_problem", "value_problem")
+
+
 def quarantine_bad_files(lake: Lakehouse) -> None:
     """Store all raw rows of each file that has a bad date in ``lake.quarantine``."""
-    log = lake.bronze.read()
+    log = lake.bronze.read(regular_loads(lake))
     bad_files = check_keys_not_null(typed_observations(log), keys=FILE_KEY).select(*FILE_KEY)
     lake.quarantine.overwrite(with_problems(typed_observations(lookup_join(log, bad_files, FILE_KEY, "left_semi"))))
 
 
-def accepted_rows(lake: Lakehouse) -> DataFrame:
-    """The raw log without the files in ``lake.quarantine``."""
+def regular_loads(lake: Lakehouse) -> list[str]:
+    """The loads of the raw log that silver is made from: all but the backfills."""
+    return [tag for tag in lake.bronze.loads() if not tag.startswith(BACKFILLED)]
+
+
+def accepted_rows(lake: Lakehouse, loads: list[str] | None = None) -> DataFrame:
+    """The rows of some or all `regular_loads`, without the files in ``lake.quarantine``."""
+    rows = lake.bronze.read(regular_loads(lake) if loads is None else loads)
     if not lake.quarantine.exists():
-        return lake.bronze.read()
-    return lookup_join(lake.bronze.read(), lake.quarantine.read().select(*FILE_KEY).distinct(), FILE_KEY, "left_anti")
+        return rows
+    return lookup_join(rows, lake.quarantine.read().select(*FILE_KEY).distinct(), FILE_KEY, "left_anti")

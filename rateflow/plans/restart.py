@@ -6,8 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rateflow.plans.bronze import verify_bronze
-from rateflow.plans.current import gold_source
-from rateflow.plans.gold import rebuild_gold
+from rateflow.plans.gold import update_gold
 from rateflow.plans.quarantine import accepted_rows, quarantine_bad_files
 from rateflow.plans.silver import refine_silver
 from rateflow.quality.gates import GateError
@@ -33,7 +32,7 @@ def attempt_run(lake: Lakehouse, run_name: str) -> bool:
     stages = (
         ("bronze", lake.bronze, lambda: verify_bronze(lake.bronze.read())),
         ("silver", lake.silver, lambda: refine_silver(lake, accepted_rows(lake), strict=True).rows),
-        ("gold", lake.gold, lambda: rebuild_gold(lake.gold, gold_source(lake))),
+        ("gold", lake.gold, lambda: update_gold(lake)),
     )
     journal = run_journal(lake, run_name)
     finished_stage = F.when(F.col("status") == "ok", F.col("stage"))

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rateflow.operators.joins import BYTES_PER_FIELD, Lookup, lookup_join
 from rateflow.operators.observations import typed_observations
-from rateflow.plans.quarantine import accepted_rows
+from rateflow.plans.quarantine import accepted_rows, regular_loads
 from rateflow.quality.gates import check_keys_not_null, describe, enforce
 from rateflow.schemas import LOAD_ORDER, MARKET_KEY, SILVER_KEY
 from rateflow.sources.lakehouse import Lakehouse
@@ -56,50 +57,52 @@ def refine_silver(
 
 
 def refine_new_rows(lake: Lakehouse, strict: bool = False) -> SilverReport:
-    """Bring silver to where `refine_silver` over all `accepted_rows` would, typing only the rows added since.
+    """Bring silver to where `refine_silver` over all `accepted_rows` would, reading only the loads added since.
 
-    Without new rows nothing changes. The whole log is merged again after a change to the quarantine, if rows with
-    an earlier time were loaded meanwhile, and once after a first load, to settle its repeats.
+    Without new loads nothing is read or changed. The whole log is merged again after a change to the quarantine, if
+    rows with an earlier time were loaded meanwhile, and once after a first load, to settle its repeats.
     """
-    log, bookmark = accepted_rows(lake), _Bookmark.load(lake)
-    is_later = F.col("ingested_at") > F.timestamp_micros(F.lit(bookmark.merged_through).cast("bigint"))
-    sizes = log.agg(F.count("*"), F.count_if(is_later), F.unix_micros(F.max("ingested_at")))
-    log_rows, later_rows, latest = sizes.first()
-    if log_rows == bookmark.log_rows and not strict:
+    is_merge = lake.silver.recovered().exists()
+    loads, bookmark = regular_loads(lake), _Bookmark.load(lake)
+    new_loads = sorted(set(loads) - set(bookmark.loads))
+    if not new_loads and not strict:
         no_changes = lake.silver.read(()).withColumn("change", F.lit(None).cast("string"))
         return _report(lake, lake.refused_markets.count(), no_changes)
 
-    if bookmark.log_rows == log_rows - later_rows:
-        report = refine_silver(lake, log.filter(is_later), strict, lake.refused_markets.read())
-        merged_through = latest if later_rows else bookmark.merged_through
+    times = [F.unix_micros(end("ingested_at")) for end in (F.min, F.max)]
+    earliest, latest = lake.bronze.read(new_loads).agg(*times).first()
+    is_in_order = earliest is None or bookmark.latest is None or earliest > bookmark.latest
+    if bookmark.is_settled and is_in_order:
+        report = refine_silver(lake, accepted_rows(lake, new_loads), strict, lake.refused_markets.read())
     else:
-        merged_through = latest if lake.silver.exists() else None
-        report = refine_silver(lake, log, strict)
-    _Bookmark(log_rows, merged_through).save(lake)
+        report = refine_silver(lake, accepted_rows(lake, loads), strict)
+    latest = max((time for time in (latest, bookmark.latest) if time is not None), default=None)
+    _Bookmark(loads, latest, is_settled=is_merge).save(lake)
     return report
 
 
 @dataclass(frozen=True)
 class _Bookmark:
-    """The size of the raw log when silver was last refined, and the last ingestion time merged, in microseconds."""
+    """The loads that silver reflects, their last ingestion time in microseconds, and whether it has had a merge."""
 
-    log_rows: int | None = None
-    merged_through: int | None = None
+    loads: Sequence[str] = ()
+    latest: int | None = None
+    is_settled: bool = False
 
     @classmethod
     def load(cls, lake: Lakehouse) -> "_Bookmark":
-        path = cls._path(lake)
-        if lake.silver.exists() and folders.exists(lake.spark, path):
-            return cls(**json.loads(folders.read_text(lake.spark, path)))
-        return cls()
+        """The saved bookmark, unless the quarantine or the refused markets were written since."""
+        saved = folders.read_json(lake.spark, lake.progress("silver.json"))
+        is_valid = saved and saved.pop("stamps") == cls._stamps(lake) and lake.silver.exists()
+        return cls(**saved) if is_valid else cls()
 
     def save(self, lake: Lakehouse) -> None:
-        folders.publish_text(lake.spark, self._path(lake), json.dumps(asdict(self)))
+        saved = asdict(self) | {"stamps": self._stamps(lake)}
+        folders.write_text(lake.spark, lake.progress("silver.json"), json.dumps(saved))
 
     @staticmethod
-    def _path(lake: Lakehouse) -> str:
-        """Named after both tables' versions, so that a write to either from elsewhere leaves no bookmark."""
-        return f"{lake.progress('silver')}/{lake.refused_markets.version()}-{lake.quarantine.version()}.json"
+    def _stamps(lake: Lakehouse) -> list[str]:
+        return [lake.refused_markets.stamp(), lake.quarantine.stamp()]
 
 
 def _report(lake: Lakehouse, refused_count: int, changes: DataFrame) -> SilverReport:

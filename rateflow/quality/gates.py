@@ -70,12 +70,11 @@ def require_unique_keys(rows: DataFrame, on: Sequence[str]) -> None:
 
 
 def check_payloads(files: DataFrame) -> DataFrame:
-    """Each landed file's ``status`` and ``record_count``. It ``passed`` if it holds a record."""
-    parsed = files.select("market_id", "file_path", F.inline(F.array(parse_payload(F.col("content")))))
+    """Each file with its ``status`` and ``record_count`` in place of its content. It ``passed`` with any record."""
+    kept = [name for name in files.columns if name != "content"]
+    parsed = files.select(*kept, F.inline(F.array(parse_payload(F.col("content")))))
     record_count = F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint")
-    return parsed.select(
-        "market_id", "file_path", "status", record_count.alias("record_count"), (record_count > 0).alias("passed")
-    )
+    return parsed.select(*kept, "status", record_count.alias("record_count"), (record_count > 0).alias("passed"))
 
 
 def require_payloads(files: DataFrame) -> None:

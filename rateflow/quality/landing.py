@@ -8,7 +8,7 @@ from rateflow.functions.payloads import payload_fields, payload_records
 from rateflow.operators import merge
 from rateflow.operators.joins import lookup_join
 from rateflow.operators.observations import valid_observations
-from rateflow.quality.gates import enforce, expected_series, present_series
+from rateflow.quality.gates import check_payloads, enforce, expected_series, present_series
 from rateflow.schemas import DATE_FIELD, FILE_KEY, LOAD_ORDER, SERIES_KEY, SILVER_KEY, VALUE_FIELD
 from rateflow.sources.landing import UPLOAD_KEY, UPLOAD_ORDER, data_files, landed_records
 from rateflow.storage.scratch import materialize
@@ -35,6 +35,12 @@ def landing_inventory(listing: DataFrame, bronze: DataFrame, uploads: DataFrame
     )
 
 
+def payload_report(uploads: DataFrame) -> DataFrame:
+    """`check_payloads` for the latest upload of each data file. Contents are judged where they are read."""
+    checked = check_payloads(uploads.filter(is_data_path(F.col("file_path"))))
+    return merge.newest(checked, UPLOAD_KEY, UPLOAD_ORDER).drop(*UPLOAD_ORDER)
+
+
 def series_presence(markets: DataFrame, uploads: DataFrame, silver: DataFrame) -> DataFrame:
     """The series of registered markets that have no landed file, no silver row, or neither."""
     landed = uploads.filter(is_data_path(F.col("file_path"))).withColumnRenamed("file_path", "source_file")
@@ -76,18 +82,17 @@ def duplicate_payloads(uploads: DataFrame) -> DataFrame:
     Each file is reduced to a SHA-256 digest of its sorted distinct records, so no two files are compared.
     """
     dated = F.filter(payload_records(F.col("content")), lambda record: record[DATE_FIELD].isNotNull())
-    record_sets = data_files(uploads).withColumn("records", F.sort_array(dated)).drop("content")
+    record_sets = uploads.filter(is_data_path(F.col("file_path"))).withColumn("records", F.sort_array(dated))
     records = F.col("records")
     # array_distinct compares every struct with every other; in a sorted array the neighbour is enough.
     pairs = F.filter(records, lambda record, place: ~record.eqNullSafe(F.get(records, place - 1)))
-    digests = materialize(
-        record_sets.withColumn("pairs", pairs).select(
-            *UPLOAD_KEY,
-            *UPLOAD_ORDER,
-            F.sha2(F.to_json("pairs"), 256).alias("digest"),
-            F.size("pairs").cast("bigint").alias("pair_count"),
-        )
-    ).filter(F.col("pair_count") > 0)
+    digests = record_sets.withColumn("pairs", pairs).select(
+        *UPLOAD_KEY,
+        *UPLOAD_ORDER,
+        F.sha2(F.to_json("pairs"), 256).alias("digest"),
+        F.size("pairs").cast("bigint").alias("pair_count"),
+    )
+    digests = materialize(merge.newest(digests, UPLOAD_KEY, UPLOAD_ORDER).filter(F.col("pair_count") > 0))
     originals = (
         digests.groupBy("market_id", "digest")
         .agg(F.min_by("file_path", F.struct(*UPLOAD_ORDER)).alias("original_path"), F.count("*").alias("files"))

@@ -7,23 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateflow.analytics.real_rates import monthly_real_rates
-from rateflow.plans.backfill import backfill
+from rateflow.analytics.revisions import current_observations
+from rateflow.plans.backfill import load_backfill
 from rateflow.plans.bronze import compare_logs, ingest_bronze
 from rateflow.plans.gold import rebuild_gold, refresh_gold
 from rateflow.plans.medallion import run_medallion
-from rateflow.plans.quarantine import quarantine_bad_rows
+from rateflow.plans.quarantine import quarantine_bad_rows, reprocess_bad_rows
 from rateflow.plans.restart import run_journal, run_with_quarantine
 from rateflow.plans.silver import refine_silver
-from rateflow.schemas import BRONZE, POOLED_GOLD
+from rateflow.plans.tasks import LAYERS, bronze_task, gold_task, silver_task
+from rateflow.quality.gates import GateError
+from rateflow.schemas import BRONZE, GOLD, OBSERVATION, POOLED_GOLD
 from rateflow.sources.datasets import Dataset
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import earliest_uploads, overwriting_uploads, place_uploads
 from rateflow.sources.raw_log import RawLog
+from rateflow.storage.metastore import scratch_namespace
+from rateflow.storage.parquet import no_rows
+from rateflow.storage.scratch import materialize, scratch_folder
 from rateflow.streaming.ingest import replay_ingest, resume_ingest
 
 logger = logging.getLogger(__name__)
 
 INGEST_STOP = datetime(2025, 2, 15, tzinfo=UTC)
+BACKFILL_START = datetime(2025, 3, 1, tzinfo=UTC)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +62,13 @@ def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def quarantine_reprocess_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the notation of quarantined rows, merge those that become valid into silver, and show each row's fate."""
+    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+    lake.silver.overwrite(data.silver)
+    return reprocess_bad_rows(lake, data.bronze)
+
+
 def gold_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild gold: each market's monthly interest, inflation, real rate and trailing 12-month inflation."""
     gold = Lakehouse.scratch(spark).gold
@@ -92,9 +106,7 @@ def medallion_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark, history=data.bronze)
     lake.silver.overwrite(data.silver)
     place_uploads(data.uploads, lake.landing)
-    first, second = run_medallion(lake), run_medallion(lake)
-    logger.info("After the first run: %s. After the second: %s", first, second)
-    return lake.gold.read()
+    return _run_twice(lake)
 
 
 def medallion_restart_after_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +120,45 @@ def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded observations within the requested ranges over the current ones, and rebuild gold."""
     data = Dataset(spark, data_dir)
     lake = Lakehouse.scratch(spark, history=data.bronze)
-    backfill(lake, "requested_ranges", data.uploads, data.requests)
+    current = lake.observations("current", OBSERVATION)
+    current.overwrite(current_observations(data.bronze))
+    load_backfill(lake.bronze, current, "requested_ranges", data.uploads, data.requests)
+    rebuild_gold(lake.gold, current.read())
     return lake.gold.read()
 
 
+def scheduled_run_after_backfill(spark: SparkSession, data_dir: str, start: datetime = BACKFILL_START) -> DataFrame:
+    """Backfill from the uploads before ``start``, then run twice over the later ones; gold keeps the backfill."""
+    data, is_early = Dataset(spark, data_dir), F.col("uploaded_at") < start
+    lake = Lakehouse.scratch(spark, history=data.bronze)
+    lake.silver.overwrite(data.silver)
+    load_backfill(lake.bronze, lake.backfilled, "requested_ranges", data.uploads.filter(is_early), data.requests)
+
+    reopened = Lakehouse(spark, lake.root, history=data.bronze)
+    place_uploads(data.uploads.filter(~is_early), reopened.landing)
+    return _run_twice(reopened)
+
+
+def medallion_catalog_run(spark: SparkSession, data_dir: str, stop: datetime = INGEST_STOP) -> DataFrame:
+    """Run the stages as tasks that share only table names, before and after ``stop``; gold by name after each run."""
+    uploads, root = Dataset(spark, data_dir).uploads, scratch_folder(spark, "tasks")
+    landing, seen = f"{root}/landing", no_rows(spark, f"run_no int, {GOLD}")
+    with scratch_namespace(spark) as namespace:
+        names = {layer: f"{namespace}.{layer}" for layer in LAYERS}
+        for number, is_due in enumerate([F.col("uploaded_at") < stop, F.col("uploaded_at") >= stop], 1):
+            place_uploads(uploads.filter(is_due), landing)
+            try:
+                bronze_task(spark, names, f"{root}/bronze", landing)
+                silver_task(spark, names, f"{root}/silver")
+                gold_task(spark, names, f"{root}/gold")
+            except GateError as failure:
+                logger.warning("Run %d stopped: %s", number, failure)
+            else:
+                gold = spark.table(names["gold"]).withColumn("run_no", F.lit(number))
+                seen = seen.union(materialize(gold.select(*seen.columns)))
+    return seen
+
+
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str, stop: datetime = INGEST_STOP) -> DataFrame:
     """Ingest what landed before ``stop``, resume for the rest, and show which run read each record."""
     uploads, lake = Dataset(spark, data_dir).uploads, Lakehouse.scratch(spark)
@@ -137,3 +184,9 @@ def ingest_replay_after_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     replayed = RawLog(spark, lake.path("replayed_bronze"))
     replay_ingest(lake.landing, replayed, lake.progress("replayed_bronze"))
     return compare_logs(lake.bronze.read(), replayed.read())
+
+
+def _run_twice(lake: Lakehouse) -> DataFrame:
+    first, second = run_medallion(lake), run_medallion(lake)
+    logger.info("After the first run: %s. After the second: %s", first, second)
+    return lake.gold.read()

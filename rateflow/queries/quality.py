@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.operators import counts
-from rateflow.quality import coverage, gates, landing, layers, profiles
+from rateflow.quality import coverage, landing, layers, profiles
 from rateflow.sources.datasets import Dataset
-from rateflow.sources.landing import data_files, list_landing, place_uploads
+from rateflow.sources.landing import list_landing, place_uploads
 from rateflow.storage.scratch import scratch_folder
 
 
@@ -18,7 +18,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout and record count of every landed file; `gates.require_payloads` is the form that fails."""
-    return gates.check_payloads(data_files(Dataset(spark, data_dir).uploads))
+    return landing.payload_report(Dataset(spark, data_dir).uploads)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

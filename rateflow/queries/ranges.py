@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rateflow.analytics import ranges
 from rateflow.plans.extracts import read_extracts, write_extracts
 from rateflow.sources.datasets import Dataset
-from rateflow.storage.scratch import scratch_folder
+from rateflow.sources.lakehouse import Lakehouse
 
 
 def range_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each requested range as a JSON file in the landing format, and return what the files hold."""
-    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "extracts")
-    write_extracts(data.requests, data.silver, folder)
-    return read_extracts(spark, folder)
+    data, lake = Dataset(spark, data_dir), Lakehouse.scratch(spark)
+    write_extracts(data.requests, data.silver, lake.path("extracts"), lake.refused_requests)
+    return read_extracts(spark, lake.path("extracts"))
 
 
 def range_accumulated_rate(spark: SparkSession, data_dir: str) -> DataFrame:

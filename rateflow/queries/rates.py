@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateflow.analytics import inflation, interest, real_rates, returns
+from rateflow.analytics import inflation, interest, lineage, real_rates, returns
 from rateflow.sources.datasets import Dataset
 
 
@@ -16,6 +16,11 @@ def gold_calendar_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return real_rates.strict_calendar_rates(Dataset(spark, data_dir).silver)
 
 
+def gold_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored files behind each gold month's interest and inflation, and each figure without each file."""
+    return lineage.source_lineage(Dataset(spark, data_dir).silver)
+
+
 def latest_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered market's latest complete gold month, next to its inflation a year earlier."""
     data = Dataset(spark, data_dir)

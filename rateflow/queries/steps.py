@@ -14,6 +14,7 @@ from rateflow.sources import landing, merging
 from rateflow.sources.datasets import Dataset
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.storage.files import write_files
+from rateflow.storage.metastore import scratch_namespace
 from rateflow.storage.scratch import materialize, scratch_folder
 from rateflow.streaming.sinks import append_sink
 
@@ -52,18 +53,19 @@ def file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver read back from a stored, partitioned copy."""
+    """Silver read back by path from a stored, partitioned copy."""
     table = Lakehouse.scratch(spark).silver
     table.overwrite(Dataset(spark, data_dir).silver)
     return table.read()
 
 
 def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored copy of silver after it is replaced by the dated rows of the raw log."""
-    data, table = Dataset(spark, data_dir), Lakehouse.scratch(spark).silver
-    table.overwrite(data.silver)
-    table.overwrite(_dated(data))
-    return table.read()
+    """What the catalog name of a copy of silver gives after the dated rows of the raw log have replaced it."""
+    with scratch_namespace(spark) as namespace:
+        data, table = Dataset(spark, data_dir), Lakehouse.scratch(spark, namespace=namespace).silver
+        table.overwrite(data.silver)
+        table.overwrite(_dated(data))
+        return materialize(table.read())
 
 
 def match_keys(spark: SparkSession, data_dir: str) -> DataFrame:

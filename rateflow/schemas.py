@@ -15,10 +15,8 @@ BRONZE = "market_id bigint, raw_date string, raw_value string, ingested_at times
 QUARANTINE = f"{BRONZE}, date_problem string, value_problem string"
 SILVER = "market_id bigint, source_file string, obs_date date, rate decimal(10,4)"
 TIMED_SILVER = f"{SILVER}, ingested_at timestamp"
-CURRENT = (
-    "market_id bigint, series string, obs_date date, rate decimal(10,4), source_file string, "
-    "ingested_at timestamp"
-)
+OBSERVATION = "market_id bigint, series string, obs_date date, rate decimal(10,4)"
+CURRENT = f"{OBSERVATION}, source_file string, ingested_at timestamp"
 POOLED_GOLD = (
     "month string, nominal_rate decimal(11,4), inflation_rate decimal(10,4), real_rate decimal(25,4), "
     "inflation_12m double"

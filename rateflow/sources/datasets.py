@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.schemas import BRONZE, SILVER
-from rateflow.session import tune
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import read_landing
 from rateflow.storage import folders
@@ -67,9 +66,9 @@ class Dataset:
         return self.read("holidays")
 
     def read(self, name: str) -> DataFrame:
-        """The table called ``name``, on a session that `tune` has set to split it finely enough."""
-        return tune(self.spark).read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """The table called ``name``."""
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def _lake(self) -> Lakehouse | None:
-        lake = Lakehouse(tune(self.spark), self.folder)
+        lake = Lakehouse(self.spark, self.folder)
         return lake if folders.exists(self.spark, lake.bronze.path) else None

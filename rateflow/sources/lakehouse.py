@@ -1,15 +1,19 @@
 """Where the layers live."""
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rateflow import schemas
 from rateflow.session import shuffle_partitions
 from rateflow.sources.raw_log import RawLog
 from rateflow.sources.tables import Layout, Table
+from rateflow.storage.metastore import table_location
 from rateflow.storage.scratch import scratch_folder
 
 TASKS_PER_BUCKET = 256
@@ -20,7 +24,9 @@ class Lakehouse:
     """All locations of one installation, so that no two stages can disagree about a path.
 
     Each lies at ``<root>/<name>`` unless ``paths`` names another place, as in ``{"landing": "s3a://drop"}``.
-    ``history`` is an earlier raw log, which bronze continues without copying it.
+    With a ``namespace``, every table is a catalog table in it; ``names`` does that for single ones, as in
+    ``{"gold": "reports.real_rates"}``. A table that the catalog has already is used wherever it lies.
+    ``history`` is an earlier raw log, which bronze continues without copying it. ``layout`` is for new tables.
     """
 
     spark: SparkSession
@@ -28,42 +34,49 @@ class Lakehouse:
     paths: Mapping[str, str] = field(default_factory=dict)
     history: DataFrame | None = None
     layout: Layout = Layout()
+    namespace: str | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, history: DataFrame | None = None) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession, **settings) -> "Lakehouse":
         """A new installation in scratch space, with as many buckets as suit the session's parallelism."""
         layout = Layout(market_buckets=math.ceil(shuffle_partitions(spark) / TASKS_PER_BUCKET))
-        return cls(spark, scratch_folder(spark, "lakehouse"), history=history, layout=layout)
+        return cls(spark, scratch_folder(spark, "lakehouse"), layout=layout, **settings)
 
     @property
     def landing(self) -> str:
         """The folder that downloads are placed in."""
         return self.path("landing")
 
-    @property
+    @cached_property
     def bronze(self) -> RawLog:
-        return RawLog(self.spark, self.path("bronze"), history=self.history)
+        return RawLog(self.spark, history=self.history, **self._address("bronze"))
 
-    @property
+    @cached_property
     def silver(self) -> Table:
         """Typed observations per market, file and date. Overlapping files are all kept."""
-        return self.observations("silver", schemas.SILVER, schemas.SILVER_KEY)
+        return self.observations("silver", schemas.SILVER)
 
-    @property
-    def current(self) -> Table:
-        """Typed observations per market, series and date. The newest delivery replaces the others."""
-        return self.observations("current", schemas.CURRENT, schemas.OBSERVATION_KEY)
+    @cached_property
+    def backfilled(self) -> Table:
+        """The rates that backfills have settled, per market, series and date. In gold they replace those of silver."""
+        return self.observations("backfilled", schemas.OBSERVATION)
 
-    @property
+    @cached_property
     def gold(self) -> Table:
-        return self.table("gold", schemas.GOLD)
+        return self.months("gold")
 
-    @property
+    @cached_property
     def refused_markets(self) -> Table:
         """The markets that the last silver run refused, with their number of null dates."""
         return self.table("refused_markets", "market_id bigint, null_keys bigint")
 
-    @property
+    @cached_property
+    def refused_requests(self) -> Table:
+        """The requests for which the last extract found no records."""
+        return self.table("refused_requests", "request_id bigint")
+
+    @cached_property
     def quarantine(self) -> Table:
         """The raw rows of the files that were set aside for a bad date. Silver runs leave those files out."""
         return self.table("quarantine", schemas.QUARANTINE)
@@ -71,20 +84,24 @@ class Lakehouse:
     def path(self, name: str) -> str:
         return self.paths.get(name, f"{self.root}/{name}")
 
-    def progress(self, stream: str) -> str:
-        """The checkpoint of a stream. It lies outside the landing folder, so it is never listed as data."""
-        return f"{self.path('progress')}/{stream}"
+    def progress(self, job: str) -> str:
+        """Where a job notes how far it has come. It lies outside the landing folder, so it is never listed as data."""
+        return f"{self.path('progress')}/{job}"
 
-    def table(self, name: str, schema: str, dated_by: Column | str | None = None) -> Table:
+    def table(self, name: str, schema: str, dated_by: Column | str | None = None, by_batch: bool = False) -> Table:
         """The table called ``name``, partitioned by the period of ``dated_by`` if that is given."""
-        return Table(self.spark, self.path(name), schema, dated_by, Layout(self.layout.months))
+        options = {"dated_by": dated_by, "initial_layout": Layout(self.layout.months), "by_batch": by_batch}
+        return Table(self.spark, schema=schema, **options, **self._address(name))
+
+    def observations(self, name: str, schema: str) -> Table:
+        """A table whose key holds the market and the date."""
+        return replace(self.table(name, schema, "obs_date"), initial_layout=self.layout)
 
-    def observations(self, name: str, schema: str, key: Sequence[str], dated_by: Column | str = "obs_date") -> Table:
-        """A table whose ``key`` holds the market and the date. All such tables are partitioned alike."""
-        return Table(self.spark, self.path(name), schema, dated_by, self.layout, key)
+    def months(self, name: str) -> Table:
+        """A gold table, with each market's latest month first. One revision reaches a year, so that is its period."""
+        table = self.table(name, schemas.GOLD, F.col("month").cast("date"))
+        return replace(table, initial_layout=replace(self.layout, months=12), order=("market_id", F.desc("month")))
 
-    def publish(self, namespace: str) -> None:
-        """Make the three layers, as they are now, readable in SQL as views in ``namespace``."""
-        self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-        for name, layer in {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}.items():
-            layer.publish(f"{namespace}.{name}")
+    def _address(self, table: str) -> dict[str, str | None]:
+        name = self.names.get(table, self.namespace and f"{self.namespace}.{re.sub('[^a-zA-Z0-9]', '_', table)}")
+        return {"name": name, "path": name and table_location(self.spark, name) or self.path(table)}

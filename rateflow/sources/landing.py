@@ -3,6 +3,7 @@
 Files outside a numbered folder belong to `DEFAULT_MARKET`, so a single pair of series needs no subfolder.
 """
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.paths import from_storage_name, is_data_path, percent_decode, to_storage_name
 from rateflow.functions.payloads import payload_records
-from rateflow.operators.merge import newest
+from rateflow.operators.joins import lookup_join
 from rateflow.schemas import DATE_FIELD, RECORD, VALUE_FIELD
 from rateflow.session import TUNING, temporary_settings, unset_settings
 from rateflow.storage import folders
@@ -26,18 +27,17 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
     """What the folder holds after all ``uploads``: a later upload overwrites the same path."""
-    return newest(uploads, UPLOAD_KEY, UPLOAD_ORDER)
+    return _with_choice(uploads, F.max).filter("is_chosen").drop("is_chosen")
 
 
 def earliest_uploads(uploads: DataFrame) -> DataFrame:
     """What each path held before it was first overwritten."""
-    return newest(uploads, UPLOAD_KEY, UPLOAD_ORDER, reverse=True)
+    return _with_choice(uploads, F.min).filter("is_chosen").drop("is_chosen")
 
 
 def overwriting_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads to a path that was already taken."""
-    first_ids = earliest_uploads(uploads.select(*UPLOAD_KEY, *UPLOAD_ORDER)).select("upload_id")
-    return uploads.join(first_ids, "upload_id", "left_anti")
+    return _with_choice(uploads, F.min).filter("NOT is_chosen").drop("is_chosen")
 
 
 def data_files(uploads: DataFrame) -> DataFrame:
@@ -103,11 +103,20 @@ def json_scan(spark: SparkSession, path: str, schema: str = RECORD, multiline: b
         return spark.read.schema(schema).json(path, multiLine=multiline, recursiveFileLookup=True)
 
 
+def _with_choice(uploads: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    """Marks one upload of each path. Only keys and times are shuffled to choose it, and only shared paths looked up."""
+    chosen_id = choose(F.struct(*UPLOAD_ORDER))["upload_id"].alias("chosen_id")
+    shared = uploads.groupBy(*UPLOAD_KEY).agg(chosen_id, F.count("*").alias("count")).filter("count > 1")
+    is_chosen = F.coalesce("chosen_id", "upload_id") == F.col("upload_id")
+    return lookup_join(uploads, shared, UPLOAD_KEY, "left").select(*uploads.columns, is_chosen.alias("is_chosen"))
+
+
 def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
     # The prefix is skipped by its depth, since sources differ in how they escape it and spell its scheme.
     depth = len([part for part in folders.qualified(files.sparkSession, folder).split("/") if part])
     name = percent_decode(F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", ""))
-    return files.select(
+    # Spark hides most names that start with an underscore, but not those of Parquet's metadata.
+    return files.filter(is_data_path(name)).select(
         F.xxhash64(name).alias("upload_id"),
         *_file_identity(name),
         F.col("modificationTime").alias("uploaded_at"),

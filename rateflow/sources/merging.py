@@ -1,6 +1,7 @@
 """Merging rows into a stored table, rewriting as little of it as possible."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,55 +12,64 @@ from rateflow.sources.tables import Table
 from rateflow.storage.scratch import materialize_and_measure
 
 
+@dataclass(frozen=True)
+class Changes:
+    """The inserts and updates that a ``table`` keyed ``on`` some columns is about to get, stored and measured."""
+
+    table: Table
+    on: Sequence[str]
+    rows: DataFrame
+    partitions: list[int]
+    updated_partitions: list[int]
+    update_size: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, table: Table, on: Sequence[str]) -> "Changes":
+        """From rows that have the table's columns and a ``change``."""
+        updated = F.when(F.col("change") == UPDATE, table.partition)
+        measures = F.collect_set(table.partition), F.collect_set(updated), update_bytes(rows)
+        return cls(table, on, *materialize_and_measure(rows, *measures))
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """Some ``stored`` rows as they will be after `write`, and all the inserts."""
+        return apply_changes(stored, self.rows, self.on, self.update_size)
+
+    def write(self) -> DataFrame:
+        """Rewrite the partitions with updates, append to those that only gain rows, and return the changes."""
+        table, updated = self.table, self.updated_partitions
+        is_rewritten = table.partition.isin(*updated)
+        if updated:
+            rows = apply_changes(table.read(updated), self.rows.filter(is_rewritten), self.on, self.update_size)
+            table.overwrite_partitions(rows, updated)
+        if len(self.partitions) > len(updated):
+            table.append(self.rows.filter(~is_rewritten))
+        return self.rows
+
+
 def create_or_upsert(source: DataFrame, table: Table, on: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Create an absent table from ``source`` as it is, repeats included, or else `merge_into` it."""
-    return merge_into(source, table, on, order_by) if table.exists() else _create(source, table)
+    """Create an absent table from its first rows as they are, repeats included, or else `merge_into` it."""
+    if table.exists():
+        return merge_into(source, table, on, order_by)
+    if not source.isEmpty():
+        table.overwrite(source)
+    return table.read().withColumn("change", F.lit(INSERT))
 
 
 def merge_into(
     source: DataFrame, table: Table, on: Sequence[str], order_by: Sequence[str] = (), only_newer: bool = False
 ) -> DataFrame:
-    """Upsert ``source`` and return the `key_changes` made. The table's partition must follow from the key."""
-    if not table.exists():
-        return _create(key_changes(table.read(), source, on, order_by), table)
-    return write_changes(key_changes(_within_reach(source, table, on), source, on, order_by, only_newer), table, on)
-
-
-def write_changes(changes: DataFrame, table: Table, on: Sequence[str]) -> DataFrame:
-    """Apply inserts and updates in one write, or in none if there are none, and return them.
-
-    A partition that only gains rows is appended to, not rewritten. Where the updates are measured to be few,
-    the other partitions are rewritten without a shuffle.
-    """
-    updated_partitions = F.collect_set(F.when(F.col("change") == UPDATE, table.partition))
-    changes, change_count, rewritten, update_size = materialize_and_measure(
-        changes, F.count("*"), updated_partitions, update_bytes(changes)
-    )
-    if change_count:
-        table.overwrite_partitions(apply_changes(table.read(rewritten), changes, on, update_size), rewritten)
-    return changes
+    """Upsert ``source`` and return the changes made. If the job dies, the same call again makes the missing ones."""
+    return find_changes(source, table, on, order_by, only_newer).write()
 
 
-def fold_into(
-    rows: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame], tag: str | None = None
-) -> list[int]:
-    """Replace the partitions that ``rows`` reach by ``combine`` of their stored and new rows, and return them.
-
-    Pass a ``tag`` if folding the same rows twice would count them twice.
-    """
-    reached = [number for (number,) in rows.select(table.partition).distinct().collect()]
-    if reached:
-        both = table.read(reached).unionByName(rows, allowMissingColumns=True)
-        table.overwrite_partitions(combine(both), reached, tag)
-    return reached
-
-
-def _create(rows: DataFrame, table: Table) -> DataFrame:
-    table.overwrite(rows)
-    return table.read().withColumn("change", F.lit(INSERT))
+def find_changes(
+    source: DataFrame, table: Table, on: Sequence[str], order_by: Sequence[str] = (), only_newer: bool = False
+) -> Changes:
+    """The `key_changes` of upserting ``source``. The table's partition must follow from the key."""
+    return Changes.of(key_changes(within_reach(source, table, on), source, on, order_by, only_newer), table, on)
 
 
-def _within_reach(source: DataFrame, table: Table, on: Sequence[str]) -> DataFrame:
+def within_reach(source: DataFrame, table: Table, on: Sequence[str]) -> DataFrame:
     """The stored rows that could match ``source``, so that a small batch does not shuffle a large table.
 
     They lie in its partitions and, if those are few enough to broadcast, share its values of all key columns
@@ -68,5 +78,5 @@ def _within_reach(source: DataFrame, table: Table, on: Sequence[str]) -> DataFra
     owner = list(on[:-1] or on)
     owners = source.select(*owner, table.partition.alias("_partition")).distinct()
     owners, size, partitions = materialize_and_measure(owners, F.sum(row_bytes(owners)), F.collect_set("_partition"))
-    stored = table.read(partitions)
+    stored = table.recovered().read(partitions)
     return stored.join(F.broadcast(owners), owner, "left_semi") if fits_broadcast(table.spark, size) else stored

@@ -1,79 +1,75 @@
 """The bronze table: an append-only log of records as they arrived."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.schemas import BRONZE
 from rateflow.storage import folders
-from rateflow.storage.parquet import conform, no_rows, publish_view, write_parquet
+from rateflow.storage.metastore import register_table
+from rateflow.storage.parquet import conform, read_parquet, write_parquet
+
+LOAD = "load"
+# How the tags of loads begin, by where they come from, and the tag that stands for an earlier log.
+INGESTED = "ingested-"
+BACKFILLED = "backfill-"
+HISTORY = "history"
 
 
 @dataclass(frozen=True)
 class RawLog:
-    """Rows that the ingestion stream wrote, rows loaded in bulk, such as backfills, and an optional ``history``.
+    """A Parquet table with one partition for each load, which never changes once it is there.
 
-    The first two lie in separate folders because Spark's streaming sink hides files that it did not write itself.
-    ``history`` is a table from before this log began. It is read where it lies and never written to.
+    ``history`` is a table from before this log began. It is read where it lies and never written to. A catalog
+    ``name`` would not show it, so a log can have only one of the two.
     """
 
     spark: SparkSession
     path: str
     schema: str = BRONZE
     history: DataFrame | None = None
+    name: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.name and self.history is not None:
+            raise ValueError(f"{self.name} would miss the log's history; append it as a load instead")
 
-    @property
-    def stream_sink(self) -> str:
-        return f"{self.path}/streamed"
+    def loads(self) -> list[str]:
+        """The tags of all loads."""
+        stored = [unquote(name.partition("=")[2]) for name in folders.names_in(self.spark, self.path, f"{LOAD}=.+")]
+        return stored if self.history is None else [HISTORY, *stored]
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Load rows in bulk, all of them or none. A second load with the same ``tag`` does nothing."""
+        """Add a load, all of it or none. A second load with the same ``tag`` does nothing."""
         attempt = uuid4().hex
-        target = f"{self._bulk_loads}/load-{quote(tag or attempt, safe='')}"
+        target = self._folder(tag or attempt)
         if not folders.exists(self.spark, target):
-            hidden = f"{self._bulk_loads}/_{attempt}"
+            hidden = f"{self.path}/_{attempt}"
             write_parquet(conform(rows, self.schema), hidden)
             folders.rename(self.spark, hidden, target)
+        self.register()
 
-    def read(self) -> DataFrame:
-        """The whole log."""
-        return self.read_unstreamed().union(self._scan(self.stream_sink))
+    def register(self) -> None:
+        """Make all loads readable under the log's name, if it has one."""
+        if self.name:
+            register_table(self.spark, self.name, self.path, self.schema, [f"{LOAD} string"])
 
-    def has_unstreamed(self) -> bool:
-        return self.history is not None or folders.exists(self.spark, self._bulk_loads)
-
-    def read_unstreamed(self) -> DataFrame:
-        """The rows that the ingestion stream does not know about."""
-        loaded = self._scan(self._bulk_loads)
-        return loaded if self.history is None else conform(self.history, self.schema).union(loaded)
+    def read(self, loads: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given ``loads``, or else of the whole log."""
+        loads = self.loads() if loads is None else loads
+        if self.history is not None and HISTORY in loads:
+            return conform(self.history, self.schema).union(self.read(set(loads) - {HISTORY}))
+        return read_parquet(self.spark, self.schema, [self._folder(tag) for tag in loads])
 
     def follow(self) -> DataFrame:
         """The whole log as a stream."""
         if self.history is not None:
             raise ValueError("A stream would miss the log's history; load it with replay_history instead")
-        return self.follow_ingested().union(self._stream(self._bulk_loads))
-
-    def follow_ingested(self) -> DataFrame:
-        """The rows that came from the landing folder, as a stream."""
-        return self._stream(self.stream_sink)
-
-    def publish(self, view_name: str) -> None:
-        """Point a catalog view at everything added to the log, which leaves out its history."""
-        locations = {self.stream_sink: self.stream_sink, self._bulk_loads: f"{self._bulk_loads}/load-*"}
-        filled = [location for folder, location in locations.items() if not self._scan(folder).isEmpty()]
-        publish_view(self.spark, view_name, self.schema, filled)
-
-    @property
-    def _bulk_loads(self) -> str:
-        return f"{self.path}/loaded"
-
-    def _scan(self, folder: str) -> DataFrame:
-        if folders.exists(self.spark, folder):
-            return self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
-        return no_rows(self.spark, self.schema)
+        folders.make_folder(self.spark, self.path)
+        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
-    def _stream(self, folder: str) -> DataFrame:
-        folders.make_folder(self.spark, folder)
-        return self.spark.readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+    def _folder(self, tag: str) -> str:
+        return f"{self.path}/{LOAD}={quote(tag, safe='')}"

@@ -1,16 +1,17 @@
-"""Stored tables on plain Parquet.
+"""Stored tables: ordinary partitioned Parquet, which any reader can open by its path or by its catalog name.
 
-Overwriting a Parquet folder in place loses it if the job dies, and a merge cannot read the folder it is
-overwriting. So every write goes to a new numbered folder, and ends by saving the list of folders that now make
-up the table. A failed write leaves the table as it was, and nothing is ever deleted. A table has one writer at
-a time.
+Partitions are replaced by Spark's dynamic partition overwrite. That can lose a partition if the job dies while it
+commits, so rows that could not be computed again are staged first, and the next job writes them once more.
+A table has one writer at a time.
 """
 
+import hashlib
 import json
-from bisect import bisect_left
+import re
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateflow.functions.dates import month_index
+from rateflow.session import temporary_settings
 from rateflow.storage import folders
-from rateflow.storage.parquet import conform, no_rows, publish_view, write_parquet
+from rateflow.storage.metastore import register_table
+from rateflow.storage.parquet import conform, measured_writer, no_rows, read_parquet, write_parquet
+
+PARTITION = "period"
+BATCH = "batch"
+
+_DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
 
 @dataclass(frozen=True)
@@ -27,22 +35,18 @@ class Layout:
     """How a table is cut into numbered partitions: by periods of ``months``, and by ``market_buckets``.
 
     A merge rewrites whole partitions. Periods confine the daily load of all markets, and buckets the revision of
-    one market's history. With more data, shorten the periods and add buckets.
+    one market's history. With more data, add buckets.
     """
 
-    months: int = 12
+    months: int = 1
     market_buckets: int = 1
 
-    @property
-    def name(self) -> str:
-        return f"by_{self.months}_months_{self.market_buckets}_buckets"
-
     def period(self, day: Column | str) -> Column:
-        """The number of the period that holds ``day``. By default it is the year."""
-        return F.floor(month_index(day) / self.months)
-
-    def bucket(self, partition: int) -> int:
-        return partition % self.market_buckets
+        """The first month of the period that holds ``day``, as the number yyyyMM."""
+        if self.months == 1:
+            return F.year(day) * 100 + F.month(day)
+        first = F.floor(month_index(day) / self.months) * self.months
+        return F.floor(first / 12) * 100 + first % 12 + 1
 
     def partition(self, day: Column | str) -> Column:
         """The number of a row's partition. Later periods have higher numbers."""
@@ -53,121 +57,153 @@ class Layout:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table at ``path``, which exists from its first write on.
+    """A table at ``path``, which exists from its first write on. With a ``name`` it is used through the catalog.
 
-    With ``dated_by``, a date that is never null, it is partitioned by ``layout``. Where that has buckets, each
-    partition's rows are gathered and sorted by ``key`` before they are written, which keeps files few and compact.
-    A write with the same ``tag`` as the last tagged one does nothing, which makes a redelivered batch harmless.
+    With ``dated_by``, a date that is never null, it is partitioned: by ``initial_layout`` when it is created, and
+    the same way ever after. Files are sorted by ``order``. A table that is filled `by_batch` keeps each batch apart.
     """
 
     spark: SparkSession
     path: str
     schema: str
     dated_by: Column | str | None = None
-    layout: Layout = Layout()
-    key: Sequence[str] = ()
+    initial_layout: Layout = Layout()
+    name: str | None = None
+    order: Sequence[Column | str] = ()
+    by_batch: bool = False
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @cached_property
+    def layout(self) -> Layout:
+        stored = folders.read_json(self.spark, self._layout_file)
+        return Layout(**stored) if stored else self.initial_layout
+
     @property
     def partition(self) -> Column:
-        """The partition of a row. An unpartitioned table has the single partition 0."""
-        return F.lit(0) if self.dated_by is None else self.layout.partition(self.dated_by)
+        """The partition of a row. An undated table has the single partition 0."""
+        return (F.lit(0) if self.dated_by is None else self.layout.partition(self.dated_by)).cast("bigint")
 
     def exists(self) -> bool:
-        return self._has_version(1)
-
-    def version(self) -> int:
-        """The number of the last write; 0 if there was none. A stream leaves too many to list, so it is searched."""
-        limit = 1
-        while self._has_version(limit):
-            limit *= 2
-        return bisect_left(range(1, limit), True, key=lambda number: not self._has_version(number))
-
-    def last_tag(self) -> str | None:
-        return self._saved(self.version())["tag"]
+        return folders.exists(self.spark, self._layout_file)
 
     def partitions(self) -> list[int]:
-        """The partitions that hold files."""
-        return sorted(set(self._contents().values()))
-
-    def folders(self, partitions: Collection[int] | None = None) -> list[str]:
-        """The folders that make up the table. A retention job may remove data folders not listed here."""
-        contents = self._contents()
-        if partitions is not None:
-            self._require_own_layout(contents)
-        wanted = set(contents.values() if partitions is None else partitions)
-        return [f"{self.path}/{name}" for name, number in contents.items() if number in wanted]
+        names = folders.names_in(self.spark, self.path, f"{PARTITION}=-?[0-9]+")
+        return sorted(int(name.partition("=")[2]) for name in names)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows stored now, optionally of some partitions only. Later writes do not change the result."""
-        if stored := self.folders(partitions):
-            return self.spark.read.schema(self.schema).parquet(*stored)
-        return no_rows(self.spark, self.schema)
+        """The stored rows, optionally of some partitions only. Use them before the next write replaces their files."""
+        if self.name:
+            rows = self.spark.table(self._catalog_name)
+            rows = rows if partitions is None else rows.filter(F.col(PARTITION).isin(*partitions))
+        elif partitions is None:
+            rows = read_parquet(self.spark, self.schema, [self.path] if folders.exists(self.spark, self.path) else [])
+        else:
+            stored = sorted(set(partitions) & set(self.partitions()))
+            rows = read_parquet(self.spark, self.schema, [self._folder(number) for number in stored])
+        return rows.select(*self.columns)
 
     def count(self) -> int:
         return self.read().count()
 
-    def overwrite(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Replace the whole table. Like the other writes, it returns the number of rows written."""
-        return self.overwrite_partitions(rows, self.partitions(), tag)
+    def stamp(self) -> str:
+        """A digest of the table's file names. Spark never reuses one, so it changes whenever rows are written."""
+        return hashlib.sha256("\n".join(sorted(self.read().inputFiles())).encode()).hexdigest()
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace the whole table by rows that do not come from it, and return their number."""
+        return self.recovered()._replace(self._arranged(rows), self.partitions())
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> int:
+    def append(self, rows: DataFrame) -> int:
         """Add rows and leave the stored ones untouched."""
-        return self.overwrite_partitions(rows, (), tag)
-
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int], tag: str | None = None) -> int:
-        """In one step, drop what ``partitions`` hold and add ``rows``, which may belong to any partition."""
-        version = self.version()
-        saved, replaced = self._saved(version), set(partitions)
-        if tag and tag == saved["tag"]:
-            return 0
-        kept = {name: number for name, number in saved["folders"].items() if number not in replaced}
-        self._require_own_layout(kept)
-        row_count, added = self._write(conform(rows, self.schema), f"{version + 1:08d}-{uuid4().hex[:12]}")
-        contents = json.dumps({"tag": tag or saved["tag"], "folders": kept | added})
-        folders.publish_text(self.spark, self._version_file(version + 1), contents)
-        return row_count
+        return self.recovered()._write(self._arranged(rows), "append")[0]
+
+    def write_batch(self, rows: DataFrame, tag: str) -> list[int]:
+        """Store the batch ``tag`` in a table filled ``by_batch``, and return its partitions. Twice is like once."""
+        return self._write(self._arranged(rows).withColumn(BATCH, F.lit(tag)), "overwrite")[1]
+
+    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int]) -> int:
+        """Replace ``partitions`` by ``rows``, which may be computed from them once the table is `recovered`."""
+        staging = f"{self._staging}/{uuid4().hex}"
+        with folders.removed_on_success(self.spark, staging):
+            write_parquet(conform(rows, self.schema), f"{staging}/rows")
+            folders.publish_text(self.spark, f"{staging}/pending.json", json.dumps(sorted(partitions)))
+            return self._apply(staging)
+
+    def recovered(self) -> "Table":
+        """This table, after finishing any `overwrite_partitions` that died with all its rows staged."""
+        for name in folders.names_in(self.spark, self._staging, ".+"):
+            if folders.exists(self.spark, f"{self._staging}/{name}/pending.json"):
+                self._apply(f"{self._staging}/{name}")
+        return self
 
     def compact(self) -> int:
-        """Rewrite the partitions that appends have spread over several folders."""
-        crowded = [number for number, count in Counter(self._contents().values()).items() if count > 1]
+        """Rewrite the partitions that hold the files of several writes."""
+        # Spark names all files of one write after the same id.
+        pattern = rf".*/{PARTITION}=(-?[0-9]+)/part-[0-9]+-(.{{36}})"
+        writes = {re.match(pattern, file).groups() for file in self.recovered().read().inputFiles()}
+        crowded = [int(number) for number, count in Counter(number for number, _ in writes).items() if count > 1]
         return self.overwrite_partitions(self.read(crowded), crowded) if crowded else 0
 
-    def publish(self, view_name: str) -> None:
-        """Point a catalog view at the rows stored now, for SQL users and dashboards."""
-        names = ",".join(self._contents())
-        publish_view(self.spark, view_name, self.schema, [f"{self.path}/{{{names}}}"] if names else [])
-
-    def _version_file(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:08d}.json"
-
-    def _has_version(self, version: int) -> bool:
-        return folders.exists(self.spark, self._version_file(version))
-
-    def _saved(self, version: int) -> dict:
-        if not version:
-            return {"tag": None, "folders": {}}
-        return json.loads(folders.read_text(self.spark, self._version_file(version)))
-
-    def _contents(self) -> dict[str, int]:
-        """The table's folders, each with the partition that it belongs to."""
-        return self._saved(self.version())["folders"]
-
-    def _require_own_layout(self, names: Collection[str]) -> None:
-        """Under another layout the same numbers mean other rows, and a merge would miss the keys it should update."""
-        if self.dated_by is not None and any(f"/{self.layout.name}=" not in name for name in names):
-            raise ValueError(f"{self.path} is not stored with {self.layout}; overwrite it whole to change its layout")
-
-    def _write(self, rows: DataFrame, name: str) -> tuple[int, dict[str, int]]:
-        folder, part = f"{self.path}/{name}", self.layout.name
-        if self.dated_by is None:
-            (row_count,) = write_parquet(rows, folder, [F.count("*")])
-            return row_count, {name: 0}
-        rows = rows.withColumn(part, self.partition)
-        if self.layout.market_buckets > 1:
-            rows = rows.hint("rebalance", part).sortWithinPartitions(part, *self.key)
-        row_count, written = write_parquet(rows, folder, [F.count("*"), F.collect_set(part)], [part])
-        return row_count, {f"{name}/{part}={number}": number for number in written}
+    @property
+    def _layout_file(self) -> str:
+        return f"{self.path}/_layout.json"
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_staging"
+
+    @property
+    def _partition_types(self) -> dict[str, str]:
+        return {PARTITION: "bigint", BATCH: "string"} if self.by_batch else {PARTITION: "bigint"}
+
+    @cached_property
+    def _catalog_name(self) -> str:
+        if self.exists() or not self.spark.catalog.tableExists(self.name):
+            partitioned_by = [f"{name} {kind}" for name, kind in self._partition_types.items()]
+            register_table(self.spark, self.name, self.path, self.schema, partitioned_by)
+        return self.name
+
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{PARTITION}={partition}"
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Each partition's rows gathered, so that it gets few files. Spark splits one that is too large for a task."""
+        rows = conform(rows, self.schema).withColumn(PARTITION, self.partition)
+        if self.dated_by is not None:
+            rows = rows.hint("rebalance", PARTITION)
+        return rows.sortWithinPartitions(PARTITION, *self.order) if self.order else rows
+
+    def _apply(self, staging: str) -> int:
+        rows = self._arranged(read_parquet(self.spark, self.schema, [f"{staging}/rows"]))
+        row_count = self._replace(rows, folders.read_json(self.spark, f"{staging}/pending.json"))
+        folders.rename(self.spark, f"{staging}/pending.json", f"{staging}/applied.json")
+        return row_count
+
+    def _replace(self, rows: DataFrame, partitions: Collection[int]) -> int:
+        row_count, written = self._write(rows, "overwrite")
+        # A dynamic overwrite passes over the partitions that get no rows.
+        for number in set(partitions) - set(written):
+            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self._folder(number))
+        if self.name:
+            self.spark.catalog.refreshTable(self.name)
+        return row_count
+
+    def _write(self, rows: DataFrame, mode: str) -> list:
+        is_new = not self.exists()
+        if is_new and folders.names_in(self.spark, self.path, rf"(?![_.]|{PARTITION}=).+"):
+            raise ValueError(f"{self.path} already holds other data, which is not taken over")
+        with (
+            temporary_settings(rows.sparkSession, _DYNAMIC_OVERWRITE),
+            measured_writer(rows, [F.count("*"), F.collect_set(PARTITION)]) as (writer, measures),
+        ):
+            if self.name:
+                writer.mode(mode).insertInto(self._catalog_name)
+                self.spark.catalog.refreshTable(self.name)
+            else:
+                writer.mode(mode).partitionBy(*self._partition_types).parquet(self.path)
+        if is_new:
+            folders.publish_text(self.spark, self._layout_file, json.dumps(asdict(self.layout)))
+        return measures

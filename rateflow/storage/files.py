@@ -6,18 +6,23 @@ Arrow's file systems inside tasks. The folder must be on storage that every exec
 
 import posixpath
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rateflow.session import ship_with_tasks
+from rateflow.session import ship_with_tasks, shuffle_partitions
 from rateflow.storage import folders
+from rateflow.storage.scratch import materialize_and_measure
 
 ship_with_tasks(__name__)
 
+ENTRIES_PER_BATCH = 10_000
+
 _ARROW_SCHEMES = {"s3a": "s3"}
 _ENTRY = "name string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 _ENTRY_TYPES = (pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.bool_())
@@ -50,25 +55,27 @@ def write_files(files: DataFrame, folder: str) -> None:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``name``, ``size_bytes`` and ``modified_at`` of every file below ``folder``, at any depth.
 
-    The folder's own entries are spread over the executors, which walk the subfolders in parallel.
+    The tree is listed level by level, and each level's folders are spread over the executors anew. So one large
+    subtree is shared out like any other.
     """
     root = folders.qualified(spark, folder)
 
-    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = _open(root)
-        yield _entries(file_system.get_file_info(fs.FileSelector(base, allow_not_found=True)), base)
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = _open(root)
         for batch in batches:
-            yield batch
-            for name in batch.filter(batch["is_folder"])["name"].to_pylist():
-                found = file_system.get_file_info(fs.FileSelector(f"{base}/{name}", recursive=True))
-                yield _entries(found, base).cast(batch.schema)
-
-    top = spark.range(1, numPartitions=1).mapInArrow(list_top, _ENTRY)
-    entries = top.repartition(spark.sparkContext.defaultParallelism, "name").mapInArrow(descend, _ENTRY)
-    return entries.filter("NOT is_folder").drop("is_folder")
+            for name in batch["name"].to_pylist():
+                found = file_system.get_file_info(fs.FileSelector(f"{base}/{name}".rstrip("/"), allow_not_found=True))
+                for start in range(0, len(found), ENTRIES_PER_BATCH):
+                    yield _entries(found[start : start + ENTRIES_PER_BATCH], base)
+
+    levels, pending, folder_count = [], spark.sql("SELECT '' AS name"), 1
+    while folder_count:
+        spread = pending.repartition(min(folder_count, shuffle_partitions(spark)), "name")
+        entries = spread.mapInArrow(list_entries, _ENTRY)
+        entries, folder_count = materialize_and_measure(entries, F.count_if("is_folder"))
+        levels.append(entries.filter("NOT is_folder").drop("is_folder"))
+        pending = entries.filter("is_folder").select("name")
+    return reduce(DataFrame.union, levels)
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:

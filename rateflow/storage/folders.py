@@ -1,6 +1,9 @@
 """Folder and marker-file operations, through the same Hadoop file systems that Spark reads and writes."""
 
+import json
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,13 +36,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. An existing one is never taken over."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
+    file_system, location = _make_new_folder(spark, path)
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def removed_on_success(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create a folder, and remove it again if the block ends without an error. An existing one is never taken over."""
+    file_system, location = _make_new_folder(spark, path)
+    yield
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
@@ -49,16 +57,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see either whole or not at all."""
-    draft = f"{path}.draft"
-    file_system, location = _resolve(spark, draft)
+def read_json(spark: SparkSession, path: str) -> dict | list | None:
+    """The value in a small JSON file; None if there is no such file or it was cut off."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, or give it new contents."""
+    file_system, location = _resolve(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, draft, path)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
+    rename(spark, f"{path}.draft", path)
 
 
 def rename(spark: SparkSession, draft: str, path: str) -> None:
@@ -70,6 +90,14 @@ def rename(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"Could not rename {draft} to {path}")
 
 
+def _make_new_folder(spark: SparkSession, path: str):
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    return file_system, location
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

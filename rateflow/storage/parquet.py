@@ -1,13 +1,12 @@
 """Parquet data under a declared schema."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from rateflow.session import temporary_settings, unset_settings
-from rateflow.storage import folders
 
 # A file is split between tasks only at row groups, and by size alone one group would hold 40 million of these rows.
 WRITE_OPTIONS = {"parquet.block.row.count.limit": "100000"}
@@ -17,6 +16,8 @@ _WRITE_SETTINGS = {
     # A task that meets only a few partitions writes them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
+# Beyond 32 folders Spark starts a job to list them, which takes longer than listing the months of twenty years.
+_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "240"}
 
 
 def parquet_output(spark: SparkSession) -> AbstractContextManager:
@@ -24,17 +25,33 @@ def parquet_output(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, unset_settings(spark, _WRITE_SETTINGS))
 
 
-def write_parquet(
-    rows: DataFrame, folder: str, aggregates: Sequence[Column] = (), partition_by: Sequence[str] = ()
-) -> list:
-    """Write ``rows`` to a folder that does not exist yet, and return ``aggregates`` taken on the way."""
-    names = [f"measure_{place}" for place in range(len(aggregates))]
+@contextmanager
+def measured_writer(rows: DataFrame, aggregates: Sequence[Column]) -> Iterator[tuple[DataFrameWriter, list]]:
+    """A writer for ``rows``, and a list that after the block holds ``aggregates``, taken during the write."""
+    names, measures = [f"measure_{place}" for place in range(len(aggregates))], []
     observation = Observation()
     if aggregates:
         rows = rows.observe(observation, *[aggregate.alias(name) for name, aggregate in zip(names, aggregates)])
     with parquet_output(rows.sparkSession):
-        rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder)
-    return [observation.get[name] for name in names]
+        yield rows.write.options(**WRITE_OPTIONS), measures
+    measures.extend(observation.get[name] for name in names)
+
+
+def write_parquet(
+    rows: DataFrame, folder: str, aggregates: Sequence[Column] = (), partition_by: Sequence[str] = ()
+) -> list:
+    """Write ``rows`` to a folder that does not exist yet, and return ``aggregates`` taken on the way."""
+    with measured_writer(rows, aggregates) as (writer, measures):
+        writer.partitionBy(*partition_by).parquet(folder)
+    return measures
+
+
+def read_parquet(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The rows in all files below ``folders``, of which there may be none."""
+    if not folders:
+        return no_rows(spark, schema)
+    with temporary_settings(spark, unset_settings(spark, _READ_SETTINGS)):
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -44,19 +61,8 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer removes from any plan that uses it."""
-    return spark.sql(_select_nothing(schema))
-
-
-def publish_view(spark: SparkSession, name: str, schema: str, locations: Sequence[str]) -> None:
-    """Create or replace a catalog view over the Parquet data in ``locations``, which may be glob patterns."""
-    paths = [folders.qualified(spark, location).replace("`", "``") for location in locations]
-    selects = [f"SELECT * FROM parquet.`{path}`" for path in paths] or [_select_nothing(schema)]
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
-
-
-def _select_nothing(schema: str) -> str:
     columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in _column_types(schema))
-    return f"SELECT {columns} LIMIT 0"
+    return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
 def _column_types(schema: str) -> list[tuple[str, str]]:

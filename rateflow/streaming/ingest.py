@@ -2,16 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from rateflow.operators.observations import with_ingest_time
+from rateflow.schemas import FILE_KEY
 from rateflow.sources.landing import UPLOAD_KEY, file_stream, landed_records, many_small_files
-from rateflow.sources.raw_log import RawLog
+from rateflow.sources.raw_log import INGESTED, RawLog
 from rateflow.storage import folders
-from rateflow.storage.parquet import conform
-from rateflow.storage.scratch import materialize
-from rateflow.streaming.sinks import append_sink
+from rateflow.streaming.sinks import for_each_batch, require_same_age
 
 
 def resume_ingest(landing: str, bronze: RawLog, checkpoint: str, labels: Mapping[str, Column] | None = None) -> None:
@@ -20,14 +18,16 @@ def resume_ingest(landing: str, bronze: RawLog, checkpoint: str, labels: Mapping
     Files in the history or a bulk load of ``bronze`` count as seen too. ``labels`` are further columns for
     this run's rows, which the log's schema must declare.
     """
-    spark = bronze.spark
+    spark, loads = bronze.spark, bronze.loads()
+    bulk_loads = [tag for tag in loads if not tag.startswith(INGESTED)]
+    require_same_age(spark, bronze.path, len(loads) > len(bulk_loads), checkpoint)
+    bronze.register()
     with many_small_files(spark):
         files = file_stream(spark, landing)
-        if bronze.has_unstreamed():
-            seen = bronze.read_unstreamed().select("market_id", F.col("source_file").alias("file_path")).distinct()
-            files = files.join(materialize(seen), list(UPLOAD_KEY), "left_anti")
+        if bulk_loads:
+            files = files.join(_files_of(bronze, bulk_loads, checkpoint), list(UPLOAD_KEY), "left_anti")
         records = with_ingest_time(landed_records(files)).withColumns(dict(labels or {}))
-        append_sink(conform(records, bronze.schema), bronze.stream_sink, checkpoint)
+        for_each_batch(records, checkpoint, lambda batch, tag: bronze.append(batch, f"{INGESTED}{tag}"))
 
 
 def replay_ingest(landing: str, bronze: RawLog, checkpoint: str) -> None:
@@ -39,3 +39,11 @@ def replay_ingest(landing: str, bronze: RawLog, checkpoint: str) -> None:
         if folders.exists(bronze.spark, path):
             raise ValueError(f"A replay needs a new table and a new checkpoint, but {path} exists")
     resume_ingest(landing, bronze, checkpoint)
+
+
+def _files_of(bronze: RawLog, loads: list[str], checkpoint: str) -> DataFrame:
+    """The files that ``loads`` came from. Each load is scanned once, and its files are kept beside the checkpoint."""
+    known = RawLog(bronze.spark, f"{checkpoint}-bulk-files", "market_id bigint, source_file string")
+    for tag in set(loads) - set(known.loads()):
+        known.append(bronze.read([tag]).select(*FILE_KEY).distinct(), tag)
+    return known.read(loads).toDF(*UPLOAD_KEY)

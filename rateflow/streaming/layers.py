@@ -1,25 +1,21 @@
 """Keep silver and gold current from the raw log. The result does not depend on how rows are batched."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rateflow import schemas
-from rateflow.analytics.real_rates import updated_gold
-from rateflow.operators.merge import newest
 from rateflow.operators.observations import deliveries, valid_observations
+from rateflow.plans.gold import refresh_gold
 from rateflow.quality.layers import bad_rows
 from rateflow.schemas import DELIVERY_ORDER, LOAD_ORDER, OBSERVATION_KEY, SILVER_KEY
 from rateflow.sources.lakehouse import Lakehouse
-from rateflow.sources.merging import fold_into, merge_into
+from rateflow.sources.merging import find_changes, merge_into
 from rateflow.sources.tables import Table
 from rateflow.streaming.sinks import for_each_batch
 
 
 def undated_rows(lake: Lakehouse) -> Table:
     """The quarantine of `upsert_silver`."""
-    return lake.table("undated_rows", schemas.QUARANTINE)
+    return lake.table("undated_rows", schemas.QUARANTINE, by_batch=True)
 
 
 def upsert_silver(lake: Lakehouse) -> Table:
@@ -27,10 +23,10 @@ def upsert_silver(lake: Lakehouse) -> Table:
 
     The table keeps each row's ingestion time, so an older row that arrives late replaces nothing.
     """
-    silver = lake.observations("live_silver", schemas.TIMED_SILVER, SILVER_KEY)
+    silver = lake.observations("live_silver", schemas.TIMED_SILVER)
 
     def merge_batch(batch: DataFrame, tag: str) -> None:
-        undated_rows(lake).append(bad_rows(batch, ("obs_date",)), tag)
+        undated_rows(lake).write_batch(bad_rows(batch, ("obs_date",)), tag)
         merge_into(valid_observations(batch), silver, SILVER_KEY, LOAD_ORDER, only_newer=True)
 
     for_each_batch(lake.bronze.follow(), lake.progress("live_silver"), merge_batch)
@@ -39,18 +35,14 @@ def upsert_silver(lake: Lakehouse) -> Table:
 
 def maintain_gold(lake: Lakehouse) -> Table:
     """Keep the newest delivery of each observation, and correct the gold months that a batch touches, however old."""
-    current = lake.observations("live_current", schemas.CURRENT, OBSERVATION_KEY)
-    gold = lake.observations("live_gold", schemas.GOLD, schemas.GOLD_KEY, dated_by=F.col("month").cast("date"))
+    current, gold = lake.observations("live_current", schemas.CURRENT), lake.months("live_gold")
 
     def refresh_batch(batch: DataFrame, _: str) -> None:
-        reached = fold_into(deliveries(batch), current, partial(newest, on=OBSERVATION_KEY, order_by=DELIVERY_ORDER))
-        if not reached:
-            return
-        # A month's trailing inflation needs the earlier gold rows of its market, and changes only later ones.
-        buckets, first = set(map(lake.layout.bucket, reached)), min(reached)
-        needed = [number for number in gold.partitions() if lake.layout.bucket(number) in buckets]
-        months = updated_gold(gold.read(needed), current.read(reached)).filter(gold.partition >= first)
-        gold.overwrite_partitions(months, [number for number in needed if number >= first])
+        changes = find_changes(deliveries(batch), current, OBSERVATION_KEY, DELIVERY_ORDER, only_newer=True)
+        # Gold goes first: once the deliveries are stored, a repeat of the batch finds nothing left to do.
+        if changes.partitions:
+            refresh_gold(gold, current, changes.rows, pending=changes)
+            changes.write()
 
     for_each_batch(lake.bronze.follow(), lake.progress("live_gold"), refresh_batch)
     return gold

@@ -1,4 +1,8 @@
-"""Watch the ingestion itself: parse failures, runs of activity, and series that arrive without their companion."""
+"""Watch the ingestion itself: parse failures, runs of activity, and series that arrive without their companion.
+
+Each job stores a small summary of every batch under the batch's tag, and computes the periods that it reaches from
+those summaries. So a batch that is delivered twice counts once.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +13,9 @@ from rateflow.operators.intervals import merge_intervals
 from rateflow.operators.observations import in_series, typed_observations
 from rateflow.schemas import INFLATION, INTEREST, MARKET_KEY
 from rateflow.sources.lakehouse import Lakehouse
-from rateflow.sources.merging import fold_into
 from rateflow.sources.tables import Table
 from rateflow.storage.parquet import conform, no_rows
-from rateflow.storage.scratch import materialize, materialize_and_measure
+from rateflow.storage.scratch import materialize_and_measure
 from rateflow.streaming.sinks import for_each_batch
 
 UNKNOWN_AREA = "unknown"
@@ -33,6 +36,7 @@ def track_ingest_health(lake: Lakehouse, markets: DataFrame | None = None) -> Ta
     A batch is counted per market before it meets the register, so the join never sees a busy market's rows.
     """
     health = lake.table("ingest_health", _HEALTH, "ingest_date")
+    batch_counts = lake.table("ingest_counts", _HEALTH, "ingest_date", by_batch=True)
     areas = no_rows(lake.spark, _AREAS) if markets is None else conform(markets, _AREAS)
 
     def add_up(counts: DataFrame) -> DataFrame:
@@ -41,9 +45,10 @@ def track_ingest_health(lake: Lakehouse, markets: DataFrame | None = None) -> Ta
 
     def count_batch(batch: DataFrame, tag: str) -> None:
         dated = typed_observations(batch).withColumn("ingest_date", utc_date("ingested_at"))
-        counts = materialize(parse_failure_counts(dated, ("market_id", "ingest_date")))
+        counts = parse_failure_counts(dated, ("market_id", "ingest_date"))
         located = counts.join(areas, "market_id", "left").fillna({"area": UNKNOWN_AREA})
-        fold_into(located.drop("market_id"), health, add_up, tag)
+        if reached := batch_counts.write_batch(add_up(located), tag):
+            health.recovered().overwrite_partitions(add_up(batch_counts.read(reached)), reached)
 
     for_each_batch(lake.bronze.follow(), lake.progress("ingest_health"), count_batch)
     return health
@@ -56,6 +61,7 @@ def track_load_sessions(lake: Lakehouse, gap_minutes: int = 30) -> Table:
     slot can still extend stored sessions or bridge two of them.
     """
     sessions = lake.table("load_sessions", _SESSIONS, utc_date("session_end"))
+    all_slots = lake.table("load_slots", _SESSIONS, utc_date("session_end"), by_batch=True)
 
     def merge_batch(batch: DataFrame, tag: str) -> None:
         slots = batch.groupBy("market_id", time_slot("ingested_at", gap_minutes * MICROS_PER_MINUTE)).agg(
@@ -66,15 +72,17 @@ def track_load_sessions(lake: Lakehouse, gap_minutes: int = 30) -> Table:
             F.count_if(in_series(batch, INFLATION)).alias("inflation_rows"),
         )
         slots, first_period = materialize_and_measure(
-            slots.select(*sessions.columns), _period_before(lake, "session_start", gap_minutes)
+            slots.select(*sessions.columns), _period_before(sessions, "session_start", gap_minutes)
         )
         if first_period is None:
             return
-        in_reach = [period for period in sessions.partitions() if period >= first_period]
-        pieces = sessions.read(in_reach).unionByName(slots)
+        all_slots.write_batch(slots, tag)
+        in_reach = _periods_from(sessions.recovered(), first_period)
+        (earliest,) = sessions.read(in_reach).agg(_period_before(sessions, "session_start", 0)).first()
+        pieces = all_slots.read(_periods_from(all_slots, min(first_period, earliest or first_period)))
         reach = F.col("session_end") + _minutes(gap_minutes)
         merged = merge_intervals(pieces, MARKET_KEY, "session_start", "session_end", reach)
-        sessions.overwrite_partitions(merged, in_reach, tag)
+        sessions.overwrite_partitions(merged.filter(sessions.partition >= first_period), in_reach)
 
     for_each_batch(lake.bronze.follow(), lake.progress("load_sessions"), merge_batch)
     return sessions
@@ -86,7 +94,7 @@ def track_series_pairing(lake: Lakehouse, tolerance_minutes: int = 60) -> Table:
     An outer join of two streams reports a lone load only after a watermark, and drops what comes later. Here a
     lone load is shown at once and withdrawn when its companion arrives.
     """
-    loads = lake.table("series_loads", _LOADS, utc_date("ingested_at"))
+    loads = lake.table("series_loads", _LOADS, utc_date("ingested_at"), by_batch=True)
     pairs = lake.table("series_pairing", _PAIRS, utc_date(F.coalesce("interest_at", "inflation_at")))
 
     def load_stream(series: str) -> DataFrame:
@@ -96,15 +104,16 @@ def track_series_pairing(lake: Lakehouse, tolerance_minutes: int = 60) -> Table:
 
     def pair_batch(batch: DataFrame, tag: str) -> None:
         arrived, first_period = materialize_and_measure(
-            batch.distinct(), _period_before(lake, "ingested_at", tolerance_minutes)
+            batch.distinct(), _period_before(pairs, "ingested_at", tolerance_minutes)
         )
         if first_period is None:
             return
-        loads.append(arrived, tag)
+        loads.write_batch(arrived, tag)
         # A load at the start of a period may have its companion at the end of the one before.
-        nearby = loads.read([period for period in loads.partitions() if period >= first_period - 1])
+        previous = [period for period in loads.partitions() if period < first_period][-1:]
+        nearby = loads.read([*previous, *_periods_from(loads, first_period)])
         paired = pair_loads(nearby.distinct(), tolerance_minutes).filter(pairs.partition >= first_period)
-        pairs.overwrite_partitions(paired, [period for period in pairs.partitions() if period >= first_period])
+        pairs.overwrite_partitions(paired, _periods_from(pairs.recovered(), first_period))
 
     both = load_stream(INTEREST).unionByName(load_stream(INFLATION))
     for_each_batch(both, lake.progress("series_pairing"), pair_batch)
@@ -148,6 +157,10 @@ def _minutes(count: int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
 
-def _period_before(lake: Lakehouse, instant: str, minutes: int) -> Column:
+def _periods_from(table: Table, first: int) -> list[int]:
+    return [period for period in table.partitions() if period >= first]
+
+
+def _period_before(table: Table, instant: str, minutes: int) -> Column:
     """Aggregate: the partition that lies ``minutes`` before the earliest ``instant``. Nothing earlier can change."""
-    return lake.layout.period(utc_date(F.min(instant) - _minutes(minutes)))
+    return table.layout.period(utc_date(F.min(instant) - _minutes(minutes)))

@@ -3,50 +3,35 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from rateflow.session import temporary_settings, unset_settings
-from rateflow.sources.tables import Table
 from rateflow.storage import folders
 from rateflow.storage.parquet import WRITE_OPTIONS, parquet_output
 
-# For state that grows with the data and would not fit the executors' memory.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def drain_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that arrived since ``checkpoint`` was last used, then stop."""
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def append_sink(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Append the pending rows exactly once to the Parquet folder ``target``, which is created on first use.
-
-    The folder and the checkpoint number their batches alike. With only one of them renewed, Spark would
-    silently skip data, so that is refused.
-    """
-
-    def has_batches(log: str) -> bool:
-        return bool(folders.names_in(stream.sparkSession, log, r"[0-9]+(\.compact)?"))
-
-    is_written = has_batches(f"{target}/_spark_metadata")
-    if is_written and not has_batches(f"{checkpoint}/offsets"):
+def require_same_age(spark: SparkSession, target: str, is_written: bool, checkpoint: str) -> None:
+    """Fail if only one of a stream's target and checkpoint was renewed, which would skip or repeat data silently."""
+    if is_written and not _has_batches(spark, f"{checkpoint}/offsets"):
         raise ValueError(f"{target} was written under another checkpoint than {checkpoint}; renew both together")
-    if not is_written and has_batches(f"{checkpoint}/commits"):
+    if not is_written and _has_batches(spark, f"{checkpoint}/commits"):
         raise ValueError(f"{checkpoint} belongs to another table than {target}; renew both together")
-    with parquet_output(stream.sparkSession):
+
+
+def append_sink(stream: DataFrame, target: str, checkpoint: str) -> None:
+    """Append the pending rows exactly once to the Parquet folder ``target``, which is created on first use."""
+    spark = stream.sparkSession
+    require_same_age(spark, target, _has_batches(spark, f"{target}/_spark_metadata"), checkpoint)
+    with parquet_output(spark):
         drain_available(stream.writeStream.format("parquet").options(path=target, **WRITE_OPTIONS), checkpoint)
 
 
-def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:
     """Call ``handle(batch, tag)`` on each pending micro-batch.
 
     After a failure the last batch is delivered again with the same tag. Tags hold the stream's id, so those
@@ -57,23 +42,8 @@ def for_each_batch(
         stream_id = json.loads(folders.read_text(batch.sparkSession, f"{checkpoint}/metadata"))["id"]
         handle(batch, f"{stream_id}-{batch_id}")
 
-    drain_available(stream.writeStream.outputMode(mode).foreachBatch(handle_tagged), checkpoint)
+    drain_available(stream.writeStream.foreachBatch(handle_tagged), checkpoint)
 
 
-def append_updates(aggregation: DataFrame, table: Table, checkpoint: str, state_stores: int | None = None) -> None:
-    """Append to ``table``, exactly once, the rows of a streaming ``aggregation`` that each batch updates.
-
-    The first run fixes the number of ``state_stores``. Every batch opens them all, so the default is one per core.
-    """
-    spark = aggregation.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(state_stores or spark.sparkContext.defaultParallelism)}
-
-    def append_batch(batch: DataFrame, tag: str) -> None:
-        if table.last_tag() == tag:
-            # Spark saves a batch's state only while it computes the batch's rows.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, tag)
-
-    with temporary_settings(spark, unset_settings(spark, STATE_ON_DISK) | partitions):
-        for_each_batch(aggregation, checkpoint, append_batch, mode="update")
+def _has_batches(spark: SparkSession, log: str) -> bool:
+    return bool(folders.names_in(spark, log, r"[0-9]+(\.compact)?"))

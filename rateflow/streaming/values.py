@@ -3,39 +3,38 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateflow.operators.joins import Lookup, lookup_join, row_bytes
+from rateflow.operators.merge import INSERT, UPDATE
 from rateflow.operators.observations import deliveries
-from rateflow.schemas import OBSERVATION_KEY
+from rateflow.schemas import OBSERVATION, OBSERVATION_KEY
 from rateflow.sources.lakehouse import Lakehouse
-from rateflow.sources.merging import fold_into
+from rateflow.sources.merging import Changes, merge_into
 from rateflow.sources.tables import Table
-from rateflow.streaming.sinks import append_updates, for_each_batch
+from rateflow.storage.scratch import materialize, materialize_and_measure
+from rateflow.streaming.sinks import for_each_batch
 
 _VALUE_KEY = (*OBSERVATION_KEY, "rate")
-_OBSERVATION = "market_id bigint, series string, obs_date date"
-_VALUE = f"{_OBSERVATION}, rate decimal(10,4)"
 _DELIVERY = "struct<ingested_at: timestamp, source_file: string>"
-_SIGHTINGS = f"{_VALUE}, first_seen {_DELIVERY}, last_seen {_DELIVERY}"
+_SIGHTINGS = f"{OBSERVATION}, first_seen {_DELIVERY}, last_seen {_DELIVERY}"
 _ALERTS = (
-    f"{_OBSERVATION}, distinct_rates int, first_rate decimal(10,4), latest_rate decimal(10,4), "
-    "first_changed_at timestamp"
+    "market_id bigint, series string, obs_date date, distinct_rates int, first_rate decimal(10,4), "
+    "latest_rate decimal(10,4), first_changed_at timestamp"
 )
 
 
-def emit_distinct_values(lake: Lakehouse, state_stores: int | None = None) -> Table:
+def emit_distinct_values(lake: Lakehouse) -> Table:
     """Append each rate of each observation once, in the batch that first delivers it.
 
-    A repeat can come years later, so the state store remembers every value, and a batch costs only its own
-    lookups. Unlike ``dropDuplicates``, the aggregation collapses copies before they are shuffled.
+    A repeat can come years later, so the output itself is the memory: a batch is compared with the months that it
+    reaches. Unlike ``dropDuplicates``, this collapses copies before they are shuffled and fixes no number of tasks.
     """
-    output = lake.observations("distinct_values", _VALUE, _VALUE_KEY)
-    new_values = (
-        deliveries(lake.bronze.follow(), need_rate=True)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*_VALUE_KEY)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_only_in_this_batch"))
-        .filter("is_only_in_this_batch")
-    )
-    append_updates(new_values, output, lake.progress("distinct_values"), state_stores)
+    output = lake.observations("distinct_values", OBSERVATION)
+
+    def emit_batch(batch: DataFrame, _: str) -> None:
+        values, stored = _with_stored(deliveries(batch, need_rate=True).select(*_VALUE_KEY).distinct(), output)
+        output.append(values.join(stored, list(_VALUE_KEY), "left_anti"))
+
+    for_each_batch(lake.bronze.follow(), lake.progress("distinct_values"), emit_batch)
     return output
 
 
@@ -44,25 +43,38 @@ def alert_on_revisions(lake: Lakehouse) -> Table:
 
     The state is the first and last delivery of each rate, which can be merged in any order and any number of times.
     """
-    sightings = lake.observations("value_sightings", _SIGHTINGS, _VALUE_KEY)
-    alerts = lake.observations("revision_alerts", _ALERTS, OBSERVATION_KEY)
+    sightings = lake.observations("value_sightings", _SIGHTINGS)
+    alerts = lake.observations("revision_alerts", _ALERTS)
 
     def update_alerts(batch: DataFrame, _: str) -> None:
         delivery = F.struct("ingested_at", "source_file")
-        seen = deliveries(batch, need_rate=True).select(
-            *_VALUE_KEY, delivery.alias("first_seen"), delivery.alias("last_seen")
-        )
-        if partitions := fold_into(seen, sightings, _first_and_last):
-            alerts.overwrite_partitions(_revised(sightings.read(partitions)), partitions)
+        values = deliveries(batch, need_rate=True).groupBy(*_VALUE_KEY)
+        seen = values.agg(F.min(delivery).alias("first_seen"), F.max(delivery).alias("last_seen"))
+        combined = materialize(_first_and_last(*_with_stored(seen, sightings)))
+        merge_into(materialize(_revised(combined)), alerts, OBSERVATION_KEY)
+        Changes.of(combined.filter(F.col("change").isNotNull()), sightings, _VALUE_KEY).write()
 
     for_each_batch(lake.bronze.follow(), lake.progress("revision_alerts"), update_alerts)
     return alerts
 
 
-def _first_and_last(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*_VALUE_KEY).agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+def _with_stored(values: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """``values``, computed once, and the rows that ``table`` has for the same observations."""
+    key_bytes = F.sum(row_bytes(values.select(*OBSERVATION_KEY)))
+    values, size, partitions = materialize_and_measure(values, key_bytes, F.collect_set(table.partition))
+    observations = Lookup(values.select(*OBSERVATION_KEY), size)
+    return values, lookup_join(table.recovered().read(partitions), observations, OBSERVATION_KEY, "left_semi")
+
+
+def _first_and_last(seen: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sightings of either side, combined, with the ``change`` to the stored ones or null."""
+    old = F.col("old")
+    before = stored.select(*_VALUE_KEY, F.struct("first_seen", "last_seen").alias("old"))
+    both = seen.join(before, list(_VALUE_KEY), "full").withColumns(
+        {"first_seen": F.least("first_seen", "old.first_seen"), "last_seen": F.greatest("last_seen", "old.last_seen")}
     )
+    change = F.when(old.isNull(), INSERT).when(old != F.struct("first_seen", "last_seen"), UPDATE)
+    return both.withColumn("change", change).drop("old")
 
 
 def _revised(sightings: DataFrame) -> DataFrame:

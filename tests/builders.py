@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from rateflow.schemas import BRONZE, SILVER
 from rateflow.sources.datasets import INPUT_SCHEMAS
+from rateflow.sources.tables import PARTITION, Table
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -79,6 +80,15 @@ def land(folder: str, path: str, content: str) -> Path:
     return file
 
 
+def files_of(table: Table) -> set[Path]:
+    return set(Path(table.path).glob(f"{PARTITION}=*/*.parquet"))
+
+
+def rewritten_since(files: set[Path], table: Table) -> list[int]:
+    """The partitions that no longer hold all of these earlier ``files``."""
+    return sorted({int(file.parent.name.partition("=")[2]) for file in files - files_of(table)})
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows, nulls first, with decimals as floats and dates and times as ISO text."""
     table = (result.select(*columns) if columns else result).toArrow()

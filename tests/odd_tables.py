@@ -27,6 +27,8 @@ ODD_PATHS = (
     "x/ipca_～.json",
     "_tmp/selic.json",
     "x/_old/ipca.json",
+    "_metadata/ipca.json",
+    "x/_common_metadata/selic.json",
     ".hidden/selic",
     "../ipca.json",
     "/selic.json",
@@ -125,7 +127,8 @@ def _uploads(random: Random) -> list[tuple]:
             rows.append((market, path, _content(random, market)))
         rows.append((market, "x/selic copy.json", rows[-1][2]))
     rows += [(3, f"damaged/ipca_{number}.json", content) for number, content in enumerate(DAMAGED_FILES)]
-    times = [datetime(2025, 2, day, tzinfo=UTC) for day in (14, 15, 16)]
+    rows += [(1, path, '[{"data": "01/01/2021", "valor": "9"}]') for path in ODD_PATHS if "metadata" in path]
+    times = [datetime(2025, *day, tzinfo=UTC) for day in ((2, 14), (2, 15), (3, 1))]
     return [(number, market, path, random.choice(times), text) for number, (market, path, text) in enumerate(rows)]
 
 

@@ -3,11 +3,11 @@ from rateflow.cli import main
 from tests.builders import land, payload, requests, rows_of
 
 
-def test_the_stages_run_one_by_one_and_publish_the_layers(spark, lake, capsys):
+def test_the_stages_run_one_by_one_and_name_the_layers(spark, lake, capsys):
     land(lake.landing, "selic.json", payload(("02/01/2030", "0.05")))
     land(lake.landing, "ipca.json", payload(("01/01/2030", "0.50")))
-    for command in (["verify"], ["bronze"], ["silver", "--strict"], ["compact"], ["gold", "--publish", "rates"]):
-        assert main([*command, lake.root]) == 0
+    for command in (["verify"], ["bronze"], ["silver", "--strict"], ["compact"], ["gold"]):
+        assert main([*command, lake.root, "--namespace", "rates"]) == 0
     assert rows_of(spark.table("rates.gold"), "real_rate") == [(-0.4478,)]
     per_file = spark.sql("SELECT source_file, count(*) FROM rates.bronze GROUP BY source_file")
     assert rows_of(per_file) == [("ipca.json", 1), ("selic.json", 1)]
@@ -32,6 +32,12 @@ def test_a_released_market_is_accepted_again_and_stays_so(lake):
     assert rows_of(lake.gold.read(), "inflation_rate") == [(0.1,), (0.2,), (0.3,)]
 
 
+def test_a_repair_lets_rows_in_another_notation_through(lake):
+    land(lake.landing, "ipca.json", payload(("2020-01-01", "0,1")))
+    assert [main([command, lake.root]) for command in ("run", "repair")] == [1, 0]
+    assert rows_of(lake.gold.read(), "inflation_rate") == [(0.1,)]
+
+
 def test_queries_can_read_an_installation(spark, lake):
     land(lake.landing, "1/ipca.json", payload(("01/01/2020", "0.1")))
     main(["run", lake.root])
@@ -56,8 +62,8 @@ def test_a_streaming_job_and_an_extract_work_from_the_stored_layers(spark, lake,
     land(lake.landing, "1/ipca.json", payload(("01/01/2020", "0.5"), ("01/02/2020", "n/a")))
     requests((7, 1, "ipca", "2020-01-01", "2020-12-31")).write.parquet(str(tmp_path / "requests"))
     assert main(["run", lake.root]) == 0
-    assert main(["follow", lake.root, "ingest-health", "--view", "health"]) == 0
-    assert rows_of(spark.table("health"), "row_count", "null_rates") == [(2, 1)]
+    assert main(["follow", lake.root, "ingest-health", "--namespace", "monitors"]) == 0
+    assert rows_of(spark.table("monitors.ingest_health"), "row_count", "null_rates") == [(2, 1)]
     assert main(["extract", lake.root, str(tmp_path / "requests"), str(tmp_path / "extracts")]) == 0
     assert (tmp_path / "extracts" / "7.json").read_text() == payload(("01/01/2020", "0.5000"))
 

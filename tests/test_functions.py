@@ -180,6 +180,16 @@ def test_values_that_are_not_strings_keep_their_json_text():
     assert [record["valor"] for record in records] == ["0.000520", "-1E2", "true", "[1]", None]
 
 
+def test_numbers_inside_a_nested_value_stay_numbers():
+    content = '[{"valor": {"valor": 7}}, {"data": [{"data": 1}], "valor": 0.000520}, {"valor": "[1"}]'
+    (records,) = evaluate(payload_records, [content])
+    assert [(record["data"], record["valor"]) for record in records] == [
+        (None, '{"valor":7}'),
+        ('[{"data":1}]', "0.000520"),
+        (None, "[1"),
+    ]
+
+
 def test_fields_are_typed_by_their_json_and_not_by_their_look():
     content = '{"a": "1", "b": 1, "c": "true", "d": false, "\\u00e9": null, "f": {"g": 1}, "h": []}'
     (fields, none) = evaluate(payload_fields, [content, payload(("x", "y"))[:-3]])

@@ -2,12 +2,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rateflow.operators.observations import with_source_file
 from rateflow.plans.bronze import compare_logs, ingest_bronze
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import DEFAULT_MARKET, json_scan, list_landing, place_uploads, read_landing
 from rateflow.sources.raw_log import RawLog
+from rateflow.storage import folders
 from rateflow.streaming.ingest import replay_ingest, resume_ingest
 from rateflow.streaming.sinks import append_sink
 from tests.builders import bronze, land, payload, rows_of, uploads
@@ -55,16 +57,24 @@ def test_a_stop_between_writing_and_saving_progress_repeats_nothing(lake):
     assert rows_of(lake.bronze.read().groupBy("source_file").count()) == [("a.json", 3), ("b.json", 2)]
 
 
-def test_files_left_in_the_sink_by_a_failed_task_are_never_read(spark, lake):
+def test_files_left_in_the_log_by_a_failed_batch_are_never_read(spark, lake, monkeypatch):
+    lake = Lakehouse(spark, lake.root, names={"bronze": "named_bronze"})
     land(lake.landing, "a.json", records(3))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(folders, "rename", lambda *_: 1 / 0)
+        ingest_bronze(lake)
     ingest_bronze(lake)
-    lake.bronze.append(bronze((5, "01/01/2019", "1", "2019-02-01", "b.json")))
-    written = max(Path(lake.bronze.stream_sink).glob("*.parquet"), key=os.path.getsize)
-    written.with_name("part-abandoned.parquet").write_bytes(written.read_bytes())
-    lake.bronze.publish("published_bronze")
+    lake.bronze.append(bronze((5, "01/01/2019", "1", "2019-02-01", "b.json")), tag="by hand: 1/2")
     append_sink(lake.bronze.follow(), lake.path("followed"), lake.progress("followed"))
-    readers = (lake.bronze.read(), spark.table("published_bronze"), spark.read.parquet(lake.path("followed")))
-    assert [reader.count() for reader in readers] == [4, 4, 4]
+    by_path = [spark.read.parquet(path) for path in (lake.bronze.path, lake.path("followed"))]
+    assert [reader.count() for reader in (lake.bronze.read(), spark.table("named_bronze"), *by_path)] == [4] * 4
+
+
+def test_every_folder_that_starts_with_an_underscore_is_skipped(lake):
+    for path in ("1/a.json", "1/_metadata/a.json", "1/_common_metadata/a.json", "_metadata_old/a.json", "1/_x/a.json"):
+        land(lake.landing, path, records(1))
+    ingest_bronze(lake)
+    assert rows_of(lake.bronze.read(), "market_id", "source_file") == [(1, "a.json")]
 
 
 def test_a_file_copied_in_with_an_old_date_is_still_read(lake):
@@ -104,6 +114,14 @@ def test_the_listing_shows_zero_byte_files_but_no_working_files(spark, lake):
     assert listed == [(DEFAULT_MARKET, "é.json", 2), (3, "a/b/empty.json", 0)]
 
 
+def test_one_market_s_folders_are_listed_by_several_tasks(spark, lake):
+    for day in range(40):
+        land(lake.landing, f"1/{day}/selic.json", "")
+    listing = list_landing(spark, lake.landing)
+    assert listing.count() == 40
+    assert listing.select(F.input_file_name()).distinct().count() > 4
+
+
 @pytest.mark.parametrize(("content", "multiline"), [(records(2), True), ('{"valor": "0.5"}\n{"valor": "0.5"}', False)])
 def test_json_scan_reads_the_layout_that_it_is_told(spark, tmp_path, content, multiline):
     file = land(str(tmp_path), "a.json", content)

@@ -7,8 +7,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from rateflow.analytics.markets import comoving_groups, similar_markets
+from rateflow.analytics.markets import comoving_groups, hierarchy_inflation, similar_markets
 from rateflow.operators.graphs import connected_components, subtree_totals
+from rateflow.operators.joins import BROADCAST_SETTING
 from rateflow.operators.neighbors import nearest_neighbors
 from tests import economies
 from tests.builders import frame, markets, monthly, rows_of, silver
@@ -37,7 +38,9 @@ def cosines_to_others(vectors):
     return np.where(np.eye(len(vectors), dtype=bool), -np.inf, vectors @ vectors.T)
 
 
-def test_components_are_found_along_a_long_chain_and_around_a_hub():
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1_000_000])
+def test_components_are_found_along_a_long_chain_and_around_a_hub(configure, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
     random = Random(1)
     chain = random.sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *[(250, spoke) for spoke in range(200, 250)]]
@@ -66,6 +69,14 @@ def test_subtree_totals_count_each_node_once_at_any_depth_and_on_loops():
     assert rows_of(totals) == sorted(expected.items())
 
 
+def test_a_hierarchy_may_hold_the_largest_and_very_small_weights():
+    weights = {1: (None, 1.5e308), 2: (1, 5e307), 3: (1, 3e-300), 4: (3, 1e-300)}
+    register = markets(*[(market, None, None, *row) for market, row in weights.items()])
+    stored = silver(*[row for market in weights for row in monthly(market, "ipca", [10 * market])])
+    found = rows_of(hierarchy_inflation(stored, register), "market_id", "inflation_rate")
+    assert found == [(1, 12.5), (2, 20), (3, 32.5), (4, 40)]
+
+
 @pytest.mark.parametrize("tile_side", [7, 1000])
 def test_comoving_groups_do_not_depend_on_how_an_area_is_tiled(tile_side):
     # Waves of nearby phases are linked, so groups are long chains. Some markets are short or nearly constant.
@@ -101,7 +112,7 @@ def test_similar_markets_are_the_nearest_by_cosine_among_those_eligible():
     ]
 
 
-@pytest.mark.parametrize("market_count", [0, 1, 3])
+@pytest.mark.parametrize("market_count", [0, 1, 3, 6])
 def test_few_markets_get_all_the_others_with_ties_in_id_order(market_count):
     ids = range(market_count)
     found = similar_markets(silver(*[row for market in ids for row in monthly(market, "ipca", range(24))]))
@@ -115,7 +126,7 @@ def test_the_index_finds_nearly_all_true_neighbors_even_if_a_third_are_copies():
     vectors[1000:] = vectors[0]
     cosines = cosines_to_others(vectors)
     table = frame("id bigint, vector array<double>", enumerate(vectors.tolist()))
-    found = rows_of(nearest_neighbors(table, 5, single_cell=0, tile_side=100), "id", "neighbor_id", "similarity")
+    found = rows_of(nearest_neighbors(table, 5, tile_side=100), "id", "neighbor_id", "similarity")
     ids, neighbors, similarities = map(np.array, zip(*found))
 
     assert len(set(zip(ids, neighbors))) == len(found) == 5 * len(vectors)

@@ -11,7 +11,7 @@ from rateflow.plans.bronze import ingest_bronze
 from rateflow.plans.extracts import write_extracts
 from rateflow.plans.gold import rebuild_gold, refresh_gold
 from rateflow.plans.medallion import RunReport, run_medallion
-from rateflow.plans.quarantine import quarantine_bad_rows
+from rateflow.plans.quarantine import quarantine_bad_files, quarantine_bad_rows, reprocess_bad_rows
 from rateflow.plans.restart import run_journal, run_with_quarantine
 from rateflow.plans.silver import refine_new_rows, refine_silver
 from rateflow.quality.gates import GateError
@@ -19,7 +19,7 @@ from rateflow.sources.datasets import Dataset
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import create_or_upsert
 from rateflow.storage import folders
-from tests.builders import bronze, land, monthly, payload, requests, rows_of, silver, uploads
+from tests.builders import bronze, files_of, land, monthly, payload, requests, rewritten_since, rows_of, silver, uploads
 
 GOOD_ROW = (1, "01/01/2020", "0.5", "2020-02-01", "ipca.json")
 UNDATED_ROW = (2, "2020-01-01", "0.5", "2020-02-01", "ipca.json")
@@ -37,6 +37,14 @@ def test_a_rerun_changes_nothing_and_a_new_file_extends_all_layers(lake):
     ]
 
 
+def test_a_run_with_nothing_new_neither_merges_nor_rebuilds(lake, monkeypatch):
+    lake.bronze.append(bronze(GOOD_ROW))
+    report = run_medallion(lake)
+    for step in ("silver.accepted_rows", "gold.rebuild_gold"):
+        monkeypatch.setattr(f"rateflow.plans.{step}", lambda *_: pytest.fail("there was nothing to do"))
+    assert run_medallion(lake) == report
+
+
 def test_an_empty_landing_folder_stops_the_run_at_bronze(lake):
     with pytest.raises(GateError, match="bronze"):
         run_medallion(lake)
@@ -128,9 +136,12 @@ def test_refining_only_new_rows_equals_refining_the_whole_log(spark, lake, tmp_p
 def test_a_revised_month_changes_twelve_gold_rows_and_equals_a_rebuild(lake):
     lake.silver.overwrite(silver(*monthly(1, "ipca", [1] * 20), *monthly(2, "ipca", [1] * 20)))
     rebuild_gold(lake.gold, lake.silver.read())
+    before = {table: files_of(table) for table in (lake.silver, lake.gold)}
     feed = refresh_gold(lake.gold, lake.silver, refine_silver(lake, bronze(GOOD_ROW)).changes)
     assert rows_of(feed, "market_id", "month", "change") == [(1, f"2020-{n:02d}", "update") for n in range(1, 13)]
     assert rows_of(lake.gold.read()) == rows_of(monthly_real_rates(lake.silver.read()))
+    assert [len(table.partitions()) for table in before] == [20, 2]
+    assert [rewritten_since(files, table) for table, files in before.items()] == [[202001], [202001]]
 
 
 def test_a_run_restarts_at_the_failed_stage_without_the_offending_file(lake):
@@ -154,6 +165,26 @@ def test_every_raw_row_is_either_clean_or_quarantined(spark, lake, odd_data):
     assert clean.count() == clean.read().dropna().count() == raw.count() - bad.count()
 
 
+def test_rows_with_a_faulty_notation_are_released_and_the_newest_row_wins(lake):
+    log = bronze(
+        (1, " 2020-01-01", "0,7 %", "2020-03-01", "ipca.json"),
+        (1, "1/2/2020", "0.2", "2020-03-01", "ipca.json"),
+        (1, "01/02/2020", "0.3", "2020-04-01", "ipca.json"),
+        (1, "01/01/2020", "1%%", "2020-05-01", "ipca.json"),
+        (1, "2020-1-1", "1", "2020-05-01", "ipca.json"),
+        GOOD_ROW,
+    )
+    for _ in range(2):
+        assert rows_of(reprocess_bad_rows(lake, log), "obs_date", "rate", "is_released", "stored_rate") == [
+            (None, 1, False, None),
+            ("2020-01-01", None, False, None),
+            ("2020-01-01", 0.7, True, 0.7),
+            ("2020-02-01", 0.2, True, 0.3),
+        ]
+        assert rows_of(lake.gold.read(), "month", "inflation_rate") == [("2020-01", 0.7), ("2020-02", 0.3)]
+        assert rows_of(lake.spark.read.parquet(lake.path("bad_rows")), "raw_value") == [("1",), ("1%%",)]
+
+
 def test_a_backfill_replaces_values_within_its_ranges_and_can_be_repeated(lake):
     history = bronze(GOOD_ROW, (1, "01/02/2020", "0.6", "2020-03-01", "ipca.json"))
     lake.bronze.append(history)
@@ -200,6 +231,31 @@ def test_later_runs_keep_a_backfill_and_later_backfills_keep_those_runs(lake):
     assert rows_of(lake.gold.read(), "inflation_rate") == [(0.1,), (0.3,), (0.4,)]
 
 
+def test_runs_after_a_backfill_still_go_through_silver_and_its_gates(lake):
+    lake.silver.overwrite(silver(*monthly(3, "ipca", [3])))
+    land(lake.landing, "1/ipca.json", payload(("01/01/2020", "0.9")))
+    land(lake.landing, "4/ipca.json", payload(("01/01/2020", "4"), ("soon", "4")))
+    run_medallion(lake)
+    quarantine_bad_files(lake)
+    records = payload(("01/01/2020", "0.2"), ("01/06/2020", "7"), ("soon", "7"))
+    revised = uploads((1, "ipca_v2.json", "2025-01-01", records))
+    backfill(lake, "first", revised, requests((1, 1, "ipca", "2020-01-01", "2020-01-31")))
+
+    land(lake.landing, "1/ipca_v3.json", payload(("01/01/2020", "8"), ("01/02/2020", "0.3")))
+    land(lake.landing, "2/ipca.json", payload(("01/01/2020", "2"), ("soon", "2")))
+    run_medallion(lake)
+    assert rows_of(lake.refused_markets.read()) == [(2, 1)]
+    assert rows_of(lake.gold.read(), "market_id", "inflation_rate") == [(1, 0.2), (1, 0.3), (3, 3)]
+
+
+def test_other_files_under_a_used_backfill_name_are_logged_too(lake):
+    for value in ("0.2", "0.3", "0.3"):
+        files = uploads((1, "ipca.json", "2025-01-01", payload(("01/01/2020", value))))
+        backfill(lake, "monthly", files, requests((1, 1, "ipca", "2020-01-01", "2020-01-31")))
+    assert rows_of(lake.bronze.read(), "raw_value") == [("0.2",), ("0.3",)]
+    assert rows_of(lake.gold.read(), "inflation_rate") == [(0.3,)]
+
+
 def test_an_earlier_log_is_continued_where_it_lies(spark, tmp_path):
     earlier = tmp_path / "earlier"
     bronze(GOOD_ROW).write.parquet(str(earlier))
@@ -212,10 +268,12 @@ def test_an_earlier_log_is_continued_where_it_lies(spark, tmp_path):
     assert sorted(earlier.iterdir()) == files_before
 
 
-def test_extracts_are_indented_arrays_and_empty_ones_are_refused(tmp_path):
+def test_extracts_are_indented_arrays_and_empty_ones_are_refused(lake, tmp_path):
     stored = silver(*monthly(1, "ipca", [-0.045, 12, 3]), (1, "old/ipca.json", "2020-02-01", 11))
-    wanted = requests((7, 1, "ipca", "2020-01-01", "2020-02-01"), (8, 1, "ipca", "2020-02-01", "2020-01-01"))
-    assert rows_of(write_extracts(wanted, stored, str(tmp_path))) == [(8,)]
-    (file,) = tmp_path.iterdir()
+    reversed_ranges = [(number, 1, "ipca", "2020-02-01", "2020-01-01") for number in range(8, 58)]
+    wanted = requests((7, 1, "ipca", "2020-01-01", "2020-02-01"), *reversed_ranges)
+    write_extracts(wanted, stored, str(tmp_path / "extracts"), lake.refused_requests)
+    assert rows_of(lake.refused_requests.read()) == [(number,) for number in range(8, 58)]
+    (file,) = (tmp_path / "extracts").iterdir()
     assert (file.name, file.read_text()) == ("7.json", payload(("01/01/2020", "-0.0450"), ("01/02/2020", "12.0000")))
     assert len(json.loads(file.read_text())) == 2

@@ -5,10 +5,12 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rateflow.catalog import available_queries
 from rateflow.operators.joins import BROADCAST_SETTING, lookup_join, salted_join
-from rateflow.queries import quality, rates, revisions, steps
+from rateflow.queries import layers, quality, rates, revisions, steps
+from rateflow.session import TUNING, temporary_settings
 from rateflow.sources.datasets import Dataset
 from rateflow.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 
@@ -47,6 +49,30 @@ def test_raw_rows_are_parsed_only_once(spark, odd_data):
     assert plan_of(revisions.revision_history(spark, odd_data)).count("RLIKE(raw_value") == 1
 
 
+@pytest.mark.parametrize("query", [quality.payload_gate, quality.duplicate_payloads, quality.landing_inventory])
+def test_file_contents_are_never_shuffled(spark, odd_data, monkeypatch, query):
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    plans.append(plan_of(query(spark, odd_data)))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", "".join(plans), re.MULTILINE)
+    assert shuffled and "content#" in "".join(plans) and "content#" not in "".join(shuffled)
+    assert not re.search("partial_(max|min).*content#", "".join(plans))
+
+
+def test_queries_leave_the_settings_of_the_caller_s_session_alone(spark, odd_data):
+    with temporary_settings(spark, TUNING):
+        for key in TUNING:
+            spark.conf.unset(key)
+        before = spark.conf.getAll
+        layers.gold_monthly_rates(spark, odd_data).collect()
+        assert spark.conf.getAll == before
+
+
 def test_a_lookup_beyond_the_size_limit_is_joined_by_shuffle(spark, odd_data, configure):
     data = Dataset(spark, odd_data)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -15,7 +15,7 @@ from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.tables import Layout
 from rateflow.storage import folders
 from rateflow.streaming import layers, monitors, values
-from tests.builders import bronze, land, payload, rows_of
+from tests.builders import bronze, files_of, land, payload, rewritten_since, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = {
@@ -69,13 +69,21 @@ def test_a_revision_rewrites_only_the_later_gold_of_its_own_bucket(spark, tmp_pa
     lake = Lakehouse(spark, str(tmp_path), layout=Layout(market_buckets=2))
     days = ("01/12/2019", "01/12/2020", "01/01/2021")
     lake.bronze.append(bronze(*[(market, day, "1", "2021-02-01", "ipca") for market in range(8) for day in days]))
-    before = set(layers.maintain_gold(lake).folders())
+    before = files_of(layers.maintain_gold(lake))
     lake.bronze.append(bronze(load("2021-03-01", value="2", day="01/12/2020")))
     gold = layers.maintain_gold(lake)
-    assert (len(before), len(before - set(gold.folders()))) == (6, 2)
+    assert (len(gold.partitions()), len(rewritten_since(before, gold))) == (6, 2)
     assert rows_of(gold.read()) == rows_of(monthly_real_rates(current_observations(lake.bronze.read())))
 
 
+@pytest.mark.parametrize("job", [layers.maintain_gold, values.alert_on_revisions, values.emit_distinct_values])
+def test_a_batch_of_repeats_writes_no_results(lake, job):
+    lake.bronze.append(bronze(load("2020-02-01"), load("2020-03-01", value="2")))
+    before = files_of(job(lake))
+    lake.bronze.append(bronze(load("2020-03-01", value="2"), load("2020-04-01", "again/ipca.json", "2.0")))
+    assert before and files_of(job(lake)) == before
+
+
 def test_a_bulk_load_that_dies_before_its_end_reaches_no_stream(lake, monkeypatch):
     def die(*_):
         raise ConnectionError

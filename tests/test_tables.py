@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -5,12 +7,12 @@ from pyspark.sql import functions as F
 
 from rateflow.operators.joins import BROADCAST_SETTING
 from rateflow.operators.merge import match_keys, upsert
-from rateflow.schemas import LOAD_ORDER, SILVER_KEY, TIMED_SILVER
+from rateflow.schemas import LOAD_ORDER, SILVER, SILVER_KEY, TIMED_SILVER
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import create_or_upsert, merge_into
-from rateflow.sources.tables import Layout
-from rateflow.storage import folders
-from tests.builders import frame, rows_of, silver
+from rateflow.sources.tables import Layout, Table
+from rateflow.storage.metastore import scratch_namespace
+from tests.builders import files_of, frame, rewritten_since, rows_of, silver
 
 OLD, JANUARY, FEBRUARY, MARCH = ((1, "a", day) for day in ("2019-06-01", "2020-01-01", "2020-02-01", "2020-03-01"))
 STORED = [(*JANUARY, 1.0), (*FEBRUARY, 2.0)]
@@ -76,43 +78,41 @@ def test_a_merge_rewrites_only_the_partitions_with_updates(lake, configure, broa
     configure(BROADCAST_SETTING, broadcast_bytes)
     table = lake.silver
     table.overwrite(silver((*OLD, 7), *STORED))
-    (old_year,), (new_year,) = table.folders([2019]), table.folders([2020])
+    before = files_of(table)
     merge_into(silver((*OLD, 7), (1, "b", "2019-06-01", 8), (*FEBRUARY, 5)), table, SILVER_KEY)
-    assert old_year in table.folders() and new_year not in table.folders()
+    assert rewritten_since(before, table) == [202002]
     assert rows_of(table.read(), "rate") == [(1,), (5,), (7,), (8,)]
 
 
 def test_market_buckets_confine_a_revision_to_part_of_the_markets(spark, tmp_path):
     table = Lakehouse(spark, str(tmp_path), layout=Layout(months=1, market_buckets=4)).silver
     table.overwrite(silver(*[(market, "a", f"2020-0{month}-01", 1) for market in range(40) for month in (1, 2)]))
-    before = set(table.folders())
+    before = files_of(table)
     merge_into(silver((7, "a", "2020-02-01", 3)), table, SILVER_KEY)
-    assert (len(before), len(before - set(table.folders()))) == (8, 1)
+    assert (len(table.partitions()), len(rewritten_since(before, table))) == (8, 1)
     assert rows_of(table.read().groupBy("rate").count()) == [(1, 79), (3, 1)]
 
 
-def test_a_merge_under_another_layout_is_refused_until_the_table_is_rewritten(spark, lake):
-    lake.silver.overwrite(silver(*STORED))
-    by_month = Lakehouse(spark, lake.root, layout=Layout(months=1)).silver
-    with pytest.raises(ValueError, match="change its layout"):
-        merge_into(silver((*FEBRUARY, 5)), by_month, SILVER_KEY)
-    by_month.overwrite(by_month.read())
-    merge_into(silver((*FEBRUARY, 5)), by_month, SILVER_KEY)
-    assert rows_of(by_month.read()) == [(*JANUARY, 1), (*FEBRUARY, 5)]
+def test_a_table_keeps_the_layout_that_it_was_created_with(spark, lake):
+    Lakehouse(spark, lake.root, layout=Layout(months=12)).silver.overwrite(silver(*STORED))
+    merge_into(silver((*FEBRUARY, 5)), lake.silver, SILVER_KEY)
+    assert (lake.silver.partitions(), rows_of(lake.silver.read())) == ([202001], [(*JANUARY, 1), (*FEBRUARY, 5)])
 
 
 def test_compaction_rewrites_only_scattered_partitions(lake):
-    for row in [(*OLD, 7), *STORED]:
+    rows = [*STORED, (1, "b", "2020-02-03", 3)]
+    for row in rows:
         lake.silver.append(silver(row))
     assert [lake.silver.compact(), lake.silver.compact()] == [2, 0]
-    assert (len(lake.silver.folders()), rows_of(lake.silver.read())) == (2, [(*OLD, 7), *STORED])
+    assert (len(files_of(lake.silver)), rows_of(lake.silver.read())) == (2, rows)
 
 
 def test_a_merge_that_changes_nothing_writes_nothing(lake):
     lake.silver.overwrite(silver(*STORED))
+    before = files_of(lake.silver)
     for source in (silver(*STORED), silver()):
         assert merge_into(source, lake.silver, SILVER_KEY).isEmpty()
-    assert lake.silver.version() == 1
+    assert files_of(lake.silver) == before
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(lake):
@@ -125,34 +125,35 @@ def test_a_failed_write_leaves_the_table_as_it_was(lake):
     assert rows_of(lake.silver.read()) == [*STORED, (*MARCH, 3)]
 
 
-def test_a_reader_is_not_disturbed_by_a_later_write(lake):
-    lake.silver.overwrite(silver(*STORED))
-    opened_before = lake.silver.read()
-    lake.silver.overwrite(silver((*OLD, 7)))
-    assert (rows_of(opened_before), rows_of(lake.silver.read())) == (STORED, [(*OLD, 7)])
+def test_a_partition_lost_while_a_merge_commits_is_restored_by_the_next_job(lake, monkeypatch):
+    bystander = (1, "b", "2020-02-03", 3)
+    lake.silver.overwrite(silver(*STORED, bystander))
 
+    def lose_february_and_die(table, *_):
+        silver().write.mode("overwrite").parquet(f"{table.path}/period=202002")
+        raise ConnectionError
 
-def test_a_tagged_write_happens_once(lake):
-    assert [lake.silver.append(silver(*STORED), tag="load 1/2") for _ in range(2)] == [2, 0]
-    assert lake.silver.count() == 2
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_write", lose_february_and_die)
+        merge_into(silver((*FEBRUARY, 5)), lake.silver, SILVER_KEY)
+    assert lake.silver.count() == 1
+    for rate in (5, 6, 6):
+        merge_into(silver((*FEBRUARY, rate)), lake.silver, SILVER_KEY)
+        assert rows_of(lake.silver.read()) == [(*JANUARY, 1), (*FEBRUARY, rate), bystander]
 
 
-def test_every_write_is_a_version(lake):
-    for expected in range(6):
-        assert lake.gold.version() == expected
-        lake.gold.overwrite(lake.gold.read())
+def test_a_batch_written_twice_is_stored_once(lake):
+    table = lake.table("batches", SILVER, "obs_date", by_batch=True)
+    for tag in ("load 1/2", "load 1/2", "load 2/2"):
+        assert sorted(table.write_batch(silver(*STORED), tag)) == [202001, 202002]
+    assert table.count() == 4
 
 
-def test_of_two_overlapping_writes_the_slower_fails(lake, monkeypatch):
-    def let_another_finish_first(spark, path, text):
-        monkeypatch.undo()
-        lake.silver.append(silver((*OLD, 7)))
-        folders.publish_text(spark, path, text)
-
-    monkeypatch.setattr(folders, "publish_text", let_another_finish_first)
-    with pytest.raises(FileExistsError):
-        lake.silver.append(silver(*STORED))
-    assert rows_of(lake.silver.read()) == [(*OLD, 7)]
+def test_a_folder_with_other_data_can_be_read_but_is_not_taken_over(lake):
+    silver(*STORED).write.parquet(lake.silver.path)
+    with pytest.raises(ValueError, match="other data"):
+        lake.silver.overwrite(silver())
+    assert rows_of(lake.silver.read()) == STORED
 
 
 def test_an_absent_table_reads_as_empty(lake):
@@ -160,10 +161,14 @@ def test_an_absent_table_reads_as_empty(lake):
     assert (lake.silver.read().dtypes, lake.silver.count()) == (silver().dtypes, 0)
 
 
-def test_a_published_table_can_be_read_by_name(spark, lake):
-    lake.silver.publish("published_silver")
-    assert (spark.table("published_silver").dtypes, spark.table("published_silver").count()) == (silver().dtypes, 0)
-    lake.silver.overwrite(silver((*OLD, 7)))
-    lake.silver.append(silver(*STORED))
-    lake.silver.publish("published_silver")
-    assert rows_of(spark.table("published_silver")) == [(*OLD, 7), *STORED]
+def test_name_path_and_an_earlier_view_all_give_the_current_rows(spark, tmp_path):
+    with scratch_namespace(spark) as namespace:
+        table = Lakehouse(spark, str(tmp_path / "a lake"), namespace=namespace).silver
+        table.overwrite(silver((*OLD, 7)))
+        spark.sql(f"CREATE VIEW {namespace}.dashboard AS SELECT * FROM {namespace}.silver")
+        elsewhere = Lakehouse(spark, str(tmp_path / "another"), namespace=namespace).silver
+        elsewhere.overwrite(silver(*STORED))
+        merge_into(silver((*FEBRUARY, 5), (*MARCH, 3)), elsewhere, SILVER_KEY)
+        for reader in (spark.table(table.name), spark.table(f"{namespace}.dashboard"), spark.read.parquet(table.path)):
+            assert rows_of(reader, *table.columns) == [(*JANUARY, 1), (*FEBRUARY, 5), (*MARCH, 3)]
+        assert set(Path(table.path).rglob("*.parquet")) == files_of(table)
