@@ -15,6 +15,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
 _BLANK = rf"\A{_SPACE}\z"
 _ARRAY_START = rf"\A{_SPACE}\["
+_NESTED_VALUE = rf":{_SPACE}[\[{{]"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
@@ -31,7 +32,7 @@ def parse_payload(content: Column) -> Column:
     for field in (DATE_FIELD, VALUE_FIELD):
         quoted = F.regexp_replace(quoted, f'"{field}"({_SPACE}:{_SPACE})({_NUMBER})', f'"{field}"$1"$2"')
     # That also quotes such numbers inside an object or array, so those values are taken from the text as it is.
-    readings = let(quoted, lambda text: F.when(text == content, F.array(text)).otherwise(F.array(text, content)))
+    readings = F.when(content.rlike(_NESTED_VALUE), F.array(quoted, content)).otherwise(F.array(quoted))
     return let(F.transform(readings, lambda text: _parse(text, f"struct<{RECORD}>")), _with_nested_values)
 
 

@@ -82,7 +82,8 @@ def salted_join(
     salts = F.coalesce(F.try_element_at(salts_by_slot, slot), F.lit(1))
     # Dealing rows out in turn separates even identical ones. Sorted first, they get the same salts in a retried task.
     in_turn = F.pmod(F.monotonically_increasing_id(), salts)
-    spread = facts.sortWithinPartitions(*facts.columns).withColumn("_salt", in_turn)
+    sortable = [F.col(name).cast("string") if "map<" in kind else name for name, kind in facts.dtypes]
+    spread = facts.sortWithinPartitions(*sortable).withColumn("_salt", in_turn)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(spread, copied, [*on, "_salt"], how, condition).drop("_salt")
 

@@ -10,8 +10,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +23,8 @@ from rateflow.storage.scratch import materialize, materialize_and_measure
 ship_with_tasks(__name__)
 logger = logging.getLogger(__name__)
 
+KMEANS_ROUNDS = 4
+
 _MATCHES = "id bigint, neighbor_id bigint, similarity double"
 
 
@@ -46,18 +46,19 @@ def nearest_neighbors(
     best = no_rows(vectors.sparkSession, f"{_MATCHES}, rank_no int")
     if total < 2:
         return best
-    centres = _train_centres(vectors, cells or max(2, math.isqrt(total)), width)
+    centres = _train_centres(vectors, cells or math.isqrt(total), width)
     # Of many identical vectors only the smallest ids can win a tie, so the others need not be searched.
     copy_no = F.row_number().over(Window.partitionBy(F.sha2(F.to_json("vector"), 256)).orderBy("id"))
     searchable = vectors.withColumn("copy_no", copy_no).filter(F.col("copy_no") <= count + 1).drop("copy_no")
-    members = _in_cells(searchable, centres, slice(0, 1))
+    members = materialize(_in_cells(searchable, centres, slice(0, 1)))
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return best_matches(*vectors_of(queries, width), *vectors_of(candidates, width), count)
 
     places, is_settled = slice(0, probes), False
     while places.start < len(centres) and not is_settled:
-        found = apply_to_tiles(_in_cells(vectors, centres, places), members, search, _MATCHES, tile_side=tile_side)
+        queries = materialize(_in_cells(vectors, centres, places))
+        found = apply_to_tiles(queries, members, search, _MATCHES, tile_side=tile_side)
         both = best.unionByName(found.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         ranked, size, replaced = materialize_and_measure(_ranked(both, count), F.count("*"), F.count("is_new"))
         logger.info("With %d probes, %d of %d neighbours are new", places.stop, replaced, size)
@@ -67,11 +68,19 @@ def nearest_neighbors(
 
 
 def _train_centres(vectors: DataFrame, cells: int, width: int) -> np.ndarray:
+    """Spherical k-means over all vectors, from ``cells`` distinct ones, or fewer if there are not as many."""
     if not fits_broadcast(vectors.sparkSession, cells * width * np.dtype(float).itemsize):
         raise ValueError(f"Every task needs the centres of all {cells} cells; use fewer or raise {BROADCAST_SETTING}")
-    features = vectors.select(array_to_vector(F.col("vector")).alias("features"))
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=1).fit(features).clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    seeds = vectors.groupBy("vector").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id")).limit(cells)
+    _, centres = vectors_of(seeds.toArrow(), width)
+    for _ in range(KMEANS_ROUNDS):
+        entries = _in_cells(vectors, centres, slice(0, 1)).select("group", F.posexplode("vector"))
+        totals = entries.groupBy("group", "pos").sum("col").toArrow()
+        cell, position, total = (column.to_numpy() for column in totals.columns)
+        centres = centres.copy()
+        centres[cell, position] = total
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    return centres
 
 
 def _in_cells(vectors: DataFrame, centres: np.ndarray, places: slice) -> DataFrame:
@@ -87,7 +96,7 @@ def _in_cells(vectors: DataFrame, centres: np.ndarray, places: slice) -> DataFra
                 yield rows.append_column("cells", pa.array(list(chosen)))
 
     assigned = vectors.mapInArrow(assign, "id bigint, vector array<double>, cells array<bigint>")
-    return materialize(assigned).select("id", "vector", F.explode("cells").alias("group"))
+    return assigned.select("id", "vector", F.explode("cells").alias("group"))
 
 
 def _ranked(matches: DataFrame, count: int) -> DataFrame:

@@ -25,5 +25,6 @@ accepted AS (
     UNION ALL BY NAME SELECT * FROM repaired WHERE is_released
 ),
 {{merged}}
-SELECT r.*, if(is_released, s.rate, NULL) AS stored_rate
-FROM repaired r LEFT JOIN (SELECT DISTINCT * FROM silver) s USING (market_id, source_file, obs_date)
+SELECT r.*, s.rate AS stored_rate
+FROM repaired r
+LEFT JOIN (SELECT DISTINCT *, true AS is_released FROM silver) s USING (market_id, source_file, obs_date, is_released)

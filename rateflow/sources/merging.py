@@ -50,8 +50,7 @@ def create_or_upsert(source: DataFrame, table: Table, on: Sequence[str], order_b
     """Create an absent table from its first rows as they are, repeats included, or else `merge_into` it."""
     if table.exists():
         return merge_into(source, table, on, order_by)
-    if not source.isEmpty():
-        table.overwrite(source)
+    table.create(source)
     return table.read().withColumn("change", F.lit(INSERT))
 
 

@@ -60,7 +60,7 @@ class Table:
     """A table at ``path``, which exists from its first write on. With a ``name`` it is used through the catalog.
 
     With ``dated_by``, a date that is never null, it is partitioned: by ``initial_layout`` when it is created, and
-    the same way ever after. Files are sorted by ``order``. A table that is filled `by_batch` keeps each batch apart.
+    the same way ever after. Files are sorted by ``order``. A table that is filled ``by_batch`` keeps each batch apart.
     """
 
     spark: SparkSession
@@ -112,17 +112,29 @@ class Table:
         """A digest of the table's file names. Spark never reuses one, so it changes whenever rows are written."""
         return hashlib.sha256("\n".join(sorted(self.read().inputFiles())).encode()).hexdigest()
 
+    def create(self, rows: DataFrame) -> int:
+        """Like `overwrite`, except that an absent table stays absent if there are no rows."""
+        if row_count := self.recovered()._replace(self._arranged(rows), self.partitions()):
+            self._keep_layout()
+        return row_count
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table by rows that do not come from it, and return their number."""
-        return self.recovered()._replace(self._arranged(rows), self.partitions())
+        row_count = self.create(rows)
+        self._keep_layout()
+        return row_count
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and leave the stored ones untouched."""
-        return self.recovered()._write(self._arranged(rows), "append")[0]
+        row_count, _ = self.recovered()._write(self._arranged(rows), "append")
+        self._keep_layout()
+        return row_count
 
     def write_batch(self, rows: DataFrame, tag: str) -> list[int]:
         """Store the batch ``tag`` in a table filled ``by_batch``, and return its partitions. Twice is like once."""
-        return self._write(self._arranged(rows).withColumn(BATCH, F.lit(tag)), "overwrite")[1]
+        _, partitions = self._write(self._arranged(rows).withColumn(BATCH, F.lit(tag)), "overwrite")
+        self._keep_layout()
+        return partitions
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int]) -> int:
         """Replace ``partitions`` by ``rows``, which may be computed from them once the table is `recovered`."""
@@ -179,6 +191,7 @@ class Table:
     def _apply(self, staging: str) -> int:
         rows = self._arranged(read_parquet(self.spark, self.schema, [f"{staging}/rows"]))
         row_count = self._replace(rows, folders.read_json(self.spark, f"{staging}/pending.json"))
+        self._keep_layout()
         folders.rename(self.spark, f"{staging}/pending.json", f"{staging}/applied.json")
         return row_count
 
@@ -192,8 +205,7 @@ class Table:
         return row_count
 
     def _write(self, rows: DataFrame, mode: str) -> list:
-        is_new = not self.exists()
-        if is_new and folders.names_in(self.spark, self.path, rf"(?![_.]|{PARTITION}=).+"):
+        if not self.exists() and folders.names_in(self.spark, self.path, rf"(?![_.]|{PARTITION}=).+"):
             raise ValueError(f"{self.path} already holds other data, which is not taken over")
         with (
             temporary_settings(rows.sparkSession, _DYNAMIC_OVERWRITE),
@@ -204,6 +216,9 @@ class Table:
                 self.spark.catalog.refreshTable(self.name)
             else:
                 writer.mode(mode).partitionBy(*self._partition_types).parquet(self.path)
-        if is_new:
-            folders.publish_text(self.spark, self._layout_file, json.dumps(asdict(self.layout)))
         return measures
+
+    def _keep_layout(self) -> None:
+        """Saved after the rows, so that a first write which died is done again from the start."""
+        if not self.exists():
+            folders.publish_text(self.spark, self._layout_file, json.dumps(asdict(self.layout)))
