@@ -37,20 +37,20 @@ class Vocabulary:
     encode: Callable[[pa.Array], pa.ListArray]
     is_fallback: np.ndarray
 
-    @classmethod
-    def from_byte_bpe(cls, path: str) -> "Vocabulary":
-        """From a byte-level file of the ``tokenizers`` library."""
-        model = load_byte_bpe(path)
-        is_broken = [token.decode(errors="ignore").encode() != token for token in model.tokens.to_pylist()]
-        return cls(lambda words: model.encode(pc.binary_replace_slice(words, 0, 0, " ")), np.array(is_broken))
-
-    @classmethod
-    def from_sentencepiece(cls, path: str) -> "Vocabulary":
-        """From a SentencePiece model, which travels with the tasks."""
-        model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
-        is_byte = [model.is_byte(number) or model.is_unknown(number) for number in range(len(model))]
-        ids = pa.list_(pa.int32())
-        return cls(lambda words: pa.array(model.encode(words.to_pylist(), num_threads=1), ids), np.array(is_byte))
+
+def byte_bpe_vocabulary(path: str) -> Vocabulary:
+    """From a byte-level file of the ``tokenizers`` library."""
+    model = load_byte_bpe(path)
+    is_broken = [token.decode(errors="ignore").encode() != token for token in model.tokens.to_pylist()]
+    return Vocabulary(lambda words: model.encode(pc.binary_replace_slice(words, 0, 0, " ")), np.array(is_broken))
+
+
+def sentencepiece_vocabulary(path: str) -> Vocabulary:
+    """From a SentencePiece model, which travels with the tasks."""
+    model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
+    is_byte = [model.is_byte(number) or model.is_unknown(number) for number in range(len(model))]
+    ids = pa.list_(pa.int32())
+    return Vocabulary(lambda words: pa.array(model.encode(words.to_pylist(), num_threads=1), ids), np.array(is_byte))
 
 
 def fertility(text: Column | str, vocabularies: Sequence[Vocabulary]) -> Column:

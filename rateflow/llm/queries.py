@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rateflow.llm import bpe
 from rateflow.llm.bpe import load_byte_bpe, vocabulary_path
 from rateflow.llm.embedding_dedup import dedup_embeddings
-from rateflow.llm.fertility import Vocabulary
+from rateflow.llm.fertility import byte_bpe_vocabulary, sentencepiece_vocabulary
 from rateflow.llm.language_id import train_language_id
 from rateflow.llm.licences import find_licences
 from rateflow.llm.line_dedup import dedup_lines
@@ -112,8 +112,8 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its word and repetition counts, its fertility under two vocabularies, and whether it is kept."""
     vocabularies = [
-        Vocabulary.from_byte_bpe(vocabulary_path()),
-        Vocabulary.from_sentencepiece(vocabulary_path(SENTENCEPIECE_VOCABULARY)),
+        byte_bpe_vocabulary(vocabulary_path()),
+        sentencepiece_vocabulary(vocabulary_path(SENTENCEPIECE_VOCABULARY)),
     ]
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     measures = ("chars_per_token", "fallback_share", "token_entropy")

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from rateflow.llm import queries
 from rateflow.llm.bpe import vocabulary_path
-from rateflow.llm.fertility import Vocabulary, fertility
+from rateflow.llm.fertility import byte_bpe_vocabulary, fertility, sentencepiece_vocabulary
 from rateflow.llm.quality import judge_quality
 from rateflow.llm.words import Words
 from tests.llm.corpora import by_id, documents, numbered, prose, with_clashing_columns
@@ -24,7 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 @pytest.fixture(scope="module")
 def vocabularies(vocabulary_file):
     pieces = vocabulary_path(queries.SENTENCEPIECE_VOCABULARY)
-    return [Vocabulary.from_byte_bpe(vocabulary_file), Vocabulary.from_sentencepiece(pieces)]
+    return [byte_bpe_vocabulary(vocabulary_file), sentencepiece_vocabulary(pieces)]
 
 
 def slow_repeats(words, window):
