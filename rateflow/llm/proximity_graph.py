@@ -8,12 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from rateflow.llm.arrays import bounded_slices, joined_ranges
 from rateflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 1 << 14
+EDGES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -122,13 +124,19 @@ def range_search(
     """The pairs of a query and a node found at ``threshold`` or above.
 
     After the `greedy_search`, every node in range is expanded in turn, however many more than the beam there are.
+    Here edges are followed both ways: near copies all point to their original, which has room for only a few of them.
     """
     similarities, _ = greedy_search(vectors, graph, queries, entries, beam)
+    size, own = len(graph), np.arange(len(graph))[:, None]
+    sources, neighbours = np.divmod(np.unique([own * size + graph, graph * size + own]), size)
+    starts, degrees = np.searchsorted(sources, own.ravel()), np.bincount(sources)
+
     rows, nodes = np.nonzero(similarities >= threshold)
     while len(rows):
         is_offered = np.zeros(similarities.shape, bool)
-        for neighbours in graph.T:
-            is_offered[rows, neighbours[nodes]] = True
+        for part in bounded_slices(degrees[nodes], EDGES_AT_ONCE):
+            counts = degrees[nodes[part]]
+            is_offered[np.repeat(rows[part], counts), neighbours[joined_ranges(starts[nodes[part]], counts)]] = True
         rows, nodes = np.nonzero(is_offered & np.isinf(similarities))
         similarities[rows, nodes] = found = pair_similarities(vectors, queries[rows], nodes)
         rows, nodes = rows[found >= threshold], nodes[found >= threshold]

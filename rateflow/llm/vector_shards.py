@@ -130,20 +130,26 @@ def _split(rows: DataFrame, threshold: float, settings: ShardSettings) -> DataFr
 
 def _centres(vectors: np.ndarray, wanted: int, threshold: float) -> np.ndarray:
     """Spherical k-means. Centres close enough to be linked are merged, since they would divide a crowd."""
-    centres = vectors[:wanted]
+    centres = _far_apart(vectors[:wanted], threshold)
     for _ in range(KMEANS_ROUNDS):
-        centres = centres[~np.tril(centres @ centres.T >= threshold, -1).any(axis=1)]
         sums = centres.copy()
         np.add.at(sums, (vectors @ centres.T).argmax(axis=1), vectors)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+        centres = _far_apart(np.divide(sums, lengths, out=centres.copy(), where=lengths > 0), threshold)
     return centres
 
 
+def _far_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
+    return centres[~np.tril(centres @ centres.T >= threshold, -1).any(axis=1)]
+
+
 def _nearest_centres(cosines: np.ndarray, threshold: float, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each membership's vector, centre and cosine. A vector that is linked to its nearest centre joins only that."""
+    """Each membership's vector, centre and cosine.
+
+    A vector that is linked to its nearest centre will meet its neighbours there. So that a crowd is not copied at every
+    level, it joins no centre more than twice the link angle away.
+    """
     nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :overlap]
-    joins = np.ones(nearest.shape, bool)
-    joins[cosines.max(axis=1) >= threshold, 1:] = False
-    members, parts = np.nonzero(joins)[0], nearest[joins]
-    return members, parts, cosines[members, parts]
+    cosines = np.take_along_axis(cosines, nearest, 1)
+    joins = (cosines[:, :1] < threshold) | (cosines >= 2 * threshold**2 - 1)
+    return np.nonzero(joins)[0], nearest[joins], cosines[joins]

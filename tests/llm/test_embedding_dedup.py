@@ -80,6 +80,13 @@ def test_crowds_larger_than_a_shard_keep_their_links():
     assert recall >= 0.97 and right == 1
 
 
+def test_near_copies_of_one_original_all_find_each_other():
+    rng = np.random.default_rng(5)
+    lone = unit(rng.normal(size=(1_000, 64)))
+    vectors = np.vstack([lone, at_cosine(rng, np.tile(lone[0], (800, 1)), 0.995)])
+    assert compare_with_brute_force(vectors, audit=Audit(attempts=1)) == (1, 1)
+
+
 def test_no_shard_gathers_a_whole_crowd():
     rng = np.random.default_rng(3)
     lone = unit(rng.normal(size=(1_000, 32)))
