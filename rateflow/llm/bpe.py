@@ -174,6 +174,16 @@ def decode(ids: Column | str, vocabulary: ByteBpe) -> Column:
     return F.arrow_udf(apply, "string")(ids)
 
 
+def round_trip(text: Column | str, vocabulary: ByteBpe) -> Column:
+    """A struct of the ``ids`` that `encode` gives and the text ``decoded`` from them, made in one Python process."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, pa.array(vocabulary.decode(ids), pa.string())], ["ids", "decoded"])
+
+    return map_texts(both, "struct<ids: array<int>, decoded: string>", text)
+
+
 def _byte_letters() -> list[str]:
     """The character that stands for each byte in the file: itself if printable, else the next from U+0100 on."""
     substitutes = map(chr, range(0x100, 0x200))

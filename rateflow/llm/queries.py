@@ -7,8 +7,7 @@ environment variable TOKENIZER_DIR names. Long outputs, such as ids and spans, a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.llm import bpe
-from rateflow.llm.bpe import load_byte_bpe, vocabulary_path
+from rateflow.llm.bpe import load_byte_bpe, round_trip, vocabulary_path
 from rateflow.llm.embedding_dedup import dedup_embeddings
 from rateflow.llm.fertility import byte_bpe_vocabulary, sentencepiece_vocabulary
 from rateflow.llm.language_id import train_language_id
@@ -124,13 +123,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text that they decode to."""
-    vocabulary = load_byte_bpe(vocabulary_path())
-    encoded = read_documents(spark, data_dir).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    trip = round_trip("text", load_byte_bpe(vocabulary_path())).alias("trip")
+    encoded = read_documents(spark, data_dir).select("doc_id", trip).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
