@@ -105,7 +105,7 @@ def count_grams(texts: pa.Array, order: int) -> Iterator[tuple[list[str], np.nda
         yield np.ascontiguousarray(block.distinct).view(f"U{order}").ravel().tolist(), np.bincount(block.gram)
 
 
-def estimate(counts: DataFrame, keys: Sequence[str], order: int, max_grams: int) -> DataFrame:
+def estimate(counts: DataFrame, keys: Sequence[str], order: int, max_grams: float) -> DataFrame:
     """Per value of ``keys``: each ``gram`` of every order with its ``share``, and the ``weight`` of its context.
 
     ``counts`` has the ``frequency`` of n-grams of ``order``. All of them shape the estimates, but only n-grams that

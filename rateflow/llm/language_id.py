@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rateflow.llm.kneser_ney import CharacterModel, count_grams, estimate, gram_blocks
 from rateflow.llm.texts import map_texts, text_slices, whole_text
 from rateflow.session import ship_with_tasks
-from rateflow.storage.scratch import materialize, materialize_and_measure
+from rateflow.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -29,7 +29,7 @@ MIN_CALIBRATION_TEXTS = 5
 # The least spread assumed, in bits per character, so that a few very similar texts cannot set a narrow limit.
 MIN_SPREAD = 0.1
 # All models together are sent to every task. At about 20 bytes an n-gram, this is 100 MB.
-MAX_MODEL_GRAMS = 5_000_000
+TOTAL_GRAMS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -84,12 +84,17 @@ class LanguageIdentifier:
 
 
 def train_language_id(
-    labelled: DataFrame, order: int = 4, max_grams: int = 100_000, deviations: float = 6.0
+    labelled: DataFrame,
+    order: int = 4,
+    max_grams: int = 100_000,
+    deviations: float = 6.0,
+    total_grams: int = TOTAL_GRAMS,
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row with a ``lang`` and a letter. Repeated rows count each time.
 
-    Each model lists at most ``max_grams`` n-grams of each order. A text is rejected ``deviations`` standard deviations
-    above the mean cross-entropy of its language's calibration texts. Without such rows, no language is learned.
+    All n-grams are counted. Each model lists at most ``max_grams`` of each order, and at most its equal share of
+    ``total_grams``; rarer ones are scored by their shorter contexts. A text is rejected ``deviations`` standard
+    deviations above the mean cross-entropy of its language's calibration texts. Without rows, no language is learned.
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
@@ -100,10 +105,8 @@ def train_language_id(
     )
     counts = materialize(_gram_counts(examples, order))
     uses = F.when(F.col("is_calibration"), F.lit([False])).otherwise(F.lit([False, True]))
-    estimates = estimate(counts.withColumn("is_trial", F.explode(uses)), ("is_trial", "lang"), order, max_grams)
-    estimates, size = materialize_and_measure(estimates, F.count("*"))
-    if size > 2 * MAX_MODEL_GRAMS:
-        raise ValueError(f"The models would hold about {size // 2} n-grams; lower max_grams")
+    listed = min(max_grams, total_grams / order / max(1, counts.select("lang").distinct().count()))
+    estimates = estimate(counts.withColumn("is_trial", F.explode(uses)), ("is_trial", "lang"), order, listed)
 
     models = {False: {}, True: {}}
     for (is_trial, language), rows in estimates.toArrow().to_pandas().groupby(["is_trial", "lang"]):

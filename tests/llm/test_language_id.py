@@ -65,6 +65,18 @@ def test_a_pruned_model_is_bounded_and_still_adds_up_to_one():
         assert np.exp2(-model.surprisal(grams)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_many_languages_share_one_bound_on_the_size_of_their_models():
+    def in_alphabet(number, seed):
+        letters = random.Random(number).sample(string.ascii_lowercase, 26)
+        return prose(seed, 300).translate(str.maketrans(string.ascii_lowercase, "".join(letters)))
+
+    rows = [(0, in_alphabet(number, seed), str(number)) for number in range(40) for seed in range(3)]
+    many = train_language_id(documents(rows), total_grams=8_000)
+    assert sum(len(model.shares.hashes) for model in many.models.values()) <= 8_000
+    found = predictions(many, [in_alphabet(number, 9) for number in range(40)])
+    assert [row.lang_pred for row in found] == [str(number) for number in range(40)]
+
+
 def test_unseen_prose_of_any_length_is_recognised_and_kept(identifier):
     cases = [(lang, words) for lang in ("xa", "xb") for words in (3, 10, 100, 1_000, 400_000)]
     found = predictions(identifier, [prose(1_000, words, lang) for lang, words in cases])
