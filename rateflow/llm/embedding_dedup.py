@@ -74,7 +74,7 @@ def dedup_embeddings(
         logger.info("Recall is %.4f with %s and %s", recall, shards, graph)
         if recall >= audit.min_recall:
             return _per_row(rows, nodes, degrees, edges).withColumn("audit_recall", F.lit(recall))
-        shards = replace(shards, size=2 * shards.size, overlap=shards.overlap + 1)
+        shards = replace(shards, size=2 * shards.size, overlap=shards.overlap + 1, beam=2 * shards.beam)
         graph = replace(graph, degree=2 * graph.degree, beam=2 * graph.beam)
     raise RuntimeError(f"The search found only {recall:.1%} of the audited links in {audit.attempts} attempts")
 
@@ -105,7 +105,9 @@ def _link(
 ) -> tuple[DataFrame, DataFrame]:
     """Each linked node's ``degree``, counting all copies of the other nodes, and edges that connect as the links do."""
     members = overlapping_shards(nodes, threshold, shards)
-    united = materialize(_united_graph(members, graph).join(nodes.select("node", "copies"), "node"))
+    # Vectors join their memberships last, so that only the shuffles which gather a shard carry their copies.
+    lists = _united_graph(members.join(nodes.select("node", "vector"), "node"), graph)
+    united = materialize(lists.join(nodes.select("node", "vector", "copies"), "node"))
 
     # Blocks of one cell are searched two at a time, unless both belong to its clique.
     block, mixed_blocks = F.col("block"), F.col("mixed_blocks")

@@ -1,8 +1,11 @@
 """Cutting vectors into overlapping clusters, and those into shards that fit a task.
 
-A cell that is too large is split around k-means centres, and each vector joins its nearest few. A cell that
-will not shrink is a crowd of near copies. It is cut into blocks by hash, and its core is marked as a clique: vectors
-within half the link angle of one centre are all linked, by the triangle inequality, and need not be compared.
+A cell that is too large is split around k-means centres, and each vector joins its nearest few. Of all the cells that
+one level offers a vector it follows only a beam of the nearest, so its copies do not multiply with the depth.
+
+A cell that will not shrink is a crowd of near copies. It is cut into blocks by hash, and its core is marked as a
+clique: vectors within half the link angle of one centre are all linked, by the triangle inequality, and need not be
+compared.
 """
 
 import math
@@ -34,11 +37,13 @@ _CLIQUE_MARGIN = 1e-9
 class ShardSettings:
     """Cells of over ``size`` vectors are split, and a vector joins up to ``overlap`` of the parts.
 
-    The centres of one split are fitted on about ``sample`` of its vectors; all vectors are then assigned.
+    It lies in at most ``beam`` cells of one level. The centres of one split are fitted on about ``sample`` of its
+    vectors; all vectors are then assigned.
     """
 
     size: int = 1024
     overlap: int = 3
+    beam: int = 6
     sample: int = 4096
 
 
@@ -53,8 +58,8 @@ def overlapping_shards(nodes: DataFrame, threshold: float, settings: ShardSettin
     """One stored row for each of ``nodes`` and ``cell`` that it joins. Its shard is its ``block`` of that cell.
 
     ``nodes`` have a unique ``node``, a ``vector``, a random ``order``, and a ``scope`` within which they are compared.
-    Each row also has the node's ``clique`` or null, and the cell's number of ``blocks``. The blocks from
-    ``mixed_blocks`` on hold only nodes of one and the same clique.
+    Each row has the node's ``order`` and its ``clique`` or null, but not its vector, and the cell's number of
+    ``blocks``. The blocks from ``mixed_blocks`` on hold only nodes of one and the same clique.
     """
     leaves = _leaf_cells(nodes, threshold, settings)
     members = materialize(leaves.withColumn("clique", F.min("clique").over(Window.partitionBy("node"))))
@@ -79,12 +84,11 @@ def _leaf_cells(nodes: DataFrame, threshold: float, settings: ShardSettings) ->
     pending = nodes.select(
         "node",
         "order",
-        "vector",
         F.col("scope").alias("cell"),
         F.lit(False).alias("is_core"),
         F.lit(math.inf).alias("parent_size"),
     )
-    leaves = []
+    leaves, vectors = [], nodes.select("node", "vector")
     while True:
         is_stuck = F.count("*") > STUCK_SHARE * F.max("parent_size")
         sizes = pending.groupBy("cell").agg(F.count("*").alias("size"), is_stuck.alias("is_stuck"))
@@ -94,10 +98,19 @@ def _leaf_cells(nodes: DataFrame, threshold: float, settings: ShardSettings) ->
         )
         sized = lookup_join(pending, Lookup(large, large_bytes), ["cell"], "left")
         clique = F.when(F.col("is_stuck") & F.col("is_core"), F.col("cell")).alias("clique")
-        leaves.append(sized.filter("size IS NULL OR is_stuck").select("node", "order", "vector", "cell", clique))
+        leaves.append(sized.filter("size IS NULL OR is_stuck").select("node", "order", "cell", clique))
         if not to_split:
             return reduce(DataFrame.union, leaves)
-        pending = materialize(_split(sized.filter("NOT is_stuck"), threshold, settings))
+        offers = _split(sized.filter("NOT is_stuck").join(vectors, "node"), threshold, settings)
+        pending = materialize(_within_beam(offers, threshold, settings.beam))
+
+
+def _within_beam(offers: DataFrame, threshold: float, beam: int) -> DataFrame:
+    """Each node's ``beam`` cells with the nearest centres, and whether it ``is_core`` there."""
+    nearness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "cell"))
+    is_core = F.col("cosine") >= math.sqrt((1 + threshold) / 2) + _CLIQUE_MARGIN
+    followed = offers.withColumn("nearness", nearness).filter(F.col("nearness") <= beam)
+    return followed.select("node", "order", "cell", is_core.alias("is_core"), "parent_size")
 
 
 def _split(rows: DataFrame, threshold: float, settings: ShardSettings) -> DataFrame:
@@ -114,8 +127,8 @@ def _split(rows: DataFrame, threshold: float, settings: ShardSettings) -> DataFr
             vectors = unit_vectors(portion["vector"])
             centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
             members, parts, cosines = _nearest_centres(vectors @ centres.T, threshold, settings.overlap)
-        is_core = cosines >= math.sqrt((1 + threshold) / 2) + _CLIQUE_MARGIN
-        return portion.take(members).append_column("part", pa.array(parts)).append_column("is_core", pa.array(is_core))
+        offers = portion.select(["node", "order", "cell", "size"]).take(members)
+        return offers.append_column("part", pa.array(parts)).append_column("cosine", pa.array(cosines))
 
     portions = F.ceil(F.col("size") / settings.size)
     rows = rows.select("node", "order", "vector", "cell", "size", F.pmod("order", portions).alias("portion"))
@@ -123,9 +136,9 @@ def _split(rows: DataFrame, threshold: float, settings: ShardSettings) -> DataFr
     centres = sample.groupBy("cell").applyInArrow(fit, "cell string, size bigint, centres binary")
     copies = centres.withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
     paired = rows.groupBy("cell", "portion").cogroup(copies.groupBy("cell", "portion"))
-    assigned = paired.applyInArrow(assign, f"{rows.schema.toNullable().toDDL()}, part bigint, is_core boolean")
+    assigned = paired.applyInArrow(assign, "node long, order long, cell string, size long, part long, cosine double")
     cell = F.concat_ws("/", "cell", "part").alias("cell")
-    return assigned.select("node", "order", "vector", cell, "is_core", F.col("size").alias("parent_size"))
+    return assigned.select("node", "order", cell, "cosine", F.col("size").alias("parent_size"))
 
 
 def _centres(vectors: np.ndarray, wanted: int, threshold: float) -> np.ndarray:

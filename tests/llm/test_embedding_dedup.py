@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,13 @@ def embeddings(rows):
     return SparkSession.active().createDataFrame(table)
 
 
+def shard_members(vectors, settings):
+    nodes = embeddings((n, vector) for n, vector in enumerate(vectors.tolist())).select(
+        F.col("vec_id").alias("node"), F.col("embedding").alias("vector"), F.xxhash64("vec_id").alias("order")
+    )
+    return overlapping_shards(nodes.withColumn("scope", F.lit("all")), 0.93, settings).collect()
+
+
 def brute_force(vectors, labels):
     exact = unit(np.asarray(vectors, np.float32).astype(np.float64))
     is_link = (exact @ exact.T >= 0.93) & np.equal.outer(labels, labels) & ~np.eye(len(exact), dtype=bool)
@@ -91,15 +98,25 @@ def test_no_shard_gathers_a_whole_crowd():
     rng = np.random.default_rng(3)
     lone = unit(rng.normal(size=(1_000, 32)))
     vectors = np.vstack([lone, at_cosine(rng, np.tile(lone[0], (1_000, 1)), 0.995)])
-    nodes = embeddings((n, vector) for n, vector in enumerate(vectors.tolist())).select(
-        F.col("vec_id").alias("node"), F.col("embedding").alias("vector"), F.xxhash64("vec_id").alias("order")
-    )
-    members = overlapping_shards(nodes.withColumn("scope", F.lit("all")), 0.93, ShardSettings(size=100)).collect()
+    members = shard_members(vectors, ShardSettings(size=100))
     assert {row.node for row in members} == set(range(2_000))
     assert max(Counter((row.cell, row.block) for row in members).values()) < 150
     assert all(row.block >= row.mixed_blocks for row in members if row.node >= 1_000)
 
 
+def test_copies_do_not_multiply_with_the_depth_and_close_pairs_still_meet(monkeypatch):
+    monkeypatch.setattr("rateflow.llm.vector_shards.MAX_CENTRES", 8)
+    rng, settings = np.random.default_rng(6), ShardSettings(size=100)
+    lone = unit(rng.normal(size=(4_000, 64)))
+    members = shard_members(np.vstack([lone, at_cosine(rng, lone[:1_000], 0.9301)]), settings)
+    copies = Counter((row.node, row.cell.count("/")) for row in members)
+    assert max(depth for _, depth in copies) >= 3 and max(copies.values()) == settings.beam
+    cells = defaultdict(set)
+    for row in members:
+        cells[row.node].add(row.cell)
+    assert len(cells) == 5_000 and sum(bool(cells[n] & cells[4_000 + n]) for n in range(1_000)) >= 970
+
+
 def test_a_search_that_fails_its_audit_is_refused():
     rng = np.random.default_rng(4)
     lone = unit(rng.normal(size=(300, 64)))
