@@ -4,9 +4,10 @@ The model follows Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (20
 logarithm of a number of guesses, so the costs of successive segments add up.
 """
 
+import heapq
 import math
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator, Mapping
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -19,6 +20,7 @@ ship_with_tasks(__name__)
 SEGMENT_BITS = math.log2(5)
 LONGEST_PATTERN = 24
 YEARS = range(1930, 2050)
+BRUTE_FORCE = "brute_force"
 
 # The rows of a US keyboard, plain and shifted, and how many keys each is set off to the right.
 _KEY_ROWS = (
@@ -60,36 +62,41 @@ class Segment(NamedTuple):
 def cheapest_segmentation(value: str, word_ranks: Mapping[str, int]) -> tuple[float, list[Segment]]:
     """The least total cost of ``value`` and the segments that reach it, in time linear in its length.
 
-    ``word_ranks`` numbers lower-case words from 1, the most common first. The empty value costs nothing.
+    ``word_ranks`` numbers lower-case words from 1, the most common first. The empty value costs nothing. Patterns are
+    used as they are found, so even a value of megabytes takes only four table entries for each character.
     """
-    ending_at = defaultdict(list)
-    for segment in patterns_in(value, word_ranks):
-        ending_at[segment.end].append(segment)
-
-    character_bits = brute_force_bits(value)
-    costs, last_segments, brute_start = [0.0], [None], 0
+    # For each prefix: its least cost so far, and the fields of the segment that it then ends in.
+    size = len(value) + 1
+    costs, bits, starts = array("d", [math.inf]) * size, array("d", [0]) * size, array("q", [0]) * size
+    costs[0], patterns = 0, [""] * size
 
     def total(segment: Segment) -> float:
         return costs[segment.start] + segment.bits + (SEGMENT_BITS if segment.start else 0)
 
-    for end in range(1, len(value) + 1):
-        # All characters cost alike, so the best brute-force span either goes on or starts at this character.
-        spans = (Segment("brute_force", start, end, (end - start) * character_bits) for start in (brute_start, end - 1))
-        brute_force = min(spans, key=total)
-        brute_start = brute_force.start
-        last_segments.append(min([*ending_at[end], brute_force], key=total))
-        costs.append(total(last_segments[end]))
+    character_bits, brute_start = brute_force_bits(value), 0
+    characters = (Segment(BRUTE_FORCE, start, start + 1, character_bits) for start in range(len(value)))
+    for segment in _by_start(patterns_in(value, word_ranks), characters):
+        end = segment.end
+        if segment.pattern == BRUTE_FORCE:
+            # All characters cost alike, so the best brute-force span either goes on or starts at this character.
+            longer = Segment(BRUTE_FORCE, brute_start, end, (end - brute_start) * character_bits)
+            segment = min(longer, segment, key=total)
+            brute_start = segment.start
+        if (cost := total(segment)) < costs[end]:
+            costs[end], patterns[end], starts[end], bits[end] = cost, segment.pattern, segment.start, segment.bits
 
     segments, end = [], len(value)
     while end:
-        segments.append(last_segments[end])
-        end = segments[-1].start
+        segments.append(Segment(patterns[end], starts[end], end, bits[end]))
+        end = starts[end]
     return costs[-1], segments[::-1]
 
 
 def patterns_in(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """Every word, date, repeat and keyboard walk in ``value``, overlapping or not."""
-    return chain(_words(value, word_ranks), _dates(value), _repeats(value, word_ranks), _keyboard_walks(value))
+    """Every word, date, repeat and keyboard walk in ``value``, overlapping or not, in the order of their starts."""
+    periods = range(1, min(LONGEST_PATTERN, len(value) // 2) + 1)
+    repeats = [_repeats(value, period, word_ranks) for period in periods]
+    return _by_start(_words(value, word_ranks), _dates(value), *repeats, _keyboard_walks(value))
 
 
 def brute_force_bits(value: str) -> float:
@@ -98,10 +105,15 @@ def brute_force_bits(value: str) -> float:
     return math.log2(sum(size for pattern, size in class_sizes.items() if re.search(pattern, value)) or 1)
 
 
+def _by_start(*segments: Iterator[Segment]) -> Iterator[Segment]:
+    return heapq.merge(*segments, key=lambda segment: segment.start)
+
+
 def _words(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
-    lowered = "".join(character.lower()[0] for character in value)
-    for spelling in dict.fromkeys([lowered, *map(lowered.translate, _LOOKALIKES)]):
-        for start in range(len(value)):
+    lowered = value.translate({ord(character): character.lower()[0] for character in set(value)})
+    spellings = dict.fromkeys([lowered, *map(lowered.translate, _LOOKALIKES)])
+    for start in range(len(value)):
+        for spelling in spellings:
             for end in range(start + 3, min(start + LONGEST_PATTERN, len(value)) + 1):
                 if rank := word_ranks.get(spelling[start:end]):
                     replaced = sum(a != b for a, b in zip(spelling[start:end], lowered[start:end]))
@@ -122,14 +134,13 @@ def _dates(value: str) -> Iterator[Segment]:
                 yield Segment("date", *found.span(), math.log2(dates))
 
 
-def _repeats(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
-    for period in range(1, min(LONGEST_PATTERN, len(value) // 2) + 1):
-        for found in re.finditer(rf"(.{{{period}}})\1+", value):
-            unit = found[1]
-            # A unit that is itself a repeat was found with its shorter period.
-            if unit not in (unit + unit)[1:-1]:
-                unit_bits, _ = cheapest_segmentation(unit, word_ranks)
-                yield Segment("repeat", *found.span(), unit_bits + math.log2(len(found[0]) // period))
+def _repeats(value: str, period: int, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
+    for found in re.finditer(rf"(.{{{period}}})\1++", value):
+        unit = found[1]
+        # A unit that is itself a repeat is found with its shorter period.
+        if unit not in (unit + unit)[1:-1]:
+            unit_bits, _ = cheapest_segmentation(unit, word_ranks)
+            yield Segment("repeat", *found.span(), unit_bits + math.log2(len(found[0]) // period))
 
 
 def _keyboard_walks(value: str) -> Iterator[Segment]:
