@@ -21,7 +21,7 @@ from rateflow.sources.landing import data_files, landed_records, read_landing
 from rateflow.sources.merging import merge_into
 from rateflow.sources.raw_log import BACKFILLED, RawLog
 from rateflow.sources.tables import Table
-from rateflow.storage.scratch import materialize_and_measure
+from rateflow.storage.scratch import materialize, materialize_and_measure
 
 _UPLOAD_ORDER = ("uploaded_at", "source_file", "rate")
 
@@ -43,7 +43,9 @@ def load_backfill(bronze: RawLog, rates: Table, name: str, uploads: DataFrame, r
     record_hash = F.xxhash64("market_id", "source_file", "raw_date", F.isnull("raw_date"), "raw_value")
     records, digest = materialize_and_measure(records, F.sum(record_hash.cast("decimal(28,0)")))
     bronze.append(records, f"{BACKFILLED}{name}-{int(digest or 0) % 2**64:016x}")
-    merge_into(within_requests(deliveries(records), requests), rates, OBSERVATION_KEY, _UPLOAD_ORDER)
+    # A merge reads its source twice, and the requested records are a small part of those that were uploaded.
+    requested = materialize(within_requests(deliveries(records), requests).select(*OBSERVATION_KEY, *_UPLOAD_ORDER))
+    merge_into(requested, rates, OBSERVATION_KEY, _UPLOAD_ORDER)
 
 
 def backfill_folder(lake: Lakehouse, name: str, folder: str, start: date, end: date) -> int:

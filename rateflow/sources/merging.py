@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rateflow.operators.joins import fits_broadcast, row_bytes
 from rateflow.operators.merge import INSERT, UPDATE, apply_changes, key_changes, update_bytes
@@ -72,10 +73,14 @@ def within_reach(source: DataFrame, table: Table, on: Sequence[str]) -> DataFram
     """The stored rows that could match ``source``, so that a small batch does not shuffle a large table.
 
     They lie in its partitions and, if those are few enough to broadcast, share its values of all key columns
-    but the last: for silver, they come from the same files.
+    but the last: for silver, they come from the same files. Those values travel as one hash, since a collision only
+    lets a few more rows through.
     """
-    owner = list(on[:-1] or on)
-    owners = source.select(*owner, table.partition.alias("_partition")).distinct()
+    stored_types = StructType.fromDDL(table.schema)
+    owner = F.xxhash64(*[F.col(name).cast(stored_types[name].dataType) for name in on[:-1] or on])
+    owners = source.select(owner.alias("_owner"), table.partition.alias("_partition")).distinct()
     owners, size, partitions = materialize_and_measure(owners, F.sum(row_bytes(owners)), F.collect_set("_partition"))
     stored = table.recovered().read(partitions)
-    return stored.join(F.broadcast(owners), owner, "left_semi") if fits_broadcast(table.spark, size) else stored
+    if not fits_broadcast(table.spark, size):
+        return stored
+    return stored.join(F.broadcast(owners), owner == F.col("_owner"), "left_semi")

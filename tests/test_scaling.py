@@ -3,16 +3,23 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from rateflow.analytics import revisions as history
 from rateflow.catalog import available_queries
+from rateflow.operators.graphs import connected_components
 from rateflow.operators.joins import BROADCAST_SETTING, lookup_join, salted_join
 from rateflow.queries import layers, quality, rates, revisions, steps
+from rateflow.schemas import SILVER_KEY
 from rateflow.session import TUNING, temporary_settings
 from rateflow.sources.datasets import Dataset
+from rateflow.sources.merging import within_reach
 from rateflow.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from tests.builders import bronze, rows_of, silver
 
 REPORTS = {
     name: query
@@ -27,6 +34,19 @@ def plan_of(result):
     return output.getvalue()
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Fills with the plans of all that a test writes, intermediate results included."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_has_a_cross_join_a_python_function_or_a_global_window(spark, odd_data, name):
     plan = plan_of(REPORTS[name](spark, odd_data))
@@ -50,15 +70,8 @@ def test_raw_rows_are_parsed_only_once(spark, odd_data):
 
 
 @pytest.mark.parametrize("query", [quality.payload_gate, quality.duplicate_payloads, quality.landing_inventory])
-def test_file_contents_are_never_shuffled(spark, odd_data, monkeypatch, query):
-    plans, start_writer = [], DataFrameWriter.__init__
-
-    def note_plan(writer, rows):
-        plans.append(plan_of(rows))
-        start_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
-    plans.append(plan_of(query(spark, odd_data)))
+def test_file_contents_are_never_shuffled(spark, odd_data, written_plans, query):
+    plans = [plan_of(query(spark, odd_data)), *written_plans]
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", "".join(plans), re.MULTILINE)
     assert shuffled and "content#" in "".join(plans) and "content#" not in "".join(shuffled)
     assert not re.search("partial_(max|min).*content#", "".join(plans))
@@ -87,6 +100,34 @@ def test_salts_are_dealt_to_sorted_rows_so_that_a_retried_task_repeats_them(spar
     assert re.search(r"\) Sort\n.*monotonically_increasing_id", plan, re.DOTALL)
 
 
+def test_a_small_merge_reads_only_its_own_files_whatever_its_column_types(lake):
+    files = [(market, name) for market in (1, 2) for name in "ab"]
+    lake.silver.overwrite(silver(*[(*file, day, 1) for file in files for day in ("2020-01-01", "2020-02-01")]))
+    source = silver((1, "a", "2020-01-02", 2)).withColumn("market_id", F.col("market_id").cast("int"))
+    assert within_reach(source, lake.silver, SILVER_KEY).collect() == silver((1, "a", "2020-01-01", 1)).collect()
+
+
+def test_an_observation_loaded_over_and_over_is_reduced_before_its_loads_meet(monkeypatch):
+    times = [datetime(2020, 2, 1) + timedelta(minutes=minute) for minute in range(3 * 24 * 60)]
+    loads = [(1, "01/01/2020", str(time.day // 3), time.isoformat(), "ipca.json") for time in times]
+    largest_windows, changed_rates = [], history._changed_rates
+
+    def note_window(rows, keys):
+        largest_windows.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return changed_rates(rows, keys)
+
+    monkeypatch.setattr(history, "_changed_rates", note_window)
+    assert rows_of(history.revision_history(bronze(*loads)), "version_no", "rate") == [(1, 0), (2, 1)]
+    assert largest_windows == [24 * 60, 3]
+
+
+def test_the_edges_of_a_hub_are_salted(spark, configure, written_plans):
+    configure(BROADCAST_SETTING, 0)
+    star = spark.range(1, 3_000).select(F.col("id").alias("high"), (F.col("id") > 1).cast("bigint").alias("low"))
+    assert rows_of(connected_components(star)) == [(node, 0) for node in range(1, 3_000)]
+    assert re.search(r"keys \[2\]: \[low#\w+, _salt#", "".join(written_plans))
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(10)).inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
