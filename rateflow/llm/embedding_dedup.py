@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found with a robust-pruned flat graph.
 
-A graph is built on each overlapping shard, and a vector's adjacency lists from all its shards are united. Each shard is
-then searched along those lists from its medoid, and what is found is verified in double precision. Links leave a task
-only as counts and as a spanning forest. Last, an audit against brute force decides whether the search was wide enough.
+A graph is built on the byte codes of each overlapping shard, and a vector's adjacency lists from all its shards are
+united. Each shard is then searched along those lists from its medoid, and what is found is verified on the vectors
+themselves in double precision. Links leave a task only as counts and as a spanning forest. Last, an audit against brute
+force decides whether the search was wide enough.
 """
 
 import logging
@@ -25,7 +26,7 @@ from rateflow.llm.proximity_graph import (
     pair_similarities,
     range_search,
 )
-from rateflow.llm.vector_shards import ShardSettings, overlapping_shards, unit_vectors
+from rateflow.llm.vector_shards import ShardSettings, overlapping_shards, unit_vectors, with_byte_codes
 from rateflow.operators.graphs import connected_components
 from rateflow.operators.joins import lookup_join
 from rateflow.session import ship_with_tasks
@@ -67,7 +68,7 @@ def dedup_embeddings(
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
     rows = _identified(embeddings)
-    nodes = materialize(_distinct_vectors(rows))
+    nodes = materialize(with_byte_codes(_distinct_vectors(rows)))
     for _ in range(audit.attempts):
         degrees, edges = _link(nodes, threshold, shards, graph)
         recall = _audited_recall(nodes, degrees, threshold, audit.queries)
@@ -105,15 +106,15 @@ def _link(
 ) -> tuple[DataFrame, DataFrame]:
     """Each linked node's ``degree``, counting all copies of the other nodes, and edges that connect as the links do."""
     members = overlapping_shards(nodes, threshold, shards)
-    # Vectors join their memberships last, so that only the shuffles which gather a shard carry their copies.
-    lists = _united_graph(members.join(nodes.select("node", "vector"), "node"), graph)
-    united = materialize(lists.join(nodes.select("node", "vector", "copies"), "node"))
+    lists = _united_graph(members.join(nodes.select("node", "code"), "node"), graph)
+    # Vectors join their memberships last, so that only the shuffle which gathers the tiles carries their copies.
+    united = materialize(lists.join(nodes.select("node", "order", "vector", "copies"), "node"))
 
     # Blocks of one cell are searched two at a time, unless both belong to its clique.
     block, mixed_blocks = F.col("block"), F.col("mixed_blocks")
     partners = F.when(block < mixed_blocks, F.col("blocks")).otherwise(mixed_blocks)
-    visits = members.drop("clique").filter(partners > 0).join(united, "node")
-    visits = visits.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    visits = united.select("*", F.col("shards.cell").alias("cells"), F.inline("shards")).drop("shards")
+    visits = visits.filter(partners > 0).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = visits.groupBy("cell", F.least(block, "partner"), F.greatest(block, "partner"))
     found = materialize(
         tiles.applyInArrow(lambda tile: _search(tile, threshold, graph.beam), "node long, degree long, root long")
@@ -128,20 +129,22 @@ def _link(
 
 
 def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
-    """Per node: the union of its ``neighbours`` in the graphs of its shards, its ``cells`` and its ``clique``."""
+    """Per node: the union of its ``neighbours`` in the graphs of its ``shards``, and its ``clique``."""
+    membership = ["cell", "block", "mixed_blocks", "blocks"]
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("order")
-        graph = build_graph(unit_vectors(shard["vector"]).astype(np.float32), settings)
+        graph = build_graph(unit_vectors(shard["code"]).astype(np.float32), settings)
         neighbours = pa.array(list(shard["node"].to_numpy()[graph]))
-        return shard.select(["node", "cell", "clique"]).append_column("neighbours", neighbours)
+        return shard.select(["node", "clique", *membership]).append_column("neighbours", neighbours)
 
     lists = members.groupBy("cell", "block").applyInArrow(
-        build, "node long, cell string, clique string, neighbours array<long>"
+        build,
+        "node long, clique string, cell string, block long, mixed_blocks long, blocks long, neighbours array<long>",
     )
     return lists.groupBy("node").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
-        F.collect_list("cell").alias("cells"),
+        F.collect_list(F.struct(*membership)).alias("shards"),
         F.min("clique").alias("clique"),
     )
 

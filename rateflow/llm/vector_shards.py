@@ -6,6 +6,8 @@ one level offers a vector it follows only a beam of the nearest, so its copies d
 A cell that will not shrink is a crowd of near copies. It is cut into blocks by hash, and its core is marked as a
 clique: vectors within half the link angle of one centre are all linked, by the triangle inequality, and need not be
 compared.
+
+Clustering needs only a vector's rough direction, so it moves codes of one byte a component instead of the vectors.
 """
 
 import math
@@ -14,9 +16,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateflow.functions.arrays import let
 from rateflow.operators.joins import Lookup, lookup_join, row_bytes
 from rateflow.session import ship_with_tasks
 from rateflow.storage.scratch import materialize, materialize_and_measure
@@ -31,6 +34,7 @@ STUCK_SHARE = 0.8
 FILL = 0.7
 # Keeps rounding errors from admitting a vector to a clique.
 _CLIQUE_MARGIN = 1e-9
+_LARGEST_CODE = 127
 
 
 @dataclass(frozen=True)
@@ -54,12 +58,21 @@ def unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def with_byte_codes(nodes: DataFrame) -> DataFrame:
+    """Add each finite, non-zero ``vector`` rounded to bytes as ``code``. The angle between them is at most ``drift``."""
+    peak = F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
+    scaled = let(peak, lambda largest: F.transform("vector", lambda value: value / largest * _LARGEST_CODE))
+    code = F.transform("scaled", lambda value: F.rint(value).cast("tinyint"))
+    drift = F.asin(_length(F.transform("scaled", lambda value: value - F.rint(value))) / _length(F.col("scaled")))
+    return nodes.withColumn("scaled", scaled).withColumns({"code": code, "drift": drift}).drop("scaled")
+
+
 def overlapping_shards(nodes: DataFrame, threshold: float, settings: ShardSettings) -> DataFrame:
     """One stored row for each of ``nodes`` and ``cell`` that it joins. Its shard is its ``block`` of that cell.
 
-    ``nodes`` have a unique ``node``, a ``vector``, a random ``order``, and a ``scope`` within which they are compared.
-    Each row has the node's ``order`` and its ``clique`` or null, but not its vector, and the cell's number of
-    ``blocks``. The blocks from ``mixed_blocks`` on hold only nodes of one and the same clique.
+    ``nodes`` come `with_byte_codes`, and have a unique ``node``, a random ``order``, and a ``scope`` within which they
+    are compared. Each row has the node's ``order`` and its ``clique`` or null, but not its code, and the cell's number
+    of ``blocks``. The blocks from ``mixed_blocks`` on hold only nodes of one and the same clique.
     """
     leaves = _leaf_cells(nodes, threshold, settings)
     members = materialize(leaves.withColumn("clique", F.min("clique").over(Window.partitionBy("node"))))
@@ -79,6 +92,10 @@ def overlapping_shards(nodes: DataFrame, threshold: float, settings: ShardSettin
     return cut.select(*members.columns, *blocks)
 
 
+def _length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+
+
 def _leaf_cells(nodes: DataFrame, threshold: float, settings: ShardSettings) -> DataFrame:
     """Split level by level. Each level shrinks the cells that go on, so their number is logarithmic in the rows."""
     pending = nodes.select(
@@ -88,7 +105,7 @@ def _leaf_cells(nodes: DataFrame, threshold: float, settings: ShardSettings) ->
         F.lit(False).alias("is_core"),
         F.lit(math.inf).alias("parent_size"),
     )
-    leaves, vectors = [], nodes.select("node", "vector")
+    leaves, codes = [], nodes.select("node", "code", "drift")
     while True:
         is_stuck = F.count("*") > STUCK_SHARE * F.max("parent_size")
         sizes = pending.groupBy("cell").agg(F.count("*").alias("size"), is_stuck.alias("is_stuck"))
@@ -101,7 +118,7 @@ def _leaf_cells(nodes: DataFrame, threshold: float, settings: ShardSettings) ->
         leaves.append(sized.filter("size IS NULL OR is_stuck").select("node", "order", "cell", clique))
         if not to_split:
             return reduce(DataFrame.union, leaves)
-        offers = _split(sized.filter("NOT is_stuck").join(vectors, "node"), threshold, settings)
+        offers = _split(sized.filter("NOT is_stuck").join(codes, "node"), threshold, settings)
         pending = materialize(_within_beam(offers, threshold, settings.beam))
 
 
@@ -114,24 +131,29 @@ def _within_beam(offers: DataFrame, threshold: float, beam: int) -> DataFrame:
 
 
 def _split(rows: DataFrame, threshold: float, settings: ShardSettings) -> DataFrame:
-    """A cell's vectors are assigned in salted portions, each of which gets a copy of the cell's centres."""
+    """A cell's codes are assigned in salted portions, each of which gets a copy of the cell's centres.
+
+    The ``cosine`` of an offer is the least that the vector itself can have to the centre, so that cliques stay exact.
+    """
 
     def fit(sample: pa.Table) -> pa.Table:
         wanted = math.ceil(settings.overlap * sample["size"][0].as_py() / (FILL * settings.size))
-        centres = _centres(unit_vectors(sample.sort_by("order")["vector"]), min(wanted, MAX_CENTRES), threshold)
+        centres = _centres(unit_vectors(sample.sort_by("order")["code"]), min(wanted, MAX_CENTRES), threshold)
         return sample.select(["cell", "size"]).slice(0, 1).append_column("centres", pa.array([centres.tobytes()]))
 
     def assign(portion: pa.Table, fitted: pa.Table) -> pa.Table:
         members, parts, cosines = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         if len(portion):
-            vectors = unit_vectors(portion["vector"])
+            vectors = unit_vectors(portion["code"])
             centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
             members, parts, cosines = _nearest_centres(vectors @ centres.T, threshold, settings.overlap)
+            widest = np.arccos(cosines.clip(-1, 1)) + portion["drift"].to_numpy()[members]
+            cosines = np.cos(widest.clip(max=math.pi))
         offers = portion.select(["node", "order", "cell", "size"]).take(members)
         return offers.append_column("part", pa.array(parts)).append_column("cosine", pa.array(cosines))
 
     portions = F.ceil(F.col("size") / settings.size)
-    rows = rows.select("node", "order", "vector", "cell", "size", F.pmod("order", portions).alias("portion"))
+    rows = rows.select("node", "order", "code", "drift", "cell", "size", F.pmod("order", portions).alias("portion"))
     sample = rows.filter(F.pmod(F.xxhash64("order", "cell"), "size") < settings.sample)
     centres = sample.groupBy("cell").applyInArrow(fit, "cell string, size bigint, centres binary")
     copies = centres.withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rateflow.llm import queries
 from rateflow.llm.embedding_dedup import Audit, dedup_embeddings
 from rateflow.llm.proximity_graph import GraphSettings, build_graph, medoid, range_search, robust_prune
-from rateflow.llm.vector_shards import ShardSettings, overlapping_shards
+from rateflow.llm.vector_shards import ShardSettings, overlapping_shards, with_byte_codes
 from tests.llm.corpora import by_id, least_connected
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
@@ -35,7 +35,7 @@ def shard_members(vectors, settings):
     nodes = embeddings((n, vector) for n, vector in enumerate(vectors.tolist())).select(
         F.col("vec_id").alias("node"), F.col("embedding").alias("vector"), F.xxhash64("vec_id").alias("order")
     )
-    return overlapping_shards(nodes.withColumn("scope", F.lit("all")), 0.93, settings).collect()
+    return overlapping_shards(with_byte_codes(nodes).withColumn("scope", F.lit("all")), 0.93, settings).collect()
 
 
 def brute_force(vectors, labels):
@@ -94,6 +94,30 @@ def test_near_copies_of_one_original_all_find_each_other():
     assert compare_with_brute_force(vectors, audit=Audit(attempts=1)) == (1, 1)
 
 
+def test_vectors_too_close_for_their_codes_to_differ_all_find_each_other():
+    rng = np.random.default_rng(7)
+    lone = unit(rng.normal(size=(1_000, 16)))
+    groups = [at_cosine(rng, np.tile(lone[size], (size, 1)), 1 - 1e-9) for size in (2, 5, 20, 40, 90, 300)]
+    assert compare_with_brute_force(np.vstack([lone, *groups]), audit=Audit(attempts=1)) == (1, 1)
+
+
+def test_a_code_lies_within_its_drift_of_its_vector():
+    rng = np.random.default_rng(8)
+    vectors = (rng.standard_cauchy(size=(200, 64)) * 10.0 ** rng.integers(-30, 30, size=(200, 1))).astype(np.float32)
+    nodes = embeddings(enumerate(vectors.tolist())).withColumnRenamed("embedding", "vector")
+    codes, drifts = map(np.array, zip(*with_byte_codes(nodes).orderBy("vec_id").select("code", "drift").collect()))
+    cosines = (unit(vectors.astype(np.float64)) * unit(codes)).sum(axis=1)
+    assert (cosines >= np.cos(drifts) - 1e-12).all() and drifts.max() < 0.032
+
+
+def test_rounding_admits_no_vector_to_a_clique_that_it_is_not_linked_to():
+    # In its code, each of these vectors loses all that sets it apart from the others.
+    vectors = np.random.default_rng(9).choice([-0.49, 0.49], size=(150, 6_000))
+    vectors[:, 0] = 127
+    assert not brute_force(vectors, np.zeros(len(vectors)))[0].any()
+    assert {row.clique for row in shard_members(vectors, ShardSettings(size=50))} == {None}
+
+
 def test_no_shard_gathers_a_whole_crowd():
     rng = np.random.default_rng(3)
     lone = unit(rng.normal(size=(1_000, 32)))
