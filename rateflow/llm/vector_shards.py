@@ -59,7 +59,7 @@ def unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def with_byte_codes(nodes: DataFrame) -> DataFrame:
-    """Add each finite, non-zero ``vector`` rounded to bytes as ``code``. The angle between them is at most ``drift``."""
+    """Add each finite, non-zero ``vector`` rounded to bytes as ``code``, and as ``drift`` a bound on their angle."""
     peak = F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
     scaled = let(peak, lambda largest: F.transform("vector", lambda value: value / largest * _LARGEST_CODE))
     code = F.transform("scaled", lambda value: F.rint(value).cast("tinyint"))
