@@ -5,6 +5,9 @@ columns that they were given, with ``n_chars`` brought up to date where a text c
 ``lang`` are read, so other columns may hold anything, and no documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rateflow.llm.bpe import load_byte_bpe, vocabulary_path
@@ -14,7 +17,9 @@ from rateflow.llm.packing import packing_layout
 from rateflow.llm.queries import is_held_out, read_documents
 from rateflow.llm.secrets import SecretScanner, redact_secrets
 from rateflow.llm.simhash import drop_near_duplicates
-from rateflow.storage.scratch import materialize
+from rateflow.llm.stages import run_stages
+from rateflow.session import build_session
+from rateflow.storage.scratch import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +58,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to ``documents.parquet`` in ``sf_dir``. Each result is stored as Parquet and reread."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(read_documents(spark, sf_dir), STAGES, sf_dir, scratch_folder(spark, "corpus"))["packing"]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the `STAGES` into a folder that outlasts the job, and print how many rows each of them left."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for each stage's result; give it again to resume after a failure")
+    options = parser.parse_args(arguments)
+    docs = read_documents(SparkSession.getActiveSession() or build_session(), options.data)
+    for name, rows in {"documents": docs, **run_stages(docs, STAGES, options.data, options.output)}.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
