@@ -15,6 +15,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
 _BLANK = rf"\A{_SPACE}\z"
 _ARRAY_START = rf"\A{_SPACE}\["
+_NUMBER_START = rf":{_SPACE}[-0-9]"
 _NESTED_VALUE = rf":{_SPACE}[\[{{]"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
@@ -33,6 +34,8 @@ def parse_payload(content: Column) -> Column:
         quoted = F.regexp_replace(quoted, f'"{field}"({_SPACE}:{_SPACE})({_NUMBER})', f'"{field}"$1"$2"')
     # That also quotes such numbers inside an object or array, so those values are taken from the text as it is.
     readings = F.when(content.rlike(_NESTED_VALUE), F.array(quoted, content)).otherwise(F.array(quoted))
+    # Most files hold no unquoted number, and one scan spares them those three.
+    readings = F.when(content.rlike(_NUMBER_START), readings).otherwise(F.array(content))
     return let(F.transform(readings, lambda text: _parse(text, f"struct<{RECORD}>")), _with_nested_values)
 
 
