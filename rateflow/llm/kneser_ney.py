@@ -14,10 +14,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.llm.arrays import code_points, offsets_of
+from rateflow.operators.joins import lookup_join
 from rateflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -46,13 +47,9 @@ class HashTable:
     values: np.ndarray
 
     @classmethod
-    def of(cls, grams: pd.Series, values: pd.Series) -> "HashTable":
-        hashes, lengths = np.empty(len(grams), np.uint64), grams.str.len().to_numpy()
-        for length in np.unique(lengths):
-            chosen = lengths == length
-            hashes[chosen] = _hash_rows(code_points("".join(grams[chosen])).reshape(chosen.sum(), length))
-        hashes, first = np.unique(hashes, return_index=True)
-        return cls(hashes, values.to_numpy(np.float32)[first])
+    def of(cls, hashes: pa.ChunkedArray, values: pa.ChunkedArray) -> "HashTable":
+        distinct, first = np.unique(hashes.to_numpy().view(np.uint64), return_index=True)
+        return cls(distinct, values.to_numpy()[first])
 
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
         hashes = _hash_rows(grams)
@@ -68,10 +65,9 @@ class CharacterModel:
     weights: HashTable
 
     @classmethod
-    def of(cls, estimates: pd.DataFrame) -> "CharacterModel":
-        """From one model's rows of `estimate`."""
-        grams = estimates["gram"]
-        return cls(HashTable.of(grams, estimates["share"]), HashTable.of(grams.str[:-1], estimates["weight"]))
+    def of(cls, hashed: pa.Table) -> "CharacterModel":
+        """From one model's rows of `hash_estimates`."""
+        return cls(HashTable.of(hashed["gram"], hashed["share"]), HashTable.of(hashed["context"], hashed["weight"]))
 
     def surprisal(self, grams: np.ndarray) -> np.ndarray:
         """The bits of each row's last character after its others. Below order one, all code points are alike."""
@@ -102,15 +98,21 @@ def gram_blocks(texts: pa.Array, order: int) -> Iterator[GramBlock]:
 def count_grams(texts: pa.Array, order: int) -> Iterator[tuple[list[str], np.ndarray]]:
     """The distinct n-grams of each of the `gram_blocks` as strings, with their counts."""
     for block in gram_blocks(texts, order):
-        yield np.ascontiguousarray(block.distinct).view(f"U{order}").ravel().tolist(), np.bincount(block.gram)
+        yield _spell_rows(block.distinct), np.bincount(block.gram)
 
 
-def estimate(counts: DataFrame, keys: Sequence[str], order: int, max_grams: float) -> DataFrame:
+def count_grams_by_text(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """For each of the `gram_blocks`: its distinct pairs of a text's number and an n-gram, with their counts."""
+    for block in gram_blocks(texts, order):
+        pairs, counts = np.unique(block.text * len(block.distinct) + block.gram, return_counts=True)
+        text, gram = np.divmod(pairs, len(block.distinct))
+        yield text, pa.array(_spell_rows(block.distinct)).take(gram), counts
+
+
+def estimate(counts: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
     """Per value of ``keys``: each ``gram`` of every order with its ``share``, and the ``weight`` of its context.
 
-    ``counts`` has the ``frequency`` of n-grams of ``order``. All of them shape the estimates, but only n-grams that
-    cover one in ``max_grams`` characters are listed, so a model has at most that many of each order. The share of the
-    others goes to their context's weight, and probabilities still add up to one.
+    ``counts`` has the ``frequency`` of n-grams of ``order``. Every one of them is listed, however rare.
     """
     frequency, gram = F.sum("frequency").alias("frequency"), F.col("gram")
     endings = F.explode(F.array(*[F.right(gram, F.lit(length)) for length in range(2, order + 1)]))
@@ -121,16 +123,73 @@ def estimate(counts: DataFrame, keys: Sequence[str], order: int, max_grams: floa
 
     # Ney's estimate from the n-grams counted once and twice, kept between 0 and 1 where there are none.
     once, twice = (F.count_if(F.col("count") == count) + 1 for count in (1, 2))
-    orders = grams.groupBy(*keys, "length").agg(
-        (once / (once + 2 * twice)).alias("discount"), F.sum("frequency").alias("characters")
-    )
+    orders = grams.groupBy(*keys, "length").agg((once / (once + 2 * twice)).alias("discount"))
     # A context has one row for each character that follows it, so the alphabet bounds the window.
     context = Window.partitionBy(*keys, F.left(gram, F.col("length") - 1))
-    is_listed = F.col("frequency") >= F.col("characters") / max_grams
-    share = F.when(is_listed, (F.col("count") - F.col("discount")) / F.sum("count").over(context))
-    shares = grams.join(orders, [*keys, "length"]).withColumn("share", share)
-    weighted = shares.withColumn("weight", 1 - F.sum("share").over(context))
-    return weighted.filter(is_listed).select(*keys, "gram", "share", "weight")
+    total, followers = F.sum("count").over(context), F.count("*").over(context)
+    share = ((F.col("count") - F.col("discount")) / total).cast("float").alias("share")
+    weight = (F.col("discount") * followers / total).cast("float").alias("weight")
+    return grams.join(orders, [*keys, "length"]).select(*keys, "gram", share, weight)
+
+
+def hash_estimates(estimates: DataFrame) -> DataFrame:
+    """Rows of `estimate` that are keyed by ``model``, with the hashes of each ``gram`` and of its ``context``."""
+
+    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(gram=_hash_strings(rows["gram"]), context=_hash_strings(rows["gram"].str[:-1]))
+
+    return estimates.mapInPandas(convert, "model string, gram bigint, share float, weight float, context bigint")
+
+
+def joined_surprisal(grams: DataFrame, estimates: DataFrame, models: Sequence[str], order: int) -> DataFrame:
+    """Each distinct ``gram`` with its `CharacterModel.surprisal` under each of ``models``, as the array ``bits``.
+
+    The rows of `estimate`, keyed by ``model``, are joined to the n-grams, so no task needs to hold a whole model.
+    """
+
+    def part(letters: Column, is_context: bool, **more: Column) -> Column:
+        fields = {"letters": letters, "is_context": F.lit(is_context), **more}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    def context(letters: Column) -> Column:
+        return F.left(letters, F.length(letters) - 1)
+
+    gram, lengths = F.col("gram"), range(1, order + 1)
+    listed = F.array(part(gram, False, value=F.col("share")), part(context(gram), True, value=F.col("weight")))
+    by_model = F.map_from_entries(F.collect_set(F.struct("model", "value"))).alias("values")
+    table = estimates.select("model", F.inline(listed)).groupBy("letters", "is_context").agg(by_model)
+
+    parts = {}
+    for length in lengths:
+        ending = F.right(gram, F.lit(length))
+        parts |= {f"share_{length}": (ending, False), f"weight_{length}": (context(ending), True)}
+    needed = F.array(*[part(*key, role=F.lit(role)) for role, key in parts.items()])
+    wanted = grams.select("gram").distinct().select("gram", F.inline(needed))
+    roles = [F.first(F.when(F.col("role") == role, F.col("values")), ignorenulls=True).alias(role) for role in parts]
+    found = lookup_join(wanted, table, ["letters", "is_context"], "left").groupBy("gram").agg(*roles)
+
+    def bits(model: Column) -> Column:
+        probability = F.lit(1 / (sys.maxunicode + 1))
+        for length in lengths:
+            share, weight = (F.try_element_at(f"{name}_{length}", model).cast("double") for name in ("share", "weight"))
+            probability = F.coalesce(share, F.lit(0.0)) + F.coalesce(weight, F.lit(1.0)) * probability
+        return -F.log2(probability)
+
+    return found.select("gram", F.transform(F.lit(list(models)), bits).alias("bits"))
+
+
+def _spell_rows(grams: np.ndarray) -> list[str]:
+    return np.ascontiguousarray(grams).view(f"U{grams.shape[1]}").ravel().tolist()
+
+
+def _hash_strings(grams: pd.Series) -> np.ndarray:
+    """`_hash_rows` of strings of any lengths, as the signed numbers that Spark stores."""
+    hashes, lengths = np.empty(len(grams), np.uint64), grams.str.len().to_numpy()
+    for length in np.unique(lengths):
+        chosen = lengths == length
+        hashes[chosen] = _hash_rows(code_points("".join(grams[chosen])).reshape(chosen.sum(), length))
+    return hashes.view(np.int64)
 
 
 def _hash_rows(grams: np.ndarray) -> np.ndarray:

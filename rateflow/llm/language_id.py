@@ -5,18 +5,30 @@ measured on labelled texts that a trial model was not trained on.
 """
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from rateflow.llm.kneser_ney import CharacterModel, count_grams, estimate, gram_blocks
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from rateflow.llm.kneser_ney import (
+    CharacterModel,
+    count_grams,
+    count_grams_by_text,
+    estimate,
+    gram_blocks,
+    hash_estimates,
+    joined_surprisal,
+)
 from rateflow.llm.texts import map_texts, text_slices, whole_text
+from rateflow.operators.joins import lookup_join
 from rateflow.session import ship_with_tasks
-from rateflow.storage.scratch import materialize
+from rateflow.storage.scratch import materialize, materialize_and_measure
 
 ship_with_tasks(__name__)
 
@@ -28,8 +40,8 @@ CALIBRATION_FOLDS = 5
 MIN_CALIBRATION_TEXTS = 5
 # The least spread assumed, in bits per character, so that a few very similar texts cannot set a narrow limit.
 MIN_SPREAD = 0.1
-# All models together are sent to every task. At about 20 bytes an n-gram, this is 100 MB.
-TOTAL_GRAMS = 5_000_000
+# Models of up to this many n-grams in all, about 100 MB, are sent to every task. Larger ones are joined to the texts.
+GRAMS_IN_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -61,39 +73,62 @@ class LanguageIdentifier:
         """
         return map_texts(self._predict, PREDICTION, text)
 
-    def _predict(self, texts: pa.Array) -> list[tuple]:
-        values = texts.to_pylist()
-        has_letter = [any(map(str.isalpha, value)) for value in values]
-        if not self.models:
-            return [(UNDETERMINED, 0.0, None, not lettered) for lettered in has_letter]
+    def predict_rows(self, docs: DataFrame) -> DataFrame:
+        """Each row's columns in the struct ``row``, and the ``prediction`` for its ``text``."""
+        return docs.select(F.struct("*").alias("row"), self.predict("text").alias("prediction"))
 
+    def _predict(self, texts: pa.Array) -> list[tuple]:
         languages = sorted(self.models)
         bits = np.zeros((len(languages), len(texts)))
         for block in gram_blocks(texts, self.order):
             for row, language in enumerate(languages):
                 surprisal = self.models[language].surprisal(block.distinct)
                 bits[row] += np.bincount(block.text, surprisal[block.gram], len(texts))
+        return _decide(texts, bits, languages, self.limits)
+
+
+@dataclass(frozen=True)
+class StoredLanguageIdentifier:
+    """Predicts as a `LanguageIdentifier` does, from stored ``estimates`` that are too many to send to tasks."""
+
+    order: int
+    languages: Sequence[str]
+    estimates: DataFrame
+    limits: Mapping[str, RejectionLimit] = field(default_factory=dict)
+
+    def predict_rows(self, docs: DataFrame) -> DataFrame:
+        """Each row's columns in the struct ``row``, and the ``prediction`` for its ``text``."""
+        languages, limits = sorted(self.languages), self.limits
+        digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+        distinct = docs.select(whole_text().alias("text")).distinct().select(digest, "text")
+        counts = materialize(_gram_counts_by_text(distinct, self.order))
+        scored = lookup_join(counts, joined_surprisal(counts, self.estimates, languages, self.order), ["gram"])
+        sums = [F.sum(F.col("frequency") * F.col("bits")[place]) for place in range(len(languages))]
+        totals = scored.groupBy("digest").agg(F.array(*sums).alias("bits"))
+        rows = lookup_join(docs.select(F.struct("*").alias("row"), digest), totals, ["digest"], "left")
+        kind = to_arrow_type(DataType.fromDDL(PREDICTION))
+
+        def decide(texts: pa.Array, bits: pa.Array) -> pa.Array:
+            by_text = bits.flatten().to_numpy().reshape(len(texts), len(languages))
+            parts = (_decide(texts[part], by_text[part].T, languages, limits) for part in text_slices(texts))
+            return pa.array([guess for part in parts for guess in part], kind)
+
+        # An empty text has no n-grams, and so no total.
+        total = F.coalesce("bits", F.array_repeat(F.lit(0.0), len(languages)))
+        prediction = F.arrow_udf(decide, PREDICTION).asNondeterministic()(whole_text("row.text"), total)
+        return rows.select("row", prediction.alias("prediction"))
+
 
-        lengths = np.maximum(1, [len(value) for value in values])
-        winner, least = bits.argmin(axis=0), bits.min(axis=0)
-        score, cross_entropy = 1 / np.exp2(least - bits).sum(axis=0), least / lengths
-        limits = np.array([self.limits.get(language, RejectionLimit()).at(lengths) for language in languages])
-        is_rejected = cross_entropy > limits[winner, np.arange(len(texts))]
-        found = zip([languages[row] for row in winner], score, cross_entropy, is_rejected)
-        return [guess if lettered else (UNDETERMINED, 0.0, None, True) for guess, lettered in zip(found, has_letter)]
+Identifier = LanguageIdentifier | StoredLanguageIdentifier
 
 
 def train_language_id(
-    labelled: DataFrame,
-    order: int = 4,
-    max_grams: int = 100_000,
-    deviations: float = 6.0,
-    total_grams: int = TOTAL_GRAMS,
-) -> LanguageIdentifier:
+    labelled: DataFrame, order: int = 4, *, deviations: float = 6.0, grams_in_task: int = GRAMS_IN_TASK
+) -> Identifier:
     """Learn from the whole ``text`` of every row with a ``lang`` and a letter. Repeated rows count each time.
 
-    All n-grams are counted. Each model lists at most ``max_grams`` of each order, and at most its equal share of
-    ``total_grams``; rarer ones are scored by their shorter contexts. A text is rejected ``deviations`` standard
+    The models keep every n-gram. If these are more than ``grams_in_task``, they stay in storage, which is slower but
+    predicts the same; ``predict_rows`` works in either case. A text is rejected ``deviations`` standard
     deviations above the mean cross-entropy of its language's calibration texts. Without rows, no language is learned.
     """
     if order < 2:
@@ -105,19 +140,60 @@ def train_language_id(
     )
     counts = materialize(_gram_counts(examples, order))
     uses = F.when(F.col("is_calibration"), F.lit([False])).otherwise(F.lit([False, True]))
-    listed = min(max_grams, total_grams / order / max(1, counts.select("lang").distinct().count()))
-    estimates = estimate(counts.withColumn("is_trial", F.explode(uses)), ("is_trial", "lang"), order, listed)
+    used = counts.withColumn("is_trial", F.explode(uses)).withColumnRenamed("lang", "model")
+    is_trial = F.col("is_trial")
+    estimates, size = materialize_and_measure(estimate(used, ("is_trial", "model"), order), F.count_if(~is_trial))
 
-    models = {False: {}, True: {}}
-    for (is_trial, language), rows in estimates.toArrow().to_pandas().groupby(["is_trial", "lang"]):
-        models[is_trial][language] = CharacterModel.of(rows)
-    limits = _calibrate(LanguageIdentifier(order, models[True]), examples.filter("is_calibration"), deviations)
-    return LanguageIdentifier(order, models[False], limits)
+    load = _collected if size <= grams_in_task else _stored
+    trial, final = (estimates.filter(wanted).drop("is_trial") for wanted in (is_trial, ~is_trial))
+    limits = _calibrate(load(trial, order), examples.filter("is_calibration"), deviations)
+    return replace(load(final, order), limits=limits)
 
 
-def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+def drop_rejected(docs: DataFrame, identifier: Identifier) -> DataFrame:
     """The rows whose text is in one of the learned languages, with all their columns as they were."""
-    return docs.filter(~identifier.predict("text")["rejected"])
+    return identifier.predict_rows(docs).filter(~F.col("prediction.rejected")).select("row.*")
+
+
+def _collected(estimates: DataFrame, order: int) -> Identifier:
+    hashed = hash_estimates(estimates).toArrow()
+    languages = hashed["model"].unique().to_pylist()
+    models = {language: CharacterModel.of(hashed.filter(pc.field("model") == language)) for language in languages}
+    return LanguageIdentifier(order, models)
+
+
+def _stored(estimates: DataFrame, order: int) -> Identifier:
+    languages = [language for (language,) in estimates.select("model").distinct().collect()]
+    return StoredLanguageIdentifier(order, languages, estimates) if languages else LanguageIdentifier(order, {})
+
+
+def _decide(
+    texts: pa.Array, bits: np.ndarray, languages: Sequence[str], limits: Mapping[str, RejectionLimit]
+) -> list[tuple]:
+    """Each text's `PREDICTION`, from ``bits`` with a row for each language and a column for each text."""
+    values = texts.to_pylist()
+    has_letter = [any(map(str.isalpha, value)) for value in values]
+    if not languages:
+        return [(UNDETERMINED, 0.0, None, not lettered) for lettered in has_letter]
+
+    lengths = np.maximum(1, [len(value) for value in values])
+    winner, least = bits.argmin(axis=0), bits.min(axis=0)
+    score, cross_entropy = 1 / np.exp2(least - bits).sum(axis=0), least / lengths
+    highest = np.array([limits.get(language, RejectionLimit()).at(lengths) for language in languages])
+    is_rejected = cross_entropy > highest[winner, np.arange(len(texts))]
+    found = zip([languages[row] for row in winner], score, cross_entropy, is_rejected)
+    return [guess if lettered else (UNDETERMINED, 0.0, None, True) for guess, lettered in zip(found, has_letter)]
+
+
+def _gram_counts_by_text(texts: DataFrame, order: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                digests = batch["digest"][part]
+                for text, grams, counts in count_grams_by_text(batch["text"][part], order):
+                    yield pa.record_batch({"digest": digests.take(text), "gram": grams, "frequency": counts})
+
+    return texts.mapInArrow(count, "digest binary, gram string, frequency bigint")
 
 
 def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
@@ -136,9 +212,10 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     return counted.groupBy(*keys, "gram").agg(F.sum("frequency").alias("frequency"))
 
 
-def _calibrate(trial: LanguageIdentifier, examples: DataFrame, deviations: float) -> dict[str, RejectionLimit]:
+def _calibrate(trial: Identifier, examples: DataFrame, deviations: float) -> dict[str, RejectionLimit]:
     """Texts weigh by their length, and count only if the trial models agree with their label."""
-    scored = examples.select("lang", F.length("text").alias("length"), trial.predict("text").alias("found"))
+    predicted = trial.predict_rows(examples).withColumnRenamed("prediction", "found")
+    scored = predicted.select("row.lang", F.length("row.text").alias("length"), "found")
     length, bits = F.when(F.col("found.lang_pred") == F.col("lang"), F.col("length")), F.col("found.cross_entropy")
     moments = [F.try_divide(F.sum(length * bits**power), F.sum(length)) for power in (1, 2)]
     limits = {}

@@ -72,8 +72,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the language that its text alone suggests, learned from the documents that are not held out."""
     docs = read_documents(spark, data_dir)
-    prediction = train_language_id(docs.filter(~is_held_out())).predict("text").alias("prediction")
-    predicted = docs.select("doc_id", prediction)
+    identifier = train_language_id(docs.filter(~is_held_out()))
+    predicted = identifier.predict_rows(docs.select("doc_id", "text")).select("row.doc_id", "prediction")
     return predicted.select("doc_id", is_held_out().alias("held_out"), "prediction.*")
 
 

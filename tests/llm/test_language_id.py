@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from rateflow.llm import queries
-from rateflow.llm.language_id import drop_rejected, train_language_id
+from rateflow.llm.language_id import StoredLanguageIdentifier, drop_rejected, train_language_id
+from rateflow.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import by_id, documents, numbered, prose, with_clashing_columns
 
 
@@ -21,7 +22,8 @@ def identifier():
 
 
 def predictions(identifier, texts):
-    return [row[1] for row in sorted(numbered(texts).select("doc_id", identifier.predict("text")).collect())]
+    found = identifier.predict_rows(numbered(texts)).select("row.doc_id", "prediction")
+    return [row[1] for row in sorted(found.collect())]
 
 
 def grams_of(text, order):
@@ -56,23 +58,49 @@ def test_cross_entropy_follows_the_kneser_ney_recursion_and_ties_go_to_the_first
         assert (found.lang_pred, found.score, found.rejected) == ("a", 0.5, False)
 
 
-def test_a_pruned_model_is_bounded_and_still_adds_up_to_one():
-    model = train_language_id(documents([(0, prose(0, 2_000), "xa")]), order=3, max_grams=50).models["xa"]
-    assert len(model.shares.hashes) <= 3 * 50
+def test_a_large_group_of_copies_displaces_no_rare_gram():
+    rare = "quixotic fjord"
+    training = [prose(0, 200)] * 200 + [rare]
+    learned = train_language_id(documents((0, text, "xa") for text in training))
+    grams = {gram for text in set(training) for order in range(1, 5) for gram in grams_of(text, order)}
+    assert len(learned.models["xa"].shares.hashes) == len(grams)
+    (found,) = predictions(learned, [rare])
+    assert found.cross_entropy == pytest.approx(textbook_cross_entropy(training, rare, 4), rel=1e-5)
+
+
+def test_models_too_large_for_a_task_predict_the_same(configure):
+    configure(BROADCAST_SETTING, 0)
+    labelled = documents((seed, prose(seed, 60, lang), lang) for lang in ("xa", "xb") for seed in range(60))
+    sent, stored = train_language_id(labelled), train_language_id(labelled, grams_in_task=100)
+    assert isinstance(stored, StoredLanguageIdentifier)
+    texts = [prose(99, 80), prose(99, 80), prose(99, 80, "xb"), prose(99, 80, "xc"), "K 😀\n7 ", "12", "", None]
+    docs = with_clashing_columns(numbered(texts))
+    expected, found = (by_id(each.predict_rows(docs).select("row.doc_id", "prediction.*")) for each in (sent, stored))
+    assert found.keys() == expected.keys() and found[3].rejected
+    for doc_id, row in expected.items():
+        joined = found[doc_id]
+        assert (joined.lang_pred, joined.rejected) == (row.lang_pred, row.rejected)
+        assert joined.score == pytest.approx(row.score, rel=1e-9)
+        assert joined.cross_entropy == (row.cross_entropy and pytest.approx(row.cross_entropy, rel=1e-9))
+
+
+def test_a_model_adds_up_to_one():
+    model = train_language_id(documents([(0, prose(0, 2_000), "xa")]), order=3).models["xa"]
     for context in ("a ", " k", "zz"):
         grams = np.tile(np.array([*map(ord, context), 0], np.uint32), (sys.maxunicode + 1, 1))
         grams[:, -1] = np.arange(len(grams))
         assert np.exp2(-model.surprisal(grams)).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_many_languages_share_one_bound_on_the_size_of_their_models():
+def test_many_languages_each_keep_all_their_grams():
     def in_alphabet(number, seed):
         letters = random.Random(number).sample(string.ascii_lowercase, 26)
         return prose(seed, 300).translate(str.maketrans(string.ascii_lowercase, "".join(letters)))
 
     rows = [(0, in_alphabet(number, seed), str(number)) for number in range(40) for seed in range(3)]
-    many = train_language_id(documents(rows), total_grams=8_000)
-    assert sum(len(model.shares.hashes) for model in many.models.values()) <= 8_000
+    many = train_language_id(documents(rows))
+    grams = {(lang, gram) for _, text, lang in rows for order in range(1, 5) for gram in grams_of(text, order)}
+    assert sum(len(model.shares.hashes) for model in many.models.values()) == len(grams)
     found = predictions(many, [in_alphabet(number, 9) for number in range(40)])
     assert [row.lang_pred for row in found] == [str(number) for number in range(40)]
 
