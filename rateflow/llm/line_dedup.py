@@ -5,6 +5,9 @@ fingerprint, so two copies of such a run are sure to share one. Only positions w
 at again, and extended to the left and right. Comparing them two by two would be quadratic in the copies of a
 common line, so each extension is hashed and compared with its first occurrence instead. Overlapping extensions then
 add up to the whole repeated run.
+
+A second window, of one line, finds the shorter repeats. Such a repeat goes if many documents share it, or if it has
+enough words together with the matching ends of the lines around it. Other short repeats are taken for chance.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,30 +19,39 @@ from rateflow.storage.scratch import materialize
 
 MIN_LINES = 3
 MIN_WORDS = 50
+MIN_DOCUMENTS = 5
 
 _BLANKS = " \t\v\f\r"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that remains, its former ``n_lines`` and the ``removed_lines``, from 0.
 
     A run is deleted if it has ``min_lines`` lines or ``min_words`` words and ended earlier in the same text, or occurs
-    under a smaller ``doc_id`` (null is smallest). Blanks around a line do not count, and blank lines go only with a
-    run around them. A null text stays null and has no lines; a text that is repeated whole becomes empty.
+    under a smaller ``doc_id`` (null is smallest). Matching words at the end of the line before it and at the start of
+    the line after it count towards ``min_words``, but only whole lines are deleted. A line that ``min_documents``
+    documents hold is deleted everywhere after its first copy. Blanks around a line do not count, and blank lines go
+    only with a run around them. A null text stays null and has no lines; a text whose lines all go becomes empty.
     Rows equal in ``doc_id`` and text are one document and all get its result. Other texts under one ``doc_id`` are
     ordered by their hash. Other columns are ignored, and no rows give no rows.
     """
-    deduped = _without_repeats(docs.select("doc_id", "text"), min_lines, min_words)
+    deduped = _without_repeats(docs.select("doc_id", "text"), min_lines, min_words, min_documents)
     return deduped.select("row.doc_id", "text", "n_lines", "removed_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """``docs`` with the texts that `dedup_lines` leaves. Rows that it leaves nothing but blanks of are dropped."""
-    deduped = _without_repeats(docs, min_lines, min_words).filter(~F.col("is_emptied"))
+    deduped = _without_repeats(docs, min_lines, min_words, min_documents).filter(~F.col("is_emptied"))
     return recount_chars(deduped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """For each `document_key` with later repeats: its ``removed_lines``, and whether it ``is_emptied`` by that."""
     if min_lines < 1:
         raise ValueError("A run must have at least one line")
@@ -49,11 +61,14 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     matches = lookup_join(fingerprints, shared, ["hash"], "left_semi")
 
     anchors = matches.groupBy("document").agg(F.collect_set("place").alias("anchors"))
-    runs = materialize(_extend(hashed.join(anchors, "document"), min_lines, min_words))
-    original = F.min(F.struct("document", "last")).alias("original")
-    originals = runs.groupBy("run").agg(original, F.count("*").alias("count")).filter("count > 1").drop("count")
-    is_later = F.struct("document", F.col("first").alias("last")) > F.col("original")
-    repeats = lookup_join(runs, originals, ["run"], condition=is_later)
+    long_runs = materialize(_later_runs(_extend(hashed.join(anchors, "document"), min_lines, min_words)))
+
+    copies = _line_copies(hashed, min_documents)
+    common = copies.filter("is_later AND is_common").select(*long_runs.columns)
+    candidates = lookup_join(copies, _undecided(copies, long_runs), ["hash"], "left_semi")
+    centres = candidates.groupBy("document").agg(F.collect_set("place").alias("anchors"))
+    anchored = lookup_join(docs.select(document_key(), "text"), centres, ["document"])
+    repeats = long_runs.unionByName(common).unionByName(_later_runs(_passages(anchored, min_lines, min_words)))
 
     covered = repeats.groupBy("document", "n_filled").agg(
         F.sort_array(_all_of(F.sequence("first", "last"))).alias("removed_lines"),
@@ -62,13 +77,89 @@ def repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     return covered.select("document", "removed_lines", (F.col("n_removed") == F.col("n_filled")).alias("is_emptied"))
 
 
-def _hashed_lines() -> Column:
+def _later_runs(runs: DataFrame) -> DataFrame:
+    """The ``runs`` that begin after the end of the first equal one."""
+    runs = materialize(runs)
+    original = F.min(F.struct("document", "last")).alias("original")
+    originals = runs.groupBy("run").agg(original, F.count("*").alias("count")).filter("count > 1").drop("count")
+    is_later = F.struct("document", F.col("first").alias("last")) > F.col("original")
+    later = lookup_join(runs, originals, ["run"], condition=is_later)
+    return later.select("document", "places", "first", "last", "n_filled")
+
+
+def _line_copies(hashed: DataFrame, min_documents: int) -> DataFrame:
+    """Each copy of a repeated line as a run of its own, with whether it ``is_later`` and the line ``is_common``."""
+    lines = hashed.select("document", F.size("lines").alias("n_filled"), "lines")
+    lines = lines.select("document", "n_filled", F.posexplode("lines").alias("place", "line"))
+    lines = lines.select("document", "n_filled", "place", "line.hash", "line.number")
+    shared = lines.groupBy("hash").count().filter("count > 1").select("hash")
+    copies = materialize(lookup_join(lines, shared, ["hash"], "left_semi"))
+    holders = copies.groupBy("hash", "document").agg(F.min("place").alias("place"))
+    position = F.struct("document", "place")
+    originals = holders.groupBy("hash").agg(
+        F.min(position).alias("original"), (F.count("*") >= min_documents).alias("is_common")
+    )
+    run = {"places": F.array("place"), "first": F.col("number"), "last": F.col("number")}
+    return lookup_join(copies, originals, ["hash"]).withColumns({**run, "is_later": position > F.col("original")})
+
+
+def _undecided(copies: DataFrame, long_runs: DataFrame) -> DataFrame:
+    """The hashes of the lines around which words must be compared, since a later copy or blanks after it would stay."""
+
+    def outside(lines: DataFrame, places: Column) -> DataFrame:
+        covered = long_runs.select("document", F.explode(places).alias("place"))
+        return lines.join(covered, ["document", "place"], "left_anti").select("hash")
+
+    later, places = copies.filter("is_later"), F.col("places")
+    following = later.select("document", "place", "number").toDF("next_document", "next_place", "next_number")
+    is_apart = F.expr("next_document = document AND next_place = place + 1 AND next_number > number + 1")
+    before_blanks = outside(later.join(following, is_apart, "left_semi"), F.slice(places, 1, F.size(places) - 1))
+    return outside(later.filter("NOT is_common"), places).union(before_blanks).distinct()
+
+
+def _passages(anchored: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """The short runs through each anchor, filled up to ``min_words`` in every way from the two lines around them."""
+
+    def words_at(place: Column) -> Column:
+        return F.coalesce(F.split(F.get("lines", place)["content"], r"\s+"), F.array())
+
+    def describe(places: Column) -> Column:
+        words = F.aggregate(places, F.lit(0), lambda total, place: total + F.get("lines", place)["words"])
+        return F.struct(
+            _describe_run(places).alias("core"),
+            (min_words - words).alias("missing"),
+            words_at(F.array_min(places) - 1).alias("before"),
+            words_at(F.array_max(places) + 1).alias("after"),
+        )
+
+    def of_size(size: int) -> Column:
+        starts = F.array_distinct(F.flatten(F.transform("anchors", lambda place: F.sequence(place - size + 1, place))))
+        return F.transform(starts, lambda start: F.sequence(start, start + size - 1))
+
+    lined = anchored.select("document", "anchors", _hashed_lines(with_content=True).alias("lines"))
+    by_size = F.array(*map(of_size, range(1, min_lines))).cast("array<array<array<int>>>")
+    cores = F.transform(F.flatten(by_size), describe)
+    missing = F.col("missing")
+    fewest, most = F.greatest(missing - F.size("after"), F.lit(0)), F.least(missing, F.size("before"))
+    # A run that reaches beyond its text has no count of words, so it is left out here too.
+    short = lined.select("document", F.inline(cores)).filter((missing > 0) & (fewest <= most))
+
+    def filled(taken: Column) -> Column:
+        ends = F.slice("before", F.size("before") - taken + 1, taken), F.slice("after", 1, missing - taken)
+        hashes = F.array(*[F.xxhash64(F.array_join(words, " ")) for words in ends])
+        return F.col("core").withField("run", F.concat("core.run", hashes))
+
+    return short.select("document", F.inline(F.transform(F.sequence(fewest, most), filled)))
+
+
+def _hashed_lines(with_content: bool = False) -> Column:
     """The ``number``, ``hash`` and ``words`` of the lines that are not blank. A line's index here is its place."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
 
     def describe(line: Column, number: Column) -> Column:
         words = F.when(line != "", F.size(F.split(line, r"\s+")))
-        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words"))
+        content = [line.alias("content")] if with_content else []
+        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words"), *content)
 
     return F.filter(F.transform(trimmed, describe), lambda line: line["words"].isNotNull())
 
@@ -103,17 +194,17 @@ def _extend(anchored: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """Extend each anchor by every number of lines to its left, and then to its right until the run is a window."""
     leftwards = F.transform("anchors", lambda anchor: F.sequence(F.greatest(anchor - min_lines + 1, F.lit(0)), anchor))
     windows = F.transform(F.array_distinct(F.flatten(leftwards)), lambda start: _window(start, min_lines, min_words))
+    return anchored.select("document", F.inline(F.transform(F.array_compact(windows), _describe_run)))
 
-    def describe(places: Column) -> Column:
-        return F.struct(
-            F.transform(places, _hash_at).alias("run"),
-            places.alias("places"),
-            F.get("lines", F.array_min(places))["number"].alias("first"),
-            F.get("lines", F.array_max(places))["number"].alias("last"),
-            F.size("lines").alias("n_filled"),
-        )
 
-    return anchored.select("document", F.inline(F.transform(F.array_compact(windows), describe)))
+def _describe_run(places: Column) -> Column:
+    return F.struct(
+        F.transform(places, _hash_at).alias("run"),
+        places.alias("places"),
+        F.get("lines", F.array_min(places))["number"].alias("first"),
+        F.get("lines", F.array_max(places))["number"].alias("last"),
+        F.size("lines").alias("n_filled"),
+    )
 
 
 def _all_of(numbers: Column) -> Column:
@@ -121,9 +212,9 @@ def _all_of(numbers: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(numbers)))
 
 
-def _without_repeats(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _without_repeats(docs: DataFrame, min_lines: int, min_words: int, min_documents: int) -> DataFrame:
     # The line numbers are hashed within each partition, so the texts are shuffled once and never sorted.
-    repeats = repeated_lines(docs, min_lines, min_words).hint("shuffle_hash")
+    repeats = repeated_lines(docs, min_lines, min_words, min_documents).hint("shuffle_hash")
     joined = keyed_rows(docs).join(repeats, "document", "left").withColumn("lines", F.split("row.text", "\n"))
     n_lines = F.array_size("lines")
     kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), "removed_lines")

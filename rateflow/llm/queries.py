@@ -134,6 +134,6 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its text without the runs of three lines or fifty words that occurred earlier."""
+    """Per document: its text without later copies of common lines, and of runs of three lines or fifty words."""
     deduped = dedup_lines(read_documents(spark, data_dir))
     return deduped.select("doc_id", "text", "n_lines", F.size("removed_lines").cast("bigint").alias("n_removed_lines"))

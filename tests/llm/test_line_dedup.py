@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from os.path import commonprefix
 
 import pytest
 
@@ -9,19 +10,27 @@ from rateflow.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import documents, numbered, prose, with_clashing_columns
 
 
-def brute_force(texts, min_lines=3, min_words=50):
-    """Look up every run of lines, without fingerprints."""
-    first_end, results = {}, []
+def brute_force(texts, min_lines=3, min_words=50, min_documents=5):
+    """Look up every run of lines, without fingerprints, and compare each short one with all its earlier copies."""
+    holders = Counter(line for text in texts for line in {line.strip() for line in text.split("\n")})
+    copies, results = defaultdict(list), []
     for doc, text in enumerate(texts):
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
+        words = [[], *[lines[number].split() for number in filled], []]
         for start in range(len(filled)):
             run = ()
             for last in filled[start : start + min_lines]:
                 run += (lines[last].strip(),)
-                if len(run) == min_lines or len(" ".join(run).split()) >= min_words:
-                    if first_end.setdefault(run, (doc, last)) < (doc, filled[start]):
-                        removed.update(range(filled[start], last + 1))
+                missing = 0 if len(run) == min_lines else min_words - len(" ".join(run).split())
+                is_common = len(run) == 1 and holders[run[0]] >= min_documents
+                around = words[start][::-1], words[start + len(run) + 1]
+                earlier = (other for end, other in copies[run] if end < (doc, filled[start]))
+                matching = (sum(len(commonprefix(pair)) for pair in zip(around, other)) for other in earlier)
+                if any(is_common or count >= missing for count in matching):
+                    removed.update(range(filled[start], last + 1))
+                copies[run].append(((doc, last), around))
+                if missing <= 0:
                     break
         results.append("\n".join(line for number, line in enumerate(lines) if number not in removed))
     return results
@@ -51,6 +60,21 @@ def test_runs_of_very_common_lines_equal_brute_force(configure, min_lines, min_w
     lines = ["", " ", "common", "common", "common ", *[prose(seed, 1 + seed % 5) for seed in range(6)]]
     texts = ["\n".join(rng.choices(lines, k=rng.randint(0, 25))) for _ in range(150)]
     assert texts_of(dedup_lines(numbered(texts), min_lines, min_words)) == brute_force(texts, min_lines, min_words)
+    # With no line counted as common, runs and passages alone decide.
+    limits = min_lines, min_words, len(texts) + 1
+    assert texts_of(dedup_lines(numbered(texts), *limits)) == brute_force(texts, *limits)
+
+
+def test_a_short_line_goes_if_many_documents_share_it():
+    texts = [f"own {number}\nShare this page" + "\nYes." * (number < 2) for number in range(5)]
+    assert texts_of(dedup_lines(numbered(texts))) == [texts[0], "own 1\nYes.", "own 2", "own 3", "own 4"]
+
+
+def test_whole_lines_go_from_a_passage_that_begins_and_ends_within_lines():
+    head, middle, tail = prose(1, 4), f"{prose(2, 20)}\n{prose(3, 23)}", prose(4, 3)
+    one_word_short = f"e {head.partition(' ')[2]}\n{middle}\n{tail} f"
+    texts = [middle, f"a {head}\n{middle}\n{tail} b", f"c {head}\n{middle}\n{tail} d", one_word_short]
+    assert texts_of(dedup_lines(numbered(texts))) == [*texts[:2], f"c {head}\n{tail} d", one_word_short]
 
 
 def test_a_very_long_text_keeps_its_first_run_whole():
