@@ -1,7 +1,8 @@
 """Quality rules: fixed limits on length and repetition, and bands on tokeniser fertility.
 
 What fertility is normal depends on the language, since no vocabulary suits them all equally. So each document is
-compared with the corpus's other documents of its language, or of its script where those are too few.
+compared with the corpus's other documents of its language, or of its script where those are too few. Token entropy
+also grows with a text's length, so its bands are taken within classes of length.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,12 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 # For each measure, the least interquartile range assumed, so that a uniform group does not reject slight differences.
-_LEAST_SPREAD = {"chars_per_token": 0.03, "fallback_share": 0.02, "token_entropy": 0.3, "evenness": 0.02}
+_LEAST_SPREAD = {"chars_per_token": 0.03, "fallback_share": 0.02}
+_LEAST_ENTROPY_SPREAD = 0.05
+# Mixing two kinds of sound prose, such as two languages, adds up to one bit to their entropy.
+_MIXING_BITS = 1.0
+# The widths of length classes, in doublings of the number of tokens. Wide ones serve where documents are few.
+_CLASS_WIDTHS = (0.5, 1.0, 2.0, 32.0)
 
 
 @dataclass(frozen=True)
@@ -52,13 +58,15 @@ def measure_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> Data
 def fertility_quartiles(measured: DataFrame, min_documents: int) -> DataFrame:
     """For each language and script, as ``peers``: the ``quartiles`` of all its documents that pass the fixed limits.
 
+    ``by_length`` among them has those of ``log_tokens`` and ``entropy`` for each length class with enough documents.
     Measures are rounded first, so each task hands on a small histogram however many documents a language has.
     """
     rounded = {name: F.round(name, 3) for name in _LEAST_SPREAD} | {"log_tokens": F.round(F.log2("n_tokens"), 1)}
     quartiles = F.struct(*[F.percentile(value, [0.25, 0.5, 0.75]).alias(name) for name, value in rounded.items()])
     sound = measured.filter(~F.col("base_failed")).withColumn("peers", F.explode(F.array_compact(F.array(*_peers()))))
     groups = sound.groupBy("peers").agg(quartiles.alias("quartiles"), F.count("*").alias("documents"))
-    return groups.filter(F.col("documents") >= min_documents).drop("documents")
+    groups = groups.filter(F.col("documents") >= min_documents).join(_entropy_quartiles(sound, min_documents), "peers")
+    return groups.select("peers", F.col("quartiles").withField("by_length", F.col("by_length")).alias("quartiles"))
 
 
 def judge_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary], bands: Bands = Bands()) -> DataFrame:
@@ -81,6 +89,38 @@ def _peers() -> list[Column]:
     return [F.concat(F.lit(f"{name}="), name) for name in ("lang", "script")]
 
 
+def _entropy_quartiles(sound: DataFrame, min_documents: int) -> DataFrame:
+    log_tokens = F.log2("n_tokens")
+    classes = F.array(*[F.array(F.lit(width), F.floor(log_tokens / width)) for width in _CLASS_WIDTHS])
+    rounded = {"log_tokens": F.round(log_tokens, 1), "entropy": F.round("token_entropy", 2)}
+    quartiles = F.struct(*[F.percentile(value, [0.25, 0.5, 0.75]).alias(name) for name, value in rounded.items()])
+    classed = sound.withColumn("length_class", F.explode(classes)).groupBy("peers", "length_class")
+    groups = classed.agg(quartiles.alias("quartiles"), F.count("*").alias("documents"))
+    large = groups.filter(F.col("documents") >= min_documents)
+    return large.groupBy("peers").agg(F.collect_list("quartiles").alias("by_length"))
+
+
+def _entropy_band(by_length: Column, width: float) -> tuple[Column, Column]:
+    """The least and the most entropy that all length classes allow a text.
+
+    Doubling a text adds from none to one bit. So a class also bounds texts of other lengths, by one bit more loosely
+    for each doubling on the side that they lie on, and a text of a rare length still has a band.
+    """
+    log_tokens = F.log2(F.greatest("n_tokens", F.lit(1)))
+
+    def margin(usual: Column) -> Column:
+        return width * F.greatest(usual["entropy"][2] - usual["entropy"][0], F.lit(_LEAST_ENTROPY_SPREAD))
+
+    def least(usual: Column) -> Column:
+        return usual["entropy"][0] - margin(usual) - F.greatest(usual["log_tokens"][0] - log_tokens, F.lit(0))
+
+    def most(usual: Column) -> Column:
+        allowance = F.greatest(margin(usual), F.lit(_MIXING_BITS))
+        return usual["entropy"][2] + allowance + F.greatest(log_tokens - usual["log_tokens"][2], F.lit(0))
+
+    return F.array_max(F.transform(by_length, least)), F.array_min(F.transform(by_length, most))
+
+
 def _reasons(quartiles: Column, width: float) -> Column:
     # A text shorter than most of its peers varies more by chance, so its bands widen as the error of a mean does.
     shortness = F.pow(2, quartiles["log_tokens"][0]) / F.greatest("n_tokens", F.lit(1))
@@ -89,13 +129,13 @@ def _reasons(quartiles: Column, width: float) -> Column:
         lower, upper = quartiles[name][0], quartiles[name][2]
         margin = width * F.greatest(upper - lower, F.lit(least)) * F.sqrt(F.greatest(shortness, F.lit(1)))
         below[name], above[name] = F.col(name) < lower - margin, F.col(name) > upper + margin
+    least_entropy, most_entropy = _entropy_band(quartiles["by_length"], width)
     tests = {
         "no_letters": F.col("script") == NO_SCRIPT,
         "short_tokens": below["chars_per_token"],
         "long_tokens": above["chars_per_token"],
         "byte_fallback": above["fallback_share"],
-        # Entropy grows with a text's length and evenness falls, so either alone would judge the length.
-        "low_entropy": below["token_entropy"] & below["evenness"],
-        "high_entropy": above["token_entropy"] & above["evenness"],
+        "low_entropy": F.col("token_entropy") < least_entropy,
+        "high_entropy": F.col("token_entropy") > most_entropy,
     }
     return F.array_compact(F.array(*[F.when(test, reason) for reason, test in tests.items()]))

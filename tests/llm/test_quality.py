@@ -80,6 +80,17 @@ def test_bands_keep_each_languages_prose_and_reject_junk(vocabularies):
     assert [found[number].kept for number in range(len(rows))] == [False] * len(junk) + [True] * len(clean)
 
 
+def test_entropy_is_judged_among_texts_of_like_length(vocabularies):
+    # The junk is made up for the test. The second word list is far longer than any other text.
+    junk = [" | ".join(prose(0, words).split()) for words in (400, 20_000)]
+    junk.append("".join(random.Random(0).choices(string.ascii_letters + " " * 8, k=2_000)))
+    clean = [prose(seed, words) for words in (25, 60, 150, 600) for seed in range(30)]
+    docs = documents((number, text, "xa") for number, text in enumerate([*junk, *clean]))
+    found = by_id(judge_quality(docs, vocabularies))
+    by_entropy = {(number, reason) for number, row in found.items() for reason in row.reasons if "entropy" in reason}
+    assert by_entropy == {(0, "low_entropy"), (1, "low_entropy"), (2, "high_entropy")}
+
+
 def test_odd_rows_get_their_counts(vocabularies):
     texts = [None, "", " \n \n", "a <b>\n\na <b>\n\na <b> \n\xa0\n\xa0", prose(0, 19), prose(0, 20), prose(0, 100_000)]
     rows = [*enumerate(texts), (5, texts[5]), (None, texts[5])]
@@ -96,4 +107,4 @@ def test_query_counts_exactly_and_keeps_good_documents(spark, medium_data, vocab
     labels = spark.read.parquet(f"{medium_data}/labels.parquet").collect()
     verdicts = Counter((row.quality, found[row.doc_id].kept) for row in labels if not found[row.doc_id].base_failed)
     assert verdicts[1, False] < 0.02 * verdicts[1, True]
-    assert verdicts[0, False] > 0.5 * verdicts[0, True]
+    assert verdicts[0, False] > 4 * verdicts[0, True]
