@@ -7,7 +7,6 @@ force decides whether the search was wide enough.
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,6 +28,7 @@ from rateflow.llm.proximity_graph import (
 from rateflow.llm.vector_shards import ShardSettings, overlapping_shards, unit_vectors, with_byte_codes
 from rateflow.operators.graphs import connected_components
 from rateflow.operators.joins import lookup_join
+from rateflow.operators.tiles import apply_to_tiles
 from rateflow.session import ship_with_tasks
 from rateflow.storage.scratch import materialize
 
@@ -43,11 +43,16 @@ _ROUNDING = 1e-4
 
 @dataclass(frozen=True)
 class Audit:
-    """Up to ``queries`` random vectors are compared with all. Below ``min_recall``, the search is repeated wider."""
+    """Some rows are compared with all of their label. Below ``min_recall``, the search is repeated wider.
+
+    These are all rows whose ``vec_id`` is divisible by ``every``, and ``queries`` random vectors besides, so that
+    small tables and those with other ids are audited too.
+    """
 
     queries: int = 1024
     min_recall: float = 0.95
     attempts: int = 3
+    every: int = 50
 
 
 def dedup_embeddings(
@@ -63,18 +68,20 @@ def dedup_embeddings(
     No other link is reported, and equal vectors are always linked. A row links with nothing if its label is null or
     its vector is null, zero or holds a value that is null or not finite. Repeated rows are copies of each other; a null
     ``vec_id`` names a component only if it has no other. Other columns are ignored, and no rows give no rows.
-    If the last attempt fails the `Audit`, so does the job.
+    If the last attempt fails the `Audit`, so does the job. The recall is null if no audited vector has a true link to
+    a different one, since nothing was measured then.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
     rows = _identified(embeddings)
-    nodes = materialize(with_byte_codes(_distinct_vectors(rows)))
+    nodes = materialize(with_byte_codes(_distinct_vectors(rows, audit.every)))
+    truth = materialize(_true_degrees(nodes, threshold, audit.queries))
     for _ in range(audit.attempts):
         degrees, edges = _link(nodes, threshold, shards, graph)
-        recall = _audited_recall(nodes, degrees, threshold, audit.queries)
-        logger.info("Recall is %.4f with %s and %s", recall, shards, graph)
-        if recall >= audit.min_recall:
-            return _per_row(rows, nodes, degrees, edges).withColumn("audit_recall", F.lit(recall))
+        recall = _audited_recall(truth, degrees)
+        logger.info("Recall is %s with %s and %s", "unknown" if recall is None else f"{recall:.4f}", shards, graph)
+        if recall is None or recall >= audit.min_recall:
+            return _per_row(rows, nodes, degrees, edges).withColumn("audit_recall", F.lit(recall).cast("double"))
         shards = replace(shards, size=2 * shards.size, overlap=shards.overlap + 1, beam=2 * shards.beam)
         graph = replace(graph, degree=2 * graph.degree, beam=2 * graph.beam)
     raise RuntimeError(f"The search found only {recall:.1%} of the audited links in {audit.attempts} attempts")
@@ -91,12 +98,13 @@ def _identified(embeddings: DataFrame) -> DataFrame:
     return embeddings.select("vec_id", scope.alias("scope"), digest.alias("digest"), vector.alias("vector"))
 
 
-def _distinct_vectors(rows: DataFrame) -> DataFrame:
+def _distinct_vectors(rows: DataFrame, audit_every: int) -> DataFrame:
     """Equal vectors become one ``node``. Its number is only a name; its ``order`` follows from its contents."""
+    is_audited = F.bool_or(F.col("vec_id") % audit_every == 0).alias("is_audited")
     nodes = (
         rows.filter(F.col("digest").isNotNull())
         .groupBy("digest", "scope", "vector")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), is_audited)
     )
     return nodes.withColumns({"node": F.monotonically_increasing_id(), "order": F.col("digest.low")})
 
@@ -190,27 +198,33 @@ def _is_counted_here(tile: pa.Table) -> np.ndarray:
     return is_own_tile & ~shares_clique & (is_member @ is_member.T == 0)
 
 
-def _audited_recall(nodes: DataFrame, degrees: DataFrame, threshold: float, sample: int) -> float:
-    """The share of the true links of ``sample`` nodes that was found; 1 if they have none.
+def _true_degrees(nodes: DataFrame, threshold: float, sample: int) -> DataFrame:
+    """By brute force, the number of ``links`` of the audited nodes and of ``sample`` others, where they have any."""
+
+    def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
+        links = np.zeros(len(queries), np.int64)
+        if len(queries) and len(others):
+            is_link = unit_vectors(queries["vector"]) @ unit_vectors(others["vector"]).T >= threshold
+            is_link &= queries["id"].to_numpy()[:, None] != others["id"].to_numpy()
+            links = is_link @ others["copies"].to_numpy()
+        return pa.table({"node": queries["id"], "links": links}).filter(links > 0)
+
+    columns = [F.col("scope").alias("group"), F.col("node").alias("id"), "vector", "copies"]
+    is_audited = F.col("is_audited").eqNullSafe(True)
+    chosen = materialize(nodes.filter(is_audited).union(nodes.filter(~is_audited).orderBy("order").limit(sample)))
+    compared = apply_to_tiles(chosen.select(*columns), nodes.select(*columns), compare, "node long, links long")
+    return compared.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _audited_recall(truth: DataFrame, degrees: DataFrame) -> float | None:
+    """The share of the links in `_true_degrees` that was found; None if there are none.
 
     Every found link is a true one, so comparing degrees is enough. The share is taken over links and over nodes, and
     the lower counts: otherwise one crowd could hide that all lone pairs were missed.
     """
-    chosen = nodes.orderBy("order").limit(sample).select("node", "scope", "vector", "copies").toArrow()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for scope in set(batch["scope"].to_pylist()) & set(chosen["scope"].to_pylist()):
-                queries, others = (side.filter(pc.field("scope") == scope) for side in (chosen, pa.table(batch)))
-                is_link = unit_vectors(queries["vector"]) @ unit_vectors(others["vector"]).T >= threshold
-                is_link &= queries["node"].to_numpy()[:, None] != others["node"].to_numpy()
-                links = is_link @ others["copies"].to_numpy()
-                yield pa.record_batch({"node": queries["node"].to_numpy(), "links": links})
-
-    compared = nodes.select(*chosen.column_names).mapInArrow(compare, "node long, links long").filter("links > 0")
-    truth = compared.groupBy("node").agg(F.sum("links").alias("links"))
     audited = truth.join(degrees, "node", "left").fillna({"degree": 0})
-    return audited.select(F.expr("least(sum(degree) / sum(links), avg(degree / links), 1D)")).first()[0]
+    (recall,) = audited.select(F.expr("least(sum(degree) / sum(links), avg(degree / links))")).first()
+    return None if recall is None else min(recall, 1.0)
 
 
 def _per_row(rows: DataFrame, nodes: DataFrame, degrees: DataFrame, edges: DataFrame) -> DataFrame:

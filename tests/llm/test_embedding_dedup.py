@@ -149,6 +149,13 @@ def test_a_search_that_fails_its_audit_is_refused():
         compare_with_brute_force(np.vstack([lone, at_cosine(rng, lone, 0.94)]), **settings)
 
 
+@pytest.mark.parametrize(("linked_id", "recall"), [(50, 1.0), (51, None)])
+def test_every_fiftieth_id_is_audited_and_no_audited_link_gives_no_recall(linked_id, recall):
+    rows = embeddings([(0, [0, 1], 0), (1, [1, 0], 0), (linked_id, [1, 0.1], 0)])
+    found = dedup_embeddings(rows, audit=Audit(queries=0)).collect()
+    assert sorted((row.n_links, row.audit_recall) for row in found) == [(0, recall), (1, recall), (1, recall)]
+
+
 def test_odd_rows_link_only_as_defined():
     nan, inf = float("nan"), float("inf")
     linked = [(1, [1, 0], 0), (2, [3e38, 1e37], 0), (3, [1, 0], 0), (3, [1, 0], 0), (None, [1e-40, 0], 0)]
