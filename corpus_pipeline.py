@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rateflow.llm.bpe import load_byte_bpe, vocabulary_path
 from rateflow.llm.language_id import drop_rejected, train_language_id
 from rateflow.llm.line_dedup import drop_repeated_lines
-from rateflow.llm.packing import packing_layout
+from rateflow.llm.packing import pack_documents
 from rateflow.llm.queries import is_held_out, read_documents
 from rateflow.llm.secrets import SecretScanner, redact_secrets
 from rateflow.llm.simhash import drop_near_duplicates
@@ -43,8 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all ids of every row in sequences of 1,024 tokens; one row per piece. A null text counts as empty."""
-    return packing_layout(docs, load_byte_bpe(vocabulary_path()))
+    """Place every row in sequences of 1,024 tokens; one row per piece, with its ids. A null text counts as empty."""
+    return pack_documents(docs, load_byte_bpe(vocabulary_path()))
 
 
 STAGES = [

@@ -108,6 +108,15 @@ def packing_layout(docs: DataFrame, vocabulary: ByteBpe, capacity: int = CAPACIT
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), capacity)
 
 
+def pack_documents(docs: DataFrame, vocabulary: ByteBpe, capacity: int = CAPACITY) -> DataFrame:
+    """The `packing_layout` with each piece's ``ids``, ready for `padded_sequences`."""
+    # The ids wait in storage while their pieces are placed, so they are shuffled once and never sorted.
+    added = {"ids_crc32": F.crc32("ids"), "piece_id": F.monotonically_increasing_id()}
+    pieces = materialize(cut_documents(docs, vocabulary, capacity).withColumns(added))
+    layout = pack_pieces(pieces.select("piece_id", "doc_id", "start", "length", "ids_crc32", "doc_tokens"), capacity)
+    return layout.hint("shuffle_hash").join(pieces.select("piece_id", "ids"), "piece_id").drop("piece_id")
+
+
 def padded_sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """Join packed pieces that still have their ``ids``: per sequence, its pieces' ``lengths`` and the padded ids."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
