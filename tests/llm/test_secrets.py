@@ -27,7 +27,7 @@ def scanner(vocabulary):
 
 def slow_base_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *found.span(2)) for found in re.finditer(assign, text) if len(found[2]) >= 6]
+    spans = [("assign", *found.span()) for found in re.finditer(assign, text) if len(found[2]) >= 6]
     spans += [("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20]
     spans += [("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -93,6 +93,13 @@ def test_guess_cost_tells_credentials_from_prose(scanner, text, expected):
     assert [(kind, text[start:end]) for kind, start, end, *_ in spans] == expected
 
 
+def test_an_assignment_s_span_holds_its_name_but_only_its_value_is_masked(scanner):
+    texts = pa.array([f'é Token = "{"ab12" * 6}"', f"{ACCESS_KEY}SECRET=abcdef"])
+    base = [[span[:3] for span in spans if span[0] in BASE_KINDS] for spans in scanner.scan(texts)]
+    assert base == [[("assign", 2, 35), ("hex", 11, 35)], [("access", 0, 26), ("assign", 20, 33)]]
+    assert scanner.redact(texts, "#") == ['é Token = "#"', "#=#"]
+
+
 def test_redaction_changes_only_the_secrets_of_odd_rows(scanner):
     long = prose(0, 200_000)
     rows = [(1, None), (2, ""), (3, f"é {ACCESS_KEY}"), (3, f"é {ACCESS_KEY}"), (None, f'token="{"ab12" * 5_000}" x')]
