@@ -44,11 +44,10 @@ def file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a stream over the landing folder delivers, appended to a sink with their sizes."""
     lake = Lakehouse.scratch(spark)
     landing.place_uploads(Dataset(spark, data_dir).uploads, lake.landing)
-    with landing.many_small_files(spark):
-        files = landing.file_stream(spark, lake.landing).select(
-            *landing.UPLOAD_KEY, F.octet_length("content").cast("bigint").alias("size_bytes")
-        )
-        append_sink(files, lake.path("files"), lake.progress("files"))
+    files = landing.file_stream(spark, lake.landing, lake.progress("files")).select(
+        *landing.UPLOAD_KEY, F.octet_length("content").cast("bigint").alias("size_bytes")
+    )
+    append_sink(files, lake.path("files"), lake.progress("files"))
     return spark.read.schema(files.schema).parquet(lake.path("files"))
 
 

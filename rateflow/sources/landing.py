@@ -14,15 +14,16 @@ from rateflow.functions.payloads import payload_records
 from rateflow.operators.joins import lookup_join
 from rateflow.schemas import DATE_FIELD, RECORD, VALUE_FIELD
 from rateflow.session import TUNING, temporary_settings, unset_settings
+from rateflow.sources.raw_log import RawLog
 from rateflow.storage import folders
-from rateflow.storage.files import list_files, write_files
+from rateflow.storage.files import file_tasks, list_files, read_files, write_files
+from rateflow.storage.scratch import materialize_and_measure
 
 DEFAULT_MARKET = 0
 UPLOAD_KEY = ("market_id", "file_path")
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
 _MARKET_FOLDER = r"\A(-?[0-9]+)/"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
@@ -53,10 +54,7 @@ def place_uploads(uploads: DataFrame, folder: str) -> None:
 
 def list_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Market, path, size and modification time of every data file, zero-byte ones included."""
-    name = F.col("name")
-    is_hidden = name.startswith(".") | name.contains("/.")
-    visible = list_files(spark, folder).filter(is_data_path(name) & ~is_hidden)
-    return visible.select(*_file_identity(name), "size_bytes", "modified_at")
+    return _visible_files(spark, folder).select(*_file_identity(F.col("name")), "size_bytes", "modified_at")
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
@@ -73,19 +71,32 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return _as_uploads(files, folder)
 
 
-def file_stream(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """`read_landing` as a stream, which delivers each path once, however often it is overwritten."""
+def file_index(spark: SparkSession, checkpoint: str) -> RawLog:
+    """The files that the `file_stream` of ``checkpoint`` has found so far."""
+    return RawLog(spark, f"{checkpoint}/landed", "name string, modified_at timestamp")
+
+
+def file_stream(spark: SparkSession, folder: str, checkpoint: str, skip: DataFrame | None = None) -> DataFrame:
+    """`read_landing` as a stream, which delivers each path once, however often it is overwritten.
+
+    Each call adds the files landed by then to the `file_index`, and the stream follows that. So the names are listed,
+    compared and read by the executors alone. The stream must be run under the same ``checkpoint``. Files whose
+    `UPLOAD_KEY` is in ``skip`` are not opened.
+    """
     folders.make_folder(spark, folder)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark ignores a new file whose modification time is a week behind the newest.
-        .option("maxFileAge", "36500d")
-        .load(folder)
-    )
-    return _as_uploads(files, folder)
+    index, name = file_index(spark, checkpoint), F.col("name")
+    # Hadoop's tools give a file this ending until it is complete.
+    landed = _visible_files(spark, folder).filter(~name.endswith("._COPYING_"))
+    new, count = materialize_and_measure(landed.join(index.read().hint("merge"), "name", "left_anti"), F.count("*"))
+    if count:
+        index.append(new)
+
+    files = index.follow().select("*", *_file_identity(name))
+    if skip is not None:
+        files = files.join(skip.hint("merge"), list(UPLOAD_KEY), "left_anti")
+    # A run that stopped may have left files pending, so every core gets a task even if none are new.
+    spread = files.repartition(max(file_tasks(spark, count), spark.sparkContext.defaultParallelism), "name")
+    return _upload_rows(read_files(spread, folder).filter(F.length("content") > 0), name, "modified_at")
 
 
 def landed_records(files: DataFrame) -> DataFrame:
@@ -111,15 +122,25 @@ def _with_choice(uploads: DataFrame, choose: Callable[[Column], Column]) -> Data
     return lookup_join(uploads, shared, UPLOAD_KEY, "left").select(*uploads.columns, is_chosen.alias("is_chosen"))
 
 
+def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
+    name = F.col("name")
+    is_hidden = name.startswith(".") | name.contains("/.")
+    return list_files(spark, folder).filter(is_data_path(name) & ~is_hidden)
+
+
 def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
     # The prefix is skipped by its depth, since sources differ in how they escape it and spell its scheme.
     depth = len([part for part in folders.qualified(files.sparkSession, folder).split("/") if part])
     name = percent_decode(F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{{depth}}}", ""))
     # Spark hides most names that start with an underscore, but not those of Parquet's metadata.
-    return files.filter(is_data_path(name)).select(
+    return _upload_rows(files.filter(is_data_path(name)), name, "modificationTime")
+
+
+def _upload_rows(files: DataFrame, name: Column, modified_at: str) -> DataFrame:
+    return files.select(
         F.xxhash64(name).alias("upload_id"),
         *_file_identity(name),
-        F.col("modificationTime").alias("uploaded_at"),
+        F.col(modified_at).alias("uploaded_at"),
         F.col("content").cast("string").alias("content"),
     )
 

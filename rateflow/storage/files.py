@@ -1,9 +1,10 @@
-"""Writing and listing individual files from the executors.
+"""Writing, listing and reading individual files from the executors.
 
-Spark's writers choose their own file names and its readers skip zero-byte files, so these two steps use
-Arrow's file systems inside tasks. The folder must be on storage that every executor can reach.
+Spark's writers choose their own file names. Its readers skip zero-byte files and gather all names in one place. So
+these steps use Arrow's file systems inside tasks. The folder must be on storage that every executor can reach.
 """
 
+import math
 import posixpath
 from collections.abc import Iterator
 from functools import reduce
@@ -15,13 +16,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateflow.session import ship_with_tasks, shuffle_partitions
+from rateflow.session import ship_with_tasks
 from rateflow.storage import folders
 from rateflow.storage.scratch import materialize_and_measure
 
 ship_with_tasks(__name__)
 
 ENTRIES_PER_BATCH = 10_000
+CONTENT_BYTES_PER_BATCH = 8 * 1024 * 1024
 
 _ARROW_SCHEMES = {"s3a": "s3"}
 _ENTRY = "name string, size_bytes bigint, modified_at timestamp, is_folder boolean"
@@ -52,6 +54,11 @@ def write_files(files: DataFrame, folder: str) -> None:
     files.select("name", "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
+def file_tasks(spark: SparkSession, entries: int) -> int:
+    """The number of tasks that share the listing or reading of so many folders or files."""
+    return max(min(entries, 2 * spark.sparkContext.defaultParallelism), math.ceil(entries / ENTRIES_PER_BATCH), 1)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``name``, ``size_bytes`` and ``modified_at`` of every file below ``folder``, at any depth.
 
@@ -70,7 +77,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     levels, pending, folder_count = [], spark.sql("SELECT '' AS name"), 1
     while folder_count:
-        spread = pending.repartition(min(folder_count, shuffle_partitions(spark)), "name")
+        spread = pending.repartition(file_tasks(spark, folder_count), "name")
         entries = spread.mapInArrow(list_entries, _ENTRY)
         entries, folder_count = materialize_and_measure(entries, F.count_if("is_folder"))
         levels.append(entries.filter("NOT is_folder").drop("is_folder"))
@@ -78,6 +85,32 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
+def read_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add the bytes of ``<folder>/<name>`` to each row of a table or stream as ``content``; null if the file is gone."""
+    root = folders.qualified(files.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = _open(root)
+        for batch in batches:
+            contents, size = [], 0
+            for end, name in enumerate(batch["name"].to_pylist(), 1):
+                contents.append(_content(file_system, f"{base}/{name}"))
+                size += len(contents[-1] or b"")
+                if size >= CONTENT_BYTES_PER_BATCH or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    return files.mapInArrow(read, files.withColumn("content", F.lit(None).cast("binary")).schema)
+
+
+def _content(file_system: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with file_system.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
 def _open(root: str) -> tuple[fs.FileSystem, str]:
     scheme, _, location = root.partition(":")
     if scheme == "file":

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from rateflow.operators.observations import with_ingest_time
 from rateflow.schemas import FILE_KEY
-from rateflow.sources.landing import UPLOAD_KEY, file_stream, landed_records, many_small_files
+from rateflow.sources.landing import UPLOAD_KEY, file_index, file_stream, landed_records
 from rateflow.sources.raw_log import INGESTED, RawLog
 from rateflow.storage import folders
 from rateflow.streaming.sinks import for_each_batch, require_same_age
@@ -22,12 +22,11 @@ def resume_ingest(landing: str, bronze: RawLog, checkpoint: str, labels: Mapping
     bulk_loads = [tag for tag in loads if not tag.startswith(INGESTED)]
     require_same_age(spark, bronze.path, len(loads) > len(bulk_loads), checkpoint)
     bronze.register()
-    with many_small_files(spark):
-        files = file_stream(spark, landing)
-        if bulk_loads:
-            files = files.join(_files_of(bronze, bulk_loads, checkpoint), list(UPLOAD_KEY), "left_anti")
-        records = with_ingest_time(landed_records(files)).withColumns(dict(labels or {}))
-        for_each_batch(records, checkpoint, lambda batch, tag: bronze.append(batch, f"{INGESTED}{tag}"))
+    # A checkpoint from before there was an index cannot tell which files it has read, but the log can.
+    unindexed = bulk_loads if file_index(spark, checkpoint).loads() else loads
+    files = file_stream(spark, landing, checkpoint, _files_of(bronze, unindexed, checkpoint))
+    records = with_ingest_time(landed_records(files)).withColumns(dict(labels or {}))
+    for_each_batch(records, checkpoint, lambda batch, tag: bronze.append(batch, f"{INGESTED}{tag}"))
 
 
 def replay_ingest(landing: str, bronze: RawLog, checkpoint: str) -> None:
@@ -41,9 +40,13 @@ def replay_ingest(landing: str, bronze: RawLog, checkpoint: str) -> None:
     resume_ingest(landing, bronze, checkpoint)
 
 
-def _files_of(bronze: RawLog, loads: list[str], checkpoint: str) -> DataFrame:
-    """The files that ``loads`` came from. Each load is scanned once, and its files are kept beside the checkpoint."""
+def _files_of(bronze: RawLog, loads: list[str], checkpoint: str) -> DataFrame | None:
+    """The files that ``loads`` and those of earlier calls came from, or None without any such load.
+
+    Each load is scanned once, and its files are kept beside the checkpoint.
+    """
     known = RawLog(bronze.spark, f"{checkpoint}-bulk-files", "market_id bigint, source_file string")
     for tag in set(loads) - set(known.loads()):
         known.append(bronze.read([tag]).select(*FILE_KEY).distinct(), tag)
-    return known.read(loads).toDF(*UPLOAD_KEY)
+    scanned = sorted(set(known.loads()) & set(bronze.loads()))
+    return known.read(scanned).toDF(*UPLOAD_KEY) if scanned else None

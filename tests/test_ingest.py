@@ -8,10 +8,10 @@ from rateflow.operators.observations import with_source_file
 from rateflow.plans.bronze import compare_logs, ingest_bronze
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.landing import DEFAULT_MARKET, json_scan, list_landing, place_uploads, read_landing
-from rateflow.sources.raw_log import RawLog
+from rateflow.sources.raw_log import INGESTED, RawLog
 from rateflow.storage import folders
 from rateflow.streaming.ingest import replay_ingest, resume_ingest
-from rateflow.streaming.sinks import append_sink
+from rateflow.streaming.sinks import append_sink, for_each_batch
 from tests.builders import bronze, land, payload, rows_of, uploads
 from tests.odd_tables import ODD_PATHS
 
@@ -92,6 +92,32 @@ def test_files_already_loaded_in_bulk_are_skipped(lake):
     assert rows_of(lake.bronze.read().groupBy("market_id").count()) == [(5, 1), (6, 2)]
 
 
+def test_the_stream_s_own_log_does_not_grow_with_the_number_of_files(lake):
+    for number in range(200):
+        land(lake.landing, f"{number % 4}/selic_{number}.json", records(1))
+    assert ingest_bronze(lake) == 200
+    assert len(Path(lake.progress("bronze"), "sources/0/0").read_text().splitlines()) < 20
+
+
+def test_a_zero_byte_file_counts_as_read_and_a_copy_in_progress_does_not(lake):
+    for path, content in {"a.json": records(1), "empty.json": "", "b.json._COPYING_": "["}.items():
+        land(lake.landing, path, content)
+    assert ingest_bronze(lake) == 1
+    land(lake.landing, "empty.json", records(5))
+    land(lake.landing, "b.json", records(2))
+    assert ingest_bronze(lake) == 3
+
+
+def test_a_checkpoint_without_an_index_is_continued_without_repeats(spark, lake):
+    land(lake.landing, "5/a.json", records(1))
+    row = bronze((5, "01/01/2020", "0.5", "2020-02-01", "a.json"))
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(lake.landing, "binaryFile", schema, recursiveFileLookup=True)
+    for_each_batch(files, lake.progress("bronze"), lambda _, tag: lake.bronze.append(row, f"{INGESTED}{tag}"))
+    land(lake.landing, "5/b.json", records(2))
+    assert [ingest_bronze(lake), ingest_bronze(lake)] == [3, 3]
+
+
 def test_the_landing_folder_s_own_name_does_not_reach_the_lineage(spark, tmp_path):
     lake = Lakehouse(spark, str(tmp_path), {"landing": str(tmp_path / "ipca drop 100%")})
     land(lake.landing, "12/daily/selic.json", records(1))
