@@ -1,7 +1,7 @@
 """Keyed merges, in two steps: find what changes, then apply only that.
 
-Finding the changes is one aggregation over both sides, so repeated keys collapse before the shuffle. Applying
-them joins the target only to the updated keys, which are usually few.
+Finding the changes is one aggregation over both sides. Applying them joins the target only to the updated keys,
+which are usually few, and leaves its other rows where they are.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rateflow.operators.gathering import reduce_by_key
 from rateflow.operators.joins import Lookup, lookup_join, row_bytes
 from rateflow.operators.observations import any_null
 from rateflow.storage.scratch import materialize_and_measure
@@ -46,12 +47,7 @@ def match_keys(
     both = source.select(*on, F.struct(*ranked).alias("_offered")).unionByName(
         target.select(*on, F.struct(*stored_columns).alias("_stored")), allowMissingColumns=True
     )
-    keys = both.groupBy(*on).agg(
-        F.max("_offered").alias("_offered"),
-        F.count("_offered").alias("source_rows"),
-        F.min("_stored").alias("_least"),
-        F.max("_stored").alias("_greatest"),
-    )
+    keys = reduce_by_key(both, on, _offered_and_stored)
     offered = F.struct(*[F.col("_offered")[name].alias(name) for name in stored_columns])
     if only_newer:
         differs = offered > F.col("_greatest")
@@ -110,5 +106,14 @@ def upsert(target: DataFrame, source: DataFrame, on: Sequence[str], order_by: Se
     return apply_changes(target, changes, on, update_size)
 
 
+def _offered_and_stored(both: DataFrame, on: Sequence[str]) -> DataFrame:
+    return both.groupBy(*on).agg(
+        F.max("_offered").alias("_offered"),
+        F.count("_offered").alias("source_rows"),
+        F.min("_stored").alias("_least"),
+        F.max("_stored").alias("_greatest"),
+    )
+
+
 def _refuse(reason: str, on: Sequence[str]) -> Column:
     return F.raise_error(F.concat(F.lit(f"{reason}: "), F.struct(*on).cast("string")))
