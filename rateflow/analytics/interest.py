@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from rateflow.functions.dates import month_key, offsets, utc_date
 from rateflow.functions.rates import TICKS_PER_PERCENT, positive_factor, to_ticks
+from rateflow.operators.gathering import reduce_by_key, tasks_for
 from rateflow.operators.joins import as_of_join
 from rateflow.operators.merge import newest
 from rateflow.operators.monthly import daily_interest, fill_calendar, known_rates, monthly_levels, monthly_mean
 from rateflow.operators.observations import deliveries, in_series
 from rateflow.operators.windows import so_far, timeline, with_trailing_parts
-from rateflow.schemas import INFLATION, INTEREST, MARKET_KEY
+from rateflow.schemas import DAY_KEY, INFLATION, INTEREST, MARKET_KEY
 
 SMALLEST_MOVE = Decimal("0.0005")
 
@@ -72,9 +73,13 @@ def rolling_volatility(silver: DataFrame, days: int = 90) -> DataFrame:
         }
         return F.struct(*[measure.over(frame).alias(name) for name, measure in measures.items()])
 
+    rates = known_rates(silver, INTEREST)
+    # The windows hold a day in forty times its shuffled size, so their tasks are sized by rows.
+    daily = reduce_by_key(rates, DAY_KEY, daily_interest)
+    by_market = daily.repartition(tasks_for(silver.sparkSession, rates.count()), *MARKET_KEY)
     # Counted in whole ticks, equal changes have exactly equal means, and so a volatility of exactly 0.
     ticks = to_ticks(F.col("rate"))
-    changes = daily_interest(silver).withColumn("change", ticks - F.lag(ticks).over(timeline(order="obs_date")))
+    changes = by_market.withColumn("change", ticks - F.lag(ticks).over(timeline(order="obs_date")))
     older, newer = F.col("older"), F.col("newer")
 
     def total(measure: Callable[[Column], Column]) -> Column:

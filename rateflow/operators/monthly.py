@@ -14,7 +14,7 @@ from rateflow.functions.dates import month_index, month_start, offsets
 from rateflow.functions.rates import TICKS_PER_PERCENT, exact_mean, positive_factor, rounded_mean, to_ticks
 from rateflow.operators.observations import in_series
 from rateflow.operators.windows import timeline
-from rateflow.schemas import INFLATION, INTEREST, MARKET_KEY
+from rateflow.schemas import DAY_KEY, INFLATION, INTEREST, MARKET_KEY
 
 
 def monthly_mean(observations: DataFrame, keys: Sequence[str] = MARKET_KEY, name: str = "rate") -> DataFrame:
@@ -46,9 +46,9 @@ def monthly_inflation(observations: DataFrame) -> DataFrame:
     return monthly_max(known_rates(observations, INFLATION), name="inflation")
 
 
-def daily_interest(observations: DataFrame) -> DataFrame:
+def daily_interest(observations: DataFrame, keys: Sequence[str] = DAY_KEY) -> DataFrame:
     """The mean interest ``rate``, to four places, for each market and date that has one."""
-    days = known_rates(observations, INTEREST).groupBy("market_id", "obs_date")
+    days = known_rates(observations, INTEREST).groupBy(*keys)
     return days.agg(rounded_mean(F.col("rate")).alias("rate"))
 
 

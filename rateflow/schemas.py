@@ -29,6 +29,7 @@ FILE_KEY = ("market_id", "source_file")
 SERIES_KEY = ("market_id", "series")
 SILVER_KEY = ("market_id", "source_file", "obs_date")
 OBSERVATION_KEY = ("market_id", "series", "obs_date")
+DAY_KEY = ("market_id", "obs_date")
 GOLD_KEY = ("market_id", "month")
 
 # Which of several rows is the newest: within one file's key, and across the files of a series.
