@@ -1,8 +1,9 @@
 """Reports on the raw log and on what merging it into silver would do."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateflow.functions.dates import month_key, month_start
@@ -11,10 +12,10 @@ from rateflow.functions.paths import file_name, path_matches
 from rateflow.functions.rates import TICKS_PER_PERCENT, round_rate, to_ticks
 from rateflow.operators import merge
 from rateflow.operators.counts import parse_failure_counts, row_count
-from rateflow.operators.joins import lookup_join
+from rateflow.operators.gathering import reduce_by_key
 from rateflow.operators.monthly import known_rates
-from rateflow.operators.observations import null_key_rows, split_series, typed_observations
-from rateflow.quality.gates import check_unique_keys, enforce
+from rateflow.operators.observations import null_key_rows, split_series, typed_observations, valid_observations
+from rateflow.quality.gates import enforce
 from rateflow.schemas import FILE_KEY, INTEREST, LOAD_ORDER, MARKET_KEY, OBSERVATION_KEY, SERIES, SILVER_KEY
 
 LAYER_GATES = ("bronze_empty", "null_key", "silver_empty")
@@ -55,16 +56,18 @@ def with_problems(typed: DataFrame) -> DataFrame:
 def duplicate_merge_keys(bronze: DataFrame) -> DataFrame:
     """Merge keys with several rows. A key ``is_ambiguous`` if even its last load disagrees with itself.
 
-    A valid date has one spelling, so counting hashes of the raw key finds every candidate. Only those rows are
-    typed and grouped by the key itself.
+    Keys with a single row, which are nearly all, are dropped before loads and rates are told apart.
     """
-    hashed = bronze.withColumn("key_hash", F.xxhash64(*FILE_KEY, "raw_date"))
-    repeated = check_unique_keys(hashed, ["key_hash"]).select("key_hash")
+
+    def repeated(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        versions = rows.groupBy(*on, *LOAD_ORDER).agg(F.count("*").alias("copies"))
+        return versions.withColumn("key_rows", F.sum("copies").over(Window.partitionBy(*on))).filter("key_rows > 1")
+
     keys = (
-        typed_observations(lookup_join(hashed, repeated, ["key_hash"], "left_semi"))
+        reduce_by_key(valid_observations(bronze), SILVER_KEY, repeated)
         .groupBy(*SILVER_KEY)
         .agg(
-            F.count("obs_date").alias("row_count"),
+            F.sum("copies").alias("row_count"),
             F.count_distinct("ingested_at").alias("load_count"),
             # Wrapped in a struct, a null rate counts as a value.
             F.count_distinct(F.struct("rate")).alias("distinct_rates"),
@@ -74,11 +77,8 @@ def duplicate_merge_keys(bronze: DataFrame) -> DataFrame:
             F.min(F.struct(-F.unix_micros("ingested_at"), "rate"))["rate"].alias("last_low"),
         )
     )
-    return (
-        keys.filter(F.col("row_count") > 1)
-        .withColumn("is_ambiguous", ~F.col("last_high").eqNullSafe(F.col("last_low")))
-        .drop("last_high", "last_low")
-    )
+    is_ambiguous = ~F.col("last_high").eqNullSafe(F.col("last_low"))
+    return keys.withColumn("is_ambiguous", is_ambiguous).drop("last_high", "last_low")
 
 
 def merge_preview(bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -55,3 +55,10 @@ def test_the_windows_of_volatility_get_tasks_by_the_number_of_rows(configure, st
     volatility = rolling_volatility(stored)
     assert shuffle_tasks(volatility) == [20, 20]
     assert rows_of(volatility) == [(market, "2020-01-31", 1, 1, 1, None) for market in MARKETS]
+
+
+def test_repeated_keys_are_found_without_joining_the_log_to_itself(shuffled_facts):
+    log = load(MARKETS, "1", "2020-02-01").union(load(range(50), "2", "2020-02-02"))
+    found = rows_of(duplicate_merge_keys(log).drop("source_file", "obs_date"))
+    assert found == [(market, 2, 2, 2, 1, 2, False) for market in range(50)]
+    assert not shuffled_facts
