@@ -22,7 +22,7 @@ CROWDED_SLOTS = 4
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to use all cores, and for none to get more rows than the session's `ROWS_SETTING` on average."""
     cores = min(spark.sparkContext.defaultParallelism, row_count // LEAST_ROWS_PER_TASK)
-    return max(math.ceil(row_count / _rows_per_task(spark)), cores, 1)
+    return max(math.ceil(row_count / _rows_per_task(spark)), cores, 2)
 
 
 def reduce_by_key(
