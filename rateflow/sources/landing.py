@@ -14,15 +14,17 @@ from rateflow.functions.payloads import payload_records
 from rateflow.operators.joins import lookup_join
 from rateflow.schemas import DATE_FIELD, RECORD, VALUE_FIELD
 from rateflow.session import TUNING, temporary_settings, unset_settings
-from rateflow.sources.raw_log import RawLog
 from rateflow.storage import folders
 from rateflow.storage.files import file_tasks, list_files, read_files, write_files
+from rateflow.storage.parquet import read_parquet
 from rateflow.storage.scratch import materialize_and_measure
 
 DEFAULT_MARKET = 0
 UPLOAD_KEY = ("market_id", "file_path")
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
+_INDEX_FOLDER = "landed"
+_INDEX = "name string, modified_at timestamp"
 _MARKET_FOLDER = r"\A(-?[0-9]+)/"
 
 
@@ -71,27 +73,30 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return _as_uploads(files, folder)
 
 
-def file_index(spark: SparkSession, checkpoint: str) -> RawLog:
-    """The files that the `file_stream` of ``checkpoint`` has found so far."""
-    return RawLog(spark, f"{checkpoint}/landed", "name string, modified_at timestamp")
+def has_file_index(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the `file_stream` of ``checkpoint`` has found any files so far."""
+    return bool(folders.names_in(spark, f"{checkpoint}/{_INDEX_FOLDER}", "part-.+"))
 
 
 def file_stream(spark: SparkSession, folder: str, checkpoint: str, skip: DataFrame | None = None) -> DataFrame:
     """`read_landing` as a stream, which delivers each path once, however often it is overwritten.
 
-    Each call adds the files landed by then to the `file_index`, and the stream follows that. So the names are listed,
+    Each call adds the files landed by then to a Parquet index, and the stream follows that. So the names are listed,
     compared and read by the executors alone. The stream must be run under the same ``checkpoint``. Files whose
     `UPLOAD_KEY` is in ``skip`` are not opened.
     """
     folders.make_folder(spark, folder)
-    index, name = file_index(spark, checkpoint), F.col("name")
+    index, name = f"{checkpoint}/{_INDEX_FOLDER}", F.col("name")
+    folders.make_folder(spark, index)
     # Hadoop's tools give a file this ending until it is complete.
     landed = _visible_files(spark, folder).filter(~name.endswith("._COPYING_"))
-    new, count = materialize_and_measure(landed.join(index.read().hint("merge"), "name", "left_anti"), F.count("*"))
+    unseen = landed.join(read_parquet(spark, _INDEX, [index]).hint("merge"), "name", "left_anti")
+    new, count = materialize_and_measure(unseen.drop("size_bytes"), F.count("*"))
     if count:
-        index.append(new)
+        # If only a part of this is committed, the next call finds the other files again.
+        new.write.mode("append").parquet(index)
 
-    files = index.follow().select("*", *_file_identity(name))
+    files = spark.readStream.schema(_INDEX).parquet(index).select("*", *_file_identity(name))
     if skip is not None:
         files = files.join(skip.hint("merge"), list(UPLOAD_KEY), "left_anti")
     # A run that stopped may have left files pending, so every core gets a task even if none are new.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from rateflow.operators.observations import with_ingest_time
 from rateflow.schemas import FILE_KEY
-from rateflow.sources.landing import UPLOAD_KEY, file_index, file_stream, landed_records
+from rateflow.sources.landing import UPLOAD_KEY, file_stream, has_file_index, landed_records
 from rateflow.sources.raw_log import INGESTED, RawLog
 from rateflow.storage import folders
 from rateflow.streaming.sinks import for_each_batch, require_same_age
@@ -23,7 +23,7 @@ def resume_ingest(landing: str, bronze: RawLog, checkpoint: str, labels: Mapping
     require_same_age(spark, bronze.path, len(loads) > len(bulk_loads), checkpoint)
     bronze.register()
     # A checkpoint from before there was an index cannot tell which files it has read, but the log can.
-    unindexed = bulk_loads if file_index(spark, checkpoint).loads() else loads
+    unindexed = bulk_loads if has_file_index(spark, checkpoint) else loads
     files = file_stream(spark, landing, checkpoint, _files_of(bronze, unindexed, checkpoint))
     records = with_ingest_time(landed_records(files)).withColumns(dict(labels or {}))
     for_each_batch(records, checkpoint, lambda batch, tag: bronze.append(batch, f"{INGESTED}{tag}"))
