@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from rateflow.operators.windows import so_far
 from rateflow.session import shuffle_partitions
-from rateflow.storage.scratch import materialize_and_measure
+from rateflow.storage.scratch import materialize, materialize_and_measure
 
 BROADCAST_SETTING = "spark.rateflow.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -18,6 +19,9 @@ BYTES_PER_FIELD = 16
 SLOTS_PER_TASK = 8
 # Salts fall on tasks by chance, so a hot key is cut finer than the number of tasks that it should fill.
 SALTS_PER_SHARE = 4
+# In a Bloom filter of 64-bit words, these let about one in a hundred other keys through.
+BITS_PER_KEY = 3
+KEYS_PER_WORD = 4
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
@@ -48,6 +52,35 @@ def lookup_join(
     return salted_join(facts, lookup.rows, on, how, condition)
 
 
+def sparse_join(
+    facts: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """A `lookup_join` for stored ``facts`` of which most have no match, and so need not be shuffled.
+
+    ``how`` is "inner", "left", "left_semi" or "left_anti". Of a large lookup only a Bloom filter is broadcast, within
+    the same limit. The facts that pass it are joined exactly, so a full filter costs time but changes no result.
+    """
+    if isinstance(lookup, DataFrame):
+        lookup = Lookup.of(lookup)
+    if fits_broadcast(facts.sparkSession, lookup.size):
+        return lookup_join(facts, lookup, on, how, condition)
+
+    most_keys = lookup.size // (BYTES_PER_FIELD * len(lookup.rows.columns))
+    words = max(1, min(most_keys // KEYS_PER_WORD, _broadcast_bytes(facts.sparkSession) // (2 * BYTES_PER_FIELD)))
+    key_hash = _key_hash(facts, on)
+    places = [F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places])
+    word = F.pmod(F.shiftright(key_hash, 6 * BITS_PER_KEY), F.lit(words))
+    bloom = F.broadcast(materialize(lookup.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+
+    candidates = materialize(facts.join(bloom, may_match, "left_semi"))
+    joined = salted_join(candidates, lookup.rows.hint("merge"), on, how, condition)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(facts.join(bloom, may_match, "left_anti"), allowMissingColumns=True)
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About the memory that one of ``rows`` takes. File sizes say little, since these tables compress thirtyfold."""
     size = F.lit(BYTES_PER_FIELD * len(rows.columns))
@@ -59,7 +92,7 @@ def row_bytes(rows: DataFrame) -> Column:
 
 def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
     """Whether a side of ``size`` summed `row_bytes` is within the session's `BROADCAST_SETTING`."""
-    return (size or 0) <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (size or 0) <= _broadcast_bytes(spark)
 
 
 def salted_join(
@@ -70,8 +103,7 @@ def salted_join(
     Facts are counted in a fixed number of hash slots, and only the lookup rows of overfull slots are copied.
     """
     tasks = shuffle_partitions(facts.sparkSession)
-    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in on])
-    slot = F.pmod(key_hash, F.lit(SLOTS_PER_TASK * tasks))
+    slot = F.pmod(_key_hash(facts, on), F.lit(SLOTS_PER_TASK * tasks))
     sizes = dict(facts.groupBy(slot).count().collect())
     share = sum(sizes.values()) / tasks
     hot = {number: math.ceil(SALTS_PER_SHARE * size / share) for number, size in sizes.items() if size > share}
@@ -102,6 +134,15 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str)
     return merged.filter(is_left).select(*left.columns, "_best.*")
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
+    """Equal for equal keys on either side of a join with ``facts``, whatever their column types."""
+    return F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in on])
+
+
 def _join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, condition: Column | None) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in on}
     tests = [F.col(key) == F.col(alias) for key, alias in renamed.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.operators.gathering import reduce_by_key
-from rateflow.operators.joins import Lookup, lookup_join, row_bytes
+from rateflow.operators.joins import Lookup, row_bytes, sparse_join
 from rateflow.operators.observations import any_null
 from rateflow.storage.scratch import materialize_and_measure
 
@@ -93,7 +93,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, on: Sequence[str], upda
     values = [name for name in target.columns if name not in on]
     updates = changes.filter(F.col("change") == UPDATE).select(*on, F.struct(*values).alias("_new"))
     new = F.col("_new")
-    updated = lookup_join(target, Lookup(updates, update_size), on, "left").withColumns(
+    updated = sparse_join(target, Lookup(updates, update_size), on, "left").withColumns(
         {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in values}
     )
     return updated.select(*target.columns).union(inserts)

@@ -62,3 +62,20 @@ def test_repeated_keys_are_found_without_joining_the_log_to_itself(shuffled_fact
     found = rows_of(duplicate_merge_keys(log).drop("source_file", "obs_date"))
     assert found == [(market, 2, 2, 2, 1, 2, False) for market in range(50)]
     assert not shuffled_facts
+
+
+def test_an_upsert_shuffles_little_more_than_its_updated_rows(stored, shuffled_facts):
+    source = silver(*[(market, "selic.json", "2020-01-31", 2) for market in FEW])
+    merged = rows_of(upsert(stored, source, SILVER_KEY), "market_id", "rate")
+    assert merged == [(market, 1 + (market in FEW)) for market in MARKETS]
+    assert len(FEW) <= sum(shuffled_facts) < 2 * len(FEW)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_is_exact_with_an_overfull_filter(configure, how):
+    configure(joins.BROADCAST_SETTING, 0)
+    facts = frame("key bigint, value int", [(key, value) for key in [None, *MARKETS] for value in (1, 1, 5)])
+    lookup = frame("key int, least int", [(key, least) for key in [None, *FEW] for least in (2, 3)])
+    condition = F.col("value") >= F.col("least")
+    plain = facts.join(lookup.toDF("other", "least"), (F.col("key") == F.col("other")) & condition, how)
+    assert rows_of(joins.sparse_join(facts, lookup, ["key"], how, condition)) == rows_of(plain.drop("other"))
