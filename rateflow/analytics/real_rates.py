@@ -46,14 +46,17 @@ def monthly_real_rates(
     return months.select(*keys, month_key("month").alias("month"), *GOLD_MEASURES)
 
 
-def updated_gold(stored: DataFrame, observations: DataFrame) -> DataFrame:
+def updated_gold(stored: DataFrame, observations: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The ``stored`` gold rows with some months recomputed, and the stored measures beside them as ``old``.
 
     ``observations`` holds all rows of those months, and ``stored`` all gold rows of their markets. The trailing
-    inflation of later months follows from the stored rows, without reading their observations.
+    inflation of later months follows from the stored rows, without reading their observations. ``only`` names
+    the markets and months to recompute, if ``observations`` holds others too.
     """
-    monthly = GOLD_MEASURES[:-1]
-    recomputed = _with_monthly_measures(monthly_levels(observations)).select(
+    monthly, levels = GOLD_MEASURES[:-1], monthly_levels(observations)
+    if only is not None:
+        levels = levels.join(only.hint("merge"), list(GOLD_KEY), "left_semi")
+    recomputed = _with_monthly_measures(levels).select(
         "market_id", month_key("month").alias("month"), F.struct(*monthly).alias("new")
     )
     both = stored.select(*GOLD_KEY, F.struct(*GOLD_MEASURES).alias("old")).join(recomputed, list(GOLD_KEY), "full")
@@ -62,11 +65,11 @@ def updated_gold(stored: DataFrame, observations: DataFrame) -> DataFrame:
     return _with_trailing_inflation(months).select(*GOLD_KEY, *GOLD_MEASURES, "old")
 
 
-def gold_changes(stored: DataFrame, observations: DataFrame) -> DataFrame:
+def gold_changes(stored: DataFrame, observations: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The rows of `updated_gold` that are new or differ from the stored ones, as a change feed."""
     old = F.col("old")
     return (
-        updated_gold(stored, observations)
+        updated_gold(stored, observations, only)
         .filter(~old.eqNullSafe(F.struct(*GOLD_MEASURES)))
         .select(
             *GOLD_KEY,

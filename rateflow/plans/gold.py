@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rateflow.analytics.real_rates import gold_changes, monthly_real_rates
 from rateflow.functions.dates import month_start
-from rateflow.operators.joins import Lookup, lookup_join, row_bytes
+from rateflow.operators.joins import Lookup, fits_broadcast, lookup_join, row_bytes
 from rateflow.operators.observations import split_series
 from rateflow.operators.windows import latest_first
 from rateflow.quality.gates import require_rows
@@ -64,9 +64,11 @@ def refresh_gold(gold: Table, observations: Table, touched: DataFrame, pending:
     month = month_start("obs_date").alias("month")
     months = touched.select("market_id", month, observations.partition.alias("partition")).distinct()
     months, size, partitions = materialize_and_measure(months, F.sum(row_bytes(months)), F.collect_set("partition"))
-    candidates = observations.read(partitions).select("*", month)
-    affected = lookup_join(candidates, Lookup(months.select(*GOLD_KEY), size), GOLD_KEY, "left_semi")
+    affected, only = observations.read(partitions).select("*", month), months.select(*GOLD_KEY)
+    # Months too many to broadcast are picked after the aggregation, so that no observation is shuffled for them.
+    if fits_broadcast(gold.spark, size):
+        affected, only = lookup_join(affected, Lookup(only, size), GOLD_KEY, "left_semi"), None
     if pending:
         affected = pending.applied_to(affected.drop("month"))
     stored = gold.recovered().read().join(months, list(MARKET_KEY), "left_semi")
-    return Changes.of(gold_changes(stored, affected), gold, GOLD_KEY).write()
+    return Changes.of(gold_changes(stored, affected, only), gold, GOLD_KEY).write()

@@ -79,3 +79,12 @@ def test_a_sparse_join_is_exact_with_an_overfull_filter(configure, how):
     condition = F.col("value") >= F.col("least")
     plain = facts.join(lookup.toDF("other", "least"), (F.col("key") == F.col("other")) & condition, how)
     assert rows_of(joins.sparse_join(facts, lookup, ["key"], how, condition)) == rows_of(plain.drop("other"))
+
+
+def test_a_wide_refresh_of_gold_shuffles_no_observations_and_keeps_other_months(lake, stored, shuffled_facts):
+    both = stored.union(stored.withColumn("obs_date", F.date_add("obs_date", 1)))
+    rebuild_gold(lake.gold, both)
+    lake.silver.overwrite(both.withColumn("rate", F.lit(2)))
+    changes = refresh_gold(lake.gold, lake.silver, stored.filter(F.col("market_id") < len(FEW)))
+    assert rows_of(changes, "market_id", "month", "nominal_rate") == [(market, "2020-01", 2) for market in FEW]
+    assert shuffled_facts == [changes.count()]
