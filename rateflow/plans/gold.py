@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from rateflow.analytics.real_rates import gold_changes, monthly_real_rates
 from rateflow.functions.dates import month_start
-from rateflow.operators.joins import Lookup, fits_broadcast, lookup_join, row_bytes
+from rateflow.functions.day_sets import collect_days
+from rateflow.operators.joins import Lookup, fits_broadcast, lookup_join, row_bytes, sparse_join
 from rateflow.operators.observations import split_series
 from rateflow.operators.windows import latest_first
 from rateflow.quality.gates import require_rows
-from rateflow.schemas import GOLD_KEY, MARKET_KEY, OBSERVATION_KEY
+from rateflow.schemas import GOLD_KEY, MARKET_KEY, SERIES_KEY
 from rateflow.sources.lakehouse import Lakehouse
 from rateflow.sources.merging import Changes
 from rateflow.sources.tables import Table
@@ -35,9 +36,11 @@ def gold_source(lake: Lakehouse) -> DataFrame:
     """Silver, with each backfilled rate in place of all other rows of its market, series and date."""
     if not lake.backfilled.exists():
         return lake.silver.read()
-    settled = lake.backfilled.read()
-    keys = settled.select(*OBSERVATION_KEY)
-    others = lookup_join(split_series(lake.silver.read()), keys, OBSERVATION_KEY, "left_anti")
+    settled, month = lake.backfilled.read(), month_start("obs_date").alias("month")
+    settled_days = settled.groupBy(*SERIES_KEY, month).agg(collect_days("obs_date").alias("days"))
+    is_settled = F.bit_get("days", F.dayofmonth("obs_date") - 1) == 1
+    stored = split_series(lake.silver.read()).select(*settled.columns, month)
+    others = sparse_join(stored, settled_days, (*SERIES_KEY, "month"), "left_anti", is_settled)
     return others.select(*settled.columns).union(settled)
 
 

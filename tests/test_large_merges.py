@@ -88,3 +88,11 @@ def test_a_wide_refresh_of_gold_shuffles_no_observations_and_keeps_other_months(
     changes = refresh_gold(lake.gold, lake.silver, stored.filter(F.col("market_id") < len(FEW)))
     assert rows_of(changes, "market_id", "month", "nominal_rate") == [(market, "2020-01", 2) for market in FEW]
     assert shuffled_facts == [changes.count()]
+
+
+def test_a_large_backfill_shuffles_only_the_months_that_it_reaches(lake, stored, shuffled_facts):
+    lake.silver.overwrite(stored.union(silver((0, "selic.json", "2020-01-01", 7))))
+    lake.backfilled.overwrite(frame(lake.backfilled.schema, [(market, "selic", "2020-01-31", 2) for market in FEW]))
+    expected = sorted([(0, 7), *[(market, 1 + (market in FEW)) for market in MARKETS]])
+    assert rows_of(gold_source(lake), "market_id", "rate") == expected
+    assert len(FEW) < sum(shuffled_facts) < 2 * len(FEW)
