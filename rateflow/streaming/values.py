@@ -1,14 +1,17 @@
 """Follow the values in a stream of overlapping downloads: which are new, and which were revised."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rateflow.operators.gathering import reduce_by_key
 from rateflow.operators.joins import Lookup, lookup_join, row_bytes
 from rateflow.operators.merge import INSERT, UPDATE
 from rateflow.operators.observations import deliveries
 from rateflow.schemas import OBSERVATION, OBSERVATION_KEY
 from rateflow.sources.lakehouse import Lakehouse
-from rateflow.sources.merging import Changes, merge_into
+from rateflow.sources.merging import Changes, merge_into, within_reach
 from rateflow.sources.tables import Table
 from rateflow.storage.scratch import materialize, materialize_and_measure
 from rateflow.streaming.sinks import for_each_batch
@@ -47,11 +50,12 @@ def alert_on_revisions(lake: Lakehouse) -> Table:
     alerts = lake.observations("revision_alerts", _ALERTS)
 
     def update_alerts(batch: DataFrame, _: str) -> None:
-        delivery = F.struct("ingested_at", "source_file")
-        values = deliveries(batch, need_rate=True).groupBy(*_VALUE_KEY)
-        seen = values.agg(F.min(delivery).alias("first_seen"), F.max(delivery).alias("last_seen"))
-        combined = materialize(_first_and_last(*_with_stored(seen, sightings)))
-        merge_into(materialize(_revised(combined)), alerts, OBSERVATION_KEY)
+        delivery, old = F.struct("ingested_at", "source_file"), F.struct("first_seen", "last_seen")
+        seen = deliveries(batch, need_rate=True).select(*_VALUE_KEY, delivery.alias("delivery"))
+        stored = within_reach(seen, sightings, OBSERVATION_KEY).select(*_VALUE_KEY, old.alias("old"))
+        both = seen.unionByName(stored, allowMissingColumns=True)
+        combined = materialize(reduce_by_key(both, OBSERVATION_KEY, _first_and_last))
+        merge_into(materialize(_revised(combined.filter("is_revised"))), alerts, OBSERVATION_KEY)
         Changes.of(combined.filter(F.col("change").isNotNull()), sightings, _VALUE_KEY).write()
 
     for_each_batch(lake.bronze.follow(), lake.progress("revision_alerts"), update_alerts)
@@ -66,15 +70,22 @@ def _with_stored(values: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]
     return values, lookup_join(table.recovered().read(partitions), observations, OBSERVATION_KEY, "left_semi")
 
 
-def _first_and_last(seen: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sightings of either side, combined, with the ``change`` to the stored ones or null."""
-    old = F.col("old")
-    before = stored.select(*_VALUE_KEY, F.struct("first_seen", "last_seen").alias("old"))
-    both = seen.join(before, list(_VALUE_KEY), "full").withColumns(
-        {"first_seen": F.least("first_seen", "old.first_seen"), "last_seen": F.greatest("last_seen", "old.last_seen")}
+def _first_and_last(both: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sightings of the delivered observations that bring a ``change``, or whose observation ``is_revised``."""
+    old, observation = F.col("old"), Window.partitionBy(*keys)
+    rates = both.groupBy(*keys, "rate").agg(
+        F.least(F.min("delivery"), F.max(old)["first_seen"]).alias("first_seen"),
+        F.greatest(F.max("delivery"), F.max(old)["last_seen"]).alias("last_seen"),
+        F.max(old).alias("old"),
+        F.count("delivery").alias("deliveries"),
+    )
+    marked = rates.withColumns(
+        {
+            "change": F.when(old.isNull(), INSERT).when(old != F.struct("first_seen", "last_seen"), UPDATE),
+            "is_revised": (F.count("*").over(observation) > 1) & (F.sum("deliveries").over(observation) > 0),
+        }
     )
-    change = F.when(old.isNull(), INSERT).when(old != F.struct("first_seen", "last_seen"), UPDATE)
-    return both.withColumn("change", change).drop("old")
+    return marked.filter(F.col("change").isNotNull() | F.col("is_revised")).drop("old", "deliveries")
 
 
 def _revised(sightings: DataFrame) -> DataFrame:
@@ -89,5 +100,4 @@ def _revised(sightings: DataFrame) -> DataFrame:
             F.max(F.struct("last_seen", "rate"))["rate"].alias("latest_rate"),
             F.min(F.when(~is_original, F.col("first_seen.ingested_at"))).alias("first_changed_at"),
         )
-        .filter(F.col("distinct_rates") > 1)
     )

@@ -96,3 +96,12 @@ def test_a_large_backfill_shuffles_only_the_months_that_it_reaches(lake, stored,
     expected = sorted([(0, 7), *[(market, 1 + (market in FEW)) for market in MARKETS]])
     assert rows_of(gold_source(lake), "market_id", "rate") == expected
     assert len(FEW) < sum(shuffled_facts) < 2 * len(FEW)
+
+
+def test_a_large_batch_of_alerts_joins_only_the_sightings_that_change(lake, shuffled_facts):
+    lake.bronze.append(load(MARKETS, "1", "2020-02-02"))
+    alert_on_revisions(lake)
+    lake.bronze.append(load(FEW, "2", "2020-02-01").union(load(FEW, "1", "2020-02-03")))
+    alerts = alert_on_revisions(lake).read().drop("series", "obs_date")
+    assert rows_of(alerts) == [(market, 2, 2, 1, "2020-02-02 00:00") for market in FEW]
+    assert sum(shuffled_facts) < 2 * len(FEW)
