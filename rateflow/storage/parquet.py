@@ -15,6 +15,9 @@ _WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that meets only a few partitions writes them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # At three bytes a row, Spark's own splits hold more rows than a task can sort or shuffle without spilling.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "128k",
 }
 # Beyond 32 folders Spark starts a job to list them, which takes longer than listing the months of twenty years.
 _READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "240"}

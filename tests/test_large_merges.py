@@ -105,3 +105,13 @@ def test_a_large_batch_of_alerts_joins_only_the_sightings_that_change(lake, shuf
     alerts = alert_on_revisions(lake).read().drop("series", "obs_date")
     assert rows_of(alerts) == [(market, 2, 2, 1, "2020-02-02 00:00") for market in FEW]
     assert sum(shuffled_facts) < 2 * len(FEW)
+
+
+def test_writes_read_small_splits_unless_the_session_chooses_a_size(spark, configure):
+    setting = "spark.sql.files.maxPartitionBytes"
+    configure(setting, "64m")
+    with parquet_output(spark):
+        assert spark.conf.get(setting) == "64m"
+    spark.conf.unset(setting)
+    with parquet_output(spark):
+        assert spark.conf.get(setting) == "16m"
