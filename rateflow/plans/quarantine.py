@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateflow.functions.parsing import parse_date, parse_rate, repair_date, repair_rate
-from rateflow.operators.joins import lookup_join
+from rateflow.operators.joins import lookup_join, sparse_join
 from rateflow.operators.observations import any_null, typed_observations, valid_observations
 from rateflow.plans.gold import update_gold
 from rateflow.quality.gates import check_keys_not_null
@@ -41,7 +41,7 @@ def reprocess_bad_rows(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
     update_gold(lake)
 
     keys = released.select(*SILVER_KEY, "is_released").distinct()
-    stored = lookup_join(lake.silver.read(), keys, SILVER_KEY).withColumnRenamed("rate", "stored_rate").distinct()
+    stored = sparse_join(lake.silver.read(), keys, SILVER_KEY).withColumnRenamed("rate", "stored_rate").distinct()
     return lookup_join(repaired, stored, keys.columns, "left").drop("date_problem", "value_problem")
 
 

@@ -115,3 +115,10 @@ def test_writes_read_small_splits_unless_the_session_chooses_a_size(spark, confi
     spark.conf.unset(setting)
     with parquet_output(spark):
         assert spark.conf.get(setting) == "16m"
+
+
+def test_released_rows_are_looked_up_without_shuffling_silver(lake, stored, shuffled_facts):
+    lake.silver.overwrite(stored)
+    fates = reprocess_bad_rows(lake, load(FEW, "0,5", "2020-02-01"))
+    assert rows_of(fates, "market_id", "stored_rate") == [(market, 0.5) for market in FEW]
+    assert max(shuffled_facts) < 2 * len(FEW)
