@@ -122,3 +122,10 @@ def test_released_rows_are_looked_up_without_shuffling_silver(lake, stored, shuf
     fates = reprocess_bad_rows(lake, load(FEW, "0,5", "2020-02-01"))
     assert rows_of(fates, "market_id", "stored_rate") == [(market, 0.5) for market in FEW]
     assert max(shuffled_facts) < 2 * len(FEW)
+
+
+def test_current_observations_get_tasks_by_the_number_of_rows(configure):
+    configure(ROWS_SETTING, 20)
+    current = current_observations(load(MARKETS, "1", "2020-02-01").union(load(FEW, "2", "2020-02-02")))
+    assert shuffle_tasks(current) == [21]
+    assert rows_of(current, "market_id", "rate") == [(market, 1 + (market in FEW)) for market in MARKETS]
