@@ -96,7 +96,7 @@ def file_stream(spark: SparkSession, folder: str, checkpoint: str, skip: DataFra
         # If only a part of this is committed, the next call finds the other files again.
         new.write.mode("append").parquet(index)
 
-    files = spark.readStream.schema(_INDEX).parquet(index).select("*", *_file_identity(name))
+    files = spark.readStream.schema(_INDEX).parquet(index, recursiveFileLookup=True).select("*", *_file_identity(name))
     if skip is not None:
         files = files.join(skip.hint("merge"), list(UPLOAD_KEY), "left_anti")
     # A run that stopped may have left files pending, so every core gets a task even if none are new.

@@ -86,7 +86,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add the bytes of ``<folder>/<name>`` to each row of a table or stream as ``content``; null if the file is gone."""
+    """Add the bytes of ``<folder>/<name>`` to each row of a table or stream as ``content``; null if it is gone."""
     root = folders.qualified(files.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
