@@ -17,13 +17,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateflow.llm.arrays import code_points, offsets_of
+from rateflow.llm.arrays import bounded_slices, code_points, offsets_of
 from rateflow.operators.joins import lookup_join
 from rateflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CHARACTERS_AT_ONCE = 1 << 21
+CHARACTERS_AT_ONCE = 1 << 20
 
 # Stands before a text's first character. Control characters are read as spaces, so no text holds it.
 _START = 2
@@ -79,20 +79,11 @@ class CharacterModel:
 
 def gram_blocks(texts: pa.Array, order: int) -> Iterator[GramBlock]:
     """The n-gram that ends at each character of ``texts``, which are read in lower case and with all digits as 0."""
-    lowered = pc.utf8_lower(texts)
-    offsets = offsets_of(pc.utf8_length(lowered).to_numpy())
-    symbols = np.maximum(code_points("".join(lowered.to_pylist())), ord(" "))
-    symbols[(symbols >= ord("0")) & (symbols <= ord("9"))] = ord("0")
-    symbols = np.insert(symbols, np.repeat(offsets[:-1], order - 1), _START)
-    for start in range(0, offsets[-1], CHARACTERS_AT_ONCE):
-        text = np.repeat(np.arange(len(texts)), np.diff(offsets.clip(start, start + CHARACTERS_AT_ONCE)))
-        place = start + np.arange(len(text)) + text * (order - 1)
-        windows = sliding_window_view(symbols, order)[place[0] : place[-1] + 1]
-        place -= place[0]
-        gram, hashes = pd.factorize(_hash_rows(windows)[place])
-        example = np.empty(len(hashes), np.int64)
-        example[gram] = place
-        yield GramBlock(windows[example], gram, text)
+    for part in bounded_slices(pc.utf8_length(texts).to_numpy(), CHARACTERS_AT_ONCE):
+        symbols, offsets = _padded_symbols(texts[part], order)
+        for start in range(0, offsets[-1], CHARACTERS_AT_ONCE):
+            lengths = np.diff(offsets.clip(start, start + CHARACTERS_AT_ONCE))
+            yield _gram_block(sliding_window_view(symbols, order)[start:], lengths, part.start)
 
 
 def count_grams(texts: pa.Array, order: int) -> Iterator[tuple[list[str], np.ndarray]]:
@@ -179,6 +170,25 @@ def joined_surprisal(grams: DataFrame, estimates: DataFrame, models: Sequence[st
     return found.select("gram", F.transform(F.lit(list(models)), bits).alias("bits"))
 
 
+def _padded_symbols(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of ``texts``, each after ``order - 1`` times `_START`, and the texts' offsets without those."""
+    lowered = pc.utf8_lower(texts)
+    offsets = offsets_of(pc.utf8_length(lowered).to_numpy())
+    symbols = np.maximum(code_points("".join(lowered.to_pylist())), ord(" "))
+    symbols[(symbols >= ord("0")) & (symbols <= ord("9"))] = ord("0")
+    return np.insert(symbols, np.repeat(offsets[:-1], order - 1), _START), offsets
+
+
+def _gram_block(windows: np.ndarray, lengths: np.ndarray, first_text: int) -> GramBlock:
+    """The block of ``lengths`` characters of each text from ``first_text`` on, among ``windows`` of padded symbols."""
+    text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    place = np.arange(len(text), dtype=np.int32) + text * (windows.shape[1] - 1)
+    hashes = pa.array(_hash_rows(windows[: place[-1] + 1])[place]).dictionary_encode()
+    gram, example = hashes.indices.to_numpy(), np.empty(len(hashes.dictionary), np.int32)
+    example[gram] = place
+    return GramBlock(windows[example], gram, text.astype(np.int64) + first_text)
+
+
 def _spell_rows(grams: np.ndarray) -> list[str]:
     return np.ascontiguousarray(grams).view(f"U{grams.shape[1]}").ravel().tolist()
 

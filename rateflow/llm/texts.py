@@ -42,7 +42,10 @@ def recount_chars(docs: DataFrame) -> DataFrame:
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut ``texts`` into slices of about `BATCH_BYTES`. No text is split."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
+    for part in bounded_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+        yield part
+        # Workers outlive their tasks, and what Arrow keeps for reuse would add to the arrays of the next operator.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array | Sequence], result: str, text: Column | str) -> Column:
