@@ -5,9 +5,10 @@ no longer compress. Here a year of a series travels together, to tasks that are
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ROWS_SETTING = "spark.rateflow.rowsPerTask"
@@ -33,15 +34,11 @@ def reduce_by_key(
     ``reduce`` must treat each value of the keys that it is given on its own. The rows are counted first, in hash
     slots. Those of crowded slots are reduced apart, so that much repeated keys still collapse before their shuffle.
     """
-    types = dict(rows.dtypes)
-    years = {f"_year_of_{name}": F.year(name) for name in on if types[name] == "date"}
-    together, keys = [*[name for name in on if types[name] != "date"], *years], [*on, *years]
-    rows, slot = rows.withColumns(years), F.pmod(F.xxhash64(*together), F.lit(SLOTS))
+    years, together = _series_years(rows, on)
+    rows, keys, slot = rows.withColumns(years), [*on, *years], F.pmod(F.xxhash64(*together), F.lit(SLOTS))
 
     sizes = dict(rows.groupBy(slot).count().collect())
-    row_count = sum(sizes.values())
-    limit = max(_rows_per_task(rows.sparkSession), CROWDED_SLOTS * row_count / SLOTS)
-    crowded = [number for number, size in sizes.items() if size > limit]
+    row_count, crowded = sum(sizes.values()), _crowded(rows.sparkSession, sizes)
 
     usual = rows.filter(~slot.isin(crowded)) if crowded else rows
     reduced = reduce(usual.repartition(tasks_for(rows.sparkSession, row_count), *together), keys)
@@ -50,5 +47,43 @@ def reduce_by_key(
     return reduced.drop(*years)
 
 
+def gather_by_partition(rows: DataFrame, on: Sequence[str], partition: Column) -> tuple[DataFrame, WindowSpec] | None:
+    """``rows`` after one shuffle that serves their keys and a partitioned write, and the window over one key.
+
+    The numbered ``partition`` must follow from the key. The partitions are laid end to end and cut into tasks of equal
+    size, so a task meets few of them and a large one is shared. None if a slot is too crowded for a window.
+    """
+    spark, (years, together) = rows.sparkSession, _series_years(rows, on)
+    rows = rows.withColumns(years | {"_partition": F.coalesce(partition, F.lit(0))})
+    series_hash = F.xxhash64(*together)
+
+    slotted = rows.select("_partition", F.pmod(series_hash, F.lit(SLOTS)).alias("_slot"))
+    counts = slotted.groupingSets([["_partition"], ["_slot"]], "_partition", "_slot").count().collect()
+    if _crowded(spark, {slot: size for _, slot, size in counts if slot is not None}):
+        return None
+    sizes = dict(sorted((number, size) for number, slot, size in counts if slot is None))
+    *starts, row_count = accumulate(sizes.values(), initial=0)
+
+    def of_partition(values: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(sizes)).cast("array<bigint>"), F.lit(list(values)))[F.col("_partition")]
+
+    tasks = tasks_for(spark, row_count)
+    place = of_partition(starts) + F.pmod(series_hash, of_partition(sizes.values()))
+    rows = rows.withColumn("_task", (place / row_count * tasks).cast("int"))
+    return rows.repartitionById(tasks, "_task"), Window.partitionBy("_partition", *on, "_task")
+
+
+def _series_years(rows: DataFrame, on: Sequence[str]) -> tuple[dict[str, Column], list[str]]:
+    """A column for the year of each date in the key, and the names that together mark a year of a series."""
+    types = dict(rows.dtypes)
+    years = {f"_year_of_{name}": F.year(name) for name in on if types[name] == "date"}
+    return years, [*[name for name in on if types[name] != "date"], *years]
+
+
+def _crowded(spark: SparkSession, sizes: Mapping[int, int]) -> list[int]:
+    limit = max(_rows_per_task(spark), CROWDED_SLOTS * sum(sizes.values()) / SLOTS)
+    return [number for number, size in sizes.items() if size > limit]
+
+
 def _rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_SETTING, str(DEFAULT_ROWS_PER_TASK)))

@@ -1,15 +1,16 @@
 """Keyed merges, in two steps: find what changes, then apply only that.
 
 Finding the changes is one aggregation over both sides. Applying them joins the target only to the updated keys,
-which are usually few, and leaves its other rows where they are.
+which are usually few, and leaves its other rows where they are. A merge that has to shuffle the whole target anyway
+can take both steps in that one shuffle, with `merged_rows`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateflow.operators.gathering import reduce_by_key
+from rateflow.operators.gathering import gather_by_partition, reduce_by_key
 from rateflow.operators.joins import Lookup, row_bytes, sparse_join
 from rateflow.operators.observations import any_null
 from rateflow.storage.scratch import materialize_and_measure
@@ -40,26 +41,12 @@ def match_keys(
     `UNCHANGED`, or `NULL_KEY`, since a null matches nothing. Of a key's ``source_rows`` the greatest by
     ``order_by`` counts. With ``only_newer``, for a target that stores those columns, it must beat the stored row too.
     """
-    values = [name for name in target.columns if name not in on]
-    ranked = [*order_by, *[name for name in values if name not in order_by]]
-    stored_columns = ranked if only_newer else values
-
+    values, ranked, stored_columns = _compared_columns(target, on, order_by, only_newer)
     both = source.select(*on, F.struct(*ranked).alias("_offered")).unionByName(
         target.select(*on, F.struct(*stored_columns).alias("_stored")), allowMissingColumns=True
     )
     keys = reduce_by_key(both, on, _offered_and_stored)
-    offered = F.struct(*[F.col("_offered")[name].alias(name) for name in stored_columns])
-    if only_newer:
-        differs = offered > F.col("_greatest")
-    else:
-        differs = (offered != F.col("_least")) | (offered != F.col("_greatest"))
-    change = (
-        F.when(F.col("_offered").isNull(), KEEP)
-        .when(any_null(on), NULL_KEY)
-        .when(F.col("_greatest").isNull(), INSERT)
-        .when(differs, UPDATE)
-        .otherwise(UNCHANGED)
-    )
+    change = _change(on, stored_columns, only_newer)
     return keys.select(
         *on, *[F.col("_offered")[name].alias(name) for name in values], change.alias("change"), "source_rows"
     )
@@ -72,12 +59,43 @@ def key_changes(
 
     The job fails on a null source key, and on a repeated one unless ``order_by`` says which row wins.
     """
-    change = F.col("change")
-    checked = F.when(change == NULL_KEY, _refuse("Null merge key", on))
-    if not order_by:
-        checked = checked.when(F.col("source_rows") > 1, _refuse("Repeated merge key", on))
     matched = match_keys(target, source, on, order_by, only_newer)
-    return matched.filter(checked.otherwise(change.isin(INSERT, UPDATE))).drop("source_rows")
+    return matched.filter(_is_changed(on, order_by)).drop("source_rows")
+
+
+def merged_rows(
+    target: DataFrame,
+    source: DataFrame,
+    on: Sequence[str],
+    partition: Column,
+    order_by: Sequence[str] = (),
+    only_newer: bool = False,
+) -> DataFrame | None:
+    """All of ``target`` after its `key_changes`, from one shuffle and in the order of ``partition`` and key.
+
+    ``change`` is set in one row of each inserted or updated key, and null in all others. The result is None if a key
+    may be repeated too often for one task; `key_changes` collapses such rows before their shuffle.
+    """
+    values, ranked, stored_columns = _compared_columns(target, on, order_by, only_newer)
+    both = source.select(*on, *ranked, F.lit(False).alias("_is_stored")).unionByName(
+        target.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True
+    )
+    if not (gathered := gather_by_partition(both, on, partition)):
+        return None
+
+    (rows, by_key), is_stored, is_first = gathered, F.col("_is_stored"), F.col("_place") == 1
+    stored_first = by_key.orderBy(is_stored.desc())
+    whole_key = stored_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sides = _both_sides(F.when(~is_stored, F.struct(*ranked)), F.when(is_stored, F.struct(*stored_columns)))
+    per_key = {name: side.over(whole_key) for name, side in sides.items()}
+    matched = rows.withColumns(per_key | {"_place": F.row_number().over(stored_first)})
+    kept = matched.filter(is_stored | is_first).withColumn("change", _change(on, stored_columns, only_newer))
+    is_changed = _is_changed(on, order_by)
+    return kept.select(
+        *on,
+        *[F.when(is_changed, F.col("_offered")[name]).otherwise(F.col(name)).alias(name) for name in values],
+        F.when(is_changed & is_first, F.col("change")).alias("change"),
+    )
 
 
 def update_bytes(changes: DataFrame) -> Column:
@@ -106,14 +124,50 @@ def upsert(target: DataFrame, source: DataFrame, on: Sequence[str], order_by: Se
     return apply_changes(target, changes, on, update_size)
 
 
+def _compared_columns(
+    target: DataFrame, on: Sequence[str], order_by: Sequence[str], only_newer: bool
+) -> tuple[list[str], list[str], list[str]]:
+    """The columns that a merge writes, those that rank the source's rows, and those compared with the stored ones."""
+    values = [name for name in target.columns if name not in on]
+    ranked = [*order_by, *[name for name in values if name not in order_by]]
+    return values, ranked, ranked if only_newer else values
+
+
+def _both_sides(offered: Column | str, stored: Column | str) -> dict[str, Column]:
+    return {
+        "_offered": F.max(offered),
+        "source_rows": F.count(offered),
+        "_least": F.min(stored),
+        "_greatest": F.max(stored),
+    }
+
+
 def _offered_and_stored(both: DataFrame, on: Sequence[str]) -> DataFrame:
-    return both.groupBy(*on).agg(
-        F.max("_offered").alias("_offered"),
-        F.count("_offered").alias("source_rows"),
-        F.min("_stored").alias("_least"),
-        F.max("_stored").alias("_greatest"),
+    return both.groupBy(*on).agg(*[side.alias(name) for name, side in _both_sides("_offered", "_stored").items()])
+
+
+def _change(on: Sequence[str], stored_columns: Sequence[str], only_newer: bool) -> Column:
+    offered = F.struct(*[F.col("_offered")[name].alias(name) for name in stored_columns])
+    if only_newer:
+        differs = offered > F.col("_greatest")
+    else:
+        differs = (offered != F.col("_least")) | (offered != F.col("_greatest"))
+    return (
+        F.when(F.col("_offered").isNull(), KEEP)
+        .when(any_null(on), NULL_KEY)
+        .when(F.col("_greatest").isNull(), INSERT)
+        .when(differs, UPDATE)
+        .otherwise(UNCHANGED)
     )
 
 
+def _is_changed(on: Sequence[str], order_by: Sequence[str]) -> Column:
+    change = F.col("change")
+    checked = F.when(change == NULL_KEY, _refuse("Null merge key", on))
+    if not order_by:
+        checked = checked.when(F.col("source_rows") > 1, _refuse("Repeated merge key", on))
+    return checked.otherwise(change.isin(INSERT, UPDATE))
+
+
 def _refuse(reason: str, on: Sequence[str]) -> Column:
     return F.raise_error(F.concat(F.lit(f"{reason}: "), F.struct(*on).cast("string")))

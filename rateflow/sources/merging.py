@@ -1,15 +1,16 @@
 """Merging rows into a stored table, rewriting as little of it as possible."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateflow.operators.joins import fits_broadcast, row_bytes
-from rateflow.operators.merge import INSERT, UPDATE, apply_changes, key_changes, update_bytes
+from rateflow.operators.merge import INSERT, UPDATE, apply_changes, key_changes, merged_rows, update_bytes
 from rateflow.sources.tables import Table
+from rateflow.storage.parquet import dense_output
 from rateflow.storage.scratch import materialize_and_measure
 
 
@@ -23,27 +24,42 @@ class Changes:
     partitions: list[int]
     updated_partitions: list[int]
     update_size: int | None
+    merged: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, table: Table, on: Sequence[str]) -> "Changes":
         """From rows that have the table's columns and a ``change``."""
+        changed = F.when(F.col("change").isNotNull(), table.partition)
         updated = F.when(F.col("change") == UPDATE, table.partition)
-        measures = F.collect_set(table.partition), F.collect_set(updated), update_bytes(rows)
+        measures = F.collect_set(changed), F.collect_set(updated), update_bytes(rows)
         return cls(table, on, *materialize_and_measure(rows, *measures))
 
+    @classmethod
+    def among(cls, merged: DataFrame, table: Table, on: Sequence[str]) -> "Changes":
+        """From the `merged_rows` of whole partitions, which are kept so that `write` needs no join or shuffle."""
+        with dense_output(merged.sparkSession):
+            whole = cls.of(merged, table, on)
+        return replace(whole, rows=whole.rows.filter(F.col("change").isNotNull()), merged=whole.rows)
+
+    def read(self, partitions: Collection[int]) -> DataFrame:
+        """Some ``partitions`` of the table as they will be after `write`."""
+        table, changed = self.table, set(partitions) & set(self.partitions)
+        is_wanted = table.partition.isin(*sorted(changed))
+        if self.merged is None:
+            return apply_changes(table.read(partitions), self.rows.filter(is_wanted), self.on, self.update_size)
+        return self.merged.filter(is_wanted).select(*table.columns).union(table.read(set(partitions) - changed))
+
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """Some ``stored`` rows as they will be after `write`, and all the inserts."""
         return apply_changes(stored, self.rows, self.on, self.update_size)
 
     def write(self) -> DataFrame:
         """Rewrite the partitions with updates, append to those that only gain rows, and return the changes."""
-        table, updated = self.table, self.updated_partitions
-        is_rewritten = table.partition.isin(*updated)
+        table, updated, gathered = self.table, self.updated_partitions, self.merged is not None
         if updated:
-            rows = apply_changes(table.read(updated), self.rows.filter(is_rewritten), self.on, self.update_size)
-            table.overwrite_partitions(rows, updated)
+            table.overwrite_partitions(self.read(updated), updated, gathered)
         if len(self.partitions) > len(updated):
-            table.append(self.rows.filter(~is_rewritten))
+            table.append(self.rows.filter(~table.partition.isin(*updated)), gathered)
         return self.rows
 
 
@@ -65,8 +81,14 @@ def merge_into(
 def find_changes(
     source: DataFrame, table: Table, on: Sequence[str], order_by: Sequence[str] = (), only_newer: bool = False
 ) -> Changes:
-    """The `key_changes` of upserting ``source``. The table's partition must follow from the key."""
-    return Changes.of(key_changes(within_reach(source, table, on), source, on, order_by, only_newer), table, on)
+    """The `key_changes` of upserting ``source``. The table's partition must follow from the key.
+
+    If whole partitions are `within_reach`, they are merged in the shuffle that finds the changes.
+    """
+    stored, is_whole = _reach(source, table, on)
+    if is_whole and (merged := merged_rows(stored, source, on, table.partition, order_by, only_newer)) is not None:
+        return Changes.among(merged, table, on)
+    return Changes.of(key_changes(stored, source, on, order_by, only_newer), table, on)
 
 
 def within_reach(source: DataFrame, table: Table, on: Sequence[str]) -> DataFrame:
@@ -76,11 +98,16 @@ def within_reach(source: DataFrame, table: Table, on: Sequence[str]) -> DataFram
     but the last: for silver, they come from the same files. Those values travel as one hash, since a collision only
     lets a few more rows through.
     """
+    return _reach(source, table, on)[0]
+
+
+def _reach(source: DataFrame, table: Table, on: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The rows `within_reach`, and whether they are whole partitions."""
     stored_types = StructType.fromDDL(table.schema)
     owner = F.xxhash64(*[F.col(name).cast(stored_types[name].dataType) for name in on[:-1] or on])
     owners = source.select(owner.alias("_owner"), table.partition.alias("_partition")).distinct()
     owners, size, partitions = materialize_and_measure(owners, F.sum(row_bytes(owners)), F.collect_set("_partition"))
     stored = table.recovered().read(partitions)
     if not fits_broadcast(table.spark, size):
-        return stored
-    return stored.join(F.broadcast(owners), owner == F.col("_owner"), "left_semi")
+        return stored, True
+    return stored.join(F.broadcast(owners), owner == F.col("_owner"), "left_semi"), False

@@ -22,7 +22,7 @@ from rateflow.functions.dates import month_index
 from rateflow.session import temporary_settings
 from rateflow.storage import folders
 from rateflow.storage.metastore import register_table
-from rateflow.storage.parquet import conform, measured_writer, no_rows, read_parquet, write_parquet
+from rateflow.storage.parquet import conform, dense_output, measured_writer, no_rows, read_parquet, write_parquet
 
 PARTITION = "period"
 BATCH = "batch"
@@ -124,9 +124,9 @@ class Table:
         self._keep_layout()
         return row_count
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and leave the stored ones untouched."""
-        row_count, _ = self.recovered()._write(self._arranged(rows), "append")
+    def append(self, rows: DataFrame, gathered: bool = False) -> int:
+        """Add rows and leave the stored ones untouched. Rows that come ``gathered`` by partition are not shuffled."""
+        row_count, _ = self.recovered()._write(self._arranged(rows, gathered), "append")
         self._keep_layout()
         return row_count
 
@@ -136,13 +136,13 @@ class Table:
         self._keep_layout()
         return partitions
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int]) -> int:
+    def overwrite_partitions(self, rows: DataFrame, partitions: Collection[int], gathered: bool = False) -> int:
         """Replace ``partitions`` by ``rows``, which may be computed from them once the table is `recovered`."""
         staging = f"{self._staging}/{uuid4().hex}"
-        with folders.removed_on_success(self.spark, staging):
+        with folders.removed_on_success(self.spark, staging), dense_output(rows.sparkSession):
             write_parquet(conform(rows, self.schema), f"{staging}/rows")
             folders.publish_text(self.spark, f"{staging}/pending.json", json.dumps(sorted(partitions)))
-            return self._apply(staging)
+            return self._apply(staging, gathered)
 
     def recovered(self) -> "Table":
         """This table, after finishing any `overwrite_partitions` that died with all its rows staged."""
@@ -181,15 +181,15 @@ class Table:
     def _folder(self, partition: int) -> str:
         return f"{self.path}/{PARTITION}={partition}"
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
         """Each partition's rows gathered, so that it gets few files. Spark splits one that is too large for a task."""
         rows = conform(rows, self.schema).withColumn(PARTITION, self.partition)
-        if self.dated_by is not None:
+        if self.dated_by is not None and not gathered:
             rows = rows.hint("rebalance", PARTITION)
         return rows.sortWithinPartitions(PARTITION, *self.order) if self.order else rows
 
-    def _apply(self, staging: str) -> int:
-        rows = self._arranged(read_parquet(self.spark, self.schema, [f"{staging}/rows"]))
+    def _apply(self, staging: str, gathered: bool = False) -> int:
+        rows = self._arranged(read_parquet(self.spark, self.schema, [f"{staging}/rows"]), gathered)
         row_count = self._replace(rows, folders.read_json(self.spark, f"{staging}/pending.json"))
         self._keep_layout()
         folders.rename(self.spark, f"{staging}/pending.json", f"{staging}/applied.json")
@@ -209,6 +209,7 @@ class Table:
             raise ValueError(f"{self.path} already holds other data, which is not taken over")
         with (
             temporary_settings(rows.sparkSession, _DYNAMIC_OVERWRITE),
+            dense_output(rows.sparkSession),
             measured_writer(rows, [F.count("*"), F.collect_set(PARTITION)]) as (writer, measures),
         ):
             if self.name:

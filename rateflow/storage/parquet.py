@@ -19,6 +19,8 @@ _WRITE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "128k",
 }
+# The file names of a month's rows are many but alike, which Spark's default codec makes little use of.
+_DENSE_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 # Beyond 32 folders Spark starts a job to list them, which takes longer than listing the months of twenty years.
 _READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "240"}
 
@@ -28,6 +30,11 @@ def parquet_output(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, unset_settings(spark, _WRITE_SETTINGS))
 
 
+def dense_output(spark: SparkSession) -> AbstractContextManager:
+    """Stronger compression for the rows of a stored table, unless the session has chosen a codec."""
+    return temporary_settings(spark, unset_settings(spark, _DENSE_SETTINGS))
+
+
 @contextmanager
 def measured_writer(rows: DataFrame, aggregates: Sequence[Column]) -> Iterator[tuple[DataFrameWriter, list]]:
     """A writer for ``rows``, and a list that after the block holds ``aggregates``, taken during the write."""
