@@ -67,11 +67,9 @@ def refresh_gold(gold: Table, observations: Table, touched: DataFrame, pending:
     month = month_start("obs_date").alias("month")
     months = touched.select("market_id", month, observations.partition.alias("partition")).distinct()
     months, size, partitions = materialize_and_measure(months, F.sum(row_bytes(months)), F.collect_set("partition"))
-    affected, only = observations.read(partitions).select("*", month), months.select(*GOLD_KEY)
+    affected, only = (pending or observations).read(partitions).select("*", month), months.select(*GOLD_KEY)
     # Months too many to broadcast are picked after the aggregation, so that no observation is shuffled for them.
     if fits_broadcast(gold.spark, size):
         affected, only = lookup_join(affected, Lookup(only, size), GOLD_KEY, "left_semi"), None
-    if pending:
-        affected = pending.applied_to(affected.drop("month"))
     stored = gold.recovered().read().join(months, list(MARKET_KEY), "left_semi")
     return Changes.of(gold_changes(stored, affected, only), gold, GOLD_KEY).write()

@@ -49,10 +49,6 @@ class Changes:
             return apply_changes(table.read(partitions), self.rows.filter(is_wanted), self.on, self.update_size)
         return self.merged.filter(is_wanted).select(*table.columns).union(table.read(set(partitions) - changed))
 
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """Some ``stored`` rows as they will be after `write`, and all the inserts."""
-        return apply_changes(stored, self.rows, self.on, self.update_size)
-
     def write(self) -> DataFrame:
         """Rewrite the partitions with updates, append to those that only gain rows, and return the changes."""
         table, updated, gathered = self.table, self.updated_partitions, self.merged is not None

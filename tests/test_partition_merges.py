@@ -11,7 +11,7 @@ from rateflow.operators.joins import BROADCAST_SETTING
 from rateflow.operators.merge import merged_rows
 from rateflow.schemas import SILVER_KEY
 from rateflow.sources.merging import merge_into
-from rateflow.streaming.layers import upsert_silver
+from rateflow.streaming.layers import maintain_gold, upsert_silver
 from tests.builders import bronze, files_of, rewritten_since, rows_of, silver
 from tests.test_scaling import plan_of
 
@@ -97,3 +97,9 @@ def test_tables_are_compressed_densely_unless_the_session_chooses_a_codec(lake,
     configure("spark.sql.parquet.compression.codec", "snappy")
     lake.silver.overwrite(silver((*KEY, 1)))
     assert [file.suffixes[-2] for file in files_of(lake.silver)] == [".snappy"]
+
+
+def test_a_large_batch_reaches_gold_in_one_shuffle_of_its_observations(lake, shuffles):
+    gold, _ = run_over_a_revision(lake, maintain_gold, shuffles)
+    assert rows_of(gold.read(), "market_id", "nominal_rate") == revised_rates()
+    assert len(shuffles) == 1
