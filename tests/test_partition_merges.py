@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from rateflow.operators.gathering import ROWS_SETTING, gather_by_partition
 from rateflow.operators.joins import BROADCAST_SETTING
-from rateflow.operators.merge import merged_rows
-from rateflow.schemas import SILVER_KEY
-from rateflow.sources.merging import merge_into
+from rateflow.operators.merge import key_changes, merged_rows, upsert
+from rateflow.schemas import LOAD_ORDER, SILVER_KEY, TIMED_SILVER
+from rateflow.sources.merging import create_or_upsert, merge_into
 from rateflow.streaming.layers import maintain_gold, upsert_silver
-from tests.builders import bronze, files_of, rewritten_since, rows_of, silver
+from tests.builders import bronze, files_of, frame, rewritten_since, rows_of, silver
 from tests.test_scaling import plan_of
 
 MARKETS = range(30)
@@ -103,3 +103,19 @@ def test_a_large_batch_reaches_gold_in_one_shuffle_of_its_observations(lake, shu
     gold, _ = run_over_a_revision(lake, maintain_gold, shuffles)
     assert rows_of(gold.read(), "market_id", "nominal_rate") == revised_rates()
     assert len(shuffles) == 1
+
+
+def test_the_repeats_of_a_first_load_are_settled_in_one_shuffle(lake, shuffles):
+    rates = [(), (None,), (1,), (2,), (1, 1), (1, 2), (None, 2, 3)]
+    cases = list(enumerate((stored, offered) for stored in rates for offered in rates))
+    first = silver(*[(market, *KEY[1:], rate) for market, (stored, _) in cases for rate in stored])
+    first = first.union(silver((None, "a", "2020-01-01", 4), (None, "a", "2020-01-01", 5), (1, None, "2020-01-01", 6)))
+    offers = [(market, *KEY[1:], rate, "2020-02-01") for market, (_, offered) in cases for rate in offered]
+    second = frame(TIMED_SILVER, offers)
+
+    create_or_upsert(first, lake.silver, SILVER_KEY, LOAD_ORDER)
+    shuffles.clear()
+    changes = create_or_upsert(second, lake.silver, SILVER_KEY, LOAD_ORDER)
+    assert len(shuffles) == 1
+    assert rows_of(changes) == rows_of(key_changes(first, second, SILVER_KEY, LOAD_ORDER))
+    assert rows_of(lake.silver.read()) == rows_of(upsert(first, second, SILVER_KEY, LOAD_ORDER))
