@@ -5,11 +5,13 @@ no longer compress. Here a year of a series travels together, to tasks that are
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, FractionalType, IntegralType, StringType, TimestampType
 
 ROWS_SETTING = "spark.rateflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_500_000
@@ -19,6 +21,9 @@ SLOTS = 1024
 # A slot is crowded with more rows than a task should get, and than this many average slots hold.
 CROWDED_SLOTS = 4
 
+_LABELS = (BooleanType, IntegralType, StringType, TimestampType)
+_READINGS = (DateType, FractionalType)
+
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to use all cores, and for none to get more rows than the session's `ROWS_SETTING` on average."""
@@ -69,8 +74,33 @@ def gather_by_partition(rows: DataFrame, on: Sequence[str], partition: Column) -
 
     tasks = tasks_for(spark, row_count)
     place = of_partition(starts) + F.pmod(series_hash, of_partition(sizes.values()))
-    rows = rows.withColumn("_task", (place / row_count * tasks).cast("int"))
-    return rows.repartitionById(tasks, "_task"), Window.partitionBy("_partition", *on, "_task")
+    rows = rows.withColumn("_task", (place / row_count * tasks).cast("int")).drop(*years)
+    rows = shuffle_bundled(rows, lambda bundles: bundles.repartitionById(tasks, "_task"))
+    return rows, Window.partitionBy("_partition", *on, "_task")
+
+
+def shuffle_bundled(rows: DataFrame, shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``shuffle(rows)`` gives, in fewer bytes. It must deal the rows out by ids, texts, times or flags.
+
+    Rows that agree in all those labels travel as one row, with their dates and rates in arrays, which compress better.
+    Bundles are made within each Arrow batch, so nothing is sorted or spilled for them. Rows without a date, or with
+    columns of other types, travel as they are.
+    """
+    types = {field.name: field.dataType for field in rows.schema}
+    shared = [name for name, kind in types.items() if isinstance(kind, _LABELS)]
+    listed = [name for name, kind in types.items() if isinstance(kind, _READINGS)]
+    if DateType() not in types.values() or len(shared) + len(listed) < len(types):
+        return shuffle(rows)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(shared, use_threads=False)
+            bundles = groups.aggregate([(name, "list") for name in listed])
+            columns = {name: bundles[name] for name in shared} | {name: bundles[f"{name}_list"] for name in listed}
+            yield from pa.table(columns).to_batches()
+
+    schema = rows.select(*shared, *[F.array(name).alias(name) for name in listed]).schema.toNullable()
+    return shuffle(rows.mapInArrow(bundle, schema)).select(*shared, F.inline(F.arrays_zip(*listed))).select(*types)
 
 
 def _series_years(rows: DataFrame, on: Sequence[str]) -> tuple[dict[str, Column], list[str]]:

@@ -95,7 +95,7 @@ class Lakehouse:
 
     def observations(self, name: str, schema: str) -> Table:
         """A table whose key holds the market and the date."""
-        return replace(self.table(name, schema, "obs_date"), initial_layout=self.layout)
+        return replace(self.table(name, schema, "obs_date"), initial_layout=self.layout, holds_series=True)
 
     def months(self, name: str) -> Table:
         """A gold table, with each market's latest month first. One revision reaches a year, so that is its period."""

@@ -11,7 +11,7 @@ from rateflow.operators.joins import fits_broadcast, row_bytes
 from rateflow.operators.merge import INSERT, UPDATE, apply_changes, key_changes, merged_rows, update_bytes
 from rateflow.sources.tables import Table
 from rateflow.storage.parquet import dense_output
-from rateflow.storage.scratch import materialize_and_measure
+from rateflow.storage.scratch import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -101,9 +101,12 @@ def _reach(source: DataFrame, table: Table, on: Sequence[str]) -> tuple[DataFram
     """The rows `within_reach`, and whether they are whole partitions."""
     stored_types = StructType.fromDDL(table.schema)
     owner = F.xxhash64(*[F.col(name).cast(stored_types[name].dataType) for name in on[:-1] or on])
-    owners = source.select(owner.alias("_owner"), table.partition.alias("_partition")).distinct()
-    owners, size, partitions = materialize_and_measure(owners, F.sum(row_bytes(owners)), F.collect_set("_partition"))
+    owners = source.select(owner.alias("_owner"), table.partition.alias("_partition"))
+    # An estimate spares a large batch the shuffle of a lookup that it would not use. The merge is exact either way.
+    estimate = F.approx_count_distinct(F.xxhash64(*owners.columns)) * F.max(row_bytes(owners))
+    size, partitions = owners.agg(estimate, F.collect_set("_partition")).first()
     stored = table.recovered().read(partitions)
     if not fits_broadcast(table.spark, size):
         return stored, True
+    owners = materialize(owners.select("_owner").distinct())
     return stored.join(F.broadcast(owners), owner == F.col("_owner"), "left_semi"), False

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateflow.functions.dates import month_index
+from rateflow.operators.gathering import shuffle_bundled
 from rateflow.session import temporary_settings
 from rateflow.storage import folders
 from rateflow.storage.metastore import register_table
@@ -61,6 +62,7 @@ class Table:
 
     With ``dated_by``, a date that is never null, it is partitioned: by ``initial_layout`` when it is created, and
     the same way ever after. Files are sorted by ``order``. A table that is filled ``by_batch`` keeps each batch apart.
+    One that ``holds_series``, with many dates under the same labels, shuffles its rows in bundles to write them.
     """
 
     spark: SparkSession
@@ -71,6 +73,7 @@ class Table:
     name: str | None = None
     order: Sequence[Column | str] = ()
     by_batch: bool = False
+    holds_series: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -185,7 +188,7 @@ class Table:
         """Each partition's rows gathered, so that it gets few files. Spark splits one that is too large for a task."""
         rows = conform(rows, self.schema).withColumn(PARTITION, self.partition)
         if self.dated_by is not None and not gathered:
-            rows = rows.hint("rebalance", PARTITION)
+            rows = shuffle_bundled(rows, _by_partition) if self.holds_series else _by_partition(rows)
         return rows.sortWithinPartitions(PARTITION, *self.order) if self.order else rows
 
     def _apply(self, staging: str, gathered: bool = False) -> int:
@@ -223,3 +226,7 @@ class Table:
         """Saved after the rows, so that a first write which died is done again from the start."""
         if not self.exists():
             folders.publish_text(self.spark, self._layout_file, json.dumps(asdict(self.layout)))
+
+
+def _by_partition(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", PARTITION)

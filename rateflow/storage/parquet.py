@@ -19,8 +19,12 @@ _WRITE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "128k",
 }
-# The file names of a month's rows are many but alike, which Spark's default codec makes little use of.
-_DENSE_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
+_DENSE_SETTINGS = {
+    # The file names of a month's rows are many but alike, which Spark's default codec makes little use of.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # The row limit keeps batches of these narrow rows small. Also weighing them row by row doubles a bundling's time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
 # Beyond 32 folders Spark starts a job to list them, which takes longer than listing the months of twenty years.
 _READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "240"}
 
@@ -31,7 +35,7 @@ def parquet_output(spark: SparkSession) -> AbstractContextManager:
 
 
 def dense_output(spark: SparkSession) -> AbstractContextManager:
-    """Stronger compression for the rows of a stored table, unless the session has chosen a codec."""
+    """Stronger compression and quicker bundling for a stored table's rows, unless the session has its own values."""
     return temporary_settings(spark, unset_settings(spark, _DENSE_SETTINGS))
 
 
